@@ -5,6 +5,7 @@ from touchline.plans.duckdb_sql import (
     CURRENT_SEASONS,
     LEAGUE_OVERVIEW,
     MATCH_FACTS,
+    ROSTER,
     TEAM_MATCH_RESULTS,
     TEAM_STANDINGS,
     both_sides,
@@ -32,7 +33,7 @@ def _merged(table: str, restriction: str = "") -> str:
 
 def _merged_roster(restriction: str = "") -> str:
     return f"""
-    SELECT *, NULL::BIGINT AS first_feed_id FROM stored_season_teams
+    SELECT *, NULL::BIGINT AS first_feed_id FROM {ROSTER}
     UNION ALL
     SELECT season_id, team_id, min(feed_id) FROM {clean_rows("roster_feed")} {restriction}
     ANTI JOIN stored_season_teams USING (season_id, team_id) GROUP BY ALL"""
@@ -53,7 +54,7 @@ _ACTIONS = {
 LOAD_FEED_UNITS = f"WITH admitted AS MATERIALIZED (FROM ({ADMIT_FEED_UNITS}) WHERE admitted) " + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM stored_{table}) AS rows_before,
         count(*) FILTER (action = 'inserted') AS inserted, count(*) FILTER (action = 'updated') AS updated,
-        count(*) AS rows_after
+        rows_before + inserted AS rows_after
     FROM ({actions})"""
     for table, actions in _ACTIONS.items()
 )
@@ -72,7 +73,7 @@ FROM openers WINDOW w AS (PARTITION BY id ORDER BY feed_id NULLS FIRST)
 def _points_tables(matches: str) -> str:
     finished = f"(FROM {matches} WHERE status = 'FINISHED')"
     return f"""(SELECT season_id, team_id, count(match_id) AS played, {total("3 * win + draw")} AS points
-        FROM stored_season_teams LEFT JOIN {both_sides(finished)} USING (season_id, team_id) GROUP BY ALL)"""
+        FROM {ROSTER} LEFT JOIN {both_sides(finished)} USING (season_id, team_id) GROUP BY ALL)"""
 
 
 INCREMENTAL_STANDINGS_REFRESH = f"""

@@ -17,7 +17,7 @@ from touchline.operators.constraints import is_clean, storable, unclean_rows
 from touchline.operators.joins import union_all
 from touchline.operators.merge import changes, earliest, latest
 from touchline.schema import COMPETITIONS, MATCHES, SEASON_TEAMS, SEASONS, TABLES, TEAMS, UNIT, League, Table
-from touchline.sources.tables import create_league_tables, league_tables, read_feeds, read_stored
+from touchline.sources.tables import create_league_tables, league_tables, read_feeds
 from touchline.sources.warehouse import Snapshot, Transaction, Warehouse
 
 QUARANTINED_FEED_UNITS = "quarantined_feed_units"
@@ -78,16 +78,17 @@ def load_units(warehouse: Warehouse, feeds: League) -> bool:
         return rejected.isEmpty()
 
 
-def record_history(warehouse: Warehouse, matches: DataFrame, feed: DataFrame) -> None:
-    """Add the feed rows that arrived since the last call to the match history, which starts as `matches`."""
+def record_history(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Add the feed rows that arrived since the last call to the history, which starts as the warehouse's matches."""
+    create_league_tables(warehouse, tables=[MATCHES])
     with warehouse.transaction() as change:
         is_new = MATCH_HISTORY not in change.before
         applied = change.before.marks.get("history_feed_id")
         arrivals = feed if applied is None else feed.where(f"feed_id > {applied}")
         newest = arrivals.selectExpr("max(feed_id)").first()[0]
         if is_new or newest is not None:
-            history = first_versions(matches) if is_new else change.before.table(MATCH_HISTORY)
-            change.replace(MATCH_HISTORY, extend_history(history, arrivals))
+            known = change.before.table(MATCHES.name if is_new else MATCH_HISTORY)
+            change.replace(MATCH_HISTORY, extend_history(first_versions(known) if is_new else known, arrivals))
             change.mark(history_feed_id=newest)
 
 
@@ -144,7 +145,8 @@ def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_season_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster pairs after their feed is merged in, with the feed row that first brought each new one."""
-    return _merged_table(spark, data_dir, SEASON_TEAMS).selectExpr("season_id", "team_id", "feed_id AS first_feed_id")
+    pairs = _merged_table(spark, data_dir, SEASON_TEAMS)
+    return pairs.selectExpr("season_id", "team_id", "feed_id AS first_feed_id").distinct()
 
 
 def load_feed_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +160,6 @@ def load_feed_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version that each match has had, with the time during which it held."""
     warehouse = Warehouse.fresh(spark, "history")
-    record_history(warehouse, read_stored(spark, data_dir).matches, read_feeds(spark, data_dir).matches)
+    create_league_tables(warehouse, data_dir, [MATCHES])
+    record_history(warehouse, read_feeds(spark, data_dir).matches)
     return warehouse.table(MATCH_HISTORY)

@@ -31,7 +31,7 @@ def publish_points(warehouse: Warehouse) -> None:
     """Build the points tables of all seasons."""
     with warehouse.transaction() as change:
         league = league_tables(change.before)
-        change.replace(POINTS_TABLES, points_tables(league.season_teams, league.matches))
+        change.replace(POINTS_TABLES, points_tables(league.roster, league.matches))
 
 
 def refresh_points(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -43,13 +43,15 @@ def refresh_points(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Returns:
         The `season_id` of the affected seasons.
     """
+    if POINTS_TABLES not in warehouse.snapshot():
+        publish_points(warehouse)
     with warehouse.transaction() as change:
         stage_feed(change, MATCHES, feed)
         touched = change.table(changes_name(MATCHES)).selectExpr(
             "explode(array(season_id, replaced.season_id)) AS season_id"
         )
         affected = materialize(touched.dropna().distinct())
-        roster = lookup(league_tables(change.before).season_teams, affected, "season_id", "semi")
+        roster = lookup(league_tables(change.before).roster, affected, "season_id", "semi")
         matches = lookup(change.table(MATCHES.name), affected, "season_id", "semi")
         change.upsert(POINTS_TABLES, points_tables(roster, matches), ["season_id"])
     return affected

@@ -2,6 +2,8 @@
 
 _LABEL = "strftime(s.start_date, '%Y') || '/' || right(strftime(s.end_date, '%Y'), 2)"
 
+ROSTER = "(SELECT DISTINCT * FROM stored_season_teams)"
+
 FINISHED_MATCHES = "(SELECT * FROM stored_matches WHERE status = 'FINISHED')"
 
 DECIDED_MATCHES = f"""(
@@ -103,7 +105,7 @@ SELECT row_number() OVER (PARTITION BY season_id ORDER BY {TABLE_ORDER}) AS posi
         {total("draw")} AS draws, {total("loss")} AS losses, {total("scored")} AS goals_for,
         {total("conceded")} AS goals_against, {total("margin")} AS goal_difference,
         {total("3 * win + draw")} AS points, {_venue_split("home")}, {_venue_split("away")}
-    FROM stored_season_teams r JOIN {_SEASON_DETAILS} d ON d.season_id = r.season_id
+    FROM {ROSTER} r JOIN {_SEASON_DETAILS} d ON d.season_id = r.season_id
     JOIN stored_teams t ON t.id = r.team_id
     LEFT JOIN {both_sides(COUNTED_MATCHES)} m ON m.season_id = r.season_id AND m.team_id = r.team_id
     GROUP BY 1, 2, 3, 4, 5, 6, 7)
@@ -210,7 +212,7 @@ WITH totals AS (
     SELECT d.season_id, d.matchday, r.team_id, t.name AS team_name, count(match_id) AS played,
         {total("3 * win + draw")} AS points, {total("scored")} AS goals_for, {total("margin")} AS goal_difference
     FROM (SELECT DISTINCT season_id, matchday FROM {COUNTED_MATCHES} WHERE matchday IS NOT NULL) d
-    JOIN stored_season_teams r ON r.season_id = d.season_id JOIN stored_teams t ON t.id = r.team_id
+    JOIN {ROSTER} r ON r.season_id = d.season_id JOIN stored_teams t ON t.id = r.team_id
     LEFT JOIN {both_sides(COUNTED_MATCHES)} m
         ON m.season_id = d.season_id AND m.team_id = r.team_id AND m.matchday <= d.matchday
     GROUP BY ALL),
@@ -231,12 +233,12 @@ FROM (
     FROM {_SIDES_WITH_COMPETITION} GROUP BY ALL)
 """
 
-ROSTER_CHANGES = """
+ROSTER_CHANGES = f"""
 WITH ordered AS (
     SELECT competition_id, id, row_number() OVER w AS n, lag(id) OVER w AS previous_id
     FROM stored_seasons WINDOW w AS (PARTITION BY competition_id ORDER BY start_date, id)),
-after AS (SELECT o.*, team_id FROM ordered o JOIN stored_season_teams ON season_id = id),
-before AS (SELECT o.*, team_id FROM ordered o JOIN stored_season_teams ON season_id = previous_id),
+after AS (SELECT o.*, team_id FROM ordered o JOIN {ROSTER} ON season_id = id),
+before AS (SELECT o.*, team_id FROM ordered o JOIN {ROSTER} ON season_id = previous_id),
 moves AS (
     SELECT *, 'joined' AS change FROM (FROM after EXCEPT FROM before)
     UNION ALL SELECT *, 'left' FROM (FROM before EXCEPT FROM after))
@@ -255,7 +257,7 @@ SELECT *, max(points) OVER season - points AS points_behind, max_points >= max(p
 FROM (
     SELECT season_id, team_id, {total("if(status = 'FINISHED', 3 * win + draw, 0)")} AS points,
         count(*) FILTER ({_IS_OPEN}) AS remaining, points + 3 * remaining AS max_points
-    FROM stored_season_teams LEFT JOIN {both_sides("stored_matches")} USING (season_id, team_id)
+    FROM {ROSTER} LEFT JOIN {both_sides("stored_matches")} USING (season_id, team_id)
     WHERE season_id IN (SELECT season_id FROM stored_matches WHERE {_IS_OPEN}) GROUP BY 1, 2)
 WINDOW season AS (PARTITION BY season_id),
     rivals AS (PARTITION BY season_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)

@@ -78,9 +78,9 @@ def with_team_names(matches: DataFrame, teams: DataFrame, how: str = "inner") ->
     return matches
 
 
-def named_roster(league: League) -> DataFrame:
-    """The roster pairs of existing teams, with `team_name`."""
-    return lookup(league.season_teams, league.teams.selectExpr("id AS team_id", "name AS team_name"), "team_id")
+def with_team_name(rows: DataFrame, league: League) -> DataFrame:
+    """Add the `team_name` of each row's `team_id`, and drop the rows of unknown teams."""
+    return lookup(rows, league.teams.selectExpr("id AS team_id", "name AS team_name"), "team_id")
 
 
 def facts_mart(league: League) -> DataFrame:
@@ -145,12 +145,12 @@ def season_records(league: League, counted: DataFrame) -> DataFrame:
         .groupBy("season_id", "team_id")
         .agg(*record_totals(*_RECORD), *exprs(*(f"{total} AS {name}" for name, total in by_venue.items())))
     )
-    records = named_roster(league).join(totals, ["season_id", "team_id"], "left").fillna(0, [*_RECORD, *by_venue])
+    records = league.roster.join(totals, ["season_id", "team_id"], "left").fillna(0, [*_RECORD, *by_venue])
     venue_columns = []
     for venue in _VENUES:
         venue_columns += [f"{venue}_{name}" for name in _SPLIT_BY_VENUE]
         venue_columns.append(f"{rounded_ratio(f'{venue}_points', f'{venue}_played')} AS {venue}_points_per_match")
-    return lookup(records, season_details(league), "season_id").selectExpr(
+    return lookup(with_team_name(records, league), season_details(league), "season_id").selectExpr(
         *SEASON_COLUMNS, "team_id", "team_name", *_RECORD, *venue_columns
     )
 

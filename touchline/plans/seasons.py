@@ -11,7 +11,7 @@ from touchline.functions.sql import exprs, one_of
 from touchline.operators.joins import lookup
 from touchline.operators.ordering import OrderedGroups, number_within
 from touchline.operators.sides import sides
-from touchline.plans.marts import counted_matches, named_roster, record_totals, table_order
+from touchline.plans.marts import counted_matches, record_totals, table_order, with_team_name
 from touchline.plans.reports import with_competition_id
 from touchline.schema import KNOWN_STATUSES, League
 from touchline.sources.scratch import materialize
@@ -34,7 +34,7 @@ def tables_after_each_matchday(league: League) -> DataFrame:
     calendars = matches.groupBy("season_id").agg(F.expr("collect_set(matchday) AS matchdays"))
     team_season = "PARTITION BY season_id, team_id ORDER BY matchday"
     totals = (
-        lookup(named_roster(league), calendars, "season_id")
+        lookup(with_team_name(league.roster, league), calendars, "season_id")
         .selectExpr("season_id", "team_id", "team_name", "explode(matchdays) AS matchday")
         .join(earned, ["season_id", "team_id", "matchday"], "left")
         .withColumns({name: F.expr(f"sum(coalesce({name}, 0)) OVER ({team_season})") for name in measures})
@@ -88,7 +88,7 @@ def roster_moves(league: League) -> DataFrame:
     linked = seasons.finish(seasons.following(linked, ["season_id"], "season_after"))
 
     spells = OrderedGroups(
-        lookup(league.season_teams, linked, "season_id"),
+        lookup(league.roster, linked, "season_id"),
         ["competition_id", "team_id"],
         order,
         sized_by=league.seasons.select("competition_id"),
@@ -128,7 +128,7 @@ def title_chances(league: League) -> DataFrame:
         .agg(*exprs(f"sum(IF({IS_FINISHED}, points, 0)) AS points", f"count_if({is_open}) AS remaining"))
     )
     teams = materialize(
-        lookup(league.season_teams, running, "season_id", "semi")
+        lookup(league.roster, running, "season_id", "semi")
         .join(tallies, ["season_id", "team_id"], "left")
         .fillna(0, ["points", "remaining"])
         .selectExpr("*", f"points + {POINTS_FOR_WIN} * remaining AS max_points")

@@ -61,7 +61,7 @@ SELECT *, failures = 0 AS passed
 FROM ({" UNION ALL ".join(_failure_counts())}) tests (model, column_name, test_name, failures)
 """
 
-ORPHAN_ROWS = " UNION ALL ".join(
+ORPHAN_ROWS = " UNION ".join(
     f"""SELECT 'stored_{table}' AS table_name, {_row_key(table)} AS row_key, '{column}' AS column_name,
         {column} AS missing_id
     FROM stored_{table} WHERE {column} NOT IN (SELECT id FROM stored_{parent})"""
@@ -114,7 +114,7 @@ MATCH_CONSISTENCY_AUDIT = " UNION ALL ".join(
 FIXTURE_COMPLETENESS = f"""
 WITH matches AS (SELECT *, home_team_id <> away_team_id AND {_ON_ROSTER} AS proper FROM stored_matches m),
 seasons AS (
-    SELECT s.id, (SELECT count(*) FROM stored_season_teams r WHERE r.season_id = s.id) AS teams,
+    SELECT s.id, (SELECT count(DISTINCT team_id) FROM stored_season_teams r WHERE r.season_id = s.id) AS teams,
         count(DISTINCT (home_team_id, away_team_id)) FILTER (proper) AS covered, count(*) FILTER (proper) AS inside,
         count(*) FILTER (NOT proper) AS outside
     FROM stored_seasons s LEFT JOIN matches ON season_id = s.id GROUP BY s.id)

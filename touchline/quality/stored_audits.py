@@ -42,9 +42,8 @@ def rows_without_parents(league: League) -> DataFrame:
     """
     referring = references(_identified(league), "source", "row_key")
     missing = materialize(referring.select(*PARENT).distinct().join(parents(league), list(PARENT), "anti"))
-    return lookup(referring, missing, PARENT, "semi").selectExpr(
-        "source AS table_name", "row_key", "column_name", "parent_id AS missing_id"
-    )
+    orphans = lookup(referring, missing, PARENT, "semi")
+    return orphans.selectExpr("source AS table_name", "row_key", "column_name", "parent_id AS missing_id").distinct()
 
 
 def rows_breaking_rules(league: League) -> DataFrame:
@@ -99,7 +98,7 @@ def schedule_coverage(league: League) -> DataFrame:
     """
     pairings = league.matches.groupBy("season_id", "home_team_id", "away_team_id").count()
     for side in ("home", "away"):
-        roster = league.season_teams.selectExpr("season_id", f"team_id AS {side}_team_id", f"true AS {side}_entered")
+        roster = league.roster.selectExpr("season_id", f"team_id AS {side}_team_id", f"true AS {side}_entered")
         pairings = lookup(pairings, roster, ["season_id", f"{side}_team_id"], "left")
     proper = "home_entered AND away_entered AND home_team_id <> away_team_id"
     played = pairings.groupBy("season_id").agg(
@@ -111,7 +110,7 @@ def schedule_coverage(league: League) -> DataFrame:
     )
     return (
         league.seasons.selectExpr("id AS season_id")
-        .join(league.season_teams.groupBy("season_id").agg(*exprs("count(*) AS team_count")), "season_id", "left")
+        .join(league.roster.groupBy("season_id").agg(*exprs("count(*) AS team_count")), "season_id", "left")
         .join(played, "season_id", "left")
         .fillna(0)
         .selectExpr("*", "team_count * (team_count - 1) AS expected_pairings")

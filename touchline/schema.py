@@ -188,6 +188,11 @@ class League:
     def season_teams(self) -> DataFrame:
         return self[SEASON_TEAMS]
 
+    @property
+    def roster(self) -> DataFrame:
+        """The pairs of `season_teams`, each once. Files enforce no key, and a repeat would list a team twice."""
+        return self[SEASON_TEAMS].distinct()
+
     @property
     def matches(self) -> DataFrame:
         return self[MATCHES]

@@ -20,7 +20,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> League:
-    """The five stored tables of a data folder."""
+    """The five stored tables of a data folder or, if the folder is a warehouse's root, of its latest commit."""
+    snapshot = Warehouse(spark, str(data_dir)).snapshot()
+    if snapshot.tables:
+        return league_tables(snapshot)
     return League(lambda table: spark.read.schema(table.ddl).parquet(input_path(data_dir, table.stored_name)))
 
 

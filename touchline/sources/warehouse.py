@@ -139,6 +139,14 @@ class Transaction:
             folders = [Files(self._warehouse.spark, location).qualified(location)] if location else []
             self._start(name, lambda: TableFiles(ddl, folders))
 
+    def branch(self, name: str, source: str, ddl: str) -> None:
+        """Declare a table, unless it exists, that starts as another one is now and shares its files.
+
+        Columns of `ddl` that the source lacks are null.
+        """
+        if name not in self.before:
+            self._start(name, lambda: replace(self.before.tables[source], ddl=ddl))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._start(name, lambda: self._warehouse.write(name, rows))

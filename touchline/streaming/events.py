@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import HAS_KNOWN_STATUS, HAS_SCORE, IS_FINISHED
@@ -13,9 +11,9 @@ from touchline.operators.merge import earliest, latest
 from touchline.operators.ordering import OrderedGroups
 from touchline.plans.marts import season_details, with_team_names
 from touchline.quality.feed_profiles import not_yet_finished
-from touchline.schema import MATCHES, League
+from touchline.schema import MATCHES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import input_path, read_stored
+from touchline.sources.tables import create_league_tables, input_path, league_tables
 from touchline.sources.warehouse import INCREMENTAL_PATCHES, Transaction, Warehouse
 from touchline.streaming.runner import Landing, commit_batches
 
@@ -74,21 +72,24 @@ def _append_status_changes(change: Transaction, batch: DataFrame) -> None:
     change.upsert(LAST_STATUSES, latest(statuses, ["match_id"], ["feed_id"]), ["match_id"])
 
 
-def announce_results(warehouse: Warehouse, landing: Landing, stored: League) -> None:
+def announce_results(warehouse: Warehouse, landing: Landing) -> None:
     """Append to `result_announcements` the first full result of each match that is not stored as finished.
 
-    Names come from the stored tables. A match whose names are not found is announced all the same.
+    Each batch takes names from the warehouse's league tables as they then are. A match whose names are not found
+    is announced all the same.
     """
+    create_league_tables(warehouse)
     with warehouse.transaction() as change:
         change.create(ANNOUNCEMENTS, _ANNOUNCEMENT_DDL)
     rows = landing.stream(warehouse.spark, MATCHES.feed_ddl)
     results = rows.where(f"{is_clean(MATCHES)} AND {IS_FINISHED} AND {HAS_SCORE}").selectExpr(
         "id", "feed_id", "landed_at", "season_id", "home_team_id", "away_team_id", "home_goals", "away_goals", "winner"
     )
-    commit_batches(ANNOUNCEMENTS, results, landing, warehouse, partial(_append_announcements, stored))
+    commit_batches(ANNOUNCEMENTS, results, landing, warehouse, _append_announcements)
 
 
-def _append_announcements(stored: League, change: Transaction, batch: DataFrame) -> None:
+def _append_announcements(change: Transaction, batch: DataFrame) -> None:
+    stored = league_tables(change.before)
     announced = change.before.table(ANNOUNCEMENTS)
     firsts = not_yet_finished(earliest(batch, ["id"], ["feed_id"]), stored.matches)
     news = firsts.withColumnRenamed("id", "match_id").join(announced, "match_id", "anti")
@@ -106,5 +107,6 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the match feed, and return one announcement for every newly finished match."""
     warehouse = Warehouse.fresh(spark, "announcements")
-    announce_results(warehouse, Landing(input_path(data_dir, MATCHES.feed)), read_stored(spark, data_dir))
+    create_league_tables(warehouse, data_dir)
+    announce_results(warehouse, Landing(input_path(data_dir, MATCHES.feed)))
     return warehouse.table(ANNOUNCEMENTS)

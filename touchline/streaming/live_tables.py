@@ -12,7 +12,7 @@ from touchline.operators.merge import changes, latest
 from touchline.operators.sides import sides
 from touchline.schema import MATCHES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import input_path
+from touchline.sources.tables import create_league_tables, input_path
 from touchline.sources.warehouse import INCREMENTAL_PATCHES, Snapshot, Transaction, Warehouse
 from touchline.streaming.monitors import ROUTE
 from touchline.streaming.runner import Landing, commit_batches
@@ -27,21 +27,20 @@ _TOTALS = {"played": "1", "points": "points", "goals_for": "goals_for", "goal_di
 _STATE_COLUMNS = [column for column in MATCHES.columns if column not in ("utc_date", "matchday")]
 
 
-def keep_matches_current(warehouse: Warehouse, landing: Landing, stored_matches: str | None = None) -> None:
+def keep_matches_current(warehouse: Warehouse, landing: Landing) -> None:
     """Maintain `current_matches`: per id the acceptable row that was fetched last, in whatever order rows land.
 
-    The winner of each id is the state of a streaming aggregate, so a batch is merged without reading the table.
-    Rows that break a rule or have an unknown status go to `current_matches_quarantine`.
-
-    Args:
-        stored_matches: Parquet files that the table starts as.
+    The table starts as the warehouse's matches. The winner of each id is the state of a streaming aggregate, so a
+    batch is merged without reading the table. Rows that break a rule or have an unknown status go to
+    `current_matches_quarantine`.
     """
     rows = landing.stream(warehouse.spark, MATCHES.feed_ddl).selectExpr("*", f"{ROUTE} AS route")
     # A row that is set aside competes only with its own copies.
     contests = rows.selectExpr("*", "IF(route = 'accepted', id, feed_id) AS contest")
     winners = latest(contests, ["route", "contest"], ["fetched_at", "feed_id"]).drop("contest")
+    create_league_tables(warehouse, tables=[MATCHES])
     with warehouse.transaction() as change:
-        change.create(CURRENT_MATCHES, f"{MATCHES.ddl}, feed_id bigint, fetched_at timestamp", stored_matches)
+        change.branch(CURRENT_MATCHES, MATCHES.name, f"{MATCHES.ddl}, feed_id bigint, fetched_at timestamp")
         change.create(SET_ASIDE, f"{MATCHES.feed_ddl}, route string")
     commit_batches(CURRENT_MATCHES, winners, landing, warehouse, _store_winners, aggregated=True)
 
@@ -52,19 +51,17 @@ def _store_winners(change: Transaction, winners: DataFrame) -> None:
     change.upsert(SET_ASIDE, winners.where("route <> 'accepted'"), ["feed_id"])
 
 
-def keep_totals_current(warehouse: Warehouse, landing: Landing, stored_matches: str | None = None) -> None:
+def keep_totals_current(warehouse: Warehouse, landing: Landing) -> None:
     """Maintain `live_totals`: each team's matches, points and goals per season.
 
     A newer state of a match takes back what its previous state gave and adds its own, so a batch writes only the
-    totals that it moves. The states that are counted are kept in `live_match_states`.
-
-    Args:
-        stored_matches: Parquet files with the matches to start from.
+    totals that it moves. The counted states are kept in `live_match_states`, which starts as the warehouse's matches.
     """
+    create_league_tables(warehouse, tables=[MATCHES])
     with warehouse.transaction() as change:
         if LIVE_TOTALS not in change.before:
             columns = ", ".join(f"{column} {MATCHES.columns[column]}" for column in _STATE_COLUMNS)
-            change.create(COUNTED_STATES, f"{columns}, feed_id bigint", stored_matches)
+            change.branch(COUNTED_STATES, MATCHES.name, f"{columns}, feed_id bigint")
             change.replace(LIVE_TOTALS, _summed(_contributions(change.table(COUNTED_STATES), 1)))
     rows = landing.stream(warehouse.spark, MATCHES.feed_ddl).where(is_clean(MATCHES))
     commit_batches(LIVE_TOTALS, rows.selectExpr(*_STATE_COLUMNS, "feed_id"), landing, warehouse, _adjust_totals)
@@ -99,14 +96,14 @@ def live_totals(snapshot: Snapshot) -> DataFrame:
 def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the match feed into the stored matches, newest fetch winning, and return the resulting table."""
     warehouse = Warehouse.fresh(spark, "current-matches", INCREMENTAL_PATCHES)
-    landing = Landing(input_path(data_dir, MATCHES.feed))
-    keep_matches_current(warehouse, landing, input_path(data_dir, MATCHES.stored_name))
+    create_league_tables(warehouse, data_dir, [MATCHES])
+    keep_matches_current(warehouse, Landing(input_path(data_dir, MATCHES.feed)))
     return warehouse.table(CURRENT_MATCHES)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream results and corrections into every season's totals, and return those totals."""
     warehouse = Warehouse.fresh(spark, "live-totals", INCREMENTAL_PATCHES)
-    landing = Landing(input_path(data_dir, MATCHES.feed))
-    keep_totals_current(warehouse, landing, input_path(data_dir, MATCHES.stored_name))
+    create_league_tables(warehouse, data_dir, [MATCHES])
+    keep_totals_current(warehouse, Landing(input_path(data_dir, MATCHES.feed)))
     return live_totals(warehouse.snapshot())
