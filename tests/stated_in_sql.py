@@ -36,6 +36,7 @@ SQL = {
     "results_rollup": plans_sql.RESULTS_ROLLUP,
     "scoreline_distribution": plans_sql.SCORELINE_DISTRIBUTION,
     "standings_by_matchday": plans_sql.STANDINGS_BY_MATCHDAY,
+    "head_to_head_standings": plans_sql.HEAD_TO_HEAD_STANDINGS,
     "all_time_table": plans_sql.ALL_TIME_TABLE,
     "roster_changes": plans_sql.ROSTER_CHANGES,
     "title_race": plans_sql.TITLE_RACE,
@@ -44,6 +45,7 @@ SQL = {
     "team_form": plans_sql.TEAM_FORM,
     "team_streaks": plans_sql.TEAM_STREAKS,
     "check_responses": ingest_sql.CHECK_RESPONSES,
+    "request_retries": ingest_sql.REQUEST_RETRIES,
     "extract_competition_seasons": ingest_sql.EXTRACT_COMPETITION_SEASONS,
     "extract_teams": ingest_sql.EXTRACT_TEAMS,
     "extract_matches": ingest_sql.EXTRACT_MATCHES,

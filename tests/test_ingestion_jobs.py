@@ -120,6 +120,12 @@ def test_a_failed_run_saves_its_sound_units_but_leaves_the_marts(spark, warehous
     assert_same_rows(warehouse.table(publishing.FACTS).select("match_id"), [(1,)])
 
 
+def test_catching_up_publishes_once(spark, warehouse, three_runs):
+    daily.run_daily(warehouse, read_responses(spark, three_runs), catch_up=True)
+    assert_same_rows(warehouse.table(ingestion.RUN_LOG).where("stage = 'tests'").select("load_seq"), [(3,)])
+    assert_same_rows(warehouse.table(publishing.FACTS).select("match_id"), [(1,), (2,), (4,)])
+
+
 def test_the_daily_job_survives_a_stop_before_each_commit(spark, warehouse, three_runs, monkeypatch):
     publish_text, stopped_at = Files.publish_text, set()
 

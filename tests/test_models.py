@@ -130,6 +130,33 @@ def test_without_training_matches_no_goals_are_expected(spark, tmp_path):
     assert_same_rows(expected_goals.expected_goals_model(spark, data_dir), [(1, 1, 2, None, None)])
 
 
+def test_projected_points_add_the_mean_over_all_possible_scores(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path,
+        stored_season_teams=[{"season_id": key, "team_id": team} for key in (10, 20) for team in (1, 2, 3)],
+        stored_matches=[
+            match(1, 1, 2, (5, 1)),
+            match(2, 3, 1, (2, 2)),
+            match(3, 2, 3, (0, 1), season_id=20),
+            match(4, 2, 1, status="TIMED"),
+            match(5, 1, 9, status="SCHEDULED"),
+            match(6, 3, 2, status="CANCELLED"),
+        ],
+    )
+
+    def chance(goals: int, mean: float) -> float:
+        return math.exp(-mean) * mean**goals / math.factorial(goals)
+
+    projected = Counter({1: 4.0, 2: 0.0, 3: 1.0})
+    for _, home, away, home_mean, away_mean in tuples(expected_goals.expected_goals_model(spark, data_dir)):
+        for home_goals, away_goals in itertools.product(range(50), repeat=2):
+            weight = chance(home_goals, home_mean) * chance(away_goals, away_mean)
+            projected[home] += weight * (3 * (home_goals > away_goals) + (home_goals == away_goals))
+            projected[away] += weight * (3 * (home_goals < away_goals) + (home_goals == away_goals))
+    expected = [(10, 1, 4, 2, projected[1]), (10, 2, 0, 1, projected[2]), (10, 3, 1, 0, projected[3])]
+    assert_same_rows(expected_goals.season_projection(spark, data_dir), expected)
+
+
 def test_the_forecast_beats_the_outcome_frequencies_on_later_matches(spark, warehouse, medium_dir):
     decided = [row for row in finished(medium_dir) if row["winner"] in WINNERS]
     counts = Counter([*WINNERS, *(row["winner"] for row in decided if row["utc_date"] < forecast.DEFAULT_CUTOFF)])

@@ -10,6 +10,7 @@ from touchline.catalog import QUERIES
 ORDERED = (
     "all_time_table",
     "goal_difference_page",
+    "head_to_head_standings",
     "match_history",
     "result_corrections",
     "roster_changes",

@@ -46,6 +46,7 @@ _FUNCTIONS = (
     reports.results_rollup,
     reports.scoreline_distribution,
     seasons.standings_by_matchday,
+    seasons.head_to_head_standings,
     seasons.all_time_table,
     seasons.roster_changes,
     seasons.title_race,
@@ -54,6 +55,7 @@ _FUNCTIONS = (
     teams.team_form,
     teams.team_streaks,
     responses.check_responses,
+    responses.request_retries,
     records.extract_competition_seasons,
     records.extract_teams,
     records.extract_matches,
@@ -94,6 +96,7 @@ _FUNCTIONS = (
     ratings.win_graph_rank,
     forecast.match_outcome_forecast,
     expected_goals.expected_goals_model,
+    expected_goals.season_projection,
     styles.team_style_clusters,
     duplicates.duplicate_team_detection,
 )

@@ -42,8 +42,8 @@ _STREAMS = {
 }
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse, options.max_patches)
+def _warehouse(spark: SparkSession, options: argparse.Namespace, max_patches: int = 0) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse, max_patches)
     create_league_tables(warehouse, options.start_from)
     return warehouse
 
@@ -60,7 +60,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     responses = read_landing(spark, options.landing, options.landing_format) if options.landing else None
     if responses is not None and options.competitions:
         responses = responses.where(F.col("competition_code").isin(options.competitions))
-    return run_daily(_warehouse(spark, options), responses, options.stage)
+    return run_daily(_warehouse(spark, options), responses, options.stage, options.catch_up)
 
 
 def _dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +79,7 @@ def _load_feeds(spark: SparkSession, options: argparse.Namespace) -> bool | None
 
 def _refresh_points(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the match feed and recompute the points tables of the seasons that it changes."""
-    refresh_points(_warehouse(spark, options), read_feeds(spark, options.data).matches)
+    refresh_points(_warehouse(spark, options, INCREMENTAL_PATCHES), read_feeds(spark, options.data).matches)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +90,7 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over a folder of response files or of match feed files."""
     landing = Landing(options.landing, options.landing_format, options.max_files, options.interval)
-    _STREAMS[options.job](_warehouse(spark, options), landing)
+    _STREAMS[options.job](_warehouse(spark, options, INCREMENTAL_PATCHES), landing)
 
 
 def _sync_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +119,6 @@ def _parser() -> argparse.ArgumentParser:
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     writes.add_argument("--start-from", metavar="DATA", help="a data folder whose stored tables seed missing tables")
-    writes.add_argument("--max-patches", type=int, default=INCREMENTAL_PATCHES, help="0 rewrites tables in full")
 
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--data", required=True, help="a data folder; for the stored tables, a warehouse will do")
@@ -144,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = add("daily", _daily, writes, lands)
     daily.add_argument("--landing", help="the landed responses")
     daily.add_argument("--stage", choices=STAGES, help="run this stage alone")
+    daily.add_argument("--catch-up", action="store_true", help="publish and test only the last good run of a backlog")
     daily.add_argument("--competitions", nargs="+", metavar="CODE", help="ingest only these competitions")
 
     add("dashboards", _dashboards, writes)

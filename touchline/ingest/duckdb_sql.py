@@ -133,6 +133,17 @@ _DOCUMENTS = """(
             if(kind = 'match', match_id, NULL), if(kind = 'match', attempt, NULL)) AS is_answer
     FROM (SELECT DISTINCT ON (response_id) * FROM responses))"""
 
+REQUEST_RETRIES = f"""
+SELECT load_seq, kind, count(*) FILTER (is_answer) AS requests,
+    count(DISTINCT (competition_code, if(kind = 'match', match_id, 0), if(kind = 'match', attempt, 0)))
+        FILTER (NOT is_answer) AS repeated_requests,
+    count(*) FILTER (is_answer AND http_status IS DISTINCT FROM 200) AS failed_requests, count(*) AS tries,
+    count(*) FILTER (http_status = 429) AS rate_limited_tries,
+    count(*) FILTER (http_status >= 500) AS server_error_tries,
+    count(*) FILTER (http_status IS NULL) AS unconnected_tries
+FROM {_DOCUMENTS} GROUP BY ALL
+"""
+
 _HAS_LIST = "kind IN ('teams', 'matches') AND json_type(document, '$.' || kind) = 'ARRAY'"
 
 CHECK_RESPONSES = f"""

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.sql import exprs
-from touchline.ingest.admission import clashes_with_stored, clashes_within_units, judge_units, missing_parents
-from touchline.operators.constraints import PARENT, is_clean, references, unclean_rows, unique_values
-from touchline.operators.joins import lookup, union_all
+from touchline.ingest.admission import ALL_STATEMENTS, breaches, judge_units, unit_subjects
+from touchline.operators.constraints import SUBJECT, own_id, references, statements, unclean_rows, unique_value
+from touchline.operators.joins import lookup, shortlist, union_all
 from touchline.schema import TABLES, UNIT, League
-from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_feeds, read_stored
 
 # The columns that identify a row among all five feeds, once `with_feed_names` is applied.
@@ -32,23 +31,28 @@ def broken_row_rules(feeds: League) -> DataFrame:
     ).distinct()
 
 
-def broken_references(feeds: League, stored: League) -> DataFrame:
-    """One row per feed row and reference whose parent is neither stored nor in the row's unit.
+def _offending(stated: DataFrame, stored: League) -> DataFrame:
+    """The statements whose subject breaks a rule in their unit.
 
-    The few missing parents are worked out first, from distinct values, so the feeds are only filtered by them.
+    The few such subjects are worked out first, from distinct values, so the feeds are only filtered by them.
     """
-    missing = materialize(missing_parents(feeds, stored))
-    orphans = lookup(references(with_feed_names(feeds), *FEED_ROW, *UNIT), missing, [*UNIT, *PARENT], "semi")
-    return orphans.selectExpr(*FEED_ROW, "column_name", "parent_id AS missing_id", *UNIT).distinct()
+    return lookup(stated, shortlist(breaches(unit_subjects(stated), stored)), [*UNIT, *SUBJECT], "semi")
+
+
+def broken_references(feeds: League, stored: League) -> DataFrame:
+    """One row per feed row and reference whose parent is neither stored nor in the row's unit."""
+    orphans = _offending(statements(with_feed_names(feeds), (own_id, references), *FEED_ROW, *UNIT), stored)
+    return orphans.selectExpr(*FEED_ROW, "column_name", "subject_id AS missing_id", *UNIT).distinct()
 
 
 def unique_value_conflicts(feeds: League, stored: League) -> DataFrame:
     """One row per competition or season row and other id that has its unique value, stored or in its unit."""
-    claims = unique_values(with_feed_names(feeds), *FEED_ROW, *UNIT).distinct()
-    in_store = unique_values(stored).selectExpr("value", "id AS other_id", "true AS is_stored")
-    in_unit = claims.selectExpr(*UNIT, "value", "id AS other_id", "false AS is_stored").distinct()
+    claims = statements(with_feed_names(feeds), [unique_value], *FEED_ROW, *UNIT).distinct()
+    in_store = statements(stored, [unique_value]).selectExpr(*SUBJECT, "holder AS other_id", "true AS is_stored")
+    in_unit = claims.selectExpr(*UNIT, *SUBJECT, "holder AS other_id", "false AS is_stored").distinct()
     return (
-        union_all([lookup(claims, in_store, "value"), lookup(claims, in_unit, [*UNIT, "value"])])
+        union_all([lookup(claims, in_store, SUBJECT), lookup(claims, in_unit, [*UNIT, *SUBJECT])])
+        .withColumnRenamed("holder", "id")
         .where("id <> other_id")
         .groupBy(*FEED_ROW, "other_id", "id", *UNIT)
         .agg(*exprs("bool_or(is_stored) AS other_is_stored"))
@@ -58,20 +62,14 @@ def unique_value_conflicts(feeds: League, stored: League) -> DataFrame:
 def admission_counts(feeds: League, stored: League) -> DataFrame:
     """Per unit, how many of its rows are unclean, orphaned or clashing. It is admitted if none is."""
     named = with_feed_names(feeds)
-    claims = unique_values(named, *FEED_ROW, *UNIT)
-    findings = [
-        *((named[table], f"NOT {is_clean(table)} AS unclean") for table in TABLES),
-        (broken_references(feeds, stored), "true AS orphan"),
-        (clashes_within_units(claims), "true AS clashing"),
-        (clashes_with_stored(claims, stored), "true AS clashing"),
-    ]
-    flags = ("unclean", "orphan", "clashing")
+    offending = _offending(statements(named, ALL_STATEMENTS, *FEED_ROW, *UNIT), stored)
+    all_rows = (named[table].selectExpr(*FEED_ROW, *UNIT, "'any' AS topic") for table in TABLES)
+    topics = {"row_count": "any", "unclean_rows": "rules", "orphan_rows": "id", "clashing_rows": "value"}
     return (
-        union_all(rows.selectExpr(*FEED_ROW, *UNIT, flag) for rows, flag in findings)
-        .groupBy(*FEED_ROW, *UNIT)
-        .agg(*exprs(*(f"bool_or({flag}) AS {flag}" for flag in flags)))
+        union_all([*all_rows, offending.select(*FEED_ROW, *UNIT, "topic")])
+        .distinct()
         .groupBy(*UNIT)
-        .agg(*exprs("count(*) AS row_count", *(f"count_if({flag}) AS {flag}_rows" for flag in flags)))
+        .agg(*exprs(*(f"count_if(topic = '{topic}') AS {name}" for name, topic in topics.items())))
         .selectExpr("*", "unclean_rows + orphan_rows + clashing_rows = 0 AS admitted")
     )
 

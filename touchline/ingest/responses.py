@@ -76,6 +76,36 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
     )
 
 
+def request_statistics(responses: DataFrame) -> DataFrame:
+    """Per run and kind, how often requests had to be repeated, why, and how many failed in the end.
+
+    No body is read, so this costs little however large the responses are.
+    """
+    tries = _keyed_by_request(responses).select(*REQUEST, "response_id", "http_status").distinct()
+    failures = {
+        "rate_limited_tries": "http_status = 429",
+        "server_error_tries": "http_status >= 500",
+        "unconnected_tries": "http_status IS NULL",
+    }
+    requests = tries.groupBy(*REQUEST).agg(
+        *exprs("count(*) AS tries", "max_by(http_status, response_id) AS last_status"),
+        *exprs(*(f"count_if({condition}) AS {name}" for name, condition in failures.items())),
+    )
+    return requests.groupBy("load_seq", "kind").agg(
+        *exprs(
+            "count(*) AS requests",
+            "count_if(tries > 1) AS repeated_requests",
+            "count_if(NOT last_status <=> 200) AS failed_requests",
+            *(f"sum({name}) AS {name}" for name in ("tries", *failures)),
+        )
+    )
+
+
+def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably the results service answered in each run: repeats, rate limits, errors and final failures."""
+    return request_statistics(read_responses(spark, data_dir))
+
+
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response is usable, and if not, why."""
     return response_verdicts(read_responses(spark, data_dir))

@@ -11,19 +11,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.jobs.ingestion import QUARANTINED_UNITS, assess_new_runs, ingest, run_successes, save_runs
+from touchline.jobs.ingestion import assess_new_runs, ingest, run_successes, save_runs
 from touchline.jobs.publishing import STANDINGS, publish_marts, run_data_tests
 from touchline.sources.tables import create_league_tables, read_responses
-from touchline.sources.warehouse import INCREMENTAL_PATCHES, Warehouse
+from touchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("ingest", "marts", "tests")
 
 
-def run_daily(warehouse: Warehouse, responses: DataFrame | None, stage: str | None = None) -> bool:
+def run_daily(
+    warehouse: Warehouse, responses: DataFrame | None, stage: str | None = None, catch_up: bool = False
+) -> bool:
     """Run the whole job, or one of `STAGES` alone. Only ingestion needs the responses.
 
+    Args:
+        catch_up: Of several new runs without a failure, publish and test only the last. The tables and marts end
+            the same, but the run log has no test outcome for the others.
+
     Returns:
         Whether all went well: no competition was rejected and no data test failed. With nothing left to do, this
         is the outcome of the latest run.
@@ -39,25 +45,24 @@ def run_daily(warehouse: Warehouse, responses: DataFrame | None, stage: str | No
         raise ValueError("Ingestion needs the landed responses.")
     if stage == "ingest":
         return ingest(warehouse, responses)
-    return _run_all_stages(warehouse, responses)
+    return _run_all_stages(warehouse, responses, catch_up)
 
 
-def _run_all_stages(warehouse: Warehouse, responses: DataFrame) -> bool:
+def _run_all_stages(warehouse: Warehouse, responses: DataFrame, catch_up: bool) -> bool:
     outcomes = [_complete_latest_run(warehouse)]
     load = assess_new_runs(responses, warehouse.snapshot())
     runs = run_successes(load)
-    if STANDINGS not in warehouse.snapshot() and not any(runs.values()):
+    good_runs = [run for run, succeeded in runs.items() if succeeded]
+    if STANDINGS not in warehouse.snapshot() and not good_runs:
         # No run will publish, so readers get the tables as they are before the failed runs add to them.
         outcomes.append(_publish_unless_failed(warehouse) and run_data_tests(warehouse))
 
-    # Failed runs publish nothing, so they are saved together with the next run that does, or else at the end.
-    for run, succeeded in runs.items():
-        if not succeeded:
-            logger.warning("Run %d has rejected competitions; see the table %s.", run, QUARANTINED_UNITS)
-        if succeeded or run == max(runs):
-            with warehouse.transaction() as change:
-                save_runs(change, load, run, succeeded)
-            outcomes.append(_complete_latest_run(warehouse))
+    # A run that publishes nothing is saved together with the next one that does, or else with the last.
+    publishing_runs = good_runs[-1:] if catch_up else good_runs
+    for run in sorted({*publishing_runs, *list(runs)[-1:]}):
+        with warehouse.transaction() as change:
+            save_runs(change, load, run, runs[run])
+        outcomes.append(_complete_latest_run(warehouse))
 
     marks = warehouse.snapshot().marks
     return all([*outcomes, *runs.values(), marks.get("ingest_succeeded", True), marks.get("tests_passed", True)])
@@ -83,7 +88,7 @@ def _complete_latest_run(warehouse: Warehouse) -> bool:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over all landed runs, and return the standings that readers see at the end."""
-    warehouse = Warehouse.fresh(spark, "daily", INCREMENTAL_PATCHES)
+    warehouse = Warehouse.fresh(spark, "daily")
     create_league_tables(warehouse, data_dir)
     run_daily(warehouse, read_responses(spark, data_dir))
     snapshot = warehouse.snapshot()

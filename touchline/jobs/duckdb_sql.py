@@ -54,7 +54,7 @@ _ACTIONS = {
 LOAD_FEED_UNITS = f"WITH admitted AS MATERIALIZED (FROM ({ADMIT_FEED_UNITS}) WHERE admitted) " + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM stored_{table}) AS rows_before,
         count(*) FILTER (action = 'inserted') AS inserted, count(*) FILTER (action = 'updated') AS updated,
-        rows_before + inserted AS rows_after
+        (SELECT count(*) FROM stored_{table}) + inserted AS rows_after
     FROM ({actions})"""
     for table, actions in _ACTIONS.items()
 )

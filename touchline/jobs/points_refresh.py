@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import IS_FINISHED
 from touchline.jobs.feed_loads import changes_name, stage_feed
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shortlist
 from touchline.operators.sides import sides
 from touchline.plans.marts import record_totals
 from touchline.schema import MATCHES, SEASON_TEAMS
-from touchline.sources.scratch import materialize
 from touchline.sources.tables import create_league_tables, league_tables, read_feeds
 from touchline.sources.warehouse import INCREMENTAL_PATCHES, Warehouse
 
@@ -50,7 +49,7 @@ def refresh_points(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         touched = change.table(changes_name(MATCHES)).selectExpr(
             "explode(array(season_id, replaced.season_id)) AS season_id"
         )
-        affected = materialize(touched.dropna().distinct())
+        affected = shortlist(touched.dropna().distinct())
         roster = lookup(league_tables(change.before).roster, affected, "season_id", "semi")
         matches = lookup(change.table(MATCHES.name), affected, "season_id", "semi")
         change.upsert(POINTS_TABLES, points_tables(roster, matches), ["season_id"])

@@ -7,17 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.results import IS_FINISHED
+from touchline.functions.results import IS_FINISHED, POINTS_FOR_DRAW, POINTS_FOR_WIN
 from touchline.functions.sql import exprs
 from touchline.operators.fixed_point import solve_fixed_point
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, union_all
 from touchline.operators.sides import sides
+from touchline.schema import League
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_stored
 from touchline.sources.warehouse import Snapshot, Warehouse
 
 TEAM_STRENGTHS = "team_strengths"
 
+IS_UPCOMING = "status IN ('SCHEDULED', 'TIMED')"
+
 _NEWTON_STEPS = 25
 
 
@@ -35,15 +38,15 @@ class GoalsModel:
     home_base: float | None
     away_base: float | None
 
-    def predict(self, fixtures: DataFrame) -> DataFrame:
-        """The expected goals of both sides of each match."""
+    def predict(self, fixtures: DataFrame, *kept: str) -> DataFrame:
+        """The expected goals of both sides of each match, followed by its `kept` columns."""
         expected = []
         for side, other, base in (("home", "away", self.home_base), ("away", "home", self.away_base)):
             strengths = self.strengths.toDF(f"{side}_team_id", f"{side}_attack", f"{side}_leak")
             fixtures = lookup(fixtures, strengths, f"{side}_team_id", "left")
             factor = F.expr(f"exp(coalesce({side}_attack, 0) + coalesce({other}_leak, 0))")
             expected.append((factor * F.lit(base)).alias(f"expected_{side}_goals"))
-        return fixtures.select(F.col("id").alias("match_id"), "home_team_id", "away_team_id", *expected)
+        return fixtures.select(F.col("id").alias("match_id"), "home_team_id", "away_team_id", *expected, *kept)
 
     def save(self, warehouse: Warehouse) -> None:
         with warehouse.transaction() as change:
@@ -78,13 +81,13 @@ def fit_goals_model(matches: DataFrame, penalty: float = 5.0, tolerance: float =
     def attacks_given(leaks: DataFrame) -> DataFrame:
         return best_values("attacker", "defender", leaks)
 
-    def improve(leaks: DataFrame) -> DataFrame:
-        return best_values("defender", "attacker", attacks_given(leaks))
+    def leaks_given(attacks: DataFrame) -> DataFrame:
+        return best_values("defender", "attacker", attacks)
 
     start = pairs.selectExpr("defender AS team_id", "0D AS value").distinct()
-    leaks = solve_fixed_point(start, improve, ["team_id"], tolerance)
+    leaks = solve_fixed_point(start, [attacks_given, leaks_given], ["team_id"], tolerance)
     strengths = attacks_given(leaks).toDF("team_id", "attack").join(leaks.toDF("team_id", "leak"), "team_id")
-    return GoalsModel(strengths, home_base, away_base)
+    return GoalsModel(materialize(strengths), home_base, away_base)
 
 
 def _penalised_optimum(slope: float) -> str:
@@ -94,9 +97,55 @@ def _penalised_optimum(slope: float) -> str:
     return f"aggregate(sequence(1, {_NEWTON_STEPS}), {guess}, (x, step) -> {better})"
 
 
+def expected_points(own: str, other: str) -> str:
+    """SQL for the mean points of a side whose goals, and whose opponent's, are independent Poisson counts.
+
+    It walks through the side's possible goals, carrying both probabilities of that count and the chance that the
+    opponent stays below it, until what remains of the distribution is far below the precision of a double.
+    """
+    start = f"struct(exp(-{own}) AS own, exp(-{other}) AS other, 0D AS below, 0D AS points)"
+    earned = f"at.own * ({POINTS_FOR_WIN} * at.below + {POINTS_FOR_DRAW} * at.other)"
+    onward = f"""struct(at.own * {own} / goals AS own, at.other * {other} / goals AS other,
+        at.below + at.other AS below, at.points + {earned} AS points)"""
+    most = f"CAST(least(30 + 3 * coalesce({own}, 0), 1000) AS INT)"
+    return f"aggregate(sequence(1, {most}), {start}, (at, goals) -> {onward}).points"
+
+
+def projected_tables(league: League, model: GoalsModel) -> DataFrame:
+    """For seasons with fixtures to come, each roster team's points so far plus those that the model expects."""
+    key = ["season_id", "team_id"]
+    fixtures = league.matches.where(IS_UPCOMING)
+    running = fixtures.select("season_id").distinct()
+    both_sides = """stack(2, home_team_id, expected_home_goals, expected_away_goals,
+        away_team_id, expected_away_goals, expected_home_goals) AS (team_id, scoring, conceding)"""
+    to_come = (
+        model.predict(fixtures, "season_id")
+        .selectExpr("season_id", both_sides)
+        .selectExpr(*key, "1 AS remaining", f"{expected_points('scoring', 'conceding')} AS expected")
+    )
+    earned = sides(lookup(league.matches.where(IS_FINISHED), running, "season_id", "semi"), "season_id")
+    totals = (
+        union_all([earned.select(*key, "points"), to_come])
+        .groupBy(*key)
+        .agg(*exprs("sum(points) AS points", "sum(remaining) AS remaining", "sum(expected) AS expected"))
+    )
+    return (
+        lookup(league.roster, running, "season_id", "semi")
+        .join(totals, key, "left")
+        .fillna(0, ["points", "remaining"])
+        .selectExpr(*key, "points", "remaining", "points + IF(remaining = 0, 0, expected) AS projected_points")
+    )
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points with which each team of a running season is expected to end it, by the goals model."""
+    league = read_stored(spark, data_dir)
+    return projected_tables(league, fit_goals_model(league.matches))
+
+
 def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save every team's attack and leak, and return the expected goals of the matches still to come."""
     matches = read_stored(spark, data_dir).matches
     warehouse = Warehouse.fresh(spark, "goals-model")
     fit_goals_model(matches).save(warehouse)
-    return GoalsModel.load(warehouse.snapshot()).predict(matches.where("status IN ('SCHEDULED', 'TIMED')"))
+    return GoalsModel.load(warehouse.snapshot()).predict(matches.where(IS_UPCOMING))

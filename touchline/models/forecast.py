@@ -15,7 +15,7 @@ from touchline.functions.results import IS_DECIDED
 from touchline.functions.sql import exprs
 from touchline.operators.joins import lookup
 from touchline.operators.sides import sides
-from touchline.sources.scratch import materialize, materialize_measuring
+from touchline.sources.scratch import materialize, measured
 from touchline.sources.tables import read_stored
 from touchline.sources.warehouse import Warehouse
 
@@ -83,7 +83,7 @@ def forecast_outcomes(matches: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
     """
     year = floor_div(f"unix_seconds(utc_date) - {int(cutoff.timestamp())}", _YEAR_SECONDS)
     decided = matches.where(IS_DECIDED).selectExpr("*", f"least({year}, 0) AS year")
-    examples, counts = materialize_measuring(
+    examples, counts = measured(
         _with_past_strength(decided).selectExpr(
             "id AS match_id", "winner", "year < 0 AS is_training", f"array({', '.join(_FEATURES)}) AS inputs"
         ),

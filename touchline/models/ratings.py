@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,11 @@ from touchline.functions.results import IS_DECIDED
 from touchline.functions.sql import exprs
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.graphs import component_labels, page_rank
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_few, lookup, shortlist, union_all
 from touchline.operators.sides import sides
 from touchline.plans.marts import counted_matches
 from touchline.schema import League
-from touchline.sources.scratch import materialize, materialize_measuring
+from touchline.sources.scratch import materialize, measured, step_keeper
 from touchline.sources.tables import read_stored
 
 ELO_START = 1500.0
@@ -32,32 +34,28 @@ def monthly_elo(matches: DataFrame) -> DataFrame:
     Months depend on each other and run in turn; all matches of a month are rated at once. The matches are laid out
     by month beforehand, so each is read in its own month only.
     """
-    meetings, calendar = materialize_measuring(
+    meetings, calendar = measured(
         sides(matches.where(IS_DECIDED), f"{utc_month('utc_date')} AS month")
         .groupBy("month", "team_id", "opponent_id")
         .agg(*exprs("count(*) AS games", "sum(win + 0.5D * draw) AS score"))
         .hint("rebalance", "month"),
         "collect_set(month) AS months",
-        partition_by=["month"],
-    )
-    ratings = materialize(
-        meetings.groupBy("team_id").agg(
-            *exprs("sum(games) AS played", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
-        )
+        keep=partial(materialize, partition_by=["month"]),
     )
-    expectation = f"1 / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}D))"
-    gain = exprs(f"{ELO_STEP}D * sum(score - games * {expectation}) / sum(games) AS gain")
-    new_rating = "rating + coalesce(gain, 0)"
-    for month in sorted(calendar["months"]):
-        opponents = ratings.selectExpr("team_id AS opponent_id", "rating AS opponent_rating")
-        rated = lookup(meetings.where(f"month = {month}"), opponents, "opponent_id")
-        gains = lookup(rated, ratings, "team_id").groupBy("team_id").agg(*gain)
-        ratings = materialize(
-            ratings.join(gains, "team_id", "left").selectExpr(
-                "team_id", "played", f"{new_rating} AS rating", f"greatest(peak_rating, {new_rating}) AS peak_rating"
-            )
-        )
-    return ratings
+    teams, size = measured(meetings.groupBy("team_id").agg(*exprs("sum(games) AS played")), "count(*) AS teams")
+    ratings = teams.selectExpr("team_id", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
+
+    surprise = f"score - games / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}D)) AS surprise"
+    new_rating = f"max(rating) + coalesce({ELO_STEP}D * sum(surprise) / sum(games), 0)"
+    update = exprs(f"{new_rating} AS rating", f"greatest(max(peak_rating), {new_rating}) AS peak_rating")
+    for step, month in enumerate(sorted(calendar["months"])):
+        current = broadcast_if_few(ratings.drop("peak_rating"), size["teams"])
+        rated = lookup(meetings.where(f"month = {month}"), current, "team_id")
+        rated = lookup(rated, current.toDF("opponent_id", "opponent_rating"), "opponent_id")
+        # Uniting a team's surprises with its old rating lets one aggregate update it, without a further join.
+        evidence = union_all([ratings, rated.selectExpr("team_id", "games", surprise)])
+        ratings = step_keeper(step)(evidence.groupBy("team_id").agg(*update))
+    return teams.join(ratings, "team_id")
 
 
 def colley(matches: DataFrame, direct_solve_teams: int = DIRECT_SOLVE_TEAMS, tolerance: float = 1e-10) -> DataFrame:
@@ -76,11 +74,9 @@ def colley(matches: DataFrame, direct_solve_teams: int = DIRECT_SOLVE_TEAMS, tol
     teams = pairings.groupBy("season_id", "team_id").agg(
         *exprs("sum(played) AS played", "sum(wins) AS wins", "sum(losses) AS losses")
     )
-    large, measured = materialize_measuring(
-        teams.groupBy("season_id").count().where(f"count > {direct_solve_teams}"), "count(*) AS seasons"
-    )
+    large = shortlist(teams.groupBy("season_id").count().where(f"count > {direct_solve_teams}"))
     ratings = _solve_each_season(lookup(pairings, large, "season_id", "anti"))
-    if measured["seasons"]:
+    if not large.isEmpty():
         spread_out = materialize(lookup(pairings, large, "season_id", "semi"))
         ratings = ratings.unionByName(_solve_by_iteration(spread_out, tolerance))
     return teams.join(ratings, ["season_id", "team_id"])
@@ -109,7 +105,7 @@ def _solve_by_iteration(pairings: DataFrame, tolerance: float) -> DataFrame:
         return lookup(pairings, opponents, ["season_id", "opponent_id"]).groupBy(*key).agg(*balanced)
 
     start = pairings.select(*key).distinct().selectExpr("*", "0.5D AS value")
-    solution = solve_fixed_point(start, lambda ratings: sweep(sweep(ratings)), key, tolerance)
+    solution = solve_fixed_point(start, [sweep, sweep], key, tolerance)
     return solution.withColumnRenamed("value", "rating")
 
 

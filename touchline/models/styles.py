@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.results import HAS_SCORE, IS_FINISHED
 from touchline.functions.sql import exprs
 from touchline.operators.sides import sides
-from touchline.sources.scratch import materialize_measuring
+from touchline.sources.scratch import measured
 from touchline.sources.tables import read_stored
 
 _PROFILE = {
@@ -35,8 +35,8 @@ def goal_profiles(matches: DataFrame, least_matches: int = 5) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Add each profile's k-means `cluster`. All four values are goals per match, so none is rescaled."""
-    profiles, measured = materialize_measuring(profiles, "count(*) AS teams")
-    if not measured["teams"]:
+    profiles, size = measured(profiles, "count(*) AS teams")
+    if not size["teams"]:
         return profiles.selectExpr("*", "0 AS cluster")
     points = VectorAssembler(inputCols=list(_PROFILE), outputCol="features").transform(profiles)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(points)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import names_where
+from touchline.functions.sql import names_where, quote
 from touchline.operators.joins import union_all
 from touchline.schema import TABLES, League, Table
 
-# The columns that name a row which others can refer to.
-PARENT = ("parent", "parent_id")
-
 
 def row_rules(table: Table) -> dict[str, str]:
     """For each rule that a single row can break, the condition under which it does. Null passes all but not_null."""
@@ -34,54 +34,80 @@ def unclean_rows(rows: DataFrame, table: Table) -> DataFrame:
 
 def storable(rows: DataFrame, table: Table) -> DataFrame:
     """Clean rows as they are stored: without the trailing spaces that exceed a length limit."""
-    return rows.withColumns({column: F.expr(f"left({column}, {limit})") for column, limit in table.limits.items()})
+    return rows.withColumns({column: F.expr(_stored_form(table, column)) for column in table.limits})
+
+
+def _stored_form(table: Table, column: str) -> str:
+    return f"left({column}, {table.limits[column]})" if column in table.limits else column
+
+
+class Statement(NamedTuple):
+    """Something that a row says about a subject. Each field is a SQL expression over the row.
+
+    Attributes:
+        topic: 'id' if the subject is `subject_id`, an id of the table. 'value' if it is `subject_text`, a unique
+            value of the table. 'rules' if that text lists row rules which the row breaks.
+        holder: The row's id if the subject is its own; null if it only refers to it.
+        stored_text: `subject_text` as it is once the row is stored.
+        column_name: The referring column.
+    """
 
+    topic: str
+    table_name: str
+    subject_id: str = "0L"
+    subject_text: str = "''"
+    holder: str = "CAST(NULL AS BIGINT)"
+    stored_text: str = "''"
+    column_name: str = "''"
 
-def references(league: League, *kept: str) -> DataFrame:
-    """One row per non-null reference of any table: the `kept` columns, `column_name`, `parent` and `parent_id`."""
 
-    def of(table: Table) -> DataFrame:
-        cells = ", ".join(f"'{column}', '{parent.name}', {column}" for column, parent in table.references.items())
-        return league[table].selectExpr(
-            *kept, f"stack({len(table.references)}, {cells}) AS (column_name, parent, parent_id)"
-        )
+SUBJECT = ("topic", "table_name", "subject_id", "subject_text")
 
-    return union_all(of(table) for table in TABLES if table.references).where("parent_id IS NOT NULL")
 
+def own_id(table: Table) -> list[Statement]:
+    """A row's id, if rows of other tables can refer to it."""
+    is_parent = any(table in other.references.values() for other in TABLES)
+    return [Statement("'id'", quote(table.name), "id", holder="id")] if is_parent else []
 
-def parents(league: League, *kept: str) -> DataFrame:
-    """One row per row that can be referred to: the `kept` columns, `parent` and `parent_id`."""
-    referred_to = {parent for table in TABLES for parent in table.references.values()}
-    return union_all(
-        league[table].selectExpr(*kept, f"'{table.name}' AS parent", "id AS parent_id")
-        for table in TABLES
-        if table in referred_to
-    )
 
+def references(table: Table) -> list[Statement]:
+    """The ids that a row refers to."""
+    return [
+        Statement("'id'", quote(parent.name), column, column_name=quote(column))
+        for column, parent in table.references.items()
+    ]
 
-def unique_values(league: League, *kept: str) -> DataFrame:
-    """One row per row that has an id and a complete unique value.
 
-    The columns are those `kept`, `table_name`, `id`, `value` as given and `stored_value` as it would be stored.
-    Values are arrays of text that start with the table's name, so those of all tables can be compared in one pass.
+def unique_value(table: Table) -> list[Statement]:
+    """A row's unique value, if it is complete and the row has an id."""
+    if not table.unique:
+        return []
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in ("id", *table.unique))
+
+    def text(values: Iterable[str]) -> str:
+        return f"IF({complete}, to_json(array({', '.join(f'CAST({value} AS STRING)' for value in values)})), NULL)"
+
+    given, stored = text(table.unique), text(_stored_form(table, column) for column in table.unique)
+    return [Statement("'value'", quote(table.name), subject_text=given, holder="id", stored_text=stored)]
+
+
+def broken_rules(table: Table) -> list[Statement]:
+    """The row rules that a row breaks, if any, each after the table's name and separated by commas."""
+    names = ", ".join(f"IF({breach}, '{table.name}:{rule}', NULL)" for rule, breach in row_rules(table).items())
+    return [Statement("'rules'", quote(table.name), subject_text=f"nullif(concat_ws(',', {names}), '')")]
+
+
+def statements(league: League, kinds: Sequence[Callable[[Table], list[Statement]]], *kept: str) -> DataFrame:
+    """One row per statement of these kinds in any table, with the `kept` columns of the row that makes it.
+
+    In this one shape, all rules of all tables are checked by a single scan of each table and a single aggregate.
+    A null reference or value states nothing.
     """
 
-    def of(table: Table) -> DataFrame:
-        given = [f"CAST({column} AS STRING)" for column in table.unique]
-        cut = [
-            f"left({text}, {table.limits[column]})" if column in table.limits else text
-            for column, text in zip(table.unique, given)
-        ]
-        return (
-            league[table]
-            .dropna(subset=["id", *table.unique])
-            .selectExpr(
-                *kept,
-                f"'{table.name}' AS table_name",
-                "id",
-                f"array('{table.name}', {', '.join(given)}) AS value",
-                f"array('{table.name}', {', '.join(cut)}) AS stored_value",
-            )
-        )
-
-    return union_all(of(table) for table in TABLES if table.unique)
+    def of(table: Table, made: list[Statement]) -> DataFrame:
+        cells = ", ".join(cell for statement in made for cell in statement)
+        return league[table].selectExpr(*kept, f"stack({len(made)}, {cells}) AS ({', '.join(Statement._fields)})")
+
+    by_table = {table: [statement for kind in kinds for statement in kind(table)] for table in TABLES}
+    rows = union_all(of(table, made) for table, made in by_table.items() if made)
+    return rows.where("subject_id IS NOT NULL AND subject_text IS NOT NULL")

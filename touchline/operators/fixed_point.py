@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from touchline.sources.scratch import materialize_measuring
+from touchline.operators.joins import broadcast_if_few
+from touchline.sources.scratch import measured, step_keeper
 
 # How many earlier steps are combined.
 _MEMORY = 16
@@ -18,41 +19,44 @@ _TOLERATED_GROWTH = 4.0
 
 def solve_fixed_point(
     start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    stages: Sequence[Callable[[DataFrame], DataFrame]],
     key: Sequence[str],
     tolerance: float,
     max_steps: int = 1000,
 ) -> DataFrame:
-    """Repeat a converging `step` until it moves no value by more than `tolerance`.
+    """Repeat a converging step, the `stages` one after another, until it moves no value by more than `tolerance`.
 
-    Frames have the `key` columns and `value`. Each step is a pass over the data, so their number is cut by Anderson
-    acceleration: the next x is the mix of the latest results whose residuals cancel best. Those results stay in the
-    table, as short arrays per key; only the inner products of the residuals are fetched.
+    The start and the result of each stage have one row per key: the `key` columns and a double `value`. Stages pass
+    over the data, so the number of steps is cut by Anderson acceleration: the next x is the mix of the latest results
+    whose residuals cancel best. Those results stay in the table, as short arrays per key; only the inner products of
+    the residuals are fetched.
     """
-    no_history = "CAST(array() AS ARRAY<DOUBLE>)"
-    state = start.selectExpr(*key, "array(CAST(value AS DOUBLE)) AS results", f"{no_history} AS residuals")
+    no_residuals = "CAST(array() AS ARRAY<DOUBLE>) AS residuals"
+    state, size = measured(start.selectExpr(*key, "array(value) AS results", no_residuals), "count(*) AS keys")
     weights = np.ones(1)
     products = np.zeros((0, 0))
-    measures = [f"sum(residuals[0] * get(residuals, {age})) AS product_{age}" for age in range(_MEMORY)]
+    inner_products = ", ".join(f"sum(residuals[0] * get(residuals, {age}))" for age in range(_MEMORY))
 
-    for _ in range(max_steps):
-        kept = min(len(products) + 1, _MEMORY)
+    for number in range(max_steps):
         current = state.selectExpr("*", f"{_mix('results', weights)} AS tried")
-        trial, measured = materialize_measuring(
-            step(current.selectExpr(*key, "tried AS value"))
-            .join(current, list(key))
-            .selectExpr(
+        stepped = current.selectExpr(*key, "tried AS value")
+        for stage in stages:
+            stepped = stage(broadcast_if_few(stepped, size["keys"]))
+        trial, residual = measured(
+            stepped.join(current, list(key)).selectExpr(
                 *key,
                 f"slice(array(value) || results, 1, {_MEMORY}) AS results",
                 f"slice(array(value - tried) || residuals, 1, {_MEMORY}) AS residuals",
             ),
-            "coalesce(max(abs(residuals[0])), 0D) AS largest_move",
-            *measures,
+            "coalesce(max(abs(residuals[0])), 0D) AS largest",
+            f"array({inner_products}) AS products",
+            keep=step_keeper(number),
         )
-        if measured["largest_move"] <= tolerance:
+        if residual["largest"] <= tolerance:
             return trial.selectExpr(*key, "results[0] AS value")
 
-        newest = np.array([measured[f"product_{age}"] for age in range(kept)])
+        kept = min(len(products) + 1, _MEMORY)
+        newest = np.array(residual["products"][:kept])
         if len(weights) > 1 and not newest[0] <= _TOLERATED_GROWTH * products[0, 0]:
             products = products[:1, :1]
         else:

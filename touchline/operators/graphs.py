@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import exprs
-from touchline.operators.joins import lookup
-from touchline.sources.scratch import materialize, materialize_measuring
+from touchline.operators.joins import broadcast_if_few, lookup
+from touchline.sources.scratch import checkpoint, materialize, measured, step_keeper
 
 _BOTH_DIRECTIONS = "stack(2, source, target, target, source) AS (node, neighbour)"
 
@@ -21,22 +21,23 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     def simple(pairs: DataFrame) -> tuple[DataFrame, int]:
         ordered = pairs.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        graph, measured = materialize_measuring(ordered.where("source <> target").distinct(), "count(*) AS edges")
-        return graph, measured["edges"]
+        graph, size = measured(ordered.where("source <> target").distinct(), "count(*) AS edges")
+        return graph, size["edges"]
 
     graph, remaining = simple(edges)
     merges = []
     while remaining:
-        priority = f"struct(xxhash64(candidate, {len(merges)}), candidate)"
-        merge = materialize(
+        merge, size = measured(
             graph.selectExpr(_BOTH_DIRECTIONS)
             .selectExpr("node", "explode(array(node, neighbour)) AS candidate")
             .groupBy("node")
-            .agg(*exprs(f"min_by(candidate, {priority}) AS label"))
+            .agg(*exprs(f"min_by(candidate, xxhash64(candidate, {len(merges)})) AS label")),
+            "count(*) AS nodes",
+            keep=checkpoint,
         )
-        merges.append(merge)
+        merges.append(broadcast_if_few(merge, size["nodes"]))
         for end in ("source", "target"):
-            relabelled = lookup(graph, merge.withColumnRenamed("node", end), end)
+            relabelled = lookup(graph, merges[-1].withColumnRenamed("node", end), end)
             graph = relabelled.drop(end).withColumnRenamed("label", end)
         graph, remaining = simple(graph)
 
@@ -54,13 +55,13 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     their score evenly over all nodes.
     """
     weighted = materialize(links.groupBy("source", "target").count())
-    nodes, measured = materialize_measuring(
+    nodes, size = measured(
         weighted.selectExpr("stack(2, source, 0L, count, target, count, 0L) AS (node, incoming, outgoing)")
         .groupBy("node")
         .agg(*exprs("sum(incoming) AS in_links", "sum(outgoing) AS out_links")),
         "count(*) AS nodes",
     )
-    node_count = max(measured["nodes"], 1)
+    node_count = max(size["nodes"], 1)
     # A link of no weight from each node to itself keeps nodes that receive nothing in the result.
     shares = materialize(
         lookup(weighted, nodes.withColumnRenamed("node", "source"), "source")
@@ -68,10 +69,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         .unionByName(nodes.where("in_links = 0").selectExpr("node", "node AS target", "0D AS share"))
     )
     scores = nodes.selectExpr("node", f"{1 / node_count}D AS score")
-    for _ in range(iterations):
-        inflow = lookup(shares, scores, "node").groupBy("target").agg(*exprs("sum(share * score) AS received"))
-        inflow, measured = materialize_measuring(inflow, "coalesce(sum(received), 0D) AS passed_on")
+    for step in range(iterations):
+        flows = lookup(shares, broadcast_if_few(scores, node_count), "node")
+        inflow = flows.groupBy("target").agg(*exprs("sum(share * score) AS received"))
+        inflow, totals = measured(inflow, "coalesce(sum(received), 0D) AS passed_on", keep=step_keeper(step))
         # Scores add up to 1, so what was not passed along links is held by the nodes without any.
-        even_part = (1 - damping + damping * (1 - measured["passed_on"])) / node_count
+        even_part = (1 - damping + damping * (1 - totals["passed_on"])) / node_count
         scores = inflow.selectExpr("target AS node", f"{even_part}D + {damping}D * received AS score")
     return nodes.join(scores, "node")

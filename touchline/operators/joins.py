@@ -8,11 +8,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.scratch import checkpoint, measured
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+BROADCAST_SETTING = "spark.touchline.broadcastRows"
+BROADCAST_ROWS = 250_000
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", provided: str = "true"
+) -> DataFrame:
     """An equi-join for `rows` of which one key, such as one season or team, may hold a large share.
 
-    Nothing is broadcast by force, because every table grows with the data. Spark broadcasts `table` when its
+    No broadcast is asked for, because every table grows with the data. Spark broadcasts `table` when its
     measured size is under the session's threshold. Otherwise both sides are shuffled, and adaptive execution splits
     the partitions of hot keys over many tasks.
 
@@ -22,14 +29,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Args:
         how: inner, left, semi or anti.
+        provided: A further SQL condition that matching rows must meet.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_{key}_sought" for key in keys}
     sought = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    condition = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({provided})"]))
     return rows.join(sought, condition, how).drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known number is within `spark.touchline.broadcastRows`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+    return rows.hint("broadcast") if count <= limit else rows
+
+
+def shortlist(keys: DataFrame) -> DataFrame:
+    """Compute and count keys that are usually few, such as those of bad or hot rows, to filter a large table by.
+
+    If there are none, the optimizer drops the join. If there are few, they are broadcast and the table is not
+    shuffled. If there are many, it is an ordinary `lookup`.
+    """
+    keys, size = measured(keys, "count(*) AS rows", keep=checkpoint)
+    return broadcast_if_few(keys, size["rows"]) if size["rows"] else keys.limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

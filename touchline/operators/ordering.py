@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs, struct_of
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shortlist
 from touchline.sources.scratch import checkpoint, materialize
 
 LARGE_GROUP_SETTING = "spark.touchline.largeGroupRows"
@@ -162,7 +162,7 @@ def number_within(
 
 def _large_groups(members: DataFrame) -> DataFrame:
     limit = int(members.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    return members.groupBy(*members.columns).count().where(f"count > {limit}").drop("count")
+    return shortlist(members.groupBy(*members.columns).count().where(f"count > {limit}").drop("count"))
 
 
 def _slice_groups(rows: DataFrame, large: DataFrame, order: Sequence[Column | str], has_copies: bool) -> DataFrame:
@@ -171,7 +171,6 @@ def _slice_groups(rows: DataFrame, large: DataFrame, order: Sequence[Column | st
     Range boundaries come from a sample, so the labelled rows are written down: every later reader sees the same
     slices, also after the loss of an executor.
     """
-    large = materialize(large)
     members = lookup(rows, large, large.columns, "semi")
     ranged = (members.distinct() if has_copies else members).repartitionByRange(*order)
     sliced = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}"))

@@ -222,6 +222,25 @@ SELECT season_id, matchday, team_id, place AS position, played, points, goals_fo
 FROM placed
 """
 
+HEAD_TO_HEAD_STANDINGS = f"""
+WITH games AS {both_sides(COUNTED_MATCHES)},
+teams AS (
+    SELECT season_id, team_id, t.name AS team_name, {total("3 * win + draw")} AS points,
+        {total("margin")} AS goal_difference, {total("scored")} AS goals_for
+    FROM {ROSTER} JOIN stored_teams t ON t.id = team_id LEFT JOIN games USING (season_id, team_id) GROUP BY ALL),
+rivals AS (
+    SELECT g.*, o.points FROM games g JOIN teams o ON o.season_id = g.season_id AND o.team_id = g.opponent_id
+    WHERE g.team_id <> g.opponent_id)
+SELECT season_id,
+    row_number() OVER (PARTITION BY season_id
+        ORDER BY points DESC, direct_points DESC, direct_goal_difference DESC, {TABLE_ORDER}) AS position,
+    * EXCLUDE (season_id)
+FROM (
+    SELECT season_id, team_id, team_name, points, {total("3 * win + draw")} AS direct_points,
+        {total("margin")} AS direct_goal_difference, goal_difference, goals_for
+    FROM teams LEFT JOIN rivals USING (season_id, team_id, points) GROUP BY ALL)
+"""
+
 ALL_TIME_TABLE = f"""
 SELECT competition_id, team_id,
     row_number() OVER (PARTITION BY competition_id ORDER BY points DESC, goal_difference DESC, team_id) AS position,

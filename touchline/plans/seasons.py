@@ -50,6 +50,35 @@ def tables_after_each_matchday(league: League) -> DataFrame:
     )
 
 
+def tables_with_direct_ties(league: League) -> DataFrame:
+    """League tables in which teams level on points are first separated by their matches against each other.
+
+    Those matches form a small table of their own, by points and then goal difference. The usual order settles
+    whatever that leaves open.
+    """
+    key = ["season_id", "team_id"]
+    measures = ("points", "goal_difference", "goals_for")
+    pairings = materialize(
+        sides(counted_matches(league), "season_id").groupBy(*key, "opponent_id").agg(*record_totals(*measures))
+    )
+    totals = pairings.groupBy(*key).agg(*record_totals(*measures))
+    teams = materialize(with_team_name(league.roster.join(totals, key, "left").fillna(0, measures), league))
+    level = pairings
+    for side in ("team", "opponent"):
+        standing = teams.selectExpr("season_id", f"team_id AS {side}_id", f"points AS {side}_points")
+        level = lookup(level, standing, ["season_id", f"{side}_id"])
+    direct = (
+        level.where("team_points = opponent_points AND team_id <> opponent_id")
+        .groupBy(*key)
+        .agg(*exprs("sum(points) AS direct_points", "sum(goal_difference) AS direct_goal_difference"))
+    )
+    tie_breaks = ["direct_points", "direct_goal_difference"]
+    table = teams.join(direct, key, "left").fillna(0, tie_breaks)
+    order = [*map(F.desc, ["points", *tie_breaks]), *table_order()[1:]]
+    placed = number_within(table, ["season_id"], order, "position", teams.select("season_id"))
+    return placed.select("season_id", "position", "team_id", "team_name", "points", *tie_breaks, *measures[1:])
+
+
 def all_time_standings(league: League) -> DataFrame:
     """Each competition's table over all its seasons, for every team that has finished a match in it."""
     measures = ("played", "wins", "draws", "losses", "goal_difference", "points")
@@ -181,6 +210,11 @@ def standings_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables_after_each_matchday(read_stored(spark, data_dir))
 
 
+def head_to_head_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every season's table under the rule that direct meetings, not goal difference, decide between level teams."""
+    return tables_with_direct_ties(read_stored(spark, data_dir))
+
+
 def all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table per competition over all of its seasons."""
     return all_time_standings(read_stored(spark, data_dir))

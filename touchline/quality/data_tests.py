@@ -1,8 +1,9 @@
-"""The 27 data tests of the staging layer. A test is a query whose rows are its failures."""
+"""The 27 data tests of the staging layer, which audit the tables after they are stored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,59 +25,38 @@ class DataTest:
     """A test of one staging column.
 
     Attributes:
-        findings: From the staging tables to the offending values of the column, each with its number of `failures`.
+        examined: The SQL condition for the rows that the test looks at.
+        failures: How many failures one distinct value among them is, as SQL over `occurrences`, its number of such
+            rows, and `parents`, the number of rows in `parent` that have it as their id.
     """
 
     name: str
     table: Table
     column: str
-    findings: Callable[[League], DataFrame]
-
-
-def row_test(name: str, table: Table, column: str, fails_if: str) -> DataTest:
-    """One failure per row that meets the condition."""
-    return DataTest(
-        name, table, column, lambda staging: staging[table].where(fails_if).selectExpr(column, "1L AS failures")
-    )
+    examined: str
+    failures: str = "occurrences"
+    parent: Table | None = None
 
 
 def not_null(table: Table, column: str) -> DataTest:
     """One failure per row in which the column is null."""
-    return row_test("not_null", table, column, f"{column} IS NULL")
-
-
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    return DataTest("not_null", table, column, f"{column} IS NULL")
 
 
 def unique(table: Table, column: str) -> DataTest:
     """One failure per non-null value that occurs more than once."""
-
-    def findings(staging: League) -> DataFrame:
-        return _value_counts(staging[table], column).where("count > 1").selectExpr(column, "1L AS failures")
-
-    return DataTest("unique", table, column, findings)
+    return DataTest("unique", table, column, f"{column} IS NOT NULL", "IF(occurrences > 1, 1, 0)")
 
 
 def accepted_values(table: Table, column: str, values: Sequence[str]) -> DataTest:
     """One failure per distinct non-null value outside the list."""
-
-    def findings(staging: League) -> DataFrame:
-        others = staging[table].where(f"NOT {one_of(column, values)}")
-        return _value_counts(others, column).selectExpr(column, "1L AS failures")
-
-    return DataTest("accepted_values", table, column, findings)
+    return DataTest("accepted_values", table, column, f"{column} IS NOT NULL AND NOT {one_of(column, values)}", "1")
 
 
 def relationships(table: Table, column: str) -> DataTest:
-    """One failure per row whose non-null reference has no parent. Rows are counted per value before the join."""
-    parent = table.references[column]
-
-    def findings(staging: League) -> DataFrame:
-        ids = staging[parent].selectExpr(f"{STAGING_NAMES[parent]['id']} AS {column}")
-        return _value_counts(staging[table], column).join(ids, column, "anti").selectExpr(column, "count AS failures")
-
-    return DataTest("relationships", table, column, findings)
+    """One failure per row whose non-null reference has no parent."""
+    orphans = "IF(parents = 0, occurrences, 0)"
+    return DataTest("relationships", table, column, f"{column} IS NOT NULL", orphans, table.references[column])
 
 
 _IDENTIFIERS = (
@@ -94,21 +74,50 @@ DATA_TESTS = (
     not_null(TEAMS, "team_name"),
     not_null(MATCHES, "status"),
     *(accepted_values(MATCHES, column, values) for column, values in ACCEPTED_VALUES.items()),
-    row_test("no_same_team_in_match", MATCHES, "home_team_id", "home_team_id = away_team_id"),
+    DataTest("no_same_team_in_match", MATCHES, "home_team_id", "home_team_id = away_team_id"),
 )
 
 
 def evaluate(league: League, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """One row per test with its number of failures. All tests run, as one query, whatever the others find."""
+    """One row per test with its number of failures.
+
+    All tests share one scan of each table and one aggregate by value, in which references also meet their parents,
+    so there is no join. A failing test cannot keep another from running.
+    """
     staging = staged(league)
-    found = union_all(
-        test.findings(staging).selectExpr(f"{number} AS number", "failures") for number, test in enumerate(tests)
+    examined: dict[Table, list[tuple[int, str, str, bool]]] = defaultdict(list)
+    for index, test in enumerate(tests):
+        examined[test.table].append((index, test.column, test.examined, False))
+        if test.parent:
+            examined[test.parent].append((index, STAGING_NAMES[test.parent]["id"], "true", True))
+    failures = " ".join(f"WHEN {index} THEN {test.failures}" for index, test in enumerate(tests))
+    found = (
+        union_all(_values(staging[table], columns) for table, columns in examined.items())
+        .groupBy("test", "number", "text")
+        .agg(*exprs("count_if(NOT is_parent) AS occurrences", "count_if(is_parent) AS parents"))
+        .groupBy("test")
+        .agg(*exprs(f"sum(CASE test {failures} END) AS failures"))
     )
     labels = ", ".join(
-        f"({number}, '{view_name(test.table)}', '{test.column}', '{test.name}')" for number, test in enumerate(tests)
+        f"({index}, '{view_name(test.table)}', '{test.column}', '{test.name}')" for index, test in enumerate(tests)
     )
     return (
-        found.sparkSession.sql(f"VALUES {labels} AS tests (number, model, column_name, test_name)")
-        .join(found.groupBy("number").agg(*exprs("sum(failures) AS found")), "number", "left")
-        .selectExpr("model", "column_name", "test_name", "coalesce(found, 0) AS failures", "found IS NULL AS passed")
+        found.sparkSession.sql(f"VALUES {labels} AS tests (test, model, column_name, test_name)")
+        .join(found, "test", "left")
+        .fillna(0, ["failures"])
+        .selectExpr("model", "column_name", "test_name", "failures", "failures = 0 AS passed")
     )
+
+
+def _values(rows: DataFrame, examined: Sequence[tuple[int, str, str, bool]]) -> DataFrame:
+    """For each (test, column, condition, is_parent), the values in the rows that meet the condition.
+
+    Ids stay numbers, which are cheaper to group by than the text that other types are cast to.
+    """
+    types = dict(rows.dtypes)
+    cells = []
+    for test, column, condition, is_parent in examined:
+        value = f"{column}, ''" if types[column] == "bigint" else f"0L, CAST({column} AS STRING)"
+        cells.append(f"IF({condition}, {test}, NULL), {value}, {is_parent}")
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (test, number, text, is_parent)")
+    return stacked.where("test IS NOT NULL")

@@ -68,21 +68,19 @@ ORPHAN_ROWS = " UNION ".join(
     for table, column, parent in _REFERENCES
 )
 
-STORED_RULE_VIOLATIONS = " UNION ALL ".join(
-    [
-        *(
-            f"""SELECT 'stored_{table}' AS table_name, {_row_key(table)} AS row_key, unnest({rules}) AS rule
-            FROM stored_{table}"""
-            for table, rules in zip(
-                ("competitions", "seasons", "teams", "season_teams", "matches"), BROKEN_RULES.values()
-            )
-        ),
-        *(
-            f"""SELECT 'stored_{table}', id::VARCHAR, 'not_unique' FROM stored_{table}
-            QUALIFY count(*) OVER (PARTITION BY {value}) > 1"""
-            for table, value in (("competitions", "code"), ("seasons", "competition_id, start_date, end_date"))
-        ),
-    ]
+STORED_RULE_VIOLATIONS = " UNION ".join(
+    f"""SELECT 'stored_{table}' AS table_name, {_row_key(table)} AS row_key, unnest({BROKEN_RULES[feed]}) AS rule
+    FROM stored_{table}
+    UNION SELECT 'stored_{table}', {_row_key(table)}, 'repeated_key' FROM stored_{table} GROUP BY 2 HAVING count(*) > 1
+    UNION SELECT 'stored_{table}', {_row_key(table)}, 'not_unique' FROM stored_{table}
+    QUALIFY count(DISTINCT {_row_key(table)}) OVER (PARTITION BY {unique}) > 1"""
+    for table, feed, unique in (
+        ("competitions", "competition_feed", "code"),
+        ("seasons", "season_feed", "competition_id, start_date, end_date"),
+        ("teams", "team_feed", "id"),
+        ("season_teams", "roster_feed", "season_id, team_id"),
+        ("matches", "match_feed", "id"),
+    )
 )
 
 UNACCEPTED_VALUES = " UNION ALL ".join(

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import HAS_SCORE, HOME_MARGIN, IS_FINISHED
 from touchline.functions.sql import exprs, names_where, one_of
-from touchline.operators.constraints import PARENT, parents, references, unclean_rows, unique_values
-from touchline.operators.joins import lookup, union_all
+from touchline.operators.constraints import SUBJECT, own_id, references, statements, unclean_rows, unique_value
+from touchline.operators.joins import lookup, shortlist, union_all
 from touchline.operators.sides import sides
 from touchline.quality.data_tests import ACCEPTED_VALUES
 from touchline.schema import KNOWN_STATUSES, MATCHES, TABLES, League, Table
-from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_feeds, read_stored
 
 _WINNER_BY_SCORE = f"decode(CAST(sign({HOME_MARGIN}) AS INT), 1, 'HOME_TEAM', -1, 'AWAY_TEAM', 0, 'DRAW')"
@@ -40,23 +39,26 @@ def rows_without_parents(league: League) -> DataFrame:
 
     The few missing ids are worked out first, from distinct values, so the tables are only filtered by them.
     """
-    referring = references(_identified(league), "source", "row_key")
-    missing = materialize(referring.select(*PARENT).distinct().join(parents(league), list(PARENT), "anti"))
-    orphans = lookup(referring, missing, PARENT, "semi")
-    return orphans.selectExpr("source AS table_name", "row_key", "column_name", "parent_id AS missing_id").distinct()
+    referring = statements(_identified(league), [references], "source", "row_key")
+    missing = referring.select(*SUBJECT).distinct().join(statements(league, [own_id]), list(SUBJECT), "anti")
+    orphans = lookup(referring, shortlist(missing), SUBJECT, "semi")
+    return orphans.selectExpr("source AS table_name", "row_key", "column_name", "subject_id AS missing_id").distinct()
 
 
 def rows_breaking_rules(league: League) -> DataFrame:
-    """One row per stored row and required, length, check or unique-value rule that it breaks."""
+    """One row per stored key and rule that its row breaks: a row rule, repeated_key or not_unique."""
     identified = _identified(league)
-    unclean = (
-        unclean_rows(identified[table], table).selectExpr("source", "row_key", "explode(broken_rules) AS rule")
-        for table in TABLES
-    )
-    values = unique_values(identified, "source", "row_key")
-    shared = values.groupBy("value").count().where("count > 1")
-    clashing = lookup(values, shared, "value", "semi").selectExpr("source", "row_key", "'not_unique' AS rule")
-    return union_all([*unclean, clashing]).withColumnRenamed("source", "table_name")
+    keys = union_all(identified[table].select("source", "row_key") for table in TABLES)
+    values = statements(identified, [unique_value], "source", "row_key")
+    shared = values.groupBy(*SUBJECT).agg(*exprs("min(holder) < max(holder) AS is_shared")).where("is_shared")
+    findings = [
+        *((unclean_rows(identified[table], table), "explode(broken_rules)") for table in TABLES),
+        (keys.groupBy("source", "row_key").count().where("count > 1"), "'repeated_key'"),
+        (lookup(values, shared, SUBJECT, "semi"), "'not_unique'"),
+    ]
+    return union_all(
+        rows.selectExpr("source AS table_name", "row_key", f"{rule} AS rule") for rows, rule in findings
+    ).distinct()
 
 
 def values_outside_lists(matches: DataFrame, feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -81,17 +81,30 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: Spar
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(
-    rows: DataFrame, *aggregates: str, partition_by: Sequence[str] = ()
-) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and take named SQL aggregates over the rows on their way, without a second pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *exprs(*aggregates)), partition_by), observation.get
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint. Unlike `materialize`, it keeps the partitions and the order within them."""
+    """Compute the rows once, as a reliable checkpoint.
+
+    It has less overhead than `materialize` and keeps the partitions and their order, but the optimizer does not
+    learn its size.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def step_keeper(step: int) -> Callable[[DataFrame], DataFrame]:
+    """How to keep a loop's state after its `step`-th pass.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in a loop that number can
+    double its length with every pass until planning stalls. A written table now and then resets it.
+    """
+    return materialize if step % 8 == 7 else checkpoint
+
+
+def measured(
+    rows: DataFrame, *aggregates: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep the rows, and take named SQL aggregates over them on their way, without a second pass."""
+    observation = Observation()
+    return keep(rows.observe(observation, *exprs(*aggregates))), observation.get
