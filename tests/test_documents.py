@@ -1,6 +1,5 @@
 """Parsing, repair and the verdict on units, one kind of fault at a time. The broken bodies are made up."""
 
-import json
 from collections import Counter
 
 from tests import row_by_row
@@ -42,7 +41,8 @@ def test_only_plain_whole_numbers_that_fit_are_ids(spark, tmp_path):
     }
     body = '{"teams": [' + ", ".join(f'{{"id": {text}, "name": 5}}' for text in expected) + "]}"
     teams = records.extract_teams(spark, write_folder(tmp_path, responses=[response("teams", body)]))
-    assert tuples(teams.orderBy("list_position").select("team_id", "name")) == [(key, None) for key in expected.values()]
+    listed = teams.orderBy("list_position").select("team_id", "name")
+    assert tuples(listed) == [(key, None) for key in expected.values()]
 
 
 def test_a_missing_key_is_told_from_a_null(spark, tmp_path):

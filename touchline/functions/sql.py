@@ -8,9 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exprs(*expressions: str) -> list[Column]:
+def exprs(*expressions: str, **named: str) -> list[Column]:
     """Columns from SQL text, for `agg` and other methods that have no `selectExpr` form."""
-    return [F.expr(expression) for expression in expressions]
+    return [F.expr(text) for text in (*expressions, *(f"{value} AS {name}" for name, value in named.items()))]
+
+
+def sums(*columns: str, **amounts: str) -> list[Column]:
+    """Aggregates that sum each column under its own name, and each SQL amount under the name given."""
+    summed = {**dict(zip(columns, columns)), **amounts}
+    return exprs(**{name: f"sum({amount})" for name, amount in summed.items()})
+
+
+def counts(**conditions: str) -> list[Column]:
+    """Aggregates that count, under each name, the rows that meet its SQL condition."""
+    return exprs(**{name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
 def quote(text: str) -> str:

@@ -158,7 +158,8 @@ FROM {_DOCUMENTS}
 
 def _records(kind: str, which: str = "is_answer") -> str:
     """A subquery with the records of one kind's readable responses."""
-    readable = f"{_DOCUMENTS} WHERE {which} AND kind = '{kind}' AND http_status = 200 AND json_type(document) = 'OBJECT'"
+    readable = f"""{_DOCUMENTS}
+        WHERE {which} AND kind = '{kind}' AND http_status = 200 AND json_type(document) = 'OBJECT'"""
     kept = "* EXCLUDE (body, document)"
     if kind in ("competition", "match"):
         return f"(SELECT {kept}, 0 AS list_position, document AS record FROM {readable})"
@@ -188,7 +189,8 @@ _FIELDS = {
     "competition": """id id BIGINT, code code VARCHAR, name name VARCHAR, season_id currentSeason.id BIGINT,
         start_date currentSeason.startDate DATE, end_date currentSeason.endDate DATE,
         current_matchday currentSeason.currentMatchday? INT""",
-    "teams": "id id BIGINT, name name VARCHAR, short_name shortName? VARCHAR, tla tla? VARCHAR, crest_url crest? VARCHAR",
+    "teams": """id id BIGINT, name name VARCHAR, short_name shortName? VARCHAR, tla tla? VARCHAR,
+        crest_url crest? VARCHAR""",
     "matches": _MATCH_FIELDS,
     "match": _MATCH_FIELDS,
 }

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.sql import exprs
+from touchline.functions.sql import counts, exprs
 from touchline.ingest.admission import ALL_STATEMENTS, breaches, judge_units, unit_subjects
 from touchline.operators.constraints import SUBJECT, own_id, references, statements, unclean_rows, unique_value
 from touchline.operators.joins import lookup, shortlist, union_all
@@ -64,12 +64,17 @@ def admission_counts(feeds: League, stored: League) -> DataFrame:
     named = with_feed_names(feeds)
     offending = _offending(statements(named, ALL_STATEMENTS, *FEED_ROW, *UNIT), stored)
     all_rows = (named[table].selectExpr(*FEED_ROW, *UNIT, "'any' AS topic") for table in TABLES)
-    topics = {"row_count": "any", "unclean_rows": "rules", "orphan_rows": "id", "clashing_rows": "value"}
+    totals = counts(
+        row_count="topic = 'any'",
+        unclean_rows="topic = 'rules'",
+        orphan_rows="topic = 'id'",
+        clashing_rows="topic = 'value'",
+    )
     return (
         union_all([*all_rows, offending.select(*FEED_ROW, *UNIT, "topic")])
         .distinct()
         .groupBy(*UNIT)
-        .agg(*exprs(*(f"count_if(topic = '{topic}') AS {name}" for name, topic in topics.items())))
+        .agg(*totals)
         .selectExpr("*", "unclean_rows + orphan_rows + clashing_rows = 0 AS admitted")
     )
 

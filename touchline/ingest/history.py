@@ -1,4 +1,4 @@
-"""What an upsert hides, since it overwrites, never compares recency and never deletes."""
+"""How matches change from load to load, which an upsert hides: it overwrites, ignores recency and never deletes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from touchline.functions.results import HAS_KNOWN_STATUS, IS_FINISHED
 from touchline.functions.sql import exprs, struct_of
 from touchline.operators.constraints import is_clean
 from touchline.operators.joins import lookup, union_all
-from touchline.operators.merge import latest
+from touchline.operators.merge import earliest, latest
 from touchline.operators.ordering import OrderedGroups
 from touchline.schema import MATCHES, UNIT, League
 from touchline.sources.tables import read_feeds, read_stored
@@ -47,6 +47,11 @@ def extend_history(history: DataFrame, feed: DataFrame) -> DataFrame:
     return extended.unionByName(history.where("NOT is_current"))
 
 
+def first_results(results: DataFrame, matches: DataFrame) -> DataFrame:
+    """Of feed rows that report a result, the first for each match that is not already stored as finished."""
+    return earliest(results, ["id"], ["feed_id"]).join(matches.where(IS_FINISHED).select("id"), "id", "anti")
+
+
 def corrected_results(matches: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed rows that withdraw a finished match's result, or change its outcome or its score."""
     result = ["home_goals", "away_goals", "winner"]

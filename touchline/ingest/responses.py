@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.json_values import DOCUMENT, array_length, is_object, parse_sealed, seal_is_intact
-from touchline.functions.sql import exprs
+from touchline.functions.sql import counts, exprs, sums
 from touchline.operators.merge import latest
 from touchline.schema import UNIT
 from touchline.sources.tables import read_responses
@@ -88,16 +88,11 @@ def request_statistics(responses: DataFrame) -> DataFrame:
         "unconnected_tries": "http_status IS NULL",
     }
     requests = tries.groupBy(*REQUEST).agg(
-        *exprs("count(*) AS tries", "max_by(http_status, response_id) AS last_status"),
-        *exprs(*(f"count_if({condition}) AS {name}" for name, condition in failures.items())),
+        *counts(tries="true", **failures), *exprs("max_by(http_status, response_id) AS last_status")
     )
     return requests.groupBy("load_seq", "kind").agg(
-        *exprs(
-            "count(*) AS requests",
-            "count_if(tries > 1) AS repeated_requests",
-            "count_if(NOT last_status <=> 200) AS failed_requests",
-            *(f"sum({name}) AS {name}" for name in ("tries", *failures)),
-        )
+        *counts(requests="true", repeated_requests="tries > 1", failed_requests="NOT last_status <=> 200"),
+        *sums("tries", *failures),
     )
 
 

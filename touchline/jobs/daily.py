@@ -81,7 +81,7 @@ def _complete_latest_run(warehouse: Warehouse) -> bool:
     marks = warehouse.snapshot().marks
     if marks.get("ingest_succeeded") and marks.get("published_seq") != marks["ingested_seq"]:
         publish_marts(warehouse)
-    if warehouse.snapshot().marks.get("tests_passed", True) is None:
+    if warehouse.snapshot().marks.get("tests_due"):
         return run_data_tests(warehouse)
     return True
 

@@ -48,7 +48,8 @@ INSERT_SEASON_TEAMS = _merged_roster()
 _ADMITTED_ONLY = "SEMI JOIN admitted USING (load_seq, competition_code)"
 _ACTIONS = {
     **{table: _merged(table, _ADMITTED_ONLY) for table in STORED_FORM},
-    "season_teams": f"SELECT if(first_feed_id IS NULL, '', 'inserted') AS action FROM ({_merged_roster(_ADMITTED_ONLY)})",
+    "season_teams": f"""SELECT if(first_feed_id IS NULL, 'unchanged', 'inserted') AS action
+        FROM ({_merged_roster(_ADMITTED_ONLY)})""",
 }
 
 LOAD_FEED_UNITS = f"WITH admitted AS MATERIALIZED (FROM ({ADMIT_FEED_UNITS}) WHERE admitted) " + " UNION ALL ".join(

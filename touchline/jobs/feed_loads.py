@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.sql import exprs
+from touchline.functions.sql import counts
 from touchline.ingest.admission import admitted_rows
 from touchline.ingest.feeds import judge_feed_units
 from touchline.ingest.history import extend_history, first_versions
@@ -107,11 +107,10 @@ def load_counts(snapshot: Snapshot) -> DataFrame:
         parts.append(snapshot.table(changes_name(table)).selectExpr(label, "action"))
         # A table is listed even if it is empty.
         parts.append(snapshot.warehouse.spark.sql(f"SELECT {label}"))
-    counts = exprs(*(f"count_if(action = '{action}') AS {action}" for action in ("kept", "inserted", "updated")))
     return (
         union_all(parts)
         .groupBy("table_name")
-        .agg(*counts)
+        .agg(*counts(**{action: f"action = '{action}'" for action in ("kept", "inserted", "updated")}))
         .selectExpr("table_name", "kept - inserted AS rows_before", "inserted", "updated", "kept AS rows_after")
     )
 

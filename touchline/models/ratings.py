@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.dates import utc_month
 from touchline.functions.results import IS_DECIDED
-from touchline.functions.sql import exprs
+from touchline.functions.sql import exprs, sums
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.graphs import component_labels, page_rank
 from touchline.operators.joins import broadcast_if_few, lookup, shortlist, union_all
@@ -37,12 +37,12 @@ def monthly_elo(matches: DataFrame) -> DataFrame:
     meetings, calendar = measured(
         sides(matches.where(IS_DECIDED), f"{utc_month('utc_date')} AS month")
         .groupBy("month", "team_id", "opponent_id")
-        .agg(*exprs("count(*) AS games", "sum(win + 0.5D * draw) AS score"))
+        .agg(*sums(games="1", score="win + 0.5D * draw"))
         .hint("rebalance", "month"),
         "collect_set(month) AS months",
         keep=partial(materialize, partition_by=["month"]),
     )
-    teams, size = measured(meetings.groupBy("team_id").agg(*exprs("sum(games) AS played")), "count(*) AS teams")
+    teams, size = measured(meetings.groupBy("team_id").agg(*sums(played="games")), "count(*) AS teams")
     ratings = teams.selectExpr("team_id", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
 
     surprise = f"score - games / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}D)) AS surprise"
@@ -69,11 +69,9 @@ def colley(matches: DataFrame, direct_solve_teams: int = DIRECT_SOLVE_TEAMS, tol
     pairings = materialize(
         sides(matches.where(IS_DECIDED), "season_id")
         .groupBy("season_id", "team_id", "opponent_id")
-        .agg(*exprs("count(*) AS played", "sum(win) AS wins", "sum(loss) AS losses"))
-    )
-    teams = pairings.groupBy("season_id", "team_id").agg(
-        *exprs("sum(played) AS played", "sum(wins) AS wins", "sum(losses) AS losses")
+        .agg(*sums(played="1", wins="win", losses="loss"))
     )
+    teams = pairings.groupBy("season_id", "team_id").agg(*sums("played", "wins", "losses"))
     large = shortlist(teams.groupBy("season_id").count().where(f"count > {direct_solve_teams}"))
     ratings = _solve_each_season(lookup(pairings, large, "season_id", "anti"))
     if not large.isEmpty():

@@ -58,6 +58,7 @@ def solve_fixed_point(
         kept = min(len(products) + 1, _MEMORY)
         newest = np.array(residual["products"][:kept])
         if len(weights) > 1 and not newest[0] <= _TOLERATED_GROWTH * products[0, 0]:
+            # The mix overshot. Forget the history and take a plain step from the last good state.
             products = products[:1, :1]
         else:
             state = trial

@@ -10,7 +10,7 @@ from touchline.functions.results import TOTAL_GOALS
 from touchline.functions.sql import exprs
 from touchline.operators.joins import lookup
 from touchline.operators.ordering import number_within
-from touchline.plans.marts import RECORD_COLUMNS, counted_matches, season_details, season_records, standings_mart
+from touchline.plans.marts import RECORD_COLUMNS, counted_matches, season_details, season_records, with_positions
 from touchline.schema import League
 from touchline.sources.tables import read_stored
 
@@ -25,12 +25,13 @@ def in_current_seasons(rows: DataFrame, seasons: DataFrame) -> DataFrame:
     return lookup(rows, current_seasons(seasons), "season_id", "semi")
 
 
-def current_league(league: League) -> League:
-    """The league without the matches and rosters of past seasons, so that no work is spent on them."""
-    return league.replacing(
+def current_records(league: League) -> DataFrame:
+    """`season_records` of the current seasons. Past seasons are dropped first, so that no work is spent on them."""
+    current = league.replacing(
         matches=in_current_seasons(league.matches, league.seasons),
         season_teams=in_current_seasons(league.season_teams, league.seasons),
     )
+    return season_records(current, counted_matches(current))
 
 
 def overview_dataset(counted: DataFrame, details: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def overview_dataset(counted: DataFrame, details: DataFrame) -> DataFrame:
         "average_goals": rounded_ratio(f"sum({TOTAL_GOALS})", f"count({TOTAL_GOALS})"),
         "draw_percentage": percentage("count_if(winner = 'DRAW')", "count(*)"),
     }
-    totals = counted.groupBy("season_id").agg(*exprs(*(f"{value} AS {name}" for name, value in figures.items())))
+    totals = counted.groupBy("season_id").agg(*exprs(**figures))
     return totals.join(details, "season_id").selectExpr(
         "competition_id", "competition_name", "season_id", "season", *figures
     )
@@ -106,18 +107,16 @@ def league_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standings_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table of every league."""
-    return standings_dataset(standings_mart(current_league(read_stored(spark, data_dir))))
+    league = read_stored(spark, data_dir)
+    return standings_dataset(with_positions(current_records(league), league))
 
 
 def home_away_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's points per match at home and away in the current season."""
-    league = current_league(read_stored(spark, data_dir))
-    return home_away_dataset(season_records(league, counted_matches(league)))
+    return home_away_dataset(current_records(read_stored(spark, data_dir)))
 
 
 def goal_difference_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's teams placed by their goal difference in the current season."""
-    stored = read_stored(spark, data_dir)
-    league = current_league(stored)
-    records = season_records(league, counted_matches(league))
-    return goal_difference_dataset(records, sized_by=stored.season_teams.select("season_id"))
+    league = read_stored(spark, data_dir)
+    return goal_difference_dataset(current_records(league), sized_by=league.season_teams.select("season_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import season_label, utc_day
 from touchline.functions.numbers import rounded_ratio
 from touchline.functions.results import HOME_MARGIN, IS_FINISHED, TOTAL_GOALS, points_for
-from touchline.functions.sql import exprs
+from touchline.functions.sql import exprs, sums
 from touchline.operators.joins import lookup
 from touchline.operators.ordering import number_within
 from touchline.operators.sides import sides
@@ -17,6 +17,7 @@ from touchline.schema import League
 from touchline.sources.tables import read_stored
 
 SEASON_COLUMNS = ("competition_id", "competition_code", "competition_name", "season_id", "season")
+ROSTER_KEY = ["season_id", "team_id"]
 
 # Columns of the match facts that only a finished match has.
 _OUTCOME = {
@@ -71,7 +72,7 @@ def counted_matches(league: League) -> DataFrame:
     return matches
 
 
-def with_team_names(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
+def with_side_names(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
     """Add the names of both sides as `home_team` and `away_team`."""
     for side in ("home_team", "away_team"):
         matches = lookup(matches, teams.selectExpr(f"id AS {side}_id", f"name AS {side}"), f"{side}_id", how)
@@ -83,9 +84,14 @@ def with_team_name(rows: DataFrame, league: League) -> DataFrame:
     return lookup(rows, league.teams.selectExpr("id AS team_id", "name AS team_name"), "team_id")
 
 
+def with_competition_id(rows: DataFrame, league: League) -> DataFrame:
+    """Add the competition of each row's `season_id`, and drop the rows of unknown seasons."""
+    return lookup(rows, league.seasons.selectExpr("id AS season_id", "competition_id"), "season_id")
+
+
 def facts_mart(league: League) -> DataFrame:
     """Every match whose season, competition and teams exist. Only finished matches have an outcome and points."""
-    matches = lookup(with_team_names(staged(league).matches, league.teams), season_details(league), "season_id")
+    matches = lookup(with_side_names(staged(league).matches, league.teams), season_details(league), "season_id")
     return matches.selectExpr(
         "match_id",
         *SEASON_COLUMNS,
@@ -136,16 +142,12 @@ def season_records(league: League, counted: DataFrame) -> DataFrame:
     The roster decides who is listed: a team that has not played gets zeros, and one that is not on it gets no row.
     """
     by_venue = {
-        f"{venue}_{name}": f"sum(IF({condition}, {_RECORD[name]}, 0))"
+        f"{venue}_{name}": f"IF({condition}, {_RECORD[name]}, 0)"
         for venue, condition in _VENUES.items()
         for name in _SPLIT_BY_VENUE
     }
-    totals = (
-        sides(counted, "season_id")
-        .groupBy("season_id", "team_id")
-        .agg(*record_totals(*_RECORD), *exprs(*(f"{total} AS {name}" for name, total in by_venue.items())))
-    )
-    records = league.roster.join(totals, ["season_id", "team_id"], "left").fillna(0, [*_RECORD, *by_venue])
+    totals = sides(counted, "season_id").groupBy(*ROSTER_KEY).agg(*record_totals(*_RECORD), *sums(**by_venue))
+    records = league.roster.join(totals, ROSTER_KEY, "left").fillna(0, [*_RECORD, *by_venue])
     venue_columns = []
     for venue in _VENUES:
         venue_columns += [f"{venue}_{name}" for name in _SPLIT_BY_VENUE]
@@ -155,10 +157,15 @@ def season_records(league: League, counted: DataFrame) -> DataFrame:
     )
 
 
+def with_positions(records: DataFrame, league: League) -> DataFrame:
+    """Put each team's `position` in its season's table first."""
+    return number_within(records, ["season_id"], table_order(), "position", league.season_teams.select("season_id"))
+
+
 def standings_mart(league: League, facts: DataFrame | None = None) -> DataFrame:
     """The league table of every season. Pass the facts mart if it is already written, to spare its joins."""
-    records = season_records(league, counted_matches(league) if facts is None else finished_facts(facts))
-    return number_within(records, ["season_id"], table_order(), "position", league.season_teams.select("season_id"))
+    counted = counted_matches(league) if facts is None else finished_facts(facts)
+    return with_positions(season_records(league, counted), league)
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,39 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import percentage, rounded_ratio
 from touchline.functions.results import HAS_SCORE, IS_FINISHED, TOTAL_GOALS
-from touchline.functions.sql import exprs
-from touchline.operators.joins import lookup
+from touchline.functions.sql import exprs, sums
 from touchline.operators.ordering import number_all
 from touchline.operators.sides import sides
+from touchline.plans.marts import with_competition_id
 from touchline.schema import League
 from touchline.sources.tables import read_stored
 
 
-def with_competition_id(rows: DataFrame, league: League) -> DataFrame:
-    """Add the competition of each row's `season_id`, and drop the rows of unknown seasons."""
-    return lookup(rows, league.seasons.selectExpr("id AS season_id", "competition_id"), "season_id")
-
-
 def _sums_per_competition(league: League, matches: DataFrame, amounts: Mapping[str, str], *by: str) -> DataFrame:
     """Sum each named amount per competition and `by` columns, by way of subtotals per season."""
-    subtotals = matches.groupBy("season_id", *by).agg(
-        *exprs(*(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
-    )
-    return (
-        with_competition_id(subtotals, league)
-        .groupBy("competition_id", *by)
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in amounts)))
-    )
+    subtotals = matches.groupBy("season_id", *by).agg(*sums(**amounts))
+    return with_competition_id(subtotals, league).groupBy("competition_id", *by).agg(*sums(*amounts))
 
 
 def _competition_figures(league: League, amounts: Mapping[str, str], *by: str) -> DataFrame:
-    sums = _sums_per_competition(league, league.matches.where(IS_FINISHED), amounts, *by)
-    return sums.join(league.competitions.selectExpr("id AS competition_id", "name AS competition"), "competition_id")
+    names = league.competitions.selectExpr("id AS competition_id", "name AS competition")
+    return _sums_per_competition(league, league.matches.where(IS_FINISHED), amounts, *by).join(names, "competition_id")
 
 
 def _rank_competitions(figures: DataFrame, measure: str, *columns: str) -> DataFrame:
@@ -74,8 +63,7 @@ def teams_by_scoring_rate(league: League, count: int = 10) -> DataFrame:
         .agg(F.expr(f"{rounded_ratio('sum(goals_for)', 'count(*)')} AS goals_per_match"))
     )
     order = [F.desc_nulls_first("goals_per_match"), "team_id"]
-    best = _with_team(rates, league).orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("place"), "*")
+    return number_all(_with_team(rates, league).orderBy(*order).limit(count), order, "place")
 
 
 def teams_by_home_win_rate(league: League) -> DataFrame:
@@ -132,10 +120,7 @@ def totals_at_every_level(league: League) -> DataFrame:
     return (
         sides(matches, *levels, f"{TOTAL_GOALS} AS goals")
         .rollup(*levels)
-        .agg(
-            F.expr("decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all') AS level"),
-            *exprs(*(f"{measure} AS {name}" for name, measure in measures.items())),
-        )
+        .agg(*exprs(level="decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all')", **measures))
         .selectExpr("level", *levels, *measures)
     )
 

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import rounded_ratio
 from touchline.functions.results import IS_DECIDED, IS_FINISHED, POINTS_FOR_WIN
-from touchline.functions.sql import exprs, one_of
+from touchline.functions.sql import exprs, one_of, sums
 from touchline.operators.joins import lookup
 from touchline.operators.ordering import OrderedGroups, number_within
 from touchline.operators.sides import sides
-from touchline.plans.marts import counted_matches, record_totals, table_order, with_team_name
-from touchline.plans.reports import with_competition_id
+from touchline.plans.marts import (
+    ROSTER_KEY,
+    counted_matches,
+    record_totals,
+    table_order,
+    with_competition_id,
+    with_team_name,
+)
 from touchline.schema import KNOWN_STATUSES, League
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_stored
@@ -56,24 +62,23 @@ def tables_with_direct_ties(league: League) -> DataFrame:
     Those matches form a small table of their own, by points and then goal difference. The usual order settles
     whatever that leaves open.
     """
-    key = ["season_id", "team_id"]
     measures = ("points", "goal_difference", "goals_for")
     pairings = materialize(
-        sides(counted_matches(league), "season_id").groupBy(*key, "opponent_id").agg(*record_totals(*measures))
+        sides(counted_matches(league), "season_id").groupBy(*ROSTER_KEY, "opponent_id").agg(*record_totals(*measures))
     )
-    totals = pairings.groupBy(*key).agg(*record_totals(*measures))
-    teams = materialize(with_team_name(league.roster.join(totals, key, "left").fillna(0, measures), league))
+    totals = pairings.groupBy(*ROSTER_KEY).agg(*record_totals(*measures))
+    teams = materialize(with_team_name(league.roster.join(totals, ROSTER_KEY, "left").fillna(0, measures), league))
     level = pairings
     for side in ("team", "opponent"):
         standing = teams.selectExpr("season_id", f"team_id AS {side}_id", f"points AS {side}_points")
         level = lookup(level, standing, ["season_id", f"{side}_id"])
     direct = (
         level.where("team_points = opponent_points AND team_id <> opponent_id")
-        .groupBy(*key)
+        .groupBy(*ROSTER_KEY)
         .agg(*exprs("sum(points) AS direct_points", "sum(goal_difference) AS direct_goal_difference"))
     )
     tie_breaks = ["direct_points", "direct_goal_difference"]
-    table = teams.join(direct, key, "left").fillna(0, tie_breaks)
+    table = teams.join(direct, ROSTER_KEY, "left").fillna(0, tie_breaks)
     order = [*map(F.desc, ["points", *tie_breaks]), *table_order()[1:]]
     placed = number_within(table, ["season_id"], order, "position", teams.select("season_id"))
     return placed.select("season_id", "position", "team_id", "team_name", "points", *tie_breaks, *measures[1:])
@@ -90,7 +95,7 @@ def all_time_standings(league: League) -> DataFrame:
     totals = (
         with_competition_id(per_season, league)
         .groupBy("competition_id", "team_id")
-        .agg(*exprs("count(*) AS season_count", *(f"sum({name}) AS {name}" for name in measures)))
+        .agg(*sums(*measures, season_count="1"))
     )
     order = [F.desc("points"), F.desc("goal_difference"), "team_id"]
     return number_within(materialize(totals), ["competition_id"], order, "position").selectExpr(
@@ -158,7 +163,7 @@ def title_chances(league: League) -> DataFrame:
     )
     teams = materialize(
         lookup(league.roster, running, "season_id", "semi")
-        .join(tallies, ["season_id", "team_id"], "left")
+        .join(tallies, ROSTER_KEY, "left")
         .fillna(0, ["points", "remaining"])
         .selectExpr("*", f"points + {POINTS_FOR_WIN} * remaining AS max_points")
     )

@@ -22,7 +22,8 @@ _IDENTIFIERS = (
 )
 
 _ACCEPTED = {
-    "status": "('SCHEDULED', 'TIMED', 'IN_PLAY', 'PAUSED', 'FINISHED', 'SUSPENDED', 'POSTPONED', 'CANCELLED', 'AWARDED')",
+    "status": """(
+        'SCHEDULED', 'TIMED', 'IN_PLAY', 'PAUSED', 'FINISHED', 'SUSPENDED', 'POSTPONED', 'CANCELLED', 'AWARDED')""",
     "winner": "('HOME_TEAM', 'AWAY_TEAM', 'DRAW')",
 }
 

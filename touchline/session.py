@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one user, so streams may share the session's class loader and with it that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

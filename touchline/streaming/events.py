@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import HAS_KNOWN_STATUS, HAS_SCORE, IS_FINISHED
+from touchline.ingest.history import first_results
 from touchline.operators.constraints import is_clean
 from touchline.operators.joins import lookup, union_all
-from touchline.operators.merge import earliest, latest
+from touchline.operators.merge import latest
 from touchline.operators.ordering import OrderedGroups
-from touchline.plans.marts import season_details, with_team_names
-from touchline.quality.feed_profiles import not_yet_finished
+from touchline.plans.marts import season_details, with_side_names
 from touchline.schema import MATCHES
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import create_league_tables, input_path, league_tables
@@ -91,9 +91,9 @@ def announce_results(warehouse: Warehouse, landing: Landing) -> None:
 def _append_announcements(change: Transaction, batch: DataFrame) -> None:
     stored = league_tables(change.before)
     announced = change.before.table(ANNOUNCEMENTS)
-    firsts = not_yet_finished(earliest(batch, ["id"], ["feed_id"]), stored.matches)
+    firsts = first_results(batch, stored.matches)
     news = firsts.withColumnRenamed("id", "match_id").join(announced, "match_id", "anti")
-    named = lookup(with_team_names(news, stored.teams, "left"), season_details(stored), "season_id", "left")
+    named = lookup(with_side_names(news, stored.teams, "left"), season_details(stored), "season_id", "left")
     change.append(ANNOUNCEMENTS, named.selectExpr(*announced.columns))
 
 

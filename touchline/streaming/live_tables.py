@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import IS_FINISHED
-from touchline.functions.sql import exprs
+from touchline.functions.sql import sums
 from touchline.operators.constraints import is_clean, storable
 from touchline.operators.joins import lookup
 from touchline.operators.merge import changes, latest
@@ -85,7 +85,7 @@ def _contributions(matches: DataFrame, sign: int) -> DataFrame:
 
 
 def _summed(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(*_TEAM_SEASON).agg(*exprs(*(f"sum({name}) AS {name}" for name in _TOTALS)))
+    return amounts.groupBy(*_TEAM_SEASON).agg(*sums(*_TOTALS))
 
 
 def live_totals(snapshot: Snapshot) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.results import HAS_KNOWN_STATUS, IS_FINISHED
-from touchline.functions.sql import exprs
+from touchline.functions.sql import exprs, sums
 from touchline.operators.constraints import is_clean
 from touchline.schema import MATCHES, UNIT
 from touchline.sources.tables import input_path
@@ -80,7 +80,7 @@ def _add_to_windows(change: Transaction, batch: DataFrame) -> None:
         "landed_at AS last_landed_at",
     )
     # The table gains twelve rows a day whatever the volume, so it is simply written anew.
-    totals = exprs(*(f"sum({name}) AS {name}" for name in _ACTIVITY_COUNTS), "max(last_landed_at) AS last_landed_at")
+    totals = sums(*_ACTIVITY_COUNTS) + exprs("max(last_landed_at) AS last_landed_at")
     windows = change.before.table(ACTIVITY).unionByName(additions).groupBy("window_start", "window_end").agg(*totals)
     change.replace(ACTIVITY, windows)
 

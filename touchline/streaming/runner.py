@@ -36,7 +36,8 @@ class Landing:
     interval: str | None = None
 
     def stream(self, spark: SparkSession, ddl: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl).format(self.file_format).option("mode", "FAILFAST")
+        # By default Spark passes over files that are dated a week before the newest one it has seen.
+        reader = spark.readStream.schema(ddl).format(self.file_format).options(mode="FAILFAST", maxFileAge="36500d")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
