@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -176,8 +177,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:31}{query.__doc__}")
+        sys.stdout.write("".join(f"{name:31}{query.__doc__}\n" for name, query in QUERIES.items()))
         return 0
     if options.command == "daily" and options.stage in (None, "ingest") and not options.landing:
         parser.error("ingestion needs --landing")

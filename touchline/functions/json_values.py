@@ -1,18 +1,17 @@
 """Strict reading of JSON through Spark's variant type, which tells a missing key from a null."""
 
-from touchline.functions.dates import parse_date, parse_instant
-
 # Where `parse_sealed` puts the parsed text.
 DOCUMENT = "$[0]"
 
 
 def parse_sealed(text: str) -> str:
-    """Parse `[<text>, <hash of text>]`; null if that is no JSON.
+    """Parse `[<text>, <hash of text>, "é"]`; null if that is no JSON.
 
     Spark's parser stops after the first value and overlooks anything behind it. The hash can only turn up as the
-    array's second element if the text is exactly one complete value, which `seal_is_intact` checks.
+    array's second element if the text is exactly one complete value, which `seal_is_intact` checks. The letter is
+    there for `garbles_text`.
     """
-    return f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
+    return f"""try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ',"é"]'))"""
 
 
 def seal_is_intact(sealed: str, text: str) -> str:
@@ -20,6 +19,22 @@ def seal_is_intact(sealed: str, text: str) -> str:
     return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
+def garbles_text(sealed: str) -> str:
+    """Whether the executor at hand garbles non-ASCII text that it takes out of a variant.
+
+    Spark 4.1 decodes such text with the JVM's default charset, which on Java 17 is ASCII in a POSIX locale.
+    """
+    return f"(try_variant_get({sealed}, '$[2]', 'string') <> 'é')"
+
+
+def text_at(json_text: str, path: str) -> str:
+    """The string at a dotted path of JSON text, read without the variant type."""
+    schema = "string"
+    for key in reversed(path.split(".")):
+        schema = f"struct<{key}: {schema}>"
+    return f"from_json({json_text}, '{schema}').{path}"
+
+
 def value_at(variant: str, path: str) -> str:
     """The variant at a dotted path: SQL null if the path is absent, JSON null if that is what it holds."""
     return f"try_variant_get({variant}, '$.{path}')"
@@ -61,12 +76,3 @@ def scalar(variant: str, data_type: str) -> str:
     if data_type in ("int", "bigint"):
         return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {data_type}), NULL)"
     return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS STRING), NULL)"
-
-
-def from_scalar(value: str, data_type: str) -> str:
-    """The column value for a result of `scalar`: dates and times are parsed, the rest passes."""
-    if data_type == "date":
-        return parse_date(value)
-    if data_type == "timestamp":
-        return parse_instant(value)
-    return value

@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from touchline.functions.json_values import DOCUMENT, array_length, is_object, parse_sealed, seal_is_intact
+from pyspark.sql import functions as F
+
+from touchline.functions.json_values import (
+    DOCUMENT,
+    array_length,
+    garbles_text,
+    is_object,
+    parse_sealed,
+    seal_is_intact,
+)
 from touchline.functions.sql import counts, exprs, sums
 from touchline.operators.merge import latest
 from touchline.schema import UNIT
@@ -32,10 +40,11 @@ def answers(responses: DataFrame) -> DataFrame:
 
 
 def open_documents(responses: DataFrame) -> DataFrame:
-    """Parse each body, once, and replace it by three columns. No body raises an error.
+    """Parse each body, once, and add three columns. No body raises an error.
 
     `sealed` is a variant with the document at the path `DOCUMENT`. `item_count` is the length of a list response's
     array. `verdict` is ok, or the first of no_connection, http_error, invalid_json, not_object and no_list.
+    `body` becomes null, unless this executor `garbles_text` and so must take text from it later.
     """
     # Of a repeated key the last one counts. Spark has only a session setting for this, and by default rejects it.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -55,7 +64,8 @@ def open_documents(responses: DataFrame) -> DataFrame:
         .selectExpr("*", f"{seal_is_intact('sealed', 'body')} AS intact")
         .selectExpr("*", f"IF(intact, CASE kind {lengths} END, NULL) AS item_count")
         .selectExpr("*", f"{verdict} AS verdict")
-        .drop("body", "intact")
+        .withColumn("body", F.expr(f"IF({garbles_text('sealed')}, body, NULL)"))
+        .drop("intact")
     )
 
 
