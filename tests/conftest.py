@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.comparison")
-
 from tests.builders import write_folder
 from tests.rough_data import rough_inputs
+from touchline.operators.joins import BROADCAST_SETTING
 from touchline.operators.ordering import LARGE_GROUP_SETTING
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
@@ -32,6 +31,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -62,6 +62,12 @@ def sliced_groups(configure) -> None:
     configure({LARGE_GROUP_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def no_broadcasts(configure) -> None:
+    """Makes every join take the way it takes when nothing is small enough to broadcast."""
+    configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), max_patches=2)

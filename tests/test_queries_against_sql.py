@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL."""
 
+import re
+
 import pytest
 
 from tests.comparison import assert_matches_sql, run_sql
@@ -23,8 +25,11 @@ ORDERED = (
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, SQL[name])
+def test_on_ordinary_data(spark, small_dir, name, capsys):
+    result = QUERIES[name](spark, small_dir)
+    assert_matches_sql(result, small_dir, SQL[name])
+    result.explain()
+    assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -38,6 +43,14 @@ def test_with_groups_too_large_for_one_task(spark, rough_dir, sliced_groups, nam
     assert_matches_sql(QUERIES[name](spark, rough_dir), rough_dir, SQL[name])
 
 
+@pytest.mark.parametrize("name", ["team_standings", "admit_feed_units", "orphan_rows", "team_form"])
+def test_with_nothing_small_enough_to_broadcast(spark, rough_dir, sliced_groups, no_broadcasts, name, capsys):
+    result = QUERIES[name](spark, rough_dir)
+    assert_matches_sql(result, rough_dir, SQL[name])
+    result.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

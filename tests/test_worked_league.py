@@ -82,6 +82,13 @@ def test_reports_come_in_order(spark, league_dir, report, expected):
     assert [" ".join(map(str, row)) for row in rows] == expected
 
 
+def test_a_report_scans_only_its_columns_and_filters_in_the_scan(spark, league_dir, capsys):
+    reports.most_wins(spark, league_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<home_team_id:bigint,away_team_id:bigint,status:string,winner:string>" in plan
+    assert "EqualTo(status,FINISHED)" in plan
+
+
 def test_competitions_are_chosen_by_exact_code(spark, league_dir):
     chosen = staging.select_competitions(spark, league_dir, ["BBB", "aaa", "AAA "])
     assert tuples(chosen.select("match_id")) == [(201,)]

@@ -38,10 +38,13 @@ def lookup(
     return rows.join(sought, condition, how).drop(*renamed.values())
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number is within `spark.touchline.broadcastRows`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return rows.hint("broadcast") if count <= limit else rows
+    return rows.hint("broadcast") if count <= _broadcast_limit(rows) else rows
 
 
 def shortlist(keys: DataFrame) -> DataFrame:
@@ -54,6 +57,23 @@ def shortlist(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(keys, size["rows"]) if size["rows"] else keys.limit(0)
 
 
+def where_known(rows: DataFrame, columns: Sequence[str], ids: DataFrame) -> DataFrame:
+    """The rows in which each of the columns holds one of the `ids`, a frame of one column.
+
+    If the ids are few, they are broadcast. Otherwise the test is turned around: the distinct values in use show
+    which of them are unknown, and that `shortlist` filters the rows. Either way the rows are not shuffled once per
+    column, and they keep the order on disk that lets a later aggregate shrink them before its own shuffle.
+    """
+    keys, how = ids.toDF("id").hint("broadcast"), "semi"
+    if ids.count() > _broadcast_limit(ids):
+        rows = rows.dropna(subset=list(columns))
+        in_use = rows.selectExpr(f"explode(array({', '.join(columns)})) AS id").distinct()
+        keys, how = shortlist(in_use.join(ids.toDF("id"), "id", "anti")), "anti"
+    for column in columns:
+        rows = lookup(rows, keys.toDF(column), column, how)
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from touchline.functions.dates import season_label, utc_day
 from touchline.functions.numbers import rounded_ratio
 from touchline.functions.results import HOME_MARGIN, IS_FINISHED, TOTAL_GOALS, points_for
 from touchline.functions.sql import exprs, sums
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, where_known
 from touchline.operators.ordering import number_within
 from touchline.operators.sides import sides
 from touchline.plans.staging import staged
@@ -66,10 +66,7 @@ def season_details(league: League) -> DataFrame:
 
 def counted_matches(league: League) -> DataFrame:
     """The matches that count for a league table: finished, and between two existing teams."""
-    matches = league.matches.where(IS_FINISHED)
-    for side in ("home_team_id", "away_team_id"):
-        matches = lookup(matches, league.teams.selectExpr(f"id AS {side}"), side, "semi")
-    return matches
+    return where_known(league.matches.where(IS_FINISHED), ("home_team_id", "away_team_id"), league.teams.select("id"))
 
 
 def with_side_names(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:

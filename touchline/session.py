@@ -6,15 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on hot keys depend on adaptive execution to split their oversized partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the INT96 default, this encoding carries statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -22,7 +16,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the INT96 default, this encoding carries statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# On a cluster, shuffles start out fine-grained; adaptive execution merges the partitions that turn out small.
+_PARTITIONS_PER_CORE = 8
+_LEAST_CLUSTER_PARTITIONS = 2000
+
 
 def build_session(name: str = "touchline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings. Master and resources come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    partitions = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        partitions = max(_PARTITIONS_PER_CORE * partitions, _LEAST_CLUSTER_PARTITIONS)
+    for key, value in {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
