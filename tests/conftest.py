@@ -11,8 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.builders import write_folder
 from tests.rough_data import rough_inputs
-from touchline.operators.joins import BROADCAST_SETTING
-from touchline.operators.ordering import LARGE_GROUP_SETTING
+from touchline.operators.limits import BROADCAST_SETTING, LARGE_GROUP_SETTING
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
 

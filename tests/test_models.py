@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import match, read_rows, write_folder
 from tests.comparison import assert_same_rows, tuples
 from touchline.models import duplicates, expected_goals, forecast, ratings, styles
+from touchline.operators.limits import LARGE_GROUP_SETTING
 from touchline.schema import WINNERS
 from touchline.sources.tables import read_stored
 
@@ -68,7 +69,15 @@ def test_colley(spark, request, folder, direct_solve_teams):
     assert_same_rows(ratings.colley(read_stored(spark, data_dir).matches, direct_solve_teams), expected, 1e-7)
 
 
-def test_win_graph_rank(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "partitioned"])
+def either_join(request, configure):
+    """Runs a test as it is, and again with nothing small enough to broadcast."""
+    if request.param == "partitioned":
+        request.getfixturevalue("no_broadcasts")
+        configure({LARGE_GROUP_SETTING: "3"})
+
+
+def test_win_graph_rank(spark, tmp_path, either_join):
     rng = Random(3)
     # Team 1 never loses and team 30 never wins.
     defeats = [*(rng.sample(range(2, 30), 2) for _ in range(80)), *[(2, 1)] * 40, (30, 5)]
@@ -98,7 +107,7 @@ def test_only_finished_matches_of_existing_teams_link_them(spark, tmp_path):
     assert_same_rows(ratings.team_components(spark, data_dir), expected)
 
 
-def test_expected_goals_equal_those_of_a_full_newton_fit(spark, small_dir):
+def test_expected_goals_equal_those_of_a_full_newton_fit(spark, small_dir, either_join):
     training = [row for row in finished(small_dir) if None not in (row["home_goals"], row["away_goals"])]
     fixtures = [row for row in read_rows(small_dir, "stored_matches") if row["status"] in ("SCHEDULED", "TIMED")]
     teams = {row[side] for row in training + fixtures for side in ("home_team_id", "away_team_id")}

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from touchline.functions.results import IS_FINISHED, POINTS_FOR_DRAW, POINTS_FOR_WIN
 from touchline.functions.sql import exprs
 from touchline.operators.fixed_point import solve_fixed_point
-from touchline.operators.joins import lookup, union_all
+from touchline.operators.joins import lookup, repeated_lookup, union_all
 from touchline.operators.sides import sides
 from touchline.schema import League
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, measured
 from touchline.sources.tables import read_stored
 from touchline.sources.warehouse import Snapshot, Warehouse
 
@@ -72,22 +72,22 @@ def fit_goals_model(matches: DataFrame, penalty: float = 5.0, tolerance: float =
         .agg(*exprs("sum(goals_for) AS goals", f"sum(IF(at_home, {home_base or 0}D, {away_base or 0}D)) AS base"))
     )
     totals = exprs("sum(goals) AS goals", "sum(base * exp(value)) AS expected")
-    optimum = _penalised_optimum(2 * penalty)
-
-    def best_values(role: str, other_role: str, others: DataFrame) -> DataFrame:
-        against = lookup(pairs, others.withColumnRenamed("team_id", other_role), other_role)
-        return against.groupBy(role).agg(*totals).selectExpr(f"{role} AS team_id", f"{optimum} AS value")
-
-    def attacks_given(leaks: DataFrame) -> DataFrame:
-        return best_values("attacker", "defender", leaks)
-
-    def leaks_given(attacks: DataFrame) -> DataFrame:
-        return best_values("defender", "attacker", attacks)
-
-    start = pairs.selectExpr("defender AS team_id", "0D AS value").distinct()
-    leaks = solve_fixed_point(start, [attacks_given, leaks_given], ["team_id"], tolerance)
-    strengths = attacks_given(leaks).toDF("team_id", "attack").join(leaks.toDF("team_id", "leak"), "team_id")
-    return GoalsModel(materialize(strengths), home_base, away_base)
+    optimum = f"{_penalised_optimum(2 * penalty)} AS value"
+    start, size = measured(pairs.selectExpr("defender", "0D AS value").distinct(), "count(*) AS teams")
+    with (
+        repeated_lookup(pairs, ["defender"], size["teams"]) as with_leaks,
+        repeated_lookup(pairs, ["attacker"], size["teams"]) as with_attacks,
+    ):
+
+        def best_attacks(leaks: DataFrame) -> DataFrame:
+            return with_leaks(leaks).groupBy("attacker").agg(*totals).selectExpr("attacker", optimum)
+
+        def best_leaks(attacks: DataFrame) -> DataFrame:
+            return with_attacks(attacks).groupBy("defender").agg(*totals).selectExpr("defender", optimum)
+
+        leaks = solve_fixed_point(start, lambda values: best_leaks(best_attacks(values)), ["defender"], tolerance)
+        strengths = best_attacks(leaks).toDF("team_id", "attack").join(leaks.toDF("team_id", "leak"), "team_id")
+        return GoalsModel(materialize(strengths), home_base, away_base)
 
 
 def _penalised_optimum(slope: float) -> str:

@@ -13,9 +13,9 @@ from touchline.functions.results import IS_DECIDED
 from touchline.functions.sql import exprs, sums
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.graphs import component_labels, page_rank
-from touchline.operators.joins import broadcast_if_few, lookup, shortlist, union_all
+from touchline.operators.joins import broadcast_if_few, lookup, repeated_lookup, shortlist, union_all
 from touchline.operators.sides import sides
-from touchline.plans.marts import counted_matches
+from touchline.plans.marts import ROSTER_KEY, counted_matches
 from touchline.schema import League
 from touchline.sources.scratch import materialize, measured, step_keeper
 from touchline.sources.tables import read_stored
@@ -77,7 +77,7 @@ def colley(matches: DataFrame, direct_solve_teams: int = DIRECT_SOLVE_TEAMS, tol
     if not large.isEmpty():
         spread_out = materialize(lookup(pairings, large, "season_id", "semi"))
         ratings = ratings.unionByName(_solve_by_iteration(spread_out, tolerance))
-    return teams.join(ratings, ["season_id", "team_id"])
+    return teams.join(ratings, ROSTER_KEY)
 
 
 def _solve_each_season(pairings: DataFrame) -> DataFrame:
@@ -95,15 +95,15 @@ def _solve_each_season(pairings: DataFrame) -> DataFrame:
 
 
 def _solve_by_iteration(pairings: DataFrame, tolerance: float) -> DataFrame:
-    key = ["season_id", "team_id"]
+    start, size = measured(pairings.selectExpr(*ROSTER_KEY, "0.5D AS value").distinct(), "count(*) AS teams")
     balanced = exprs("(1 + sum((wins - losses) / 2 + played * value)) / (2 + sum(played)) AS value")
+    with repeated_lookup(pairings, ["season_id", "opponent_id"], size["teams"]) as with_opponents:
 
-    def sweep(ratings: DataFrame) -> DataFrame:
-        opponents = ratings.withColumnRenamed("team_id", "opponent_id")
-        return lookup(pairings, opponents, ["season_id", "opponent_id"]).groupBy(*key).agg(*balanced)
+        def sweep(ratings: DataFrame) -> DataFrame:
+            opponents = ratings.withColumnRenamed("team_id", "opponent_id")
+            return with_opponents(opponents).groupBy(*ROSTER_KEY).agg(*balanced)
 
-    start = pairings.select(*key).distinct().selectExpr("*", "0.5D AS value")
-    solution = solve_fixed_point(start, [sweep, sweep], key, tolerance)
+        solution = solve_fixed_point(start, lambda ratings: sweep(sweep(ratings)), ROSTER_KEY, tolerance)
     return solution.withColumnRenamed("value", "rating")
 
 

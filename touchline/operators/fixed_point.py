@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from touchline.operators.joins import broadcast_if_few
 from touchline.sources.scratch import measured, step_keeper
 
 # How many earlier steps are combined.
@@ -19,29 +18,25 @@ _TOLERATED_GROWTH = 4.0
 
 def solve_fixed_point(
     start: DataFrame,
-    stages: Sequence[Callable[[DataFrame], DataFrame]],
+    step: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     tolerance: float,
     max_steps: int = 1000,
 ) -> DataFrame:
-    """Repeat a converging step, the `stages` one after another, until it moves no value by more than `tolerance`.
+    """Repeat a converging `step` until it moves no value by more than `tolerance`.
 
-    The start and the result of each stage have one row per key: the `key` columns and a double `value`. Stages pass
-    over the data, so the number of steps is cut by Anderson acceleration: the next x is the mix of the latest results
-    whose residuals cancel best. Those results stay in the table, as short arrays per key; only the inner products of
-    the residuals are fetched.
+    Frames have one row per key: the `key` columns and a double `value`. Each step passes over the data, so their
+    number is cut by Anderson acceleration: the next x is the mix of the latest results whose residuals cancel best.
+    Those results stay in the table, as short arrays per key; only the inner products of the residuals are fetched.
     """
-    no_residuals = "CAST(array() AS ARRAY<DOUBLE>) AS residuals"
-    state, size = measured(start.selectExpr(*key, "array(value) AS results", no_residuals), "count(*) AS keys")
+    state = start.selectExpr(*key, "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS residuals")
     weights = np.ones(1)
     products = np.zeros((0, 0))
     inner_products = ", ".join(f"sum(residuals[0] * get(residuals, {age}))" for age in range(_MEMORY))
 
     for number in range(max_steps):
         current = state.selectExpr("*", f"{_mix('results', weights)} AS tried")
-        stepped = current.selectExpr(*key, "tried AS value")
-        for stage in stages:
-            stepped = stage(broadcast_if_few(stepped, size["keys"]))
+        stepped = step(current.selectExpr(*key, "tried AS value"))
         trial, residual = measured(
             stepped.join(current, list(key)).selectExpr(
                 *key,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import exprs
-from touchline.operators.joins import broadcast_if_few, lookup
+from touchline.operators.joins import broadcast_if_few, lookup, repeated_lookup
 from touchline.sources.scratch import checkpoint, materialize, measured, step_keeper
 
 _BOTH_DIRECTIONS = "stack(2, source, target, target, source) AS (node, neighbour)"
@@ -69,11 +69,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         .unionByName(nodes.where("in_links = 0").selectExpr("node", "node AS target", "0D AS share"))
     )
     scores = nodes.selectExpr("node", f"{1 / node_count}D AS score")
-    for step in range(iterations):
-        flows = lookup(shares, broadcast_if_few(scores, node_count), "node")
-        inflow = flows.groupBy("target").agg(*exprs("sum(share * score) AS received"))
-        inflow, totals = measured(inflow, "coalesce(sum(received), 0D) AS passed_on", keep=step_keeper(step))
-        # Scores add up to 1, so what was not passed along links is held by the nodes without any.
-        even_part = (1 - damping + damping * (1 - totals["passed_on"])) / node_count
-        scores = inflow.selectExpr("target AS node", f"{even_part}D + {damping}D * received AS score")
+    with repeated_lookup(shares, ["node"], node_count) as with_scores:
+        for step in range(iterations):
+            inflow = with_scores(scores).groupBy("target").agg(*exprs("sum(share * score) AS received"))
+            inflow, totals = measured(inflow, "coalesce(sum(received), 0D) AS passed_on", keep=step_keeper(step))
+            # Scores add up to 1, so what was not passed along links is held by the nodes without any.
+            even_part = (1 - damping + damping * (1 - totals["passed_on"])) / node_count
+            scores = inflow.selectExpr("target AS node", f"{even_part}D + {damping}D * received AS score")
     return nodes.join(scores, "node")

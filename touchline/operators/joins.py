@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.limits import broadcast_rows, large_group_rows
 from touchline.sources.scratch import checkpoint, measured
 
-BROADCAST_SETTING = "spark.touchline.broadcastRows"
-BROADCAST_ROWS = 250_000
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", provided: str = "true"
@@ -38,13 +37,9 @@ def lookup(
     return rows.join(sought, condition, how).drop(*renamed.values())
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number is within `spark.touchline.broadcastRows`."""
-    return rows.hint("broadcast") if count <= _broadcast_limit(rows) else rows
+    return rows.hint("broadcast") if count <= broadcast_rows(rows.sparkSession) else rows
 
 
 def shortlist(keys: DataFrame) -> DataFrame:
@@ -57,6 +52,45 @@ def shortlist(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(keys, size["rows"]) if size["rows"] else keys.limit(0)
 
 
+def large_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A `shortlist` of the keys with more than `spark.touchline.largeGroupRows` rows, and their `count`."""
+    return shortlist(rows.groupBy(*key).count().where(f"count > {large_group_rows(rows.sparkSession)}"))
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: Sequence[str], table_rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same distinct `rows` to one table after another, as the steps of a loop do.
+
+    Tables of few rows are broadcast. Otherwise `rows` are partitioned, sorted and cached once, so that each step
+    shuffles only its table. A hot key is salted in proportion to its rows, and its table row is copied to each salt.
+
+    Args:
+        table_rows: The most rows that any of the tables has.
+    """
+    spark = rows.sparkSession
+    if table_rows <= broadcast_rows(spark):
+        yield lambda table: rows.join(table.hint("broadcast"), list(key))
+        return
+
+    hot = large_groups(rows, key).selectExpr(*key, f"ceil(count / {large_group_rows(spark)}) AS _salts")
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        return lookup(frame, hot, key, "left").fillna(1, ["_salts"]).selectExpr(*frame.columns, f"{salt} AS _salt")
+
+    spread = [*key, "_salt"]
+    placed = (
+        salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), _salts)")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *spread)
+        .sortWithinPartitions(*spread)
+        .persist()
+    )
+    try:
+        placed.count()
+        yield lambda table: placed.join(salted(table, "explode(sequence(0L, _salts - 1))"), spread).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
 def where_known(rows: DataFrame, columns: Sequence[str], ids: DataFrame) -> DataFrame:
     """The rows in which each of the columns holds one of the `ids`, a frame of one column.
 
@@ -65,7 +99,7 @@ def where_known(rows: DataFrame, columns: Sequence[str], ids: DataFrame) -> Data
     column, and they keep the order on disk that lets a later aggregate shrink them before its own shuffle.
     """
     keys, how = ids.toDF("id").hint("broadcast"), "semi"
-    if ids.count() > _broadcast_limit(ids):
+    if ids.count() > broadcast_rows(ids.sparkSession):
         rows = rows.dropna(subset=list(columns))
         in_use = rows.selectExpr(f"explode(array({', '.join(columns)})) AS id").distinct()
         keys, how = shortlist(in_use.join(ids.toDF("id"), "id", "anti")), "anti"

@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs, struct_of
-from touchline.operators.joins import lookup, shortlist
+from touchline.operators.joins import large_groups, lookup
 from touchline.sources.scratch import checkpoint, materialize
 
-LARGE_GROUP_SETTING = "spark.touchline.largeGroupRows"
-LARGE_GROUP_ROWS = 20_000
-
 _SLICE = "_slice"
 _UNSLICED = -1
 
@@ -61,7 +58,8 @@ class OrderedGroups:
         has_copies: bool = False,
     ):
         self._order = list(order)
-        large = _large_groups(rows.select(*group) if sized_by is None else sized_by)
+        sized, key = (rows, group) if sized_by is None else (sized_by, sized_by.columns)
+        large = large_groups(sized, key).drop("count")
         self._sliced = not large.isEmpty()
         if self._sliced:
             rows = _slice_groups(rows if sized_by is None else materialize(rows), large, [*group, *order], has_copies)
@@ -160,11 +158,6 @@ def number_within(
     return groups.number(groups.rows, name).selectExpr(name, *rows.columns)
 
 
-def _large_groups(members: DataFrame) -> DataFrame:
-    limit = int(members.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    return shortlist(members.groupBy(*members.columns).count().where(f"count > {limit}").drop("count"))
-
-
 def _slice_groups(rows: DataFrame, large: DataFrame, order: Sequence[Column | str], has_copies: bool) -> DataFrame:
     """Label the rows of large groups with slice numbers that rise with `order`.
 

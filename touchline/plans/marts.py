@@ -9,7 +9,7 @@ from touchline.functions.dates import season_label, utc_day
 from touchline.functions.numbers import rounded_ratio
 from touchline.functions.results import HOME_MARGIN, IS_FINISHED, TOTAL_GOALS, points_for
 from touchline.functions.sql import exprs, sums
-from touchline.operators.joins import lookup, where_known
+from touchline.operators.joins import broadcast_if_few, lookup, where_known
 from touchline.operators.ordering import number_within
 from touchline.operators.sides import sides
 from touchline.plans.staging import staged
@@ -88,7 +88,9 @@ def with_competition_id(rows: DataFrame, league: League) -> DataFrame:
 
 def facts_mart(league: League) -> DataFrame:
     """Every match whose season, competition and teams exist. Only finished matches have an outcome and points."""
-    matches = lookup(with_side_names(staged(league).matches, league.teams), season_details(league), "season_id")
+    # Spark cannot estimate the size of a join, and would shuffle the matches before finding the details small.
+    details = broadcast_if_few(season_details(league), league.seasons.count())
+    matches = lookup(with_side_names(staged(league).matches, league.teams), details, "season_id")
     return matches.selectExpr(
         "match_id",
         *SEASON_COLUMNS,

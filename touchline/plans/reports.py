@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import percentage, rounded_ratio
 from touchline.functions.results import HAS_SCORE, IS_FINISHED, TOTAL_GOALS
 from touchline.functions.sql import exprs, sums
+from touchline.operators.joins import union_all
 from touchline.operators.ordering import number_all
 from touchline.operators.sides import sides
 from touchline.plans.marts import with_competition_id
@@ -106,7 +107,6 @@ def matchdays_by_goals(league: League) -> DataFrame:
 
 def totals_at_every_level(league: League) -> DataFrame:
     """Match, outcome, goal and team counts for everything, and per competition, season and matchday."""
-    matches = with_competition_id(league.matches.where(IS_FINISHED), league)
     levels = ("competition_id", "season_id", "matchday")
     # Both sides are needed to count teams; each match is counted on its home side.
     measures = {
@@ -115,13 +115,23 @@ def totals_at_every_level(league: League) -> DataFrame:
         "draws": "count_if(at_home AND draw = 1)",
         "away_wins": "count_if(at_home AND loss = 1)",
         "total_goals": "sum(IF(at_home, coalesce(goals, 0), 0))",
-        "team_count": "count(DISTINCT team_id)",
     }
+    played = sides(league.matches.where(IS_FINISHED), "season_id", "matchday", f"{TOTAL_GOALS} AS goals")
+    matchdays = played.groupBy("season_id", "matchday").agg(*exprs(teams="count(DISTINCT team_id)", **measures))
+    # Team counts do not add up, so the levels above a matchday count the seasons' teams instead.
+    entrants = played.select("season_id", "team_id").distinct()
     return (
-        sides(matches, *levels, f"{TOTAL_GOALS} AS goals")
+        with_competition_id(union_all([matchdays, entrants]), league)
         .rollup(*levels)
-        .agg(*exprs(level="decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all')", **measures))
-        .selectExpr("level", *levels, *measures)
+        .agg(
+            *sums(*measures),
+            *exprs(
+                level="decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all')",
+                team_count="IF(grouping_id() = 0, sum(teams), count(DISTINCT team_id))",
+            ),
+        )
+        .selectExpr("level", *levels, *measures, "team_count")
+        .where("match_count > 0")
     )
 
 

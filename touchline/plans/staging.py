@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shortlist
 from touchline.schema import COMPETITIONS, MAIN_LEAGUES, MATCHES, SEASON_TEAMS, SEASONS, TABLES, TEAMS, League, Table
 from touchline.sources.tables import read_stored
 
@@ -40,7 +40,7 @@ def matches_of_competitions(league: League, codes: Sequence[str]) -> DataFrame:
     """The matches, of any status, of the competitions with exactly these codes."""
     staging = staged(league)
     chosen = staging.competitions.where(F.col("competition_code").isin(list(codes)))
-    seasons = lookup(staging.seasons, chosen, "competition_id")
+    seasons = shortlist(lookup(staging.seasons, chosen.drop("competition_name"), "competition_id"))
     match_id, *details = staging.matches.columns
     return lookup(staging.matches, seasons, "season_id").selectExpr(
         match_id, "competition_id", "competition_code", *details
