@@ -134,6 +134,19 @@ def test_expected_goals_equal_those_of_a_full_newton_fit(spark, small_dir, eithe
     assert_same_rows(expected_goals.expected_goals_model(spark, small_dir), expected, 1e-7)
 
 
+def test_absurd_scores_still_give_a_fit_that_accounts_for_all_goals(spark, tmp_path):
+    # Beside scores in the billions the penalty hardly counts, and the problem is nearly singular.
+    rng = Random(4)
+    pairs = itertools.permutations(range(5), 2)
+    played = [match(key, *pair, (rng.randint(1, 2**31 - 1), rng.randint(1, 2**20))) for key, pair in enumerate(pairs)]
+    matches = read_stored(spark, write_folder(tmp_path, stored_matches=played)).matches
+    scored, expected = Counter(), Counter()
+    for key, home, away, home_mean, away_mean in tuples(expected_goals.fit_goals_model(matches).predict(matches)):
+        scored.update({home: played[key]["home_goals"], away: played[key]["away_goals"]})
+        expected.update({home: home_mean, away: away_mean})
+    assert expected == pytest.approx(scored, rel=1e-5)
+
+
 def test_without_training_matches_no_goals_are_expected(spark, tmp_path):
     data_dir = write_folder(tmp_path, stored_matches=[match(1, 1, 2, status="TIMED")])
     assert_same_rows(expected_goals.expected_goals_model(spark, data_dir), [(1, 1, 2, None, None)])

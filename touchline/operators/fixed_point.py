@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -9,12 +10,17 @@ from pyspark.sql import DataFrame
 
 from touchline.sources.scratch import measured, step_keeper
 
+logger = logging.getLogger(__name__)
+
 # How many earlier steps are combined.
 _MEMORY = 16
 
 # A combined step is discarded if it makes the squared residual grow by more than this factor.
 _TOLERATED_GROWTH = 4.0
 
+# The solver has stalled if this many steps have not halved the residual.
+_PATIENCE = 30
+
 
 def solve_fixed_point(
     start: DataFrame,
@@ -28,10 +34,17 @@ def solve_fixed_point(
     Frames have one row per key: the `key` columns and a double `value`. Each step passes over the data, so their
     number is cut by Anderson acceleration: the next x is the mix of the latest results whose residuals cancel best.
     Those results stay in the table, as short arrays per key; only the inner products of the residuals are fetched.
+
+    A nearly singular problem can stall just short of the tolerance. Within a factor of 100 the result is returned
+    with a warning.
+
+    Raises:
+        ArithmeticError: If `max_steps` do not get that close.
     """
     state = start.selectExpr(*key, "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS residuals")
     weights = np.ones(1)
     products = np.zeros((0, 0))
+    moves: list[float] = []
     inner_products = ", ".join(f"sum(residuals[0] * get(residuals, {age}))" for age in range(_MEMORY))
 
     for number in range(max_steps):
@@ -47,7 +60,10 @@ def solve_fixed_point(
             f"array({inner_products}) AS products",
             keep=step_keeper(number),
         )
-        if residual["largest"] <= tolerance:
+        moves.append(residual["largest"])
+        if moves[-1] <= (100 * tolerance if _has_stalled(moves) else tolerance):
+            if moves[-1] > tolerance:
+                logger.warning("The solver stalled at a residual of %.1e, above its tolerance.", moves[-1])
             return trial.selectExpr(*key, "results[0] AS value")
 
         kept = min(len(products) + 1, _MEMORY)
@@ -62,6 +78,10 @@ def solve_fixed_point(
     raise ArithmeticError(f"No fixed point within {max_steps} steps.")
 
 
+def _has_stalled(moves: Sequence[float]) -> bool:
+    return len(moves) > _PATIENCE and min(moves[-_PATIENCE:]) > min(moves[:-_PATIENCE]) / 2
+
+
 def _mix(values: str, weights: np.ndarray) -> str:
     """SQL for the weighted sum of an array's first elements."""
     factors = ", ".join(f"{float(weight)}D" for weight in weights)
