@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.builders import write_rows
 from tests.comparison import assert_same_rows
 from touchline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from touchline.sources.tables import create_league_tables
 from touchline.sources.warehouse import Warehouse
 
 
@@ -78,6 +80,16 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     assert all("copy" in name for name in table.inputFiles())
 
 
+def test_league_tables_start_from_those_that_a_folder_has(warehouse, tmp_path):
+    data_dir = tmp_path / "data"
+    with pytest.raises(FileNotFoundError):
+        create_league_tables(warehouse, str(data_dir))
+    write_rows(data_dir / "stored_teams.parquet", "stored_teams", [{"id": 1, "name": "Ash"}])
+    create_league_tables(warehouse, str(data_dir))
+    assert_same_rows(warehouse.table("teams").select("id", "name", "load_seq"), [(1, "Ash", None)])
+    assert warehouse.table("matches").isEmpty()
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.results import IS_FINISHED, POINTS_FOR_DRAW, POINTS_FOR_WIN
-from touchline.functions.sql import exprs
+from touchline.functions.sql import exprs, sums
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.joins import lookup, repeated_lookup, union_all
 from touchline.operators.sides import sides
+from touchline.plans.marts import ROSTER_KEY
 from touchline.schema import League
 from touchline.sources.scratch import materialize, measured
 from touchline.sources.tables import read_stored
@@ -113,7 +114,6 @@ def expected_points(own: str, other: str) -> str:
 
 def projected_tables(league: League, model: GoalsModel) -> DataFrame:
     """For seasons with fixtures to come, each roster team's points so far plus those that the model expects."""
-    key = ["season_id", "team_id"]
     fixtures = league.matches.where(IS_UPCOMING)
     running = fixtures.select("season_id").distinct()
     both_sides = """stack(2, home_team_id, expected_home_goals, expected_away_goals,
@@ -121,19 +121,19 @@ def projected_tables(league: League, model: GoalsModel) -> DataFrame:
     to_come = (
         model.predict(fixtures, "season_id")
         .selectExpr("season_id", both_sides)
-        .selectExpr(*key, "1 AS remaining", f"{expected_points('scoring', 'conceding')} AS expected")
+        .selectExpr(*ROSTER_KEY, "1 AS remaining", f"{expected_points('scoring', 'conceding')} AS expected")
     )
     earned = sides(lookup(league.matches.where(IS_FINISHED), running, "season_id", "semi"), "season_id")
     totals = (
-        union_all([earned.select(*key, "points"), to_come])
-        .groupBy(*key)
-        .agg(*exprs("sum(points) AS points", "sum(remaining) AS remaining", "sum(expected) AS expected"))
+        union_all([earned.select(*ROSTER_KEY, "points"), to_come])
+        .groupBy(*ROSTER_KEY)
+        .agg(*sums("points", "remaining", "expected"))
     )
     return (
         lookup(league.roster, running, "season_id", "semi")
-        .join(totals, key, "left")
+        .join(totals, ROSTER_KEY, "left")
         .fillna(0, ["points", "remaining"])
-        .selectExpr(*key, "points", "remaining", "points + IF(remaining = 0, 0, expected) AS projected_points")
+        .selectExpr(*ROSTER_KEY, "points", "remaining", "points + IF(remaining = 0, 0, expected) AS projected_points")
     )
 
 

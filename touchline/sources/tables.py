@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schema import RESPONSE_DDL, TABLES, League, Table
+from touchline.sources.files import Files
 from touchline.sources.warehouse import Snapshot, Warehouse
 
 
@@ -45,13 +46,23 @@ def read_landing(spark: SparkSession, path: str, file_format: str = "parquet") -
 def create_league_tables(warehouse: Warehouse, data_dir: str | None = None, tables: Iterable[Table] = TABLES) -> None:
     """Create the league tables that the warehouse lacks, and leave the others alone.
 
-    New tables start as the stored tables of `data_dir`, or empty without one. Each has one column more than its
-    declaration: `load_seq`, the run that wrote the row, which is null for the rows it started with.
+    A new table starts as the stored table of `data_dir`, whose files it reads in place, or empty if there is none.
+    It has one column more than its declaration: `load_seq`, the run that wrote the row, which is null for the rows
+    it started with.
+
+    Raises:
+        FileNotFoundError: If `data_dir` has no stored table at all, and so is probably the wrong folder.
     """
+    locations = {}
+    if data_dir:
+        files = Files(warehouse.spark, str(data_dir))
+        paths = {table: input_path(data_dir, table.stored_name) for table in TABLES}
+        locations = {table: path for table, path in paths.items() if files.exists(path)}
+        if not locations:
+            raise FileNotFoundError(f"{data_dir} holds no stored table.")
     with warehouse.transaction() as change:
         for table in tables:
-            location = input_path(data_dir, table.stored_name) if data_dir else None
-            change.create(table.name, f"{table.ddl}, load_seq bigint", location)
+            change.create(table.name, f"{table.ddl}, load_seq bigint", locations.get(table))
 
 
 def league_tables(snapshot: Snapshot) -> League:
