@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests consist of many short queries, for which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             # An odd zone with daylight saving time shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
