@@ -19,9 +19,9 @@ from touchline.llm.sanitisation import GENERALISED, IDENTIFIERS, REMOVED, saniti
 # What `nearest_vectors` computes, for DuckDB.
 NEAREST_VECTORS_SQL = """
 WITH usable AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS weights
     FROM embeddings
-    WHERE embedding IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.weights, c.weights)::BIGINT AS score
     FROM usable q JOIN usable c ON q.vec_id <> c.vec_id

@@ -42,7 +42,7 @@ def token_count(rank_file: str | None = None) -> Column:
         for texts in batches:
             yield pa.array(np.concatenate([lengths.of_texts(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]))
 
-    return F.arrow_udf(count, "long", F.ArrowUDFType.SCALAR_ITER)(F.expr(TEXT_BYTES))
+    return F.arrow_udf(count, "long")(F.expr(TEXT_BYTES))
 
 
 class _WordLengths(dict):
