@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from touchline.schema import RESPONSE_DDL, TABLES
+from touchline.schema import ARCHIVED_TABLES, RESPONSE_DDL, TABLES
 
 START = datetime(2026, 3, 1, 12, tzinfo=UTC)
 
@@ -25,6 +25,7 @@ _ARROW_TYPES = {
 _DDL = {
     **{table.stored_name: table.ddl for table in TABLES},
     **{table.feed: table.feed_ddl for table in TABLES},
+    **{table.archive_name: table.ddl for table in ARCHIVED_TABLES},
     "responses": RESPONSE_DDL,
 }
 _response_ids = itertools.count(1)

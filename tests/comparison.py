@@ -50,8 +50,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], to
             return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
         return left == right
 
-    extra = sorted((got - wanted).elements(), key=exact_part)
-    missing = sorted((wanted - got).elements(), key=exact_part)
+    def order(row: tuple) -> tuple:
+        return exact_part(row), [value for value in row if isinstance(value, float)]
+
+    extra = sorted((got - wanted).elements(), key=order)
+    missing = sorted((wanted - got).elements(), key=order)
     assert len(extra) == len(missing), f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
     for left, right in zip(extra, missing):
         assert len(left) == len(right) and all(map(is_close, left, right)), f"got {left}, expected {right}"

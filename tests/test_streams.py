@@ -21,7 +21,7 @@ def table(name: str):
 # For each query: its job, how to read its result, its input, and whether that must arrive in order.
 STREAMS = {
     "stream_upsert_matches": (live_tables.keep_matches_current, table("current_matches"), "match_feed", False),
-    "stream_live_standings": (live_tables.keep_totals_current, live_tables.live_totals, "match_feed", False),
+    "stream_live_standings": (live_tables.keep_totals_current, table("live_totals"), "match_feed", False),
     "stream_validate_matches": (monitors.route_match_rows, monitors.route_counts, "match_feed", False),
     "stream_feed_activity": (monitors.track_activity, table("feed_activity"), "match_feed", False),
     "stream_status_changes": (events.emit_status_changes, table("status_changes"), "match_feed", True),

@@ -1,14 +1,16 @@
 """Commits are all or nothing, and scratch tables live in the shared folder."""
 
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import write_rows
-from tests.comparison import assert_same_rows
+from tests.builders import match, write_folder, write_rows
+from tests.comparison import assert_same_rows, tuples
 from touchline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from touchline.sources.tables import create_league_tables
 from touchline.sources.warehouse import Warehouse
@@ -53,6 +55,46 @@ def test_upserts_are_patches_until_there_are_too_many(spark, warehouse):
     assert patch_counts == [0, 1, 2, 0, 1]
 
 
+def test_an_upsert_can_remove_keys(spark, warehouse):
+    for turn, expected in enumerate([{0, 1, 2}, {1, 2, 3}, {2, 3, 4}, {3, 4, 5}]):
+        with warehouse.transaction() as change:
+            change.upsert("numbers", rows(spark, turn, turn + 2, "a"), ["id"], removed=spark.range(turn + 1))
+        assert_same_rows(warehouse.table("numbers"), [(key, "a") for key in expected])
+
+
+def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+    def dated(match_id: int, month: int) -> dict:
+        return match(match_id, 1, 2, utc_date=datetime(2025, month, 1, tzinfo=UTC))
+
+    def upsert(*matches: dict) -> dict[int, str]:
+        """Returns the file that then holds each match."""
+        with warehouse.transaction() as change:
+            incoming = [{**row, "load_seq": 1} for row in matches]
+            change.upsert("matches", spark.createDataFrame(incoming, change.table("matches").schema), ["id"])
+        placed = tuples(warehouse.table("matches").select("id", F.input_file_name()))
+        assert sorted(match_id for match_id, _ in placed) == [1, 2, 3, 4]
+        return dict(placed)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    create_league_tables(warehouse, write_folder(tmp_path / "data", stored_matches=[dated(n, n) for n in (1, 2, 3)]))
+    first = upsert(dated(2, 2), dated(4, 4))
+    earlier = warehouse.snapshot()
+    second = upsert(dated(3, 4))
+    assert "stored_matches" in second[1] and second[2] == first[2] and second[3] == second[4] != first[4]
+    moved = warehouse.snapshot().changed_since(earlier, "matches").select("id", "utc_date")
+    assert_same_rows(moved, [(3, dated(3, 3)["utc_date"]), (3, dated(3, 4)["utc_date"])])
+    assert upsert() == second and warehouse.snapshot().version == earlier.version + 1
+
+
+def test_many_appends_leave_few_folders_and_empty_ones_none(spark, warehouse):
+    for turn in range(40):
+        with warehouse.transaction() as change:
+            change.append("numbers", rows(spark, turn, turn, "a").where("id % 8 > 0"))
+        assert len(warehouse.snapshot().tables["numbers"].folders) <= 8
+    assert warehouse.snapshot().version == 36
+    assert_same_rows(warehouse.table("numbers"), [(turn, "a") for turn in range(40) if turn % 8])
+
+
 def test_a_branch_and_its_source_change_independently(spark, warehouse):
     with warehouse.transaction() as change:
         change.append("source", rows(spark, 1, 2, "a"))

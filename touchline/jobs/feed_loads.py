@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.dates import utc_month
 from touchline.functions.sql import counts
 from touchline.ingest.admission import admitted_rows
 from touchline.ingest.feeds import judge_feed_units
@@ -17,12 +18,17 @@ from touchline.operators.constraints import is_clean, storable, unclean_rows
 from touchline.operators.joins import union_all
 from touchline.operators.merge import changes, earliest, latest
 from touchline.schema import COMPETITIONS, MATCHES, SEASON_TEAMS, SEASONS, TABLES, TEAMS, UNIT, League, Table
+from touchline.sources.scratch import materialize
+from touchline.sources.table_files import ddl_of
 from touchline.sources.tables import create_league_tables, league_tables, read_feeds
-from touchline.sources.warehouse import Snapshot, Transaction, Warehouse
+from touchline.sources.warehouse import Layout, Snapshot, Transaction, Warehouse
 
 QUARANTINED_FEED_UNITS = "quarantined_feed_units"
 MATCH_HISTORY = "match_history"
 
+# Current versions lie by their kick-off month. Closed ones lie apart, by the month that closed them, and so at rest.
+_HISTORY_LAYOUT = Layout(f"coalesce(IF(is_current, {utc_month('utc_date')}, -{utc_month('valid_to')}), 0)", ["id"])
+
 
 def changes_name(table: Table) -> str:
     return f"{table.name}_changes"
@@ -45,7 +51,9 @@ def stage_upserts(change: Transaction, clean_feeds: Mapping[Table, DataFrame]) -
         change.replace(changes_name(table), changes(stored[table], storable(incoming, table), table.key))
     for table in clean_feeds:
         changed = change.table(changes_name(table)).selectExpr(*table.columns, "load_seq")
-        if not changed.isEmpty():
+        if table is SEASON_TEAMS:
+            change.append(table.name, changed)
+        elif not changed.isEmpty():
             change.upsert(table.name, changed, table.key)
 
 
@@ -79,17 +87,28 @@ def load_units(warehouse: Warehouse, feeds: League) -> bool:
 
 
 def record_history(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Add the feed rows that arrived since the last call to the history, which starts as the warehouse's matches."""
+    """Add the feed rows that arrived since the last call to the history, which starts as the warehouse's matches.
+
+    Only the versions that are opened or closed are merged in.
+    """
     create_league_tables(warehouse, tables=[MATCHES])
     with warehouse.transaction() as change:
-        is_new = MATCH_HISTORY not in change.before
+        initial = first_versions(change.before.table(MATCHES.name))
+        change.create(MATCH_HISTORY, ddl_of(initial), layout=_HISTORY_LAYOUT)
+    with warehouse.transaction() as change:
         applied = change.before.marks.get("history_feed_id")
         arrivals = feed if applied is None else feed.where(f"feed_id > {applied}")
         newest = arrivals.selectExpr("max(feed_id)").first()[0]
-        if is_new or newest is not None:
-            known = change.before.table(MATCHES.name if is_new else MATCH_HISTORY)
-            change.replace(MATCH_HISTORY, extend_history(first_versions(known) if is_new else known, arrivals))
-            change.mark(history_feed_id=newest)
+        if "history_feed_id" not in change.before.marks:
+            versions = extend_history(initial, arrivals)
+        elif newest is not None:
+            current = change.before.table(MATCH_HISTORY).where("is_current")
+            affected = materialize(current.join(arrivals.select("id").distinct(), "id", "semi"))
+            versions = extend_history(affected, arrivals).join(affected, ["id", "version", "is_current"], "anti")
+        else:
+            return
+        change.upsert(MATCH_HISTORY, versions, ["id", "version"])
+        change.mark(history_feed_id=newest)
 
 
 def with_actions(snapshot: Snapshot, table: Table) -> DataFrame:

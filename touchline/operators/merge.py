@@ -49,9 +49,14 @@ def overlay(stored: DataFrame, patches: Sequence[DataFrame], key: Sequence[str])
     """
     if not patches:
         return stored
-    incoming = surviving = patches[0]
+    incoming = patches[0]
     if len(patches) > 1:
-        incoming = union_all(patch.selectExpr("*", f"{age} AS _patch") for age, patch in enumerate(patches))
-        newest = incoming.groupBy(*key).agg(*exprs("max(_patch) AS _patch"))
-        surviving = lookup(incoming, newest, [*key, "_patch"], "semi").drop("_patch")
-    return lookup(stored, incoming.select(*key).distinct(), key, "anti").unionByName(surviving)
+        numbered = (patch.selectExpr("*", f"{age} AS _patch") for age, patch in enumerate(patches))
+        incoming = surviving(union_all(numbered), key)
+    return lookup(stored, incoming.select(*key).distinct(), key, "anti").unionByName(incoming)
+
+
+def surviving(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows that carry the number of their `_patch`, those of the last patch that has their key."""
+    newest = patches.groupBy(*key).agg(*exprs("max(_patch) AS _patch"))
+    return lookup(patches, newest, [*key, "_patch"], "semi").drop("_patch")

@@ -79,6 +79,11 @@ class Table:
         """The table's name in a data folder."""
         return f"stored_{self.name}"
 
+    @property
+    def archive_name(self) -> str:
+        """The name, in a data folder, of the table's rows from earlier seasons."""
+        return f"archive_{self.name}"
+
 
 COMPETITIONS = Table(
     name="competitions",
@@ -155,6 +160,9 @@ MATCHES = Table(
 
 TABLES = (COMPETITIONS, SEASONS, TEAMS, SEASON_TEAMS, MATCHES)
 
+# The tables of an archive, each after those that it refers to.
+ARCHIVED_TABLES = (SEASONS, TEAMS, SEASON_TEAMS, MATCHES)
+
 
 class League:
     """One DataFrame for each of the five tables, opened on first use.

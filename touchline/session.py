@@ -24,6 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# In a response, the last of a repeated JSON key counts. Spark has only a session setting for this.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # On a cluster, shuffles start out fine-grained; adaptive execution merges the partitions that turn out small.
 _PARTITIONS_PER_CORE = 8
 _LEAST_CLUSTER_PARTITIONS = 2000
@@ -38,4 +41,10 @@ def build_session(name: str = "touchline", settings: Mapping[str, str] | None =
     for key, value in {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    return prepare_for_responses(spark)
+
+
+def prepare_for_responses(spark: SparkSession) -> SparkSession:
+    """Let a session parse responses. `build_session` and the readers of responses do this."""
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
     return spark

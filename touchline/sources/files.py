@@ -25,10 +25,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def names(self, folder: str) -> list[str]:
+        """The names of what a folder holds."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:

@@ -1,7 +1,8 @@
 """The league tables, feeds and responses, read with their declared schemas.
 
 A data folder holds each input as `<name>.parquet`, a file or a folder of files: `stored_matches` and the other
-stored tables, `match_feed` and the other feeds, and `responses`.
+stored tables, `match_feed` and the other feeds, `responses`, and perhaps `archive_matches` and the other tables of
+an archive.
 """
 
 from __future__ import annotations
@@ -10,9 +11,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.schema import RESPONSE_DDL, TABLES, League, Table
+from touchline.functions.dates import utc_month
+from touchline.schema import MATCHES, RESPONSE_DDL, SEASON_TEAMS, TABLES, League, Table
+from touchline.session import prepare_for_responses
 from touchline.sources.files import Files
-from touchline.sources.warehouse import Snapshot, Warehouse
+from touchline.sources.warehouse import Layout, Snapshot, Warehouse
+
+# A day's changes fall in a few months. Within a month, a season's matches lie together for readers of one league.
+MATCH_LAYOUT = Layout(f"coalesce({utc_month('utc_date')}, 0)", ("season_id", "id"))
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -40,7 +46,38 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Landed responses at any path, as Parquet, JSON lines or another format Spark reads."""
-    return spark.read.schema(RESPONSE_DDL).option("mode", "FAILFAST").format(file_format).load(path)
+    reader = prepare_for_responses(spark).read.schema(RESPONSE_DDL)
+    return reader.option("mode", "FAILFAST").format(file_format).load(path)
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> League:
+    """The archive of a data folder. A table that it lacks is empty."""
+
+    def read(table: Table) -> DataFrame:
+        path = input_path(data_dir, table.archive_name)
+        if Files(spark, path).exists(path):
+            return spark.read.schema(table.ddl).parquet(path)
+        return spark.createDataFrame([], table.ddl).limit(0)
+
+    return League(read)
+
+
+def unstored(archive: League, stored: League) -> League:
+    """The archive's rows whose keys are not stored, with each roster pair once."""
+
+    def of(table: Table) -> DataFrame:
+        rows = archive.roster if table is SEASON_TEAMS else archive[table]
+        return rows.join(stored[table], list(table.key), "anti")
+
+    return League(of)
+
+
+def with_archive(stored: League, archive: League) -> League:
+    """The stored rows and the `unstored` ones of an archive together, told apart by `is_archived`."""
+    added = unstored(archive, stored)
+    return League(
+        lambda table: stored[table].selectExpr("*", "false AS is_archived").union(added[table].selectExpr("*", "true"))
+    )
 
 
 def create_league_tables(warehouse: Warehouse, data_dir: str | None = None, tables: Iterable[Table] = TABLES) -> None:
@@ -62,7 +99,8 @@ def create_league_tables(warehouse: Warehouse, data_dir: str | None = None, tabl
             raise FileNotFoundError(f"{data_dir} holds no stored table.")
     with warehouse.transaction() as change:
         for table in tables:
-            change.create(table.name, f"{table.ddl}, load_seq bigint", locations.get(table))
+            layout = MATCH_LAYOUT if table is MATCHES else Layout()
+            change.create(table.name, f"{table.ddl}, load_seq bigint", locations.get(table), layout)
 
 
 def league_tables(snapshot: Snapshot) -> League:

@@ -7,43 +7,40 @@ and a job that stops early leaves the previous state as it was. One writer at a
 
 from __future__ import annotations
 
+import contextvars
 import json
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
-from urllib.parse import urlparse
+from dataclasses import asdict, dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.merge import overlay
 from touchline.sources.files import Files
 from touchline.sources.scratch import new_output_folder
+from touchline.sources.table_files import REMOVED, TableFiles, TableStore, ddl_of
 
-# How many patches a table of an often-running job collects before it is rewritten in one piece.
+# How many patches a table of a stream collects before they are merged into it.
 INCREMENTAL_PATCHES = 8
 
 _CONCURRENT_WRITES = 8
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table's rows are: the rows of `folders`, with each of `patches` replacing the rows of its keys."""
+class Layout(NamedTuple):
+    """A division of a table into parts that upserts rewrite one by one. See `TableFiles`."""
 
-    ddl: str
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    patch_key: list[str] = field(default_factory=list)
+    part_by: str = ""
+    sort_by: Sequence[str] = ()
 
 
 class Warehouse:
     """The tables under one root folder.
 
     Args:
-        max_patches: With 0, every upsert writes the merged table in full. Otherwise it writes only the incoming
+        max_patches: With 0, every upsert is merged into its table at once. Otherwise it writes only the incoming
             rows, as a patch that readers apply, until the table has this many.
     """
 
@@ -52,20 +49,21 @@ class Warehouse:
         self.max_patches = max_patches
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
+        self.store = TableStore(spark, self.root)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, max_patches: int = 0) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, new_output_folder(spark, label), max_patches)
 
-    def snapshot(self) -> Snapshot:
-        """The state after the latest commit. It stays readable whatever is committed later."""
-        latest = self.files.last_match(f"{self.root}/_commits/*.json")
-        if latest is None:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The state after a commit, by default the latest. It stays readable whatever is committed later."""
+        version = self._latest_version() if version is None else version
+        if not version:
             return Snapshot(self, 0, {}, {})
-        commit = json.loads(self.files.read_text(latest))
+        commit = json.loads(self.files.read_text(self._commit_path(version)))
         tables = {name: TableFiles(**files) for name, files in commit["tables"].items()}
-        return Snapshot(self, commit["version"], tables, commit["marks"])
+        return Snapshot(self, version, tables, commit["marks"])
 
     def table(self, name: str) -> DataFrame:
         return self.snapshot().table(name)
@@ -78,27 +76,27 @@ class Warehouse:
             yield change
             tables, marks = change.outcome()
         if (tables, marks) != (change.before.tables, change.before.marks):
-            version = change.before.version + 1
             listed = {name: asdict(files) for name, files in tables.items()}
-            commit = json.dumps({"version": version, "tables": listed, "marks": marks}, indent=1)
-            self.files.publish_text(f"{self.root}/_commits/{version:012d}.json", commit)
+            commit = json.dumps({"version": change.version, "tables": listed, "marks": marks}, indent=1)
+            self.files.publish_text(self._commit_path(change.version), commit)
 
-    def read(self, files: TableFiles) -> DataFrame:
-        """The rows that a table's files add up to."""
-        patches = [self._read_folders(files.ddl, [patch]) for patch in files.patches]
-        return overlay(self._read_folders(files.ddl, files.folders), patches, files.patch_key)
+    def compact(self) -> None:
+        """Merge all patches into their tables, which makes reading them faster and changes no row."""
+        with self.transaction() as change:
+            for name in change.before.tables:
+                change.compact(name)
 
-    def write(self, name: str, rows: DataFrame) -> TableFiles:
-        """Write rows to a new folder, which no reader sees until a commit lists it."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return TableFiles(", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes), [folder])
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
 
-    def _read_folders(self, ddl: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], ddl).limit(0)
-        paths = [folder if urlparse(folder).scheme else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl).parquet(*paths)
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so doubling and halving steps find the last without listing them."""
+        version, step = 0, 1
+        while self.files.exists(self._commit_path(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self.files.exists(self._commit_path(version + step))
+        return version
 
 
 @dataclass(frozen=True)
@@ -115,32 +113,42 @@ class Snapshot:
 
     def has_files(self, name: str) -> bool:
         """Whether the table exists and anything was ever put in it."""
-        return name in self.tables and bool(self.tables[name].folders)
+        return name in self.tables and not self.tables[name].is_blank
 
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise LookupError(f"The warehouse at {self.warehouse.root} has no table {name}.")
-        return self.warehouse.read(self.tables[name])
+        return self.warehouse.store.read(self.tables[name])
+
+    def changed_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The rows that a table has gained or lost since an earlier commit. An update is one of each."""
+        return self.warehouse.store.difference(earlier.tables[name], self.tables[name])
 
 
 class Transaction:
-    """Changes to several tables, at most one each. Their writes run side by side in the background."""
+    """Changes to several tables, at most one each. Their writes run side by side in the background.
+
+    Attributes:
+        version: The number that its commit will have.
+    """
 
     def __init__(self, before: Snapshot, writers: Executor):
         self.before = before
+        self.version = before.version + 1
         self._warehouse = before.warehouse
+        self._store = before.warehouse.store
         self._writers = writers
         self._writes: dict[str, Future[TableFiles]] = {}
         self._marks = dict(before.marks)
 
-    def create(self, name: str, ddl: str, location: str | None = None) -> None:
+    def create(self, name: str, ddl: str, location: str | None = None, layout: Layout = Layout()) -> None:
         """Declare a table unless it exists. With `location` it starts as those Parquet files, which are not copied."""
         if name not in self.before:
             folders = [Files(self._warehouse.spark, location).qualified(location)] if location else []
-            self._start(name, lambda: TableFiles(ddl, folders))
+            self._start(name, lambda: TableFiles(ddl, folders, part_by=layout.part_by, sort_by=list(layout.sort_by)))
 
     def branch(self, name: str, source: str, ddl: str) -> None:
-        """Declare a table, unless it exists, that starts as another one is now and shares its files.
+        """Declare a table, unless it exists, that starts as another one is now and shares its files and layout.
 
         Columns of `ddl` that the source lacks are null.
         """
@@ -149,33 +157,36 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._start(name, lambda: self._warehouse.write(name, rows))
+        self._start(name, lambda: self._store.write(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        if name not in self.before:
-            return self.replace(name, rows)
-        files = self.before.tables[name]
-        if files.patches:
-            return self.replace(name, self.before.table(name).unionByName(rows))
-        self._start(name, lambda: replace(files, folders=files.folders + self._warehouse.write(name, rows).folders))
+        self._start(name, lambda: self._store.appended(name, self._files(name, rows), rows))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let these rows take the place of all rows with the same keys, creating the table if need be."""
-        if not self.before.has_files(name):
-            return self.replace(name, rows)
-        files, key = self.before.tables[name], list(key)
-        if len(files.patches) >= self._warehouse.max_patches or files.patch_key not in ([], key):
-            return self.replace(name, overlay(self.before.table(name), [rows], key))
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, as_patch: bool = False
+    ) -> None:
+        """Let these rows take the place of all rows with the same keys, creating the table if need be.
 
-        def add_patch() -> TableFiles:
-            return replace(files, patches=files.patches + self._warehouse.write(name, rows).folders, patch_key=key)
+        Args:
+            removed: Keys whose stored rows go even if no row takes their place.
+            as_patch: Write a patch however many the table has, so that no other row is ever rewritten.
+        """
+        files = self._files(name, rows)
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        is_patch = not files.is_blank and (as_patch or len(files.patches) < self._warehouse.max_patches)
+        write = self._store.patched if is_patch else self._store.merged
+        self._start(name, lambda: write(name, files, rows, key))
 
-        self._start(name, add_patch)
+    def compact(self, name: str) -> None:
+        """Merge a table's patches into it."""
+        self._start(name, lambda: self._store.compacted(name, self.before.tables[name]))
 
     def clear(self, name: str) -> None:
         """Leave a table without rows."""
-        self._start(name, lambda: TableFiles(self.before.tables[name].ddl))
+        files = self.before.tables[name]
+        self._start(name, lambda: TableFiles(files.ddl, part_by=files.part_by, sort_by=files.sort_by))
 
     def mark(self, **marks: Any) -> None:
         """Record progress. It is committed with the tables, so the two cannot disagree."""
@@ -184,7 +195,7 @@ class Transaction:
     def table(self, name: str) -> DataFrame:
         """A table as this transaction leaves it; waits for its write."""
         if name in self._writes:
-            return self._warehouse.read(self._writes[name].result())
+            return self._store.read(self._writes[name].result())
         return self.before.table(name)
 
     def outcome(self) -> tuple[dict[str, TableFiles], dict[str, Any]]:
@@ -192,7 +203,11 @@ class Transaction:
         written = {name: write.result() for name, write in self._writes.items()}
         return {**self.before.tables, **written}, self._marks
 
+    def _files(self, name: str, rows: DataFrame) -> TableFiles:
+        return self.before.tables.get(name) or TableFiles(ddl_of(rows))
+
     def _start(self, name: str, write: Callable[[], TableFiles]) -> None:
         if name in self._writes:
             raise ValueError(f"This transaction already changes {name}.")
-        self._writes[name] = self._writers.submit(inheritable_thread_target(self._warehouse.spark)(write))
+        in_thread = inheritable_thread_target(self._warehouse.spark)(write)
+        self._writes[name] = self._writers.submit(contextvars.copy_context().run, in_thread)

@@ -13,7 +13,7 @@ from touchline.operators.sides import sides
 from touchline.schema import MATCHES
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import create_league_tables, input_path
-from touchline.sources.warehouse import INCREMENTAL_PATCHES, Snapshot, Transaction, Warehouse
+from touchline.sources.warehouse import INCREMENTAL_PATCHES, Transaction, Warehouse
 from touchline.streaming.monitors import ROUTE
 from touchline.streaming.runner import Landing, commit_batches
 
@@ -24,7 +24,7 @@ LIVE_TOTALS = "live_totals"
 
 _TEAM_SEASON = ["season_id", "team_id"]
 _TOTALS = {"played": "1", "points": "points", "goals_for": "goals_for", "goal_difference": "goal_difference"}
-_STATE_COLUMNS = [column for column in MATCHES.columns if column not in ("utc_date", "matchday")]
+_STATE_COLUMNS = [column for column in MATCHES.columns if column != "matchday"]
 
 
 def keep_matches_current(warehouse: Warehouse, landing: Landing) -> None:
@@ -55,7 +55,8 @@ def keep_totals_current(warehouse: Warehouse, landing: Landing) -> None:
     """Maintain `live_totals`: each team's matches, points and goals per season.
 
     A newer state of a match takes back what its previous state gave and adds its own, so a batch writes only the
-    totals that it moves. The counted states are kept in `live_match_states`, which starts as the warehouse's matches.
+    totals that it moves, and removes those of teams whose matches have all been withdrawn. The counted states are
+    kept in `live_match_states`, which starts as the warehouse's matches.
     """
     create_league_tables(warehouse, tables=[MATCHES])
     with warehouse.transaction() as change:
@@ -76,7 +77,8 @@ def _adjust_totals(change: Transaction, batch: DataFrame) -> None:
     gained_and_lost = _contributions(newer, 1).unionByName(_contributions(newer.select("replaced.*"), -1))
     moves = _summed(gained_and_lost).where(" OR ".join(f"{name} <> 0" for name in _TOTALS))
     moved = change.before.table(LIVE_TOTALS).join(moves, _TEAM_SEASON, "semi")
-    change.upsert(LIVE_TOTALS, _summed(moved.unionByName(moves)), _TEAM_SEASON)
+    totals = materialize(_summed(moved.unionByName(moves)))
+    change.upsert(LIVE_TOTALS, totals.where("played > 0"), _TEAM_SEASON, removed=totals.where("played = 0"))
 
 
 def _contributions(matches: DataFrame, sign: int) -> DataFrame:
@@ -88,11 +90,6 @@ def _summed(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy(*_TEAM_SEASON).agg(*sums(*_TOTALS))
 
 
-def live_totals(snapshot: Snapshot) -> DataFrame:
-    """The published totals, without teams whose matches have all been withdrawn."""
-    return snapshot.table(LIVE_TOTALS).where("played > 0")
-
-
 def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the match feed into the stored matches, newest fetch winning, and return the resulting table."""
     warehouse = Warehouse.fresh(spark, "current-matches", INCREMENTAL_PATCHES)
@@ -106,4 +103,4 @@ def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "live-totals", INCREMENTAL_PATCHES)
     create_league_tables(warehouse, data_dir, [MATCHES])
     keep_totals_current(warehouse, Landing(input_path(data_dir, MATCHES.feed)))
-    return live_totals(warehouse.snapshot())
+    return warehouse.table(LIVE_TOTALS)

@@ -106,8 +106,7 @@ def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
 def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The part of a table that lies within the batch's range of an integer column.
 
-    For a column that grows with arrival, Parquet statistics then skip all but the latest files, so a batch costs
-    the same however long the history is.
+    For a column that grows with arrival, Parquet statistics then skip the rows of all but the latest files.
     """
     lowest, highest = batch.selectExpr(f"min({column})", f"max({column})").first()
     return history.limit(0) if lowest is None else history.where(f"{column} >= {lowest} AND {column} <= {highest}")
