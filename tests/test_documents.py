@@ -31,6 +31,14 @@ def test_verdicts(spark, tmp_path):
     assert tuples(checked.select("verdict", "item_count")) == list(expected.values())
 
 
+def test_a_valid_body_beyond_the_size_limit_is_not_called_invalid(spark):
+    elements = """repeat('"' || repeat('x', 999) || '",', 140000 + int(id))"""
+    landed = spark.range(0, 1, 1, 1).selectExpr(
+        "'teams' AS kind", "200 AS http_status", f"""'{{"teams": [' || {elements} || '1]}}' AS body"""
+    )
+    assert responses.open_documents(landed).select("verdict").collect()[0].verdict == "too_large"
+
+
 def test_only_plain_whole_numbers_that_fit_are_ids(spark, tmp_path):
     expected = {
         "7": 7,

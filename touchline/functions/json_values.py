@@ -19,6 +19,14 @@ def seal_is_intact(sealed: str, text: str) -> str:
     return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
+def is_oversized(text: str) -> str:
+    """For a text that `parse_sealed` failed on, whether it is valid JSON that exceeds the 128 MiB of a variant.
+
+    A variant is less than eight times as long as its text, so only long texts are given to the streaming parser.
+    """
+    return f"(octet_length({text}) > {2**24} AND json_array_length(concat('[', {text}, ',0]')) <=> 2)"
+
+
 def garbles_text(sealed: str) -> str:
     """Whether the executor at hand garbles non-ASCII text that it takes out of a variant.
 

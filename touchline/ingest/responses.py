@@ -10,12 +10,14 @@ from touchline.functions.json_values import (
     array_length,
     garbles_text,
     is_object,
+    is_oversized,
     parse_sealed,
     seal_is_intact,
 )
-from touchline.functions.sql import counts, exprs, sums
-from touchline.operators.merge import latest
+from touchline.functions.sql import counts, exprs, struct_of, sums
+from touchline.operators.joins import lookup, shortlist
 from touchline.schema import UNIT
+from touchline.session import REPEATED_KEYS_SETTING
 from touchline.sources.tables import read_responses
 
 # The kinds of response. The two lists hold their records in an array under a key of the same name.
@@ -28,32 +30,50 @@ LIST_KINDS = (TEAM_LIST, MATCH_LIST)
 REQUEST = (*UNIT, "kind", "match_id", "attempt")
 
 
-def _keyed_by_request(responses: DataFrame) -> DataFrame:
+def keyed_by_request(responses: DataFrame) -> DataFrame:
     """Only a refresh is told apart by match and attempt."""
     match_id, attempt = exprs(*(f"IF(kind = '{REFRESH}', {column}, NULL)" for column in ("match_id", "attempt")))
     return responses.withColumns({"match_id": match_id, "attempt": attempt})
 
 
 def answers(responses: DataFrame) -> DataFrame:
-    """The last response to each request. The shuffle also spreads the bodies evenly for parsing."""
-    return latest(_keyed_by_request(responses), REQUEST, ["response_id"])
+    """The last response to each request, once.
+
+    Bodies are most of the bytes, and most requests have one row. So the key columns alone tell which responses are
+    superseded or delivered twice, and all others go straight from the scan to whatever parses them.
+    """
+    responses = keyed_by_request(responses)
+    tries = responses.groupBy(*exprs("response_id", request=struct_of(REQUEST))).count()
+    last_ids = tries.groupBy("request").agg(*exprs(last_id="max(response_id)"))
+    judged = lookup(tries, last_ids, "request").selectExpr("response_id", "count", "response_id = last_id AS is_last")
+    special = shortlist(judged.where("count > 1 OR NOT is_last"))
+    single = lookup(responses, special, "response_id", "anti")
+    copied = lookup(responses, shortlist(special.where("is_last")), "response_id", "semi").distinct()
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return single.unionByName(copied).repartition(cores, "response_id")
+    return single.unionByName(copied)
 
 
 def open_documents(responses: DataFrame) -> DataFrame:
     """Parse each body, once, and add three columns. No body raises an error.
 
     `sealed` is a variant with the document at the path `DOCUMENT`. `item_count` is the length of a list response's
-    array. `verdict` is ok, or the first of no_connection, http_error, invalid_json, not_object and no_list.
+    array. `verdict` is ok, or the first of no_connection, http_error, invalid_json, not_object and no_list. Valid
+    JSON that does not fit Spark's variant type, from about 128 MiB on, is too_large.
     `body` becomes null, unless this executor `garbles_text` and so must take text from it later.
+
+    Raises:
+        RuntimeError: If the session has not been through `session.prepare_for_responses`.
     """
-    # Of a repeated key the last one counts. Spark has only a session setting for this, and by default rejects it.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if responses.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
+        raise RuntimeError(f"Parsing responses needs {REPEATED_KEYS_SETTING}; see session.prepare_for_responses.")
     sealed = parse_sealed("body")
     lengths = " ".join(f"WHEN '{kind}' THEN {array_length('sealed', f'{DOCUMENT}.{kind}')}" for kind in LIST_KINDS)
     verdict = f"""CASE
         WHEN http_status IS NULL THEN 'no_connection'
         WHEN http_status <> 200 THEN 'http_error'
-        WHEN NOT intact THEN 'invalid_json'
+        WHEN NOT intact THEN IF({is_oversized("body")}, 'too_large', 'invalid_json')
         WHEN NOT {is_object("sealed", DOCUMENT)} THEN 'not_object'
         WHEN kind IN {LIST_KINDS} AND item_count IS NULL THEN 'no_list'
         ELSE 'ok'
@@ -71,7 +91,7 @@ def open_documents(responses: DataFrame) -> DataFrame:
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each distinct response with its verdict, its list's length, and whether it is the last to its request."""
-    last_ids = _keyed_by_request(responses).groupBy(*REQUEST).agg(*exprs("max(response_id) AS response_id"))
+    last_ids = keyed_by_request(responses).groupBy(*REQUEST).agg(*exprs("max(response_id) AS response_id"))
     return (
         open_documents(responses.dropDuplicates(["response_id"]))
         .join(last_ids.selectExpr("response_id", "true AS is_last"), "response_id", "left")
@@ -91,7 +111,7 @@ def request_statistics(responses: DataFrame) -> DataFrame:
 
     No body is read, so this costs little however large the responses are.
     """
-    tries = _keyed_by_request(responses).select(*REQUEST, "response_id", "http_status").distinct()
+    tries = keyed_by_request(responses).select(*REQUEST, "response_id", "http_status").distinct()
     failures = {
         "rate_limited_tries": "http_status = 429",
         "server_error_tries": "http_status >= 500",
