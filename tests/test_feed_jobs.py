@@ -4,8 +4,9 @@ from tests.builders import delivered, match, season, write_folder
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.stated_in_sql import SQL
 from touchline.jobs import feed_loads, points_refresh, publishing
-from touchline.schema import MATCHES, TABLES
+from touchline.schema import MATCHES, SEASON_TEAMS, TABLES
 from touchline.sources.tables import create_league_tables, league_tables, read_feeds
+from touchline.sources.warehouse import Warehouse
 
 
 def test_merging_a_feed_again_rewrites_nothing_and_quarantines_each_row_once(spark, warehouse, rough_dir):
@@ -71,6 +72,54 @@ def test_a_refresh_writes_only_affected_seasons_and_equals_a_full_rebuild(spark,
     assert_same_rows(snapshot.table(points_refresh.POINTS_TABLES), tuples(rebuilt))
 
 
+def test_refreshes_leave_other_seasons_alone_and_follow_other_jobs(spark, warehouse, tmp_path):
+    data_dir = write_folder(
+        tmp_path / "data",
+        stored_season_teams=[{"season_id": key, "team_id": team} for key in (10, 20, 30) for team in (1, 2)],
+        stored_matches=[match(2, 1, 2, season_id=20), match(3, 1, 2, season_id=30)],
+        match_feed=[delivered(n, match(1, 1, 2, (n, 5))) for n in range(10)]
+        + [delivered(10, match(2, 1, 2, (0, 1), season_id=20))],
+        roster_feed=[delivered(1, {"season_id": 40, "team_id": 1})],
+    )
+    create_league_tables(warehouse, data_dir)
+    feeds = read_feeds(spark, data_dir)
+
+    def refresh(condition: str) -> set[int]:
+        affected = points_refresh.refresh_points(warehouse, feeds.matches.where(condition))
+        return {row.season_id for row in affected.collect()}
+
+    def files() -> set[str]:
+        return set(warehouse.table(points_refresh.POINTS_TABLES).inputFiles())
+
+    points_refresh.publish_points(warehouse)
+    published = files()
+    assert all(refresh(f"feed_id = {n}") == {10} for n in range(10)) and published < files()
+    assert_same_rows(spark.read.parquet(*files() - published).select("season_id").distinct(), [(10,)])
+    refreshed = files()
+    assert refresh("feed_id = 9") == set() and files() == refreshed
+
+    feed_loads.merge_feed(warehouse, MATCHES, feeds.matches)
+    feed_loads.merge_feed(warehouse, SEASON_TEAMS, feeds.season_teams)
+    assert refresh("true") == {20, 40}
+    expected = [(10, 1, 1, 3), (10, 2, 1, 0), (20, 1, 1, 0), (20, 2, 1, 3), (30, 1, 1, 3), (30, 2, 1, 0), (40, 1, 0, 0)]
+    assert_same_rows(warehouse.table(points_refresh.POINTS_TABLES), expected)
+    warehouse.compact()
+    assert not any(table.patches for table in warehouse.snapshot().tables.values())
+    assert_same_rows(warehouse.table(points_refresh.POINTS_TABLES), expected)
+
+
+def test_closed_versions_of_earlier_months_are_not_rewritten(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    feed = [delivered(n, match(1, 1, 2, (n, 0)), run=40 * n) for n in (2, 3)]
+    data_dir = write_folder(tmp_path / "data", stored_matches=[match(1, 1, 2)], match_feed=feed)
+    create_league_tables(warehouse, data_dir)
+    files = []
+    for last in (2, 3):
+        feed_loads.record_history(warehouse, read_feeds(spark, data_dir).matches.where(f"feed_id <= {last}"))
+        files.append(dict(tuples(warehouse.table(feed_loads.MATCH_HISTORY).selectExpr("version", "input_file_name()"))))
+    assert files[0][1] == files[1][1] and len(set(files[1].values())) == 3
+
+
 def test_published_marts_and_dashboards_equal_their_queries(spark, warehouse, rough_dir):
     create_league_tables(warehouse, rough_dir)
     publishing.publish_marts(warehouse)

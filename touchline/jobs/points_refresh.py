@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.results import IS_FINISHED
 from touchline.jobs.feed_loads import changes_name, stage_feed
-from touchline.operators.joins import lookup, shortlist
+from touchline.operators.joins import lookup, shortlist, union_all
 from touchline.operators.sides import sides
 from touchline.plans.marts import record_totals
 from touchline.schema import MATCHES, SEASON_TEAMS
 from touchline.sources.tables import create_league_tables, league_tables, read_feeds
-from touchline.sources.warehouse import INCREMENTAL_PATCHES, Warehouse
+from touchline.sources.warehouse import Warehouse
 
 POINTS_TABLES = "points_tables"
 
@@ -31,34 +31,39 @@ def publish_points(warehouse: Warehouse) -> None:
     with warehouse.transaction() as change:
         league = league_tables(change.before)
         change.replace(POINTS_TABLES, points_tables(league.roster, league.matches))
+        change.mark(points_version=change.version)
 
 
 def refresh_points(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Merge new match rows and, in the same commit, replace the points tables of the seasons that they affect.
+    """Merge new match rows and, in the same commit, replace the points tables of the seasons that have changed.
 
-    A match that moves affects its old season too. In a warehouse that allows patches, the files of all other
-    seasons stay as they are.
+    These are the old and new seasons of the matches that this feed changes, and those whose matches or roster any
+    other job has changed since the commit that the points reflect. They are written as a patch, so the files of all
+    other seasons stay as they are until `Warehouse.compact` is called.
 
     Returns:
         The `season_id` of the affected seasons.
     """
-    if POINTS_TABLES not in warehouse.snapshot():
+    if "points_version" not in warehouse.snapshot().marks:
         publish_points(warehouse)
     with warehouse.transaction() as change:
+        reflected = warehouse.snapshot(change.before.marks["points_version"])
         stage_feed(change, MATCHES, feed)
-        touched = change.table(changes_name(MATCHES)).selectExpr(
-            "explode(array(season_id, replaced.season_id)) AS season_id"
-        )
+        merged = change.table(changes_name(MATCHES))
+        by_others = [change.before.changed_since(reflected, table.name) for table in (MATCHES, SEASON_TEAMS)]
+        touched = union_all(rows.select("season_id") for rows in (merged, merged.select("replaced.*"), *by_others))
         affected = shortlist(touched.dropna().distinct())
-        roster = lookup(league_tables(change.before).roster, affected, "season_id", "semi")
-        matches = lookup(change.table(MATCHES.name), affected, "season_id", "semi")
-        change.upsert(POINTS_TABLES, points_tables(roster, matches), ["season_id"])
+        if not affected.isEmpty():
+            roster = lookup(league_tables(change.before).roster, affected, "season_id", "semi")
+            matches = lookup(change.table(MATCHES.name), affected, "season_id", "semi")
+            change.upsert(POINTS_TABLES, points_tables(roster, matches), ["season_id"], removed=affected, as_patch=True)
+        change.mark(points_version=change.version)
     return affected
 
 
 def incremental_standings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored points tables, apply the match feed, and return the affected tables before and after."""
-    warehouse = Warehouse.fresh(spark, "points", INCREMENTAL_PATCHES)
+    warehouse = Warehouse.fresh(spark, "points")
     create_league_tables(warehouse, data_dir, [SEASON_TEAMS, MATCHES])
     publish_points(warehouse)
     before = warehouse.table(POINTS_TABLES).withColumnsRenamed({"played": "played_before", "points": "points_before"})
