@@ -3,9 +3,12 @@
 from touchline.ingest.duckdb_sql import ADMIT_FEED_UNITS, MATCH_COLUMNS, clean_rows
 from touchline.plans.duckdb_sql import (
     CURRENT_SEASONS,
+    GOAL_DIFFERENCE_PAGE,
+    HOME_AWAY_PAGE,
     LEAGUE_OVERVIEW,
     MATCH_FACTS,
     ROSTER,
+    STANDINGS_PAGE,
     TEAM_MATCH_RESULTS,
     TEAM_STANDINGS,
     both_sides,
@@ -105,3 +108,13 @@ FROM stored_competitions c JOIN {CURRENT_SEASONS} s ON s.competition_id = c.id
 LEFT JOIN ({LEAGUE_OVERVIEW}) o ON o.season_id = s.season_id
 LEFT JOIN standings t ON t.season_id = s.season_id AND t.position = 1
 """
+
+LEAGUE_DASHBOARD = f"""
+SELECT s.*, home_points_per_match, away_points_per_match, place AS goal_difference_place,
+    coalesce(matches_played, 0) AS matches_played, total_goals, average_goals, draw_percentage
+FROM ({STANDINGS_PAGE}) s
+JOIN ({HOME_AWAY_PAGE}) h USING (season_id, team_id)
+JOIN ({GOAL_DIFFERENCE_PAGE}) g USING (season_id, team_id)
+LEFT JOIN ({LEAGUE_OVERVIEW}) o USING (season_id)
+WHERE competition_code IN ('PD', 'PL', 'BL1', 'SA', 'FL1')
+"""

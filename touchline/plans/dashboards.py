@@ -1,7 +1,12 @@
-"""The datasets behind the dashboard's four pages, and its headline per league."""
+"""The datasets behind the dashboard's four pages, and its headline per league.
+
+The page queries show the competitions with the given `codes`, and by default all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,7 @@ from touchline.functions.sql import exprs
 from touchline.operators.joins import lookup
 from touchline.operators.ordering import number_within
 from touchline.plans.marts import RECORD_COLUMNS, counted_matches, season_details, season_records, with_positions
+from touchline.plans.staging import of_competitions
 from touchline.schema import League
 from touchline.sources.tables import read_stored
 
@@ -99,24 +105,24 @@ def headlines(league: League, overview: DataFrame, standings: DataFrame) -> Data
     )
 
 
-def league_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_overview(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
     """Matches played, goals, goals per match and share of draws for each season."""
-    league = read_stored(spark, data_dir)
+    league = of_competitions(read_stored(spark, data_dir), codes)
     return overview_dataset(counted_matches(league), season_details(league))
 
 
-def standings_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_page(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
     """The current table of every league."""
-    league = read_stored(spark, data_dir)
+    league = of_competitions(read_stored(spark, data_dir), codes)
     return standings_dataset(with_positions(current_records(league), league))
 
 
-def home_away_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_away_page(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
     """Each team's points per match at home and away in the current season."""
-    return home_away_dataset(current_records(read_stored(spark, data_dir)))
+    return home_away_dataset(current_records(of_competitions(read_stored(spark, data_dir), codes)))
 
 
-def goal_difference_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_difference_page(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
     """Each league's teams placed by their goal difference in the current season."""
-    league = read_stored(spark, data_dir)
+    league = of_competitions(read_stored(spark, data_dir), codes)
     return goal_difference_dataset(current_records(league), sized_by=league.season_teams.select("season_id"))

@@ -9,16 +9,23 @@ from touchline.functions.dates import season_label, utc_day
 from touchline.functions.numbers import rounded_ratio
 from touchline.functions.results import HOME_MARGIN, IS_FINISHED, TOTAL_GOALS, points_for
 from touchline.functions.sql import exprs, sums
-from touchline.operators.joins import broadcast_if_few, lookup, where_known
+from touchline.operators.joins import lookup, shortlist, where_known
+from touchline.operators.limits import broadcast_rows, large_group_rows
 from touchline.operators.ordering import number_within
 from touchline.operators.sides import sides
 from touchline.plans.staging import staged
 from touchline.schema import League
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_stored
 
 SEASON_COLUMNS = ("competition_id", "competition_code", "competition_name", "season_id", "season")
 ROSTER_KEY = ["season_id", "team_id"]
 
+_SIDES = ("home_team", "away_team")
+
+# The names of a season's teams are gathered in one row only if there are no more than this.
+_MOST_TEAMS_IN_A_ROW = 256
+
 # Columns of the match facts that only a finished match has.
 _OUTCOME = {
     "winner_team": "CASE winner WHEN 'HOME_TEAM' THEN home_team WHEN 'AWAY_TEAM' THEN away_team END",
@@ -71,7 +78,7 @@ def counted_matches(league: League) -> DataFrame:
 
 def with_side_names(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
     """Add the names of both sides as `home_team` and `away_team`."""
-    for side in ("home_team", "away_team"):
+    for side in _SIDES:
         matches = lookup(matches, teams.selectExpr(f"id AS {side}_id", f"name AS {side}"), f"{side}_id", how)
     return matches
 
@@ -86,12 +93,36 @@ def with_competition_id(rows: DataFrame, league: League) -> DataFrame:
     return lookup(rows, league.seasons.selectExpr("id AS season_id", "competition_id"), "season_id")
 
 
+def _with_names_and_season(league: League) -> DataFrame:
+    """The staged matches with the names of both sides and their `season_details`, without those that lack any.
+
+    Teams and seasons are broadcast if their counts allow. Otherwise names are attached to each season's distinct
+    teams, so that the matches are shuffled once, by season. The matches of a season with very many matches or teams
+    are joined with the teams instead, and so spread over all tasks.
+    """
+    matches, details, teams = staged(league).matches, season_details(league), league.teams.select("id", "name")
+    spark = matches.sparkSession
+    if teams.select("id").union(league.seasons.select("id")).count() <= broadcast_rows(spark):
+        for side in _SIDES:
+            matches = matches.join(teams.toDF(f"{side}_id", side).hint("broadcast"), f"{side}_id")
+        return matches.join(details.hint("broadcast"), "season_id")
+
+    appearances = matches.selectExpr("season_id", "explode(array(home_team_id, away_team_id)) AS id")
+    entrants = materialize(appearances.groupBy("season_id", "id").count())
+    is_large = f"sum(count) > {2 * large_group_rows(spark)} OR count(*) > {_MOST_TEAMS_IN_A_ROW}"
+    large = shortlist(entrants.groupBy("season_id").agg(*exprs(is_large=is_large)).where("is_large").drop("is_large"))
+
+    named = lookup(lookup(entrants, large, "season_id", "anti"), teams, "id")
+    names = named.groupBy("season_id").agg(*exprs(names="map_from_entries(collect_list(struct(id, name)))"))
+    ordinary = lookup(matches, large, "season_id", "anti").join(names.join(details, "season_id"), "season_id")
+    ordinary = ordinary.withColumns({side: F.expr(f"names[{side}_id]") for side in _SIDES}).drop("names")
+    spread = with_side_names(lookup(matches, shortlist(details.join(large, "season_id")), "season_id"), teams)
+    return ordinary.dropna(subset=list(_SIDES)).unionByName(spread)
+
+
 def facts_mart(league: League) -> DataFrame:
     """Every match whose season, competition and teams exist. Only finished matches have an outcome and points."""
-    # Spark cannot estimate the size of a join, and would shuffle the matches before finding the details small.
-    details = broadcast_if_few(season_details(league), league.seasons.count())
-    matches = lookup(with_side_names(staged(league).matches, league.teams), details, "season_id")
-    return matches.selectExpr(
+    return _with_names_and_season(league).selectExpr(
         "match_id",
         *SEASON_COLUMNS,
         "matchday",

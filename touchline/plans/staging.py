@@ -19,6 +19,8 @@ STAGING_NAMES = {
     MATCHES: {"id": "match_id", "utc_date": "match_datetime_utc"},
 }
 
+_MOST_LISTED_SEASONS = 1000
+
 
 def view_name(table: Table) -> str:
     return f"stg_{table.name}"
@@ -36,11 +38,32 @@ def create_staging_views(league: League) -> None:
         staging[table].createOrReplaceTempView(view_name(table))
 
 
+def of_competitions(league: League, codes: Sequence[str] | None) -> League:
+    """The league cut down to the competitions with exactly these codes; all of it for None. All teams stay.
+
+    The ids of the chosen seasons, or their range if they are many, are pushed into the scans.
+    """
+    if codes is None:
+        return league
+    competitions = league.competitions.where(F.col("code").isin(list(codes)))
+    seasons = shortlist(league.seasons.join(competitions.selectExpr("id AS competition_id"), "competition_id", "semi"))
+    ids = seasons.selectExpr("id AS season_id")
+    listed = [season_id for (season_id,) in ids.take(_MOST_LISTED_SEASONS + 1)]
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        if len(listed) <= _MOST_LISTED_SEASONS:
+            return rows.where(F.col("season_id").isin(listed))
+        lowest, highest = ids.selectExpr("min(season_id)", "max(season_id)").first()
+        return lookup(rows.where(F.col("season_id").between(lowest, highest)), ids, "season_id", "semi")
+
+    by_season = {"season_teams": chosen(league.season_teams), "matches": chosen(league.matches)}
+    return league.replacing(competitions=competitions, seasons=seasons, **by_season)
+
+
 def matches_of_competitions(league: League, codes: Sequence[str]) -> DataFrame:
     """The matches, of any status, of the competitions with exactly these codes."""
-    staging = staged(league)
-    chosen = staging.competitions.where(F.col("competition_code").isin(list(codes)))
-    seasons = shortlist(lookup(staging.seasons, chosen.drop("competition_name"), "competition_id"))
+    staging = staged(of_competitions(league, codes))
+    seasons = shortlist(lookup(staging.seasons, staging.competitions.drop("competition_name"), "competition_id"))
     match_id, *details = staging.matches.columns
     return lookup(staging.matches, seasons, "season_id").selectExpr(
         match_id, "competition_id", "competition_code", *details
