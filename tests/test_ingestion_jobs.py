@@ -71,11 +71,11 @@ def test_runs_that_depend_on_each_other_are_judged_as_if_one_by_one(spark, wareh
     assert_tables(warehouse, expected)
 
 
-def test_a_rerun_changes_nothing(spark, warehouse, three_runs):
-    ingestion.ingest(warehouse, read_responses(spark, three_runs))
+def test_a_rerun_changes_nothing_and_reports_the_same_failure(spark, warehouse, three_runs):
+    assert not ingestion.ingest(warehouse, read_responses(spark, three_runs))
     version = warehouse.snapshot().version
     create_league_tables(warehouse, three_runs)
-    assert ingestion.ingest(warehouse, read_responses(spark, three_runs))
+    assert not ingestion.ingest(warehouse, read_responses(spark, three_runs))
     assert warehouse.snapshot().version == version
 
 

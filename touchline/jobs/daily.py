@@ -11,9 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.jobs.ingestion import assess_new_runs, ingest, run_successes, save_runs
+from touchline.ingest.loads import assess
+from touchline.jobs.ingestion import find_backlog, ingest, ingestion_succeeded, run_successes, save_runs
 from touchline.jobs.publishing import STANDINGS, publish_marts, run_data_tests
-from touchline.sources.tables import create_league_tables, read_responses
+from touchline.sources.tables import create_league_tables, league_tables, read_responses
 from touchline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def run_daily(
 
     Returns:
         Whether all went well: no competition was rejected and no data test failed. With nothing left to do, this
-        is the outcome of the latest run.
+        is the outcome of the last start that did something.
     """
     if stage not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}.")
@@ -50,22 +51,24 @@ def run_daily(
 
 def _run_all_stages(warehouse: Warehouse, responses: DataFrame, catch_up: bool) -> bool:
     outcomes = [_complete_latest_run(warehouse)]
-    load = assess_new_runs(responses, warehouse.snapshot())
-    runs = run_successes(load)
+    snapshot = warehouse.snapshot()
+    backlog = find_backlog(responses, snapshot)
+    load = assess(backlog.responses, league_tables(snapshot), in_order=True) if backlog.runs else None
+    runs = run_successes(load) if load else {}
     good_runs = [run for run, succeeded in runs.items() if succeeded]
-    if STANDINGS not in warehouse.snapshot() and not good_runs:
+    if STANDINGS not in snapshot and not good_runs:
         # No run will publish, so readers get the tables as they are before the failed runs add to them.
         outcomes.append(_publish_unless_failed(warehouse) and run_data_tests(warehouse))
 
     # A run that publishes nothing is saved together with the next one that does, or else with the last.
     publishing_runs = good_runs[-1:] if catch_up else good_runs
-    for run in sorted({*publishing_runs, *list(runs)[-1:]}):
+    for last in sorted({*publishing_runs, *backlog.runs[-1:]}):
         with warehouse.transaction() as change:
-            save_runs(change, load, run, runs[run])
+            save_runs(change, backlog, load, {run: runs.pop(run) for run in list(runs) if run <= last})
         outcomes.append(_complete_latest_run(warehouse))
 
-    marks = warehouse.snapshot().marks
-    return all([*outcomes, *runs.values(), marks.get("ingest_succeeded", True), marks.get("tests_passed", True)])
+    snapshot = warehouse.snapshot()
+    return all([*outcomes, ingestion_succeeded(snapshot), snapshot.marks.get("tests_passed", True)])
 
 
 def _publish_unless_failed(warehouse: Warehouse) -> bool:
@@ -79,7 +82,7 @@ def _publish_unless_failed(warehouse: Warehouse) -> bool:
 def _complete_latest_run(warehouse: Warehouse) -> bool:
     """Publish and test, as far as these are still due. Returns False if a test run now fails."""
     marks = warehouse.snapshot().marks
-    if marks.get("ingest_succeeded") and marks.get("published_seq") != marks["ingested_seq"]:
+    if marks.get("ingest_succeeded") and marks.get("marts_due"):
         publish_marts(warehouse)
     if warehouse.snapshot().marks.get("tests_due"):
         return run_data_tests(warehouse)

@@ -8,15 +8,15 @@ from touchline.functions.dates import seconds_between
 from touchline.functions.results import HAS_KNOWN_STATUS
 from touchline.ingest.records import typed_records
 from touchline.ingest.responses import MATCH_LIST, REFRESH
-from touchline.jobs.ingestion import stage_ingestion
+from touchline.jobs.ingestion import ingestion_succeeded, stage_ingestion
 from touchline.operators.joins import lookup
 from touchline.schema import MATCHES, RESPONSE_DDL, UNIT
+from touchline.session import prepare_for_responses
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import create_league_tables, input_path
+from touchline.sources.tables import create_league_tables, input_path, read_landing
 from touchline.sources.warehouse import INCREMENTAL_PATCHES, Transaction, Warehouse
 from touchline.streaming.runner import Landing, commit_batches, within_range_of
 
-OPEN_RUN = "open_run_responses"
 REFRESH_PAIRS = "refresh_pairs"
 PAIRING_SIDES = "refresh_pairing_sides"
 
@@ -32,35 +32,31 @@ _SIDE_DDL = (
 )
 
 
-def ingest_as_landed(warehouse: Warehouse, landing: Landing) -> None:
+def ingest_as_landed(warehouse: Warehouse, landing: Landing) -> bool:
     """Ingest response files as they land, each run against the tables as earlier runs left them.
 
-    Runs land whole and in ascending order, so a batch of all new files holds whole runs. A limit on files can cut
-    through a run; the newest run then waits in `open_run_responses` until a later one begins or the stream ends.
+    A batch of files only tells which runs have news. Those runs, and any before them that have not been ingested,
+    are then read from the whole landing folder, where the run filter skips all other Parquet files. So neither the
+    order of the files nor a limit on their number can cut a run or put it out of turn, and nothing is held back.
+
+    Returns:
+        Whether all units were loaded; see `ingestion_succeeded`.
     """
     create_league_tables(warehouse)
-    is_limited = landing.max_files is not None
+    runs_done: list[int] = []
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        _ingest_whole_runs(change, batch, hold_newest=is_limited)
-
-    commit_batches("ingestion", landing.stream(warehouse.spark, RESPONSE_DDL), landing, warehouse, apply_batch)
-    with warehouse.transaction() as change:
-        if change.before.has_files(OPEN_RUN):
-            _ingest_whole_runs(change, change.before.table(OPEN_RUN).limit(0), hold_newest=False)
-
+        lowest, highest = batch.selectExpr("min(load_seq)", "max(load_seq)").first()
+        if highest is None:
+            return
+        landed = read_landing(warehouse.spark, landing.path, landing.file_format).where(f"load_seq <= {highest}")
+        if "ingested_seq" in change.before.marks:
+            landed = landed.where(f"load_seq >= {min(lowest, change.before.marks['ingested_seq'])}")
+        runs_done.extend(stage_ingestion(change, landed, reported_from=min(runs_done, default=None)))
 
-def _ingest_whole_runs(change: Transaction, responses: DataFrame, hold_newest: bool) -> None:
-    if change.before.has_files(OPEN_RUN):
-        responses = change.before.table(OPEN_RUN).unionByName(responses)
-    newest = responses.selectExpr("max(load_seq)").first()[0] if hold_newest else None
-    if newest is not None:
-        change.replace(OPEN_RUN, responses.where(f"load_seq = {newest}"))
-        responses = responses.where(f"load_seq < {newest}")
-    elif change.before.has_files(OPEN_RUN):
-        change.clear(OPEN_RUN)
-    if newest is None or not responses.isEmpty():
-        stage_ingestion(change, responses)
+    arrivals = landing.stream(warehouse.spark, RESPONSE_DDL).select("load_seq")
+    commit_batches("ingestion", arrivals, landing, warehouse, apply_batch)
+    return ingestion_succeeded(warehouse.snapshot())
 
 
 def pair_refreshes(warehouse: Warehouse, landing: Landing) -> None:
@@ -71,7 +67,7 @@ def pair_refreshes(warehouse: Warehouse, landing: Landing) -> None:
     with warehouse.transaction() as change:
         change.create(REFRESH_PAIRS, _PAIR_DDL)
         change.create(PAIRING_SIDES, _SIDE_DDL)
-    responses = landing.stream(warehouse.spark, RESPONSE_DDL)
+    responses = landing.stream(prepare_for_responses(warehouse.spark), RESPONSE_DDL)
     relevant = responses.where(f"http_status = 200 AND kind IN {(MATCH_LIST, REFRESH)}")
     commit_batches(REFRESH_PAIRS, relevant, landing, warehouse, _append_pairs)
 
