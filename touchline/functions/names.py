@@ -7,6 +7,12 @@ from touchline.functions.sql import quote
 # Abbreviations for "football club", "sports club" and the like, which sources add or drop at will.
 CLUB_MARKERS = ("ac", "afc", "cf", "fc", "fk", "sc", "sv", "αο", "фк")
 
+# Words that tell a club's other sides from its first team.
+SIDE_MARKER = "^(ii|iii|iv|b|c|u[0-9]{2}|reserves?|youth|women|ladies)$"
+
+# Shorter words differ by one letter too often for that to be a slip, and longer ones are no abbreviations.
+SHORTEST_MISTYPED, LONGEST_ABBREVIATION = 5, 4
+
 # Lower-case Latin, Greek and Cyrillic letters with a diacritic, and their base letters.
 _BASE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -22,11 +28,48 @@ def folded_name(name: str) -> str:
     return f"trim(regexp_replace(regexp_replace({plain}, {silent}, ''), {separators}, ' '))"
 
 
-def name_key(folded: str) -> str:
-    """The words of a folded name in alphabetical order and without club markers; null if none remain."""
-    return f"nullif(array_join(sort_array(array_except(split({folded}, ' '), array{CLUB_MARKERS})), ' '), '')"
+def name_words(name: str) -> str:
+    """The distinct words of a name in their order, folded, and without club markers and years."""
+    words = f"array_except(split({folded_name(name)}, ' '), array{('', *CLUB_MARKERS)})"
+    return f"filter({words}, part -> part NOT RLIKE '^(18|19|20)[0-9][0-9]$')"
+
+
+def side_markers(words: str) -> str:
+    """Those of the words that mark a reserve, youth or women's side, sorted."""
+    return f"sort_array(filter({words}, part -> part RLIKE {quote(SIDE_MARKER)}))"
+
+
+def spelling_variants(word: str) -> str:
+    """A word and, if it is long and has no digit, what is left of it without each one of its letters."""
+    shortened = f"transform(sequence(1, length({word})), cut -> overlay({word} PLACING '' FROM cut FOR 1))"
+    may_slip = f"length({word}) >= {SHORTEST_MISTYPED} AND {word} NOT RLIKE '[0-9]'"
+    return f"array_union(array({word}), IF({may_slip}, {shortened}, array()))"
+
+
+def are_alike(left: str, right: str) -> str:
+    """Whether two words share a spelling variant, as they do if a letter is added, lost, replaced or moved."""
+    return f"arrays_overlap({spelling_variants(left)}, {spelling_variants(right)})"
+
+
+def is_abbreviated(words: str, place: str, others: str) -> str:
+    """Whether the word at a place, from 0, and some of the other words are a short and a long form of each other.
+
+    A short form keeps a word's first letter and some later ones, like Utd, or is the initials of two words.
+    """
+    word = f"{words}[{place}]"
+
+    def shortens(short: str, long: str) -> str:
+        is_short = f"length({short}) BETWEEN 2 AND least({LONGEST_ABBREVIATION}, length({long}) - 2)"
+        return f"{is_short} AND {long} LIKE array_join(split({short}, ''), '%') || '%'"
 
+    def initials(of: str, first: str) -> str:
+        return f"left(get({of}, {first}), 1) || left(get({of}, {first} + 1), 1)"
 
-def name_similarity(left: str, right: str) -> str:
-    """From 0 to 1: the share of the longer text that need not be edited to get the other."""
-    return f"(1 - levenshtein({left}, {right}) / greatest(length({left}), length({right}), 1))"
+    forms = (
+        shortens(word, f"{others}[n]"),
+        shortens(f"{others}[n]", word),
+        f"{word} <=> {initials(others, 'n')}",
+        f"{others}[n] <=> {initials(words, place)}",
+        f"{others}[n] <=> {initials(words, f'{place} - 1')}",
+    )
+    return f"({word} NOT RLIKE '[0-9]' AND exists(sequence(0, size({others}) - 1), n -> {' OR '.join(forms)}))"

@@ -1,109 +1,182 @@
 """Team records that are probably one club under two ids.
 
-Three things must come together. The names agree once case, diacritics, punctuation, word order and markers such as
-FC are set aside. The two move in the same circles: a circle is a season's roster, or the opponents of one team,
-which also links records from different seasons of a league. And they have no fixture against each other, which
-two real clubs in one league would have.
+Three things must come together.
+
+- The names are similar. Words match if they are equal, one slip of the finger apart, or one abbreviates the other,
+  and a word counts the less the more teams bear it. A reserve side is never its first team.
+- The two move in the same circles. A circle is a season's roster, or the opponents of one team, which also links
+  records from different seasons of a league. A circle much larger than a league counts the less the larger it is.
+- They could be one club: they have no fixture against each other, and do not keep playing elsewhere on the same day.
+
+Every pair that can meet the first two conditions is scored. It is found by a join on a word and a circle together,
+so a name that very many teams share is paired only within leagues.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.names import folded_name, name_key, name_similarity
+from touchline.functions.dates import utc_day
+from touchline.functions.names import are_alike, is_abbreviated, name_words, side_markers, spelling_variants
 from touchline.functions.sql import exprs
 from touchline.operators.joins import lookup
-from touchline.operators.merge import latest
-from touchline.operators.ordering import number_within
+from touchline.operators.merge import earliest
 from touchline.operators.sides import sides
 from touchline.schema import League
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import read_stored
+from touchline.sources.tables import read_archive, read_stored, with_archive
+
+# A circle of up to so many teams has the weight 1, and a larger one this number over its size.
+LEAGUE_SIZE = 100
+
+# What remains of the similarity of two names if a word is mistyped, if each has a word that the other lacks, and if
+# both their short names and their abbreviations disagree.
+TYPO_FACTOR, OWN_WORDS_FACTOR, OTHER_LABELS_FACTOR = 0.75, 0.75, 0.5
+
+# On so many days two records of one club may seem to play different opponents, since dates can be wrong.
+TOLERATED_CLASHES = 2
 
 _CIRCLE = ["is_season", "circle_id"]
-_BLOCK = ["name_key", *_CIRCLE]
 _PAIR = ["team_id", "original_id"]
 
 
-def probable_duplicates(league: League, least_score: float = 0.2) -> DataFrame:
-    """Each suspected duplicate record with the older one (the lower id) that it fits best, and the evidence.
+def probable_duplicates(league: League, least_similarity: float = 0.6, least_overlap: float = 0.1) -> DataFrame:
+    """Each suspected duplicate record with the senior one that it fits best, and the evidence.
 
-    `circle_overlap` is the share of the shorter record's circles that the other is in too. `score` is its product
-    with `name_similarity`. The default `least_score` passes over namesakes that share little but an open
-    competition or a placeholder opponent.
+    The senior record has the lower id, but if `league.teams` has the column `is_archived`, a stored record goes
+    before an archived one. `circle_overlap` is the weight of the shared circles over that of all circles of the
+    record that has less, or over 1 if that is more. `score` is its product with `name_similarity`. Of suspects of
+    one original that have played each other, only the best stays.
     """
-    namesakes = materialize(_namesakes(league.teams))
-    meetings = sides(league.matches).where("team_id <> opponent_id").select("team_id", "opponent_id")
-    circles = league.season_teams.selectExpr("team_id", "true AS is_season", "season_id AS circle_id").unionByName(
-        meetings.selectExpr("team_id", "false AS is_season", "opponent_id AS circle_id")
+    words = materialize(league.teams.selectExpr("id AS team_id", f"posexplode({name_words('name')}) AS (place, word)"))
+    fixtures = sides(league.matches, "utc_date").where("team_id <> opponent_id")
+    members = materialize(_circle_members(league.season_teams, fixtures))
+    profiles = materialize(_profiles(league.teams, words, members))
+
+    meetings = members.where("NOT is_season").selectExpr("team_id", "circle_id AS original_id")
+    candidates = _candidates(words, members, least_overlap).join(meetings, _PAIR, "anti")
+    named = materialize(_compare_names(candidates, profiles)).where(f"name_similarity >= {least_similarity}D")
+    scored = materialize(
+        named.join(_shared_circles(named.select(*_PAIR), members), _PAIR)
+        .withColumn("circle_overlap", F.expr("round(shared_weight / greatest(least_weight, 1), 9)"))
+        .where(f"circle_overlap >= {least_overlap}D")
+        .withColumn("score", F.expr("name_similarity * circle_overlap"))
     )
-    members = materialize(lookup(circles, namesakes.select("team_id", "name_key"), "team_id").distinct())
-    pairs = _shared_circles(_candidates(members, namesakes), members)
-
-    profiles = namesakes.drop("name_key").join(members.groupBy("team_id").count(), "team_id")
-    originals = profiles.toDF("original_id", "original_name", "original_folded", "original_count")
-    scored = (
-        lookup(lookup(pairs, profiles, "team_id"), originals, "original_id")
-        .selectExpr(
-            "team_id",
-            "team_name",
-            "original_id",
-            "original_name",
-            f"{name_similarity('folded', 'original_folded')} AS name_similarity",
-            "shared_seasons",
-            "shared_opponents",
-            "(shared_seasons + shared_opponents) / least(count, original_count) AS circle_overlap",
-        )
-        .selectExpr("*", "name_similarity * circle_overlap AS score")
-        .where(f"score >= {least_score}D")
+    possible = scored.join(_clashing(scored.select(*_PAIR), fixtures), _PAIR, "anti")
+    best = materialize(earliest(possible, ["team_id"], ["-score", "original_seniority"]))
+    return best.join(_outranked(best, members), "team_id", "anti").select(
+        "team_id",
+        "team_name",
+        "original_id",
+        "original_name",
+        "name_similarity",
+        "shared_seasons",
+        "shared_opponents",
+        "circle_overlap",
+        "score",
     )
-    return latest(scored, ["team_id"], ["score", "-original_id"])
 
 
-def _namesakes(teams: DataFrame) -> DataFrame:
-    """The teams that share their name key with another."""
-    keyed = teams.selectExpr("id AS team_id", "name AS team_name", f"{folded_name('name')} AS folded").selectExpr(
-        "*", f"{name_key('folded')} AS name_key"
-    )
-    return lookup(keyed, keyed.groupBy("name_key").count().where("count > 1"), "name_key", "semi")
+def _circle_members(roster: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Each team in each of its circles, with the circle's `weight`."""
+    seasons = roster.selectExpr("team_id", "true AS is_season", "season_id AS circle_id")
+    members = seasons.union(fixtures.selectExpr("team_id", "false", "opponent_id")).distinct()
+    weights = members.groupBy(*_CIRCLE).agg(*exprs(weight=f"least({LEAGUE_SIZE} / count(*), 1)"))
+    return lookup(members, weights, _CIRCLE)
+
+
+def _profiles(teams: DataFrame, words: DataFrame, members: DataFrame) -> DataFrame:
+    """A `profile` of each team that has a word and a circle."""
+    rarities = words.groupBy("word").agg(*exprs(rarity="1 / count(*)"))
+    weighed = lookup(words, rarities, "word").groupBy("team_id")
+    weighed = weighed.agg(*exprs(weighed="sort_array(collect_list(struct(place, word, rarity)))"))
+    weights = members.groupBy("team_id").agg(*exprs(weight="sum(weight)"))
+    is_archived = "is_archived" if "is_archived" in teams.columns else "false AS is_archived"
+    profile = f"""struct(name, struct({is_archived}, team_id) AS seniority, weighed.word AS words,
+        weighed.rarity AS rarities, {name_words("short_name")} AS short_words, upper(trim(tla)) AS tla, weight)"""
+    known = teams.withColumnRenamed("id", "team_id").join(weighed, "team_id").join(weights, "team_id")
+    return known.selectExpr("team_id", f"{profile} AS profile")
 
 
-def _candidates(members: DataFrame, namesakes: DataFrame) -> DataFrame:
-    """Pair each team, in each of its circles, with the oldest namesake there that it has never met.
+def _candidates(words: DataFrame, members: DataFrame, least_overlap: float) -> DataFrame:
+    """In both orders, the pairs that have a word alike and may reach `least_overlap`.
 
-    A team that has met m older namesakes finds that one among the circle's m + 1 oldest. Only those are tried, so
-    the answer is exact although a name that is shared by very many teams is never paired all against all.
+    A team looks for partners in all its circles but the largest, as many of those as together weigh too little to
+    reach the overlap. So an open competition or a placeholder opponent pairs nobody, and still no pair is lost.
     """
-    older_opponents = members.where("NOT is_season AND circle_id < team_id")
-    met = lookup(
-        older_opponents.selectExpr("name_key", "team_id", "circle_id AS original_id"),
-        namesakes.selectExpr("name_key", "team_id AS original_id"),
-        ["name_key", "original_id"],
-        "semi",
-    )
-    ranked = number_within(members, _BLOCK, ["team_id"], "seniority")
-    tries = lookup(ranked.where("seniority > 1"), met.groupBy("team_id").count(), "team_id", "left").selectExpr(
-        *_BLOCK, "team_id", "explode(sequence(1L, least(coalesce(count, 0) + 1, seniority - 1))) AS seniority"
-    )
-    return (
-        lookup(tries, ranked.withColumnRenamed("team_id", "original_id"), [*_BLOCK, "seniority"])
-        .join(met, _PAIR, "anti")
-        .groupBy("team_id", *_CIRCLE)
-        .agg(*exprs("min(original_id) AS original_id"))
-        .select(*_PAIR)
-        .distinct()
+    variants = words.select("word").distinct().selectExpr("word", f"explode({spelling_variants('word')}) AS variant")
+    joining = variants.groupBy("variant").agg(*exprs(needed="count(*) > 1 OR max(word = variant)")).where("needed")
+    signed = materialize(lookup(words, lookup(variants, joining, "variant", "semi"), "word").drop("place", "word"))
+
+    # The windows see one row per size of circle.
+    by_weight = members.groupBy("team_id", "weight").agg(*exprs(mass="sum(weight)"))
+    searched = by_weight.selectExpr(
+        "team_id",
+        "weight",
+        "sum(mass) OVER (PARTITION BY team_id ORDER BY weight) AS up_to_here",
+        "sum(mass) OVER (PARTITION BY team_id) AS total",
+    ).where(f"up_to_here / greatest(total, 1) >= {least_overlap - 1e-6}D")
+    probes = lookup(lookup(members, searched, ["team_id", "weight"], "semi"), signed, "team_id")
+    index = lookup(members, signed, "team_id").selectExpr("variant", *_CIRCLE, "team_id AS found")
+    found = lookup(probes, index, ["variant", *_CIRCLE], provided="team_id <> found")
+    return found.selectExpr("stack(2, team_id, found, found, team_id) AS (team_id, original_id)").distinct()
+
+
+def _compare_names(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs whose original is the senior, with their names and `name_similarity`."""
+    both = lookup(pairs, profiles.toDF("team_id", "own"), "team_id")
+    both = lookup(both, profiles.toDF("original_id", "other"), "original_id").where("other.seniority < own.seniority")
+    total = "aggregate({}, 0D, (total, amount) -> total + amount)".format
+    for side, facing in (("own", "other.words"), ("other", "own.words")):
+        has_alike = f"exists({facing}, facing -> {are_alike('word', 'facing')})"
+        matched = f"{has_alike} OR {is_abbreviated(f'{side}.words', 'place', facing)}"
+        lost = f"transform({side}.words, (word, place) -> IF({matched}, 0, {side}.rarities[place]))"
+        mistyped = f"exists(array_except({side}.words, {facing}), word -> {has_alike})"
+        both = both.selectExpr("*", f"{total(lost)} AS {side}_lost", f"{mistyped} AS {side}_mistyped")
+
+    short_alike = f"exists(own.short_words, word -> exists(other.short_words, facing -> {are_alike('word', 'facing')}))"
+    has_other_labels = f"""size(own.short_words) > 0 AND size(other.short_words) > 0 AND NOT {short_alike}
+        AND (own.tla = other.tla) IS NOT TRUE"""
+    similarity = f"""(1 - (own_lost + other_lost) / {total("own.rarities || other.rarities")})
+        * IF(own_mistyped OR other_mistyped, {TYPO_FACTOR}D, 1)
+        * IF(own_lost > 0 AND other_lost > 0, {OWN_WORDS_FACTOR}D, 1)
+        * IF({has_other_labels}, {OTHER_LABELS_FACTOR}D, 1)
+        * IF({side_markers("own.words")} = {side_markers("other.words")}, 1, 0)"""
+    return both.selectExpr(
+        *_PAIR,
+        "own.name AS team_name",
+        "other.name AS original_name",
+        "other.seniority AS original_seniority",
+        "least(own.weight, other.weight) AS least_weight",
+        f"round({similarity}, 9) AS name_similarity",
     )
 
 
 def _shared_circles(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Count the seasons and the opponents that the two teams of each pair have in common."""
-    own = lookup(members.drop("name_key"), pairs, "team_id")
+    """The seasons and the opponents that the two teams of each pair have in common, and their weight."""
+    own = lookup(members, pairs, "team_id")
     shared = lookup(own, members.withColumnRenamed("team_id", "original_id"), ["original_id", *_CIRCLE], "semi")
-    return shared.groupBy(*_PAIR).agg(
-        *exprs("count_if(is_season) AS shared_seasons", "count_if(NOT is_season) AS shared_opponents")
-    )
+    totals = {"shared_seasons": "count_if(is_season)", "shared_opponents": "count_if(NOT is_season)"}
+    return shared.groupBy(*_PAIR).agg(*exprs(**totals, shared_weight="sum(weight)"))
+
+
+def _clashing(pairs: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The pairs with too many days on which both play, and not in one fixture entered twice."""
+    days = fixtures.groupBy(*exprs("team_id", day=utc_day("utc_date"))).agg(*exprs(opponent="min(opponent_id)"))
+    theirs = days.toDF("original_id", "day", "theirs")
+    clashes = lookup(lookup(days, pairs, "team_id"), theirs, ["original_id", "day"], "semi", "opponent <> theirs")
+    return clashes.groupBy(*_PAIR).count().where(f"count > {TOLERATED_CLASHES}")
+
+
+def _outranked(suspects: DataFrame, members: DataFrame) -> DataFrame:
+    """The suspects that have played a better suspect of the same original."""
+    ranked = suspects.selectExpr(*_PAIR, "struct(-score AS lack, team_id) AS standing")
+    opponents = lookup(members.where("NOT is_season"), ranked, "team_id")
+    rivals = ranked.toDF("circle_id", "original_id", "rival_standing")
+    return lookup(opponents, rivals, ["circle_id", "original_id"], "semi", "rival_standing < standing")
 
 
 def duplicate_team_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team records that probably repeat an older record of the same club, with the evidence for it."""
-    return probable_duplicates(read_stored(spark, data_dir))
+    """Stored and archived team records that probably repeat a senior record of the same club, with the evidence."""
+    return probable_duplicates(with_archive(read_stored(spark, data_dir), read_archive(spark, data_dir)))
