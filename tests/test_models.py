@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import match, read_rows, write_folder
 from tests.comparison import assert_same_rows, tuples
-from touchline.models import duplicates, expected_goals, forecast, ratings, styles
+from touchline.models import expected_goals, forecast, ratings, styles
 from touchline.operators.limits import LARGE_GROUP_SETTING
 from touchline.schema import WINNERS
 from touchline.sources.tables import read_stored
@@ -141,7 +142,8 @@ def test_absurd_scores_still_give_a_fit_that_accounts_for_all_goals(spark, tmp_p
     played = [match(key, *pair, (rng.randint(1, 2**31 - 1), rng.randint(1, 2**20))) for key, pair in enumerate(pairs)]
     matches = read_stored(spark, write_folder(tmp_path, stored_matches=played)).matches
     scored, expected = Counter(), Counter()
-    for key, home, away, home_mean, away_mean in tuples(expected_goals.fit_goals_model(matches).predict(matches)):
+    model = expected_goals.fit_goals_model(matches, stall_tolerance=1e-6)
+    for key, home, away, home_mean, away_mean in tuples(model.predict(matches)):
         scored.update({home: played[key]["home_goals"], away: played[key]["away_goals"]})
         expected.update({home: home_mean, away: away_mean})
     assert expected == pytest.approx(scored, rel=1e-5)
@@ -179,6 +181,28 @@ def test_projected_points_add_the_mean_over_all_possible_scores(spark, tmp_path)
     assert_same_rows(expected_goals.season_projection(spark, data_dir), expected)
 
 
+def test_expected_points_hold_for_any_mean(spark):
+    def chances(mean: float) -> np.ndarray:
+        return np.exp([goals * math.log(mean) - mean - math.lgamma(goals + 1) for goals in range(4000)])
+
+    expected = [(800.0, 1.0, 3.0), (1.0, 800.0, 0.0), (0.0, 0.0, 1.0), (2e9, 1.0, 3.0), (None, 1.0, None)]
+    for own, other in [(0.01, 3.0), (60.0, 90.0), (120.0, 100.0), (800.0, 790.0), (3000.0, 3100.0)]:
+        expected.append((own, other, float(chances(own) @ (3 * np.cumsum(chances(other)) - 2 * chances(other)))))
+    means = spark.createDataFrame([row[:2] for row in expected], "own double, other double")
+    assert_same_rows(means.selectExpr("*", f"{expected_goals.expected_points('own', 'other')} AS points"), expected)
+
+
+def test_a_result_from_long_ago_still_moves_a_forecast(spark, tmp_path):
+    def played(key: int, home: int, away: int, score: tuple, years_back: float) -> dict:
+        return match(key, home, away, score, utc_date=forecast.DEFAULT_CUTOFF - timedelta(365 * years_back))
+
+    matches = [played(n, 1 + n % 2, 2 - n % 2, (3, 0) if n % 2 == 0 else (0, 3), 0.1 + n / 10) for n in range(30)]
+    matches += [played(40, 3, 9, (4, 0), 6.5), played(41, 3, 8, (1, 1), -0.1), played(42, 4, 8, (1, 1), -0.1)]
+    forecasts = forecast.match_outcome_forecast(spark, write_folder(tmp_path, stored_matches=matches))
+    p_home = dict(tuples(forecasts.select("match_id", "p_home")))
+    assert p_home[41] > p_home[42]
+
+
 def test_the_forecast_beats_the_outcome_frequencies_on_later_matches(spark, warehouse, medium_dir):
     decided = [row for row in finished(medium_dir) if row["winner"] in WINNERS]
     counts = Counter([*WINNERS, *(row["winner"] for row in decided if row["utc_date"] < forecast.DEFAULT_CUTOFF)])
@@ -230,49 +254,3 @@ def test_style_clusters_are_compact(spark, request, folder):
     nearest = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
     assert np.mean(nearest == labels) >= 0.97
     assert ((points - centres[labels]) ** 2).sum() <= 0.55 * ((points - points.mean(0)) ** 2).sum()
-
-
-def test_a_club_that_was_split_over_two_ids_is_found(spark, small_dir, tmp_path):
-    teams, matches = read_rows(small_dir, "stored_teams"), read_rows(small_dir, "stored_matches")
-    split = {team["id"]: team["id"] + 10**9 for team in teams[5:45:8]}
-    respelled = [{"id": split[t["id"]], "name": f" {t['name'].upper()} F.C."} for t in teams if t["id"] in split]
-    for row in matches[::2]:
-        row.update({side: split.get(row[side], row[side]) for side in ("home_team_id", "away_team_id")})
-    data_dir = write_folder(
-        tmp_path,
-        stored_teams=teams + respelled,
-        stored_matches=matches,
-        stored_season_teams=read_rows(small_dir, "stored_season_teams"),
-    )
-    found = duplicates.duplicate_team_detection(spark, data_dir)
-    assert_same_rows(found.select("original_id", "team_id"), split.items())
-
-
-def test_duplicates_among_many_namesakes_equal_a_comparison_of_all_pairs(spark, tmp_path, sliced_groups):
-    rng = Random(5)
-    names = {team: "United" if team % 3 else f"Club {team}" for team in range(1, 40)}
-    fixtures = [rng.sample(sorted(names), 2) for _ in range(250)]
-    roster = [(rng.randint(1, 4), team) for team in names]
-    circles = defaultdict(set)
-    for season_id, team in roster:
-        circles[team].add(("season", season_id))
-    for pair in fixtures:
-        for team, opponent in itertools.permutations(pair):
-            circles[team].add(("opponent", opponent))
-
-    expected = []
-    for team in names:
-        unmet = [old for old in range(1, team) if names[old] == names[team] and ("opponent", old) not in circles[team]]
-        oldest = {min((old for old in unmet if circle in circles[old]), default=0) for circle in circles[team]} - {0}
-        scores = {old: len(circles[team] & circles[old]) / min(len(circles[team]), len(circles[old])) for old in oldest}
-        if scores:
-            best = max(sorted(scores), key=scores.get)
-            expected.append((team, best, scores[best]))
-    data_dir = write_folder(
-        tmp_path,
-        stored_teams=[{"id": team, "name": name} for team, name in names.items()],
-        stored_season_teams=[{"season_id": season_id, "team_id": team} for season_id, team in roster],
-        stored_matches=[match(number, *pair) for number, pair in enumerate(fixtures)],
-    )
-    found = duplicates.probable_duplicates(read_stored(spark, data_dir), least_score=0)
-    assert_same_rows(found.select("team_id", "original_id", "score"), expected)

@@ -23,6 +23,7 @@ TEAM_STRENGTHS = "team_strengths"
 IS_UPCOMING = "status IN ('SCHEDULED', 'TIMED')"
 
 _NEWTON_STEPS = 25
+_NEWTON_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,14 @@ class GoalsModel:
         return cls(snapshot.table(TEAM_STRENGTHS), snapshot.marks["home_base"], snapshot.marks["away_base"])
 
 
-def fit_goals_model(matches: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8) -> GoalsModel:
+def fit_goals_model(
+    matches: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8, stall_tolerance: float = 0.0
+) -> GoalsModel:
     """Maximise the log-likelihood of the finished scores, less `penalty` times the sum of all squared values.
 
     Given all leaks, each attack has its own one-dimensional optimum, and the other way around. The fit alternates
-    between the two, on one row per ordered pair of teams, until nothing moves.
+    between the two, on one row per ordered pair of teams, until nothing moves. For the tolerances, see
+    `solve_fixed_point`.
     """
     training = matches.where(f"{IS_FINISHED} AND home_team_id <> away_team_id AND home_goals >= 0 AND away_goals >= 0")
     home_base, away_base = training.selectExpr("avg(home_goals)", "avg(away_goals)").first()
@@ -86,30 +90,53 @@ def fit_goals_model(matches: DataFrame, penalty: float = 5.0, tolerance: float =
         def best_leaks(attacks: DataFrame) -> DataFrame:
             return with_attacks(attacks).groupBy("defender").agg(*totals).selectExpr("defender", optimum)
 
-        leaks = solve_fixed_point(start, lambda values: best_leaks(best_attacks(values)), ["defender"], tolerance)
+        def improved(leaks: DataFrame) -> DataFrame:
+            return best_leaks(best_attacks(leaks))
+
+        leaks = solve_fixed_point(start, improved, ["defender"], tolerance, stall_tolerance=stall_tolerance)
         strengths = best_attacks(leaks).toDF("team_id", "attack").join(leaks.toDF("team_id", "leak"), "team_id")
         return GoalsModel(materialize(strengths), home_base, away_base)
 
 
 def _penalised_optimum(slope: float) -> str:
-    """SQL for the x at which goals = expected * exp(x) + slope * x, by Newton's method."""
+    """SQL for the x at which goals = expected * exp(x) + slope * x, by Newton's method. It fails if that does."""
     guess = f"ln((goals + {slope}D) / (expected + {slope}D))"
-    better = f"x + (goals - expected * exp(x) - {slope}D * x) / (expected * exp(x) + {slope}D)"
-    return f"aggregate(sequence(1, {_NEWTON_STEPS}), {guess}, (x, step) -> {better})"
+    move = f"(goals - expected * exp(x) - {slope}D * x) / (expected * exp(x) + {slope}D)"
+    checked = f"IF(abs({move}) < {_NEWTON_TOLERANCE}D, x, raise_error('The strength of a team did not converge.'))"
+    return f"aggregate(sequence(1, {_NEWTON_STEPS}), {guess}, (x, step) -> x + {move}, x -> {checked})"
 
 
 def expected_points(own: str, other: str) -> str:
     """SQL for the mean points of a side whose goals, and whose opponent's, are independent Poisson counts.
 
-    It walks through the side's possible goals, carrying both probabilities of that count and the chance that the
-    opponent stays below it, until what remains of the distribution is far below the precision of a double.
+    It walks through the numbers of goals outside of which neither count has a chance that a double could show,
+    carrying both chances as logarithms so that none underflows. They start from Stirling's formula, whose error
+    cancels when the sums are divided by their totals. Counts that cannot meet need no walk.
     """
-    start = f"struct(exp(-{own}) AS own, exp(-{other}) AS other, 0D AS below, 0D AS points)"
-    earned = f"at.own * ({POINTS_FOR_WIN} * at.below + {POINTS_FOR_DRAW} * at.other)"
-    onward = f"""struct(at.own * {own} / goals AS own, at.other * {other} / goals AS other,
-        at.below + at.other AS below, at.points + {earned} AS points)"""
-    most = f"CAST(least(30 + 3 * coalesce({own}, 0), 1000) AS INT)"
-    return f"aggregate(sequence(1, {most}), {start}, (at, goals) -> {onward}).points"
+    own, other = (f"({mean} + 1e-300D)" for mean in (own, other))
+
+    def fewest(mean: str) -> str:
+        return f"greatest(floor({mean} - 9 * sqrt({mean})), 0)"
+
+    def most(mean: str) -> str:
+        return f"ceil({mean} + 9 * sqrt({mean}) + 20)"
+
+    first, last = fewest(f"least({own}, {other})"), most(f"greatest({own}, {other})")
+
+    def log_chance(mean: str) -> str:
+        return f"{first} * (1 + ln({mean}) - ln(greatest({first}, 1))) - {mean}"
+
+    start = f"struct({log_chance(own)} AS own, {log_chance(other)} AS other, 0D AS total, 0D AS below, 0D AS points)"
+    earned = f"exp(at.own) * ({POINTS_FOR_WIN} * at.below + {POINTS_FOR_DRAW} * exp(at.other))"
+    onward = f"""struct(at.own + ln({own} / (goals + 1)) AS own, at.other + ln({other} / (goals + 1)) AS other,
+        at.total + exp(at.own) AS total, at.below + exp(at.other) AS below, at.points + {earned} AS points)"""
+    return f"""CASE
+        WHEN {own} + {other} IS NULL THEN NULL
+        WHEN {fewest(own)} > {most(other)} THEN {POINTS_FOR_WIN}
+        WHEN {fewest(other)} > {most(own)} THEN 0
+        ELSE aggregate(
+            sequence({first}, {last}), {start}, (at, goals) -> {onward}, at -> at.points / at.total / at.below)
+    END"""
 
 
 def projected_tables(league: League, model: GoalsModel) -> DataFrame:

@@ -30,15 +30,11 @@ DEFAULT_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 _OUTCOMES = {"HOME_TEAM": "p_home", "DRAW": "p_draw", "AWAY_TEAM": "p_away"}
 
 _YEAR_SECONDS = 365 * 86_400
-_YEARS_REMEMBERED = 4
 _YEARLY_DECAY = 0.7
 
 # A team's averages are taken as if it had also played this many even matches, so that short records say little.
 _PRIOR_MATCHES = 15
 
-# A win by more than this many goals says no more about a team.
-_WIDEST_MARGIN = 6
-
 _FEATURES = (
     "home_margin - away_margin",
     "home_balance - away_balance",
@@ -46,19 +42,19 @@ _FEATURES = (
 )
 
 
-def _with_past_strength(matches: DataFrame) -> DataFrame:
-    """Add both teams' mean goal margin and balance of wins over the years before each match's own `year`.
+def _with_past_strength(matches: DataFrame, widest_margin: int) -> DataFrame:
+    """Add both teams' mean goal margin and balance of wins over all years before each match's own `year`.
 
     The test matches form year 0 and are never looked at. Training matches are described just as they are, by
     earlier years alone, so the model learns how far such a record carries into the future.
     """
-    margin = f"greatest(least(coalesce(goal_difference, win - loss), {_WIDEST_MARGIN}), -{_WIDEST_MARGIN})"
+    margin = f"greatest(least(coalesce(goal_difference, win - loss), {widest_margin}), -{widest_margin})"
     weight = f"pow({_YEARLY_DECAY}, age - 1)"
     strengths = materialize(
         sides(matches.where("year < 0"), "year")
         .groupBy("team_id", "year")
         .agg(*exprs("count(*) AS played", f"sum({margin}) AS margin", "sum(win - loss) AS balance"))
-        .selectExpr("*", f"explode(sequence(1, CAST(least(-year, {_YEARS_REMEMBERED}) AS INT))) AS age")
+        .selectExpr("*", "explode(sequence(1, CAST(-year AS INT))) AS age")
         .groupBy(*exprs("team_id", "year + age AS year"))
         .agg(
             *(
@@ -74,9 +70,12 @@ def _with_past_strength(matches: DataFrame) -> DataFrame:
     return matches
 
 
-def forecast_outcomes(matches: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_outcomes(matches: DataFrame, cutoff: datetime = DEFAULT_CUTOFF, widest_margin: int = 6) -> DataFrame:
     """Train a multinomial logistic regression on the decided matches before `cutoff`, and apply it to the rest.
 
+    Args:
+        widest_margin: A win by more goals counts as one by this many, so that one rout does not make a team's record.
+
     Returns:
         Per later match: `match_id`, the true `winner`, `p_home`, `p_draw`, `p_away`, and `p_baseline`, which is the
         probability that the outcomes' training frequencies alone give to the true one.
@@ -84,7 +83,7 @@ def forecast_outcomes(matches: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
     year = floor_div(f"unix_seconds(utc_date) - {int(cutoff.timestamp())}", _YEAR_SECONDS)
     decided = matches.where(IS_DECIDED).selectExpr("*", f"least({year}, 0) AS year")
     examples, counts = measured(
-        _with_past_strength(decided).selectExpr(
+        _with_past_strength(decided, widest_margin).selectExpr(
             "id AS match_id", "winner", "year < 0 AS is_training", f"array({', '.join(_FEATURES)}) AS inputs"
         ),
         *(f"count_if(is_training AND winner = '{winner}') + 1 AS {winner}" for winner in _OUTCOMES),

@@ -28,6 +28,7 @@ def solve_fixed_point(
     key: Sequence[str],
     tolerance: float,
     max_steps: int = 1000,
+    stall_tolerance: float = 0.0,
 ) -> DataFrame:
     """Repeat a converging `step` until it moves no value by more than `tolerance`.
 
@@ -35,11 +36,13 @@ def solve_fixed_point(
     number is cut by Anderson acceleration: the next x is the mix of the latest results whose residuals cancel best.
     Those results stay in the table, as short arrays per key; only the inner products of the residuals are fetched.
 
-    A nearly singular problem can stall just short of the tolerance. Within a factor of 100 the result is returned
-    with a warning.
+    Args:
+        stall_tolerance: A nearly singular problem can stall short of `tolerance`. If it is then within this wider
+            one, the result is returned with a warning.
 
     Raises:
-        ArithmeticError: If `max_steps` do not get that close.
+        ArithmeticError: If `max_steps` do not get that close, or three times as many steps as make a stall bring
+            no progress at all.
     """
     state = start.selectExpr(*key, "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS residuals")
     weights = np.ones(1)
@@ -61,10 +64,12 @@ def solve_fixed_point(
             keep=step_keeper(number),
         )
         moves.append(residual["largest"])
-        if moves[-1] <= (100 * tolerance if _has_stalled(moves) else tolerance):
+        if moves[-1] <= (max(stall_tolerance, tolerance) if _has_stalled(moves) else tolerance):
             if moves[-1] > tolerance:
                 logger.warning("The solver stalled at a residual of %.1e, above its tolerance.", moves[-1])
             return trial.selectExpr(*key, "results[0] AS value")
+        if len(moves) - moves.index(min(moves)) > 3 * _PATIENCE:
+            break
 
         kept = min(len(products) + 1, _MEMORY)
         newest = np.array(residual["products"][:kept])
@@ -75,7 +80,7 @@ def solve_fixed_point(
             state = trial
             products = np.block([[newest[None, :]], [newest[1:, None], products[: kept - 1, : kept - 1]]])
         weights = _best_weights(products)
-    raise ArithmeticError(f"No fixed point within {max_steps} steps.")
+    raise ArithmeticError(f"No fixed point after {len(moves)} steps; the least residual was {min(moves):.1e}.")
 
 
 def _has_stalled(moves: Sequence[float]) -> bool:
