@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import json
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -71,6 +72,34 @@ def ingest(data_dir: str, in_order: bool = True, from_stored: bool = True) -> In
     return state
 
 
+def ingest_in_passes(data_dir: str) -> tuple[Ingested, list[tuple]]:
+    """The state after up to three passes of each run, and each unit's verdict and changed matches in each pass."""
+    tables = {t.name: {_key(t.name, row): row for row in read_rows(data_dir, t.stored_name)} for t in TABLES}
+    state, passes, tries = Ingested(tables, {}), [], defaultdict(list)
+    for _, row in sorted({row["response_id"]: row for row in read_rows(data_dir, "responses")}.items()):
+        tries[next(iter(last_answers([row])))].append(row)
+    for run in sorted({request[0] for request in tries}):
+        requests = {request[1:]: rows for request, rows in tries.items() if request[0] == run}
+        codes = sorted({request[0] for request in requests})
+        for number in (1, 2, 3):
+            known = copy.deepcopy(tables)
+            answers = {key: (rows[:number] if number < 3 else rows)[-1] for key, rows in requests.items()}
+            for code in codes:
+                try:
+                    rows = _unit_rows({key[1:]: row for key, row in answers.items() if key[0] == code})
+                    _check_rules(rows, known)
+                except ValueError:
+                    state.sound[run, code], last = False, {}
+                else:
+                    state.sound[run, code], last = True, {(row["id"],): row for row in rows["matches"]}
+                    _store(rows, run, tables)
+                changed = sum(not row.items() <= known["matches"].get(key, {}).items() for key, row in last.items())
+                passes.append((run, code, number, state.sound[run, code], changed))
+            if all(state.sound[run, code] for code in codes) and max(map(len, requests.values())) <= number:
+                break
+    return state, passes
+
+
 def last_answers(responses: list[dict]) -> dict[tuple, dict]:
     answers = {}
     for row in sorted(responses, key=lambda row: row["response_id"]):

@@ -9,6 +9,7 @@ from touchline.streaming import duckdb_sql as streaming_sql
 SQL = {
     "build_marts": jobs_sql.MART_TOTALS,
     "dashboard_refresh": jobs_sql.DASHBOARD_HEADLINES,
+    "league_dashboard": jobs_sql.LEAGUE_DASHBOARD,
     "quality_report": quality_sql.QUALITY_REPORT,
     "load_feed_units": jobs_sql.LOAD_FEED_UNITS,
     "upsert_competitions": jobs_sql.UPSERT_COMPETITIONS,

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.ingest import feeds, history, loads, records, repair, responses
-from touchline.jobs import daily, feed_loads, ingestion, points_refresh, publishing
+from touchline.jobs import archive, daily, feed_loads, ingestion, points_refresh, publishing, retries
 from touchline.models import duplicates, expected_goals, forecast, ratings, styles
 from touchline.plans import dashboards, marts, reports, seasons, staging, teams
 from touchline.quality import feed_profiles, stored_audits
@@ -17,8 +17,11 @@ _FUNCTIONS = (
     daily.daily_run,
     ingestion.ingest_responses,
     ingestion.bootstrap_tables,
+    retries.retry_failed_loads,
+    archive.archive_backfill,
     publishing.build_marts,
     publishing.dashboard_refresh,
+    publishing.league_dashboard,
     publishing.quality_report,
     feed_loads.load_feed_units,
     feed_loads.upsert_competitions,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.catalog import QUERIES
+from touchline.jobs.archive import backfill
 from touchline.jobs.daily import STAGES, run_daily
 from touchline.jobs.database_sync import MART_SCHEMA, sync_marts
 from touchline.jobs.feed_loads import load_units, merge_feed, record_history
 from touchline.jobs.points_refresh import refresh_points
-from touchline.jobs.publishing import publish_dashboards
+from touchline.jobs.publishing import PAGE_ORDER, league_pages, publish_dashboards
+from touchline.jobs.retries import ingest_with_retries
 from touchline.plans.staging import create_staging_views
 from touchline.schema import TABLES
 from touchline.session import build_session
 from touchline.sources.database import Database
-from touchline.sources.tables import create_league_tables, league_tables, read_feeds, read_landing
+from touchline.sources.tables import create_league_tables, league_tables, read_archive, read_feeds, read_landing
 from touchline.sources.warehouse import INCREMENTAL_PATCHES, Warehouse
 from touchline.streaming import events, landed_responses, live_tables, monitors
 from touchline.streaming.runner import Landing
@@ -64,6 +67,27 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     return run_daily(_warehouse(spark, options), responses, options.stage, options.catch_up)
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Ingest new runs in up to three passes each. Fails for as long as any run has a rejected competition."""
+    return ingest_with_retries(_warehouse(spark, options), read_landing(spark, options.landing, options.landing_format))
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the earlier seasons of an archive, joining clubs that it entered under a second id."""
+    backfill(_warehouse(spark, options), read_archive(spark, options.data))
+
+
+def _page(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Serve one dashboard page for chosen competitions from the published marts."""
+    rows = league_pages(Warehouse(spark, options.warehouse).snapshot(), options.competitions)[options.page]
+    _deliver(rows.orderBy("competition_id", PAGE_ORDER[options.page]), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the patches that refreshes and streams have left into their tables."""
+    Warehouse(spark, options.warehouse).compact()
+
+
 def _dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the four dashboard datasets from the published marts."""
     publish_dashboards(_warehouse(spark, options))
@@ -80,7 +104,7 @@ def _load_feeds(spark: SparkSession, options: argparse.Namespace) -> bool | None
 
 def _refresh_points(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the match feed and recompute the points tables of the seasons that it changes."""
-    refresh_points(_warehouse(spark, options, INCREMENTAL_PATCHES), read_feeds(spark, options.data).matches)
+    refresh_points(_warehouse(spark, options), read_feeds(spark, options.data).matches)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,10 +112,10 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     record_history(_warehouse(spark, options), read_feeds(spark, options.data).matches)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: argparse.Namespace) -> bool | None:
     """Run a streaming job over a folder of response files or of match feed files."""
     landing = Landing(options.landing, options.landing_format, options.max_files, options.interval)
-    _STREAMS[options.job](_warehouse(spark, options, INCREMENTAL_PATCHES), landing)
+    return _STREAMS[options.job](_warehouse(spark, options, INCREMENTAL_PATCHES), landing)
 
 
 def _sync_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,7 +127,8 @@ def _sync_database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query."""
-    _deliver(QUERIES[options.name](spark, options.data), options)
+    chosen = {"codes": options.competitions} if options.competitions else {}
+    _deliver(QUERIES[options.name](spark, options.data, **chosen), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,8 +142,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    writes = argparse.ArgumentParser(add_help=False)
-    writes.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    opens = argparse.ArgumentParser(add_help=False)
+    opens.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+
+    chooses = argparse.ArgumentParser(add_help=False)
+    chooses.add_argument("--competitions", nargs="+", metavar="CODE", help="take only these competitions")
+
+    writes = argparse.ArgumentParser(add_help=False, parents=[opens])
     writes.add_argument("--start-from", metavar="DATA", help="a data folder whose stored tables seed missing tables")
 
     reads = argparse.ArgumentParser(add_help=False)
@@ -141,16 +171,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    daily = add("daily", _daily, writes, lands)
+    daily = add("daily", _daily, writes, lands, chooses)
     daily.add_argument("--landing", help="the landed responses")
     daily.add_argument("--stage", choices=STAGES, help="run this stage alone")
     daily.add_argument("--catch-up", action="store_true", help="publish and test only the last good run of a backlog")
-    daily.add_argument("--competitions", nargs="+", metavar="CODE", help="ingest only these competitions")
 
+    add("retry", _retry, writes, lands).add_argument("--landing", required=True, help="the landed responses")
+    add("backfill", _backfill, writes, reads)
     add("dashboards", _dashboards, writes)
+    add("page", _page, opens, chooses, delivers).add_argument("page", choices=PAGE_ORDER)
     add("load-feeds", _load_feeds, writes, reads).add_argument("--table", choices=_TABLES_BY_NAME)
     add("refresh-points", _refresh_points, writes, reads)
     add("history", _history, writes, reads)
+    add("compact", _compact, opens)
 
     stream = add("stream", _stream, writes, lands)
     stream.add_argument("job", choices=_STREAMS)
@@ -164,11 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--schema", default=MART_SCHEMA, help="the schema of the marts")
     sync.add_argument("--connections", type=int, default=Database.connections)
 
-    add("query", _query, reads, delivers).add_argument("name", choices=QUERIES, metavar="NAME")
-
-    sql = add("sql", _sql, delivers)
-    sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    add("query", _query, reads, chooses, delivers).add_argument("name", choices=QUERIES, metavar="NAME")
+    add("sql", _sql, opens, delivers).add_argument("statement")
     return parser
 
 
@@ -181,6 +211,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     if options.command == "daily" and options.stage in (None, "ingest") and not options.landing:
         parser.error("ingestion needs --landing")
+    if options.command == "query" and options.competitions:
+        if "codes" not in inspect.signature(QUERIES[options.name]).parameters:
+            parser.error(f"{options.name} takes no --competitions")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     return 1 if options.run(spark or build_session(), options) is False else 0
