@@ -87,13 +87,13 @@ class DisclosurePolicy:
     Attributes:
         max_disclosure: The share of an entity's information that a term may reveal.
         context_words: A term comes with an entity if it is among so many words on either side of it.
-        min_support: It must do so in this many different texts. Fewer give no estimate of a probability.
+        min_support: It must do so in this many different texts. With two, either one can unmask the other.
         stem_lengths: The generalisations to try, in order: so many first letters, and an asterisk.
     """
 
     max_disclosure: float = 0.8
     context_words: int = 12
-    min_support: int = 3
+    min_support: int = 2
     stem_lengths: Sequence[int] = (4, 2)
 
 
