@@ -22,25 +22,25 @@ def simhashes(rows: DataFrame, counter_bits: int = WIDE_COUNTERS) -> DataFrame:
     votes = rows.selectExpr(*key, "explode_outer(array_distinct(words)) AS word").selectExpr(
         *key, "xxhash64(word) AS hash", "least((octet_length(word) + 2) div 3, 4) AS weight"
     )
-    sums, majorities = {"total": "sum(weight)"}, []
-    for number, (bits, ballot) in enumerate(_ballots(counter_bits).items()):
-        sums[f"votes_{number}"] = f"sum(double(({ballot}) * weight))"
-        for counter, bit in enumerate(bits):
-            count = f"shiftright(bigint(votes_{number}), {counter * counter_bits}) & {2**counter_bits - 1}"
-            majorities.append(f"shiftleft(bigint(2 * ({count}) > total), {bit})")
-    tallies = votes.groupBy(*key).agg(*exprs(**sums))
-    return tallies.selectExpr(*key, f"IF(total < {2**counter_bits}, {' | '.join(majorities)}, NULL) AS simhash")
-
-
-def _ballots(counter_bits: int) -> dict[range, str]:
-    """For each group of bits of `hash` that share a sum, SQL that puts them one counter's width apart."""
     counters = _EXACT_BITS // counter_bits
-    mask = sum(1 << counter * counter_bits for counter in range(counters))
-    ballots = {
-        range(low, _EXACT_BITS, counter_bits): f"shiftright(hash, {low}) & {mask}L" for low in range(counter_bits)
-    }
-    # The top bits are neighbours. A multiplication lays copies of them out so that the mask finds one in each.
+    ones = sum(1 << counter * counter_bits for counter in range(counters))
     copier = sum(1 << counter * (counter_bits - 1) for counter in range(counters))
-    for low in range(_EXACT_BITS, 64, counters):
-        ballots[range(low, low + counters)] = f"(shiftright(hash, {low}) & {2**counters - 1}) * {copier}L & {mask}L"
-    return ballots
+    half = 2 ** (counter_bits - 1)
+
+    sums, majorities = {"total": "sum(weight)"}, []
+    for low in (*range(counter_bits), *range(_EXACT_BITS, 64, counters)):
+        # The bias carries a counter into its highest bit exactly if it holds more than half of the votes.
+        won = f"shiftright(bigint(votes_{low}) + bias, {counter_bits - 1}) & {ones}L"
+        if low < counter_bits:
+            # These bits of the hash already lie one counter's width apart.
+            ballot = f"shiftright(hash, {low}) & {ones}L"
+        else:
+            # The top bits are neighbours. A product spreads them over the counters, and a remainder gathers them.
+            ballot = f"(shiftright(hash, {low}) & {2**counters - 1}) * {copier}L & {ones}L"
+            won = f"({won}) % {half - 1}"
+        sums[f"votes_{low}"] = f"sum(double(({ballot}) * weight))"
+        majorities.append(f"shiftleft({won}, {low})")
+
+    tallies = votes.groupBy(*key).agg(*exprs(**sums))
+    biased = tallies.selectExpr("*", f"IF(total < {2 * half}, ({half - 1} - total div 2) * {ones}L, NULL) AS bias")
+    return biased.selectExpr(*key, f"IF(bias IS NULL, NULL, {' | '.join(majorities)}) AS simhash")
