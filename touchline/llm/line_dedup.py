@@ -12,12 +12,13 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs
 from touchline.llm.components import connected_groups
 from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
+from touchline.llm.edit_distance import within_edits
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
@@ -27,9 +28,6 @@ _LINES = r"split(text, '\n')"
 # Whatever is neither a letter nor a mark separates words.
 _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 
-# Edit distance costs length times the distance allowed, so small allowances are tried first.
-_EDIT_ALLOWANCES = (12, 48, 384)
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -186,15 +184,8 @@ def _verified(docs: DataFrame, lines: DataFrame, candidates: DataFrame, similari
     texts = materialize(_read_lines(docs, lines.join(needed, "line_id", "semi")).select("line_id", "line"))
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
-    return pairs.where(_within_allowance()).select("source", "target")
-
-
-def _within_allowance() -> Column:
-    def within(edits: int | str) -> str:
-        return f"levenshtein(source_line, target_line, {edits}) >= 0"
-
-    quick = " ".join(f"WHEN allowance > {edits} AND {within(edits)} THEN true" for edits in _EDIT_ALLOWANCES)
-    return F.expr(f"CASE {quick} ELSE {within('allowance')} END")
+    is_link = within_edits(F.col("source_line"), F.col("target_line"), F.col("allowance"))
+    return pairs.where(is_link).select("source", "target")
 
 
 def _later_occurrences(occurrences: DataFrame, lines: DataFrame, roots: DataFrame) -> DataFrame:
