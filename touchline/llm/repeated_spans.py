@@ -51,17 +51,20 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")
-    texts, gaps = docs.selectExpr(ROW_KEY, f"{TEXT_BYTES} AS text"), _gaps(min_bytes)
+    texts = docs.selectExpr(ROW_KEY, f"{TEXT_BYTES} AS text")
+    gaps, reach = _gaps(min_bytes), min_bytes - 1
     with workspace(docs.sparkSession) as keep:
         settled = materialize(_merged(_windows_of_sole_anchors(texts, min_bytes)))
-        doubtful = lookup(texts, settled, "row_key", "left").selectExpr("row_key", "text", f"inline({gaps})")
+        # Cut before they become rows, the stretches do not each carry a copy of the whole text.
+        stretch = f"substring(text, gap.start + 1, gap.stop - gap.start + {reach})"
+        stretches = f"inline(transform({gaps}, gap -> struct(gap.start, {stretch}))) AS (start, text)"
+        doubtful = lookup(texts, settled, "row_key", "left").selectExpr("row_key", stretches)
         cleared = _unique_windows(materialize(_segments(doubtful, min_bytes)), min_bytes)
         unique = keep(_merged(cleared.union(settled.selectExpr("row_key", "inline(arrays_zip(starts, stops))"))))
 
     rows = lookup(wrapped(docs, ROW_KEY), unique, "row_key", "left").withColumn("text", F.col("row.text"))
     rows = rows.withColumn("text", F.expr(TEXT_BYTES)).withColumn("repeats", F.expr(gaps))
     # A run of repeated windows covers the bytes up to the end of its last one, so runs close together merge.
-    reach = min_bytes - 1
     opening = f"filter(repeats, (run, n) -> n = 0 OR run.start > repeats[n - 1].stop + {reach})"
     closing = f"filter(repeats, (run, n) -> n = size(repeats) - 1 OR repeats[n + 1].start > run.stop + {reach})"
     spans = rows.selectExpr(
@@ -93,10 +96,10 @@ def _gaps(width: int) -> str:
 
 
 def _segments(stretches: DataFrame, width: int) -> DataFrame:
-    """The bytes of the windows from `start` to `stop` of each `text`, in segments of bounded length."""
-    cut = stretches.withColumn("start", F.expr(f"explode(sequence(start, stop - 1, {_SEGMENT_WINDOWS}))"))
-    length = f"least(stop - start, {_SEGMENT_WINDOWS}) + {width - 1}"
-    return cut.selectExpr("row_key", "start", f"substring(text, start + 1, {length}) AS text")
+    """Stretches (`row_key`, `start`, `text`) of at least one window, cut into segments of bounded length."""
+    cut = stretches.withColumn("shift", F.expr(f"explode(sequence(0, length(text) - {width}, {_SEGMENT_WINDOWS}))"))
+    segment = f"substring(text, shift + 1, {_SEGMENT_WINDOWS + width - 1})"
+    return cut.selectExpr("row_key", "start + shift AS start", f"{segment} AS text")
 
 
 class _Runs(NamedTuple):
@@ -148,8 +151,8 @@ def _windows_of_sole_anchors(texts: DataFrame, width: int) -> DataFrame:
         places = _places(segments, offsets, runs.segment, runs.first)
         return {"hash": runs.anchor, **places, "stop": places["start"] + runs.windows.astype(np.int32)}
 
-    whole = texts.selectExpr("row_key", "text", "0 AS start", f"length(text) - {width - 1} AS stop").where("stop > 0")
-    expected = 2 * (whole.agg(F.sum("stop")).first()[0] or 0) // (width - _anchor_bytes(width) + 2)
+    whole = texts.withColumn("start", F.lit(0)).where(f"length(text) >= {width}")
+    expected = 2 * (whole.agg(F.sum(F.length("text"))).first()[0] or 0) // (width - _anchor_bytes(width) + 2)
     details = {"row_key": "long", "start": "int", "stop": "int"}
     return sole_occurrences(_segments(whole, width), anchors, details, expected, dict, _RANGE_SCHEMA)
 
