@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Finding a code point in UTF-8 takes a scan from the start, so texts are cut from blocks of 2^8 code points.
+_BLOCK_BITS = 8
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` and the lambdas inside it use it."""
@@ -47,15 +50,16 @@ def find(text: Column, pattern: str) -> Column:
 def gaps(text: Column, spans: Column) -> Column:
     """The text before, between and after spans that are sorted by start. Between overlapping spans it is empty."""
 
-    def cut_from(points: Column) -> Column:
-        return F.zip_with(
-            _covered_before(spans),
-            F.array_append(spans["start"], F.size(points)),
-            lambda start, stop: F.concat_ws("", F.slice(points, start + 1, F.greatest(stop, start) - start)),
-        )
+    def cut(blocks: Column, start: Column, stop: Column) -> Column:
+        length = F.greatest(stop, start) - start
+        around = F.slice(blocks, F.shiftright(start, _BLOCK_BITS) + 1, F.shiftright(length, _BLOCK_BITS) + 2)
+        return F.substring(F.concat_ws("", around), start % 2**_BLOCK_BITS + 1, length)
 
-    # Finding a code point in UTF-8 takes a scan from the start, so the text is cut from an array of them.
-    return let(F.split(text, ""), cut_from)
+    starts, stops = _covered_before(spans), F.array_append(spans["start"], F.length(text))
+    return let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{2**_BLOCK_BITS}}}+"), 0),
+        lambda blocks: F.zip_with(starts, stops, lambda start, stop: cut(blocks, start, stop)),
+    )
 
 
 def replace(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
