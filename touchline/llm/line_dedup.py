@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs
@@ -20,6 +20,7 @@ from touchline.llm.components import connected_groups
 from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
 from touchline.llm.edit_distance import within_edits
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
+from touchline.llm.spans import let
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 
@@ -33,6 +34,9 @@ _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 class LineSimilarity:
     """When two normalised lines count as the same. All conditions must hold.
 
+    A SimHash ignores word order, and the longer two lines are, the likelier they are to have the same words by
+    chance. So they must also share a tenth of their word runs, whose length grows with the logarithm of theirs.
+
     Attributes:
         min_chars: Both have so many characters. Shorter lines recur by chance and are never removed.
         blocks, sure_bits: Their SimHashes agree in `blocks - sure_bits` of the `blocks` blocks, as any two do that
@@ -184,10 +188,26 @@ def _verified(docs: DataFrame, lines: DataFrame, candidates: DataFrame, similari
     texts = materialize(_read_lines(docs, lines.join(needed, "line_id", "semi")).select("line_id", "line"))
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
-    is_link = within_edits(F.col("source_line"), F.col("target_line"), F.col("allowance"))
+    line, other = F.col("source_line"), F.col("target_line")
+    is_link = F.when(_in_like_order(line, other), within_edits(line, other, F.col("allowance"))).otherwise(False)
     return pairs.where(is_link).select("source", "target")
 
 
+def _in_like_order(line: Column, other: Column) -> Column:
+    """Whether two lines share a tenth of their runs of log2(length) - 10 words. Below 2,048 characters all do."""
+
+    def runs(text: Column, width: Column) -> Column:
+        hashes = let(F.split(text, " "), lambda at: F.transform(at, lambda _, n: F.xxhash64(F.slice(at, n + 1, width))))
+        return F.array_distinct(hashes)
+
+    def share_enough(width: Column) -> Column:
+        both = F.array(runs(line, width), runs(other, width))
+        enough = let(both, lambda two: 20 * F.size(F.array_intersect(two[0], two[1])) >= F.size(F.flatten(two)))
+        return F.when(width > 0, enough).otherwise(True)
+
+    return let(F.log2(F.greatest(F.length(line), F.length(other)) / 1024).cast("int"), share_enough)
+
+
 def _later_occurrences(occurrences: DataFrame, lines: DataFrame, roots: DataFrame) -> DataFrame:
     """For each row that loses lines, their numbers as `removed`."""
     linked = roots.selectExpr("explode(array(node, root)) AS line_id", "root")
