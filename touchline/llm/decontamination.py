@@ -52,7 +52,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     the document has it with other numbers, names or units. For a clean row they are null, 0 and false.
 
     Null and empty texts match nothing. Items with equal texts count as one, under their smallest id. Repeated rows
-    get the same result. Other columns pass through, unless they are named like a result.
+    get the same result. Other columns pass through, unless they are named like a result. Texts of any length are
+    searched whole. Without documents the result is empty, and without items all are clean.
     """
     rows = lookup(wrapped(docs, ROW_KEY), _leaks(docs, benchmark, evidence), "row_key", "left")
     return unwrapped(

@@ -53,7 +53,7 @@ class LanguageIdentifier:
         language is both well ahead of the others and well within its limit.
 
         A null text, a text without a letter, and any text if no language was learned, is "und" with score 0 and is
-        rejected. Other columns pass through, unless they are named like a result.
+        rejected. Other columns pass through, unless they are named like a result. An empty table gives an empty one.
         """
         verdict = per_text(self._judge, ", ".join(map(" ".join, _VERDICT.items())), SLICE_BYTES)
         rows = wrapped(docs, "text").withColumn("verdict", verdict)

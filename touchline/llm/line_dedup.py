@@ -73,7 +73,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     the smallest `doc_id`, null ids last. What stays is unchanged and keeps its order.
 
     A null text stays null, and like an empty one has no lines. Rows that are equal in both id and text are one
-    document and come out alike. Other columns pass through, unless they are named like a result.
+    document and come out alike. Other columns pass through, unless they are named like a result. Lines of any
+    length are compared whole, and an empty table gives an empty one.
     """
     with workspace(docs.sparkSession) as keep:
         occurrences = _occurrences(docs, similarity.min_chars)

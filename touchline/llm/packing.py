@@ -43,7 +43,8 @@ def pack(items: DataFrame, capacity: int, shard_pieces: int = 4096) -> DataFrame
     hash, so the result does not depend on the order or the partitions of the rows.
 
     A null source or cluster conflicts with nothing. An item whose length is null or not positive gets one row with
-    no tokens and no sequence. Repeated rows are packed as often as they occur. Other columns are ignored.
+    no tokens and no sequence. Repeated rows are packed as often as they occur. Other columns are ignored, and an
+    empty table gives an empty one.
 
     Args:
         shard_pieces: About the most pieces that one task packs at a time. More pack tighter and take longer.

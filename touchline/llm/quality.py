@@ -65,7 +65,7 @@ class QualityClassifier:
         """Every row with the probability that its whole `text` is good, as `score`, and `predicted` as 1 from 0.5 on.
 
         Nothing else in the row matters, and a null text is an empty one. Other columns pass through, unless they
-        are named like a result.
+        are named like a result. An empty table gives an empty one.
         """
 
         def probability(statistics: pa.Array) -> pa.Array:

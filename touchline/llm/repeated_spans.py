@@ -47,7 +47,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     UTF-8) and the remaining `kept_bytes`. These are binary, because a cut may fall inside a character.
 
     A null text is an empty one. Repeated rows are copies of each other, and `doc_id` plays no part. Other columns
-    pass through, unless they are named like a result.
+    pass through, unless they are named like a result. Texts of any length are searched whole, and an empty table
+    gives an empty one.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")

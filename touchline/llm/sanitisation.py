@@ -108,7 +108,8 @@ def sanitise(
     without an entity never changes.
 
     A null text stays null and has no spans. Repeated rows count in the probabilities, but only once as support.
-    Other columns pass through, unless they are named like a result.
+    Other columns pass through, unless they are named like a result. Texts of any length are searched whole, and an
+    empty table gives an empty one.
     """
     with workspace(docs.sparkSession) as keep:
         mentioning = materialize(_mentioning_texts(docs, kinds))

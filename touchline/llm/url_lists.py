@@ -68,7 +68,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     or "unlisted", or "unknown" if the capture has no host or no time. The deciding entry is given as `list_name`,
     `pattern`, `valid_from` and `valid_to`. See `validity_intervals` for the entries.
 
-    Repeated rows get the same result. Other columns pass through, unless they are named like a result.
+    Repeated rows get the same result. Other columns pass through, unless they are named like a result. A URL may
+    have any length. Without captures the result is empty, and without entries nothing is listed.
     """
     rows = wrapped(captures, "string(url) AS url", "timestamp(fetched_at) AS time")
     with workspace(captures.sparkSession) as keep:
