@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.spans import let
 
-# After a difference, the alignment looks so many words ahead for a place where the lines agree again.
-_LOOK_AHEAD = 64
+# At a difference, the alignment looks so many words ahead for a place where the lines agree again, and one more for
+# each character it has failed to match. So the nearest place wins, also in periodic text, and none is out of reach.
+_LOOK_AHEAD = 4
 
 
 def within_edits(line: Column, other: Column, allowance: Column) -> Column:
@@ -51,7 +52,8 @@ def _greedy_edits(ours: Column, theirs: Column) -> Column:
             return F.when(is_match, matched).otherwise(state(at.taken, at.unmatched + F.length(word) + 1, at.edits))
 
         in_step = (at.unmatched == 0) & (F.get(theirs.words, at.taken) == word)
-        ahead = F.array_position(F.slice(theirs.pairs, at.taken + 1, _LOOK_AHEAD), ours.pairs[n]).cast("int") - 1
+        in_sight = F.slice(theirs.pairs, at.taken + 1, at.unmatched + _LOOK_AHEAD)
+        ahead = F.array_position(in_sight, ours.pairs[n]).cast("int") - 1
         return F.when(in_step, state(at.taken + 1, F.lit(0), at.edits)).otherwise(let(ahead, resumed))
 
     start = state(F.lit(0), F.lit(0), F.lit(0))
