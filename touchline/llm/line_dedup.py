@@ -22,13 +22,15 @@ from touchline.llm.edit_distance import within_edits
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
 from touchline.llm.spans import let
 from touchline.operators.joins import lookup
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, measured
 
 _LINES = r"split(text, '\n')"
 
 # Whatever is neither a letter nor a mark separates words.
 _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 
+_FEW_LINES = 32
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -147,20 +149,39 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
 
     Every line is first compared with the leader of each of its buckets. That connects a crowd of variants in linear
     time. The lines outside a bucket's largest group are then compared with all its lines of other groups, so no
-    link that would join two groups is missed.
+    link that would join two groups is missed. If that is more work than the first step was, they first meet a few
+    lines each, which is enough for most of those that belong to the crowd.
     """
-    members = materialize(_bucket_members(lines, similarity))
+    members, size = measured(_bucket_members(lines, similarity), "count(*) AS members")
+    needed = side_table(members.select("line.line_id").distinct())
+    texts = materialize(_read_lines(docs, lines.join(needed, "line_id", "semi")).select("line_id", "line"))
     leaders = members.groupBy("bucket").agg(*exprs(other="min(line)"))
-    roots = connected_groups(_verified(docs, lines, lookup(members, leaders, "bucket"), similarity))
+    roots = connected_groups(_verified(lookup(members, leaders, "bucket"), texts, similarity))
+
+    def bridged(roots: DataFrame, facing: DataFrame, outsiders: DataFrame) -> DataFrame:
+        candidates = lookup(facing, outsiders, "bucket", provided="root <> other_root")
+        return connected_groups(_verified(candidates, texts, similarity).union(roots))
+
+    grouped, outsiders, comparisons = _outsiders(members, roots)
+    if comparisons > size["members"]:
+        roots = bridged(roots, grouped.where(f"pmod(line.line_id, crowd) < {_FEW_LINES}"), outsiders)
+        grouped, outsiders, comparisons = _outsiders(members, roots)
+    return bridged(roots, grouped, outsiders) if comparisons else roots
+
 
+def _outsiders(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The members with their `root`, those outside their bucket's largest group, and how many lines these face.
+
+    Buckets of two are left out, since the leader has settled them.
+    """
     grouped = lookup(members.where("crowd > 2").withColumn("node", F.col("line.line_id")), roots, "node", "left")
-    grouped = materialize(grouped.selectExpr("bucket", "line", "coalesce(root, node) AS root"))
+    grouped = grouped.selectExpr("bucket", "crowd", "line", "coalesce(root, node) AS root")
     sizes = grouped.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(*exprs(largest="max(struct(count, root)).root"))
-    outsiders = lookup(grouped, largest, "bucket", provided="root <> largest")
-    others = outsiders.selectExpr("bucket", "line AS other", "root AS other_root")
-    bridges = _verified(docs, lines, lookup(grouped, others, "bucket", provided="root <> other_root"), similarity)
-    return connected_groups(bridges.union(roots))
+    outsiders, work = measured(
+        lookup(grouped, largest, "bucket", provided="root <> largest"), "coalesce(sum(crowd), 0) AS comparisons"
+    )
+    return grouped, outsiders.selectExpr("bucket", "line AS other", "root AS other_root"), work["comparisons"]
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -176,17 +197,15 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return members.selectExpr("bucket", "crowd", "struct(line_id, simhash, length) AS line")
 
 
-def _verified(docs: DataFrame, lines: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links (`source`, `target`) among candidate pairs (`line`, `other`)."""
     allowance = f"int(floor((1 - {similarity.min_similarity}BD) * greatest(line.length, other.length)))"
-    pairs = materialize(
+    pairs = (
         candidates.where(f"bit_count(line.simhash ^ other.simhash) <= {similarity.max_bits}")
         .where(f"line.line_id <> other.line_id AND abs(line.length - other.length) <= {allowance}")
         .selectExpr("line.line_id AS source", "other.line_id AS target", f"{allowance} AS allowance")
         .distinct()
     )
-    needed = side_table(pairs.selectExpr("explode(array(source, target)) AS line_id").distinct())
-    texts = materialize(_read_lines(docs, lines.join(needed, "line_id", "semi")).select("line_id", "line"))
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
     line, other = F.col("source_line"), F.col("target_line")
