@@ -233,8 +233,9 @@ class _Join:
 
     def party_pairs(self, families: _Families) -> DataFrame:
         """The pairs of parties between which, or within which, a link is possible, with their pivots' `overlap`."""
+        load = f"sum(greatest({1 / _CHUNK_SETS}D, (size(missing) + size(extra)) / {_CHUNK_SHINGLES}))"
         parties = families.members.groupBy("party", "pivot", "pivot_size", "attached").agg(
-            *exprs(least_size="min(size)", most_extra="max(size(extra))")
+            *exprs(least_size="min(size)", most_extra="max(size(extra))", chunks=f"ceil({load})")
         )
         parties = lookup(parties, families.sets.toDF("pivot", "shingles"), "pivot")
         pairs = lookup(lookup(self._probe(families.members), parties, "party"), _as_other(parties), "other_party")
@@ -275,18 +276,17 @@ class _Join:
         Args:
             spanning: Give only as many pairs of ids as it takes to connect the same sets.
         """
-        load = f"sum(greatest({1 / _CHUNK_SETS}D, (size(missing) + size(extra)) / {_CHUNK_SHINGLES}))"
-        involved = pairs.selectExpr("explode(array(party, other_party)) AS party").distinct()
-        counts = families.members.groupBy("party").agg(*exprs(chunks=f"ceil({load})")).join(involved, "party")
-        chunks = materialize(
-            lookup(families.members, counts, "party")
-            .groupBy("party", F.expr("pmod(set_id, chunks) AS chunk"))
+        involved = pairs.selectExpr("stack(2, party, chunks, other_party, other_chunks) AS (party, chunks)").distinct()
+        gathered = (
+            lookup(families.members, involved, "party")
+            .groupBy("party", "pivot", F.expr("pmod(set_id, chunks) AS chunk"))
             .agg(*exprs(members="collect_list(struct(set_id, size, missing, extra))"))
         )
-        tiles = lookup(pairs.select("party", "other_party", "pivot", "other_pivot", "overlap"), chunks, "party")
-        tiles = lookup(tiles, _as_other(chunks), "other_party", provided="party <> other_party OR chunk <= other_chunk")
-        for end in ("pivot", "other_pivot"):
-            tiles = lookup(tiles, families.sets.toDF(end, f"{end}_shingles"), end)
+        chunks = materialize(lookup(gathered, families.sets.toDF("pivot", "pivot_shingles"), "pivot").drop("pivot"))
+        # Both joins are on a chunk, not on its party, so a large party's work is spread over many tasks.
+        tiles = lookup(pairs.selectExpr("*", "explode(sequence(0L, chunks - 1)) AS chunk"), chunks, ["party", "chunk"])
+        facing = "explode(sequence(IF(party = other_party, chunk, 0L), other_chunks - 1)) AS other_chunk"
+        tiles = lookup(tiles.selectExpr("*", facing), _as_other(chunks), ["other_party", "other_chunk"])
 
         threshold = self._threshold
 
