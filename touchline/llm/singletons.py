@@ -21,6 +21,7 @@ Columns = dict[str, np.ndarray]
 
 _HASHES_PER_RANGE = 1 << 19
 _RANGES_PER_PARTITION = 4
+_LEAST_RANGES = 256
 
 
 def sole_occurrences(
@@ -40,7 +41,7 @@ def sole_occurrences(
         expected: About how many occurrences there are. It sets the number of ranges, and so bounds a task's memory.
         summarise: Makes rows of `summary_schema` from the details of some of the sole occurrences.
     """
-    range_count = max(_RANGES_PER_PARTITION * shuffle_partitions(texts), expected // _HASHES_PER_RANGE)
+    range_count = max(_RANGES_PER_PARTITION * shuffle_partitions(texts), expected // _HASHES_PER_RANGE, _LEAST_RANGES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
