@@ -27,6 +27,8 @@ from touchline.sources.scratch import measured
 _FIRST_STRETCH = 512
 _STRETCH_GROWTH = 4
 
+_MOST_TASKS = 100_000
+
 
 def quantise(vector: Column, scale: int) -> Column:
     """Integer weights, floor(scale * x), for a vector of numbers. Null where x is null, not finite or too large."""
@@ -44,7 +46,7 @@ def top_k(
     k: int,
     skip_own_id: bool = True,
     shard_rows: int = 32768,
-    block_queries: int = 512,
+    block_queries: int = 32768,
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -55,15 +57,19 @@ def top_k(
 
     Args:
         skip_own_id: Leave out the candidate that has the query's id.
-        shard_rows, block_queries: About how many candidates and queries one task holds at a time.
+        shard_rows, block_queries: About the most candidates and queries that one task holds at a time. Every
+            candidate is shuffled once per block, so blocks are smaller only as far as it takes to use all cores.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, blocks = _divided(queries, block_queries, "block")
     candidates, shards = _divided(candidates, shard_rows, "shard")
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    queries, blocks = _divided(queries, block_queries, "block", math.ceil(cores / shards))
 
     def copied(rows: DataFrame, name: str, count: int) -> GroupedData:
-        return rows.withColumn(name, F.expr(f"explode(sequence(0L, {count - 1}L))")).groupBy("block", "shard")
+        copies = rows.withColumn(name, F.expr(f"explode(sequence(0L, {count - 1}L))"))
+        # A meeting is little data but much work, so the number of tasks follows the meetings, not their bytes.
+        return copies.repartition(min(2 * blocks * shards, _MOST_TASKS), "block", "shard").groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, k, skip_own_id)
@@ -74,7 +80,7 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def _divided(vectors: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, int]:
+def _divided(vectors: DataFrame, part_rows: int, name: str, least_parts: int = 1) -> tuple[DataFrame, int]:
     """The usable vectors with the number of their part under `name`, and the number of parts."""
     fits = "aggregate(weights, 0D, (total, weight) -> total + double(weight) * weight) < 9.2e18D"
     usable, size = measured(
@@ -84,7 +90,7 @@ def _divided(vectors: DataFrame, part_rows: int, name: str) -> tuple[DataFrame,
         .agg(F.max("weights").alias("weights")),
         "count(*) AS rows",
     )
-    parts = max(math.ceil(size["rows"] / part_rows), 1)
+    parts = max(math.ceil(size["rows"] / part_rows), least_parts)
     return usable.withColumn(name, F.expr(f"pmod(xxhash64(vec_id), {parts})")), parts
 
 
