@@ -21,7 +21,11 @@ ROW_KEY = "xxhash64(doc_id, text) AS row_key"
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, and idle Python workers keep what they once needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # The broadcast limit counts narrow rows. This is how many numbers one of them stands for.
 _NUMBERS_PER_ROW = 8
@@ -53,13 +57,15 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     recovered from. All tables are dropped when the block ends, except those written by the function it yields.
     """
     outside = contextvars.copy_context()
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _WORKSPACE_SETTINGS}
+    for key, value in _WORKSPACE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         with scratch_scope(spark):
             yield lambda rows: outside.run(materialize, rows)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def side_table(rows: DataFrame, numbers: str | None = None, keep: Keep = materialize) -> DataFrame:
