@@ -9,6 +9,8 @@ from touchline.llm.corpus import side_table
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import measured
 
+_LINKS_PER_TASK = 1 << 20
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """For each `node` on a link (`source`, `target`), the smallest node that it is connected with, as `root`.
@@ -18,20 +20,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
     whatever their size. The nodes must be hashes: in their random order a chain loses a share of its length in
     every pass.
     """
-    merges = []
-    while True:
-        ordered = links.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-        links, size = measured(ordered.where("source <> target").distinct(), "count(*) AS links")
-        if not size["links"]:
-            break
-        merges.append(side_table(links.groupBy("source").agg(F.min("target")).toDF("node", "root")))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    graph, size = measured(_simple(links), "count(*) AS links")
+    passes = []
+    while size["links"]:
+        # The graph shrinks fast, and the tasks and files of a pass shrink with it.
+        tasks = cores + size["links"] // _LINKS_PER_TASK
+        merge = side_table(graph.groupBy("source").agg(F.min("target")).toDF("node", "root").coalesce(tasks))
+        passes.append((merge, tasks))
         for end in ("source", "target"):
-            moved = lookup(links, merges[-1].toDF(end, "root"), end, "left")
-            links = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+            moved = lookup(graph, merge.toDF(end, "root"), end, "left")
+            graph = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+        graph, size = measured(_simple(graph).coalesce(tasks), "count(*) AS links")
 
-    roots = merges.pop() if merges else links.toDF("node", "root").limit(0)
-    for merge in reversed(merges):
+    roots = passes.pop()[0] if passes else graph.toDF("node", "root").limit(0)
+    for merge, tasks in reversed(passes):
         followed = lookup(merge, roots.toDF("root", "later"), "root", "left")
         known = followed.selectExpr("node", "coalesce(later, root) AS root").unionByName(roots)
-        roots = side_table(known.distinct())
+        roots = side_table(known.distinct().coalesce(tasks))
     return roots
+
+
+def _simple(links: DataFrame) -> DataFrame:
+    """Each link between different nodes once, from the greater to the smaller."""
+    ordered = links.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
+    return ordered.where("source <> target").distinct()
