@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from touchline.llm.spans import let
 
-# At a difference, the alignment looks so many words ahead for a place where the lines agree again, and one more for
-# each character it has failed to match. So the nearest place wins, also in periodic text, and none is out of reach.
+# At a difference, the alignment looks so many words ahead for a place where the lines agree again, and as many more
+# for each word it has failed to match. So the nearest place wins, also in periodic text, and none is out of reach.
 _LOOK_AHEAD = 4
 
+# Where the lines agree, so many words are passed at once.
+_STRIDE = 12
+
+# A difference of more characters is charged as if all of them had to be rewritten.
+_SHORT_DIFFERENCE = 200
+
 
 def within_edits(line: Column, other: Column, allowance: Column) -> Column:
     """Whether the Levenshtein distance is at most `allowance`. The answer is exact.
@@ -18,44 +24,52 @@ def within_edits(line: Column, other: Column, allowance: Column) -> Column:
     Any alignment of the lines bounds their distance from above, and a greedy one settles most near copies in linear
     time. Only the other pairs pay for the distance itself.
     """
-    bound = let(_words(line), lambda ours: let(_words(other), lambda theirs: _greedy_edits(ours, theirs)))
+    bound = let(F.split(line, " "), lambda ours: let(F.split(other, " "), lambda theirs: _greedy_edits(ours, theirs)))
     return F.when(bound <= allowance, True).otherwise(F.call_function("levenshtein", line, other, allowance) >= 0)
 
 
-def _words(line: Column) -> Column:
-    """The `words` of a line, and for each a hash of it with the next one, as `pairs`."""
+def _greedy_edits(ours: Column, theirs: Column) -> Column:
+    """The cost of matching equal words from left to right, and of editing what lies between them."""
+    zero = F.lit(0)
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1)))
-        return F.struct(words.alias("words"), pairs.alias("pairs"))
+    def state(taken: Column, unmatched: Column, edits: Column) -> Column:
+        """How many of their words are used up, our words since the last match, and the cost up to that match."""
+        return F.struct(taken.alias("taken"), unmatched.alias("unmatched"), edits.alias("edits"))
 
-    return let(F.split(line, " "), with_pairs)
+    def their_next(at: Column, words: Column) -> Column:
+        return F.slice(theirs, at.taken + 1, words)
 
+    def edits_before(at: Column, n: Column, skipped: Column) -> Column:
+        """The cost up to our word n, if so many of their words are skipped."""
+        return at.edits + _rewriting_cost(F.slice(ours, n - at.unmatched + 1, at.unmatched), their_next(at, skipped))
 
-def _greedy_edits(ours: Column, theirs: Column) -> Column:
-    """The cost of matching equal words from left to right, and of rewriting what lies between them."""
+    def past_word(at: Column, n: Column) -> Column:
+        def onward(ahead: Column) -> Column:
+            # After a difference one equal word may be chance, so the next one must be equal too.
+            is_match = (ahead >= 0) & F.get(theirs, at.taken + ahead + 1).eqNullSafe(F.get(ours, n + 1))
+            matched = state(at.taken + ahead + 1, zero, edits_before(at, n, ahead))
+            return F.when(is_match, matched).otherwise(state(at.taken, at.unmatched + 1, at.edits))
 
-    def state(taken: Column, unmatched: Column, edits: Column) -> Column:
-        """How many of their words are used up, our characters since the last match, and the cost up to that."""
-        return F.struct(taken.alias("taken"), unmatched.alias("unmatched"), edits.alias("edits"))
+        in_step = (at.unmatched == 0) & (F.get(theirs, at.taken) == ours[n])
+        nearest = F.array_position(their_next(at, (at.unmatched + 1) * _LOOK_AHEAD), ours[n]).cast("int") - 1
+        return F.when(in_step, state(at.taken + 1, zero, at.edits)).otherwise(let(nearest, onward))
+
+    def past_stride(at: Column, first: Column) -> Column:
+        words = F.least(F.size(ours) - first, F.lit(_STRIDE))
+        in_step = (at.unmatched == 0) & (their_next(at, words) == F.slice(ours, first + 1, words))
+        word_by_word = F.aggregate(F.sequence(first, first + words - 1), at, past_word)
+        return F.when(in_step, state(at.taken + words, zero, at.edits)).otherwise(word_by_word)
 
-    def edits_after_skipping(at: Column, words: Column) -> Column:
-        skipped = F.slice(theirs.words, at.taken + 1, words)
-        return at.edits + F.greatest(at.unmatched, F.length(F.concat_ws("", skipped)) + F.size(skipped))
+    strides = F.sequence(zero, F.size(ours) - 1, F.lit(_STRIDE))
+    start = state(zero, zero, zero)
+    return F.aggregate(strides, start, past_stride, lambda at: edits_before(at, F.size(ours), F.size(theirs)))
 
-    def step(at: Column, n: Column) -> Column:
-        word = ours.words[n]
 
-        def resumed(ahead: Column) -> Column:
-            is_match = (ahead >= 0) & (F.get(theirs.words, at.taken + ahead) == word)
-            matched = state(at.taken + ahead + 1, F.lit(0), edits_after_skipping(at, ahead))
-            return F.when(is_match, matched).otherwise(state(at.taken, at.unmatched + F.length(word) + 1, at.edits))
+def _rewriting_cost(*differing_words: Column) -> Column:
+    """At least the edit distance of two lists of words, each word followed by a space."""
 
-        in_step = (at.unmatched == 0) & (F.get(theirs.words, at.taken) == word)
-        in_sight = F.slice(theirs.pairs, at.taken + 1, at.unmatched + _LOOK_AHEAD)
-        ahead = F.array_position(in_sight, ours.pairs[n]).cast("int") - 1
-        return F.when(in_step, state(at.taken + 1, F.lit(0), at.edits)).otherwise(let(ahead, resumed))
+    def cost(texts: Column) -> Column:
+        longer = F.greatest(F.length(texts[0]), F.length(texts[1]))
+        return F.when(longer <= _SHORT_DIFFERENCE, F.levenshtein(texts[0], texts[1])).otherwise(longer)
 
-    start = state(F.lit(0), F.lit(0), F.lit(0))
-    places = F.sequence(F.lit(0), F.size(ours.words) - 1)
-    return F.aggregate(places, start, step, lambda at: edits_after_skipping(at, F.size(theirs.words)))
+    return let(F.array(*(F.concat_ws(" ", words, F.lit("")) for words in differing_words)), cost)
