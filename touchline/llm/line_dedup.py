@@ -175,7 +175,7 @@ def _outsiders(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFra
     Buckets of two are left out, since the leader has settled them.
     """
     grouped = lookup(members.where("crowd > 2").withColumn("node", F.col("line.line_id")), roots, "node", "left")
-    grouped = grouped.selectExpr("bucket", "crowd", "line", "coalesce(root, node) AS root")
+    grouped = materialize(grouped.selectExpr("bucket", "crowd", "line", "coalesce(root, node) AS root"))
     sizes = grouped.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(*exprs(largest="max(struct(count, root)).root"))
     outsiders, work = measured(
