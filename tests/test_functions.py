@@ -48,7 +48,8 @@ def test_quoted_text_reads_back_unchanged(spark):
     assert spark.sql(f"SELECT {sql.quote(text)}").first()[0] == text
 
 
-def test_spellings_of_one_club_share_a_name_key(spark):
-    spellings = ["FC Zürich Town", " zürich  TOWN", "Town, Zurich F.C."]
-    keys = evaluate(spark, names.name_key(names.folded_name("text")), [*spellings, "Zurich City", "FC", "?"])
-    assert keys == {**dict.fromkeys(spellings, "town zurich"), "Zurich City": "city zurich", "FC": None, "?": None}
+def test_spellings_of_one_club_have_the_same_words(spark):
+    spellings = ["FC Zürich Town", " zu\u0308rich  TOWN", "Town, Zurich F.C."]
+    words = evaluate(spark, f"sort_array({names.name_words('text')})", [*spellings, "Zurich City", "FC", "?"])
+    others = {"Zurich City": ["city", "zurich"], "FC": [], "?": []}
+    assert words == dict.fromkeys(spellings, ["town", "zurich"]) | others
