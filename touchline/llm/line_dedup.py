@@ -119,7 +119,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """One row per normal form, with its number of `copies` and one place to read it from."""
-    lines = materialize(
+    lines, uncounted = measured(
         occurrences.groupBy("line_id").agg(
             *exprs(
                 copies="count(*)",
@@ -128,11 +128,15 @@ def _distinct_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
                 row_key="min(row_key)",
                 number="min_by(number, row_key)",
             )
-        )
+        ),
+        "min(IF(simhash IS NULL, length, NULL)) AS shortest",
     )
+    if uncounted["shortest"] is None:
+        return lines
     # Lines of thousands of words, or of rows repeated many times, are counted again with wide counters.
     heavy = lines.where("simhash IS NULL").drop("simhash")
-    recounted = simhashes(_read_lines(docs, heavy).select("line_id", "words"), WIDE_COUNTERS)
+    long_enough = docs.where(f"octet_length(text) >= {uncounted['shortest']}")
+    recounted = simhashes(_read_lines(long_enough, heavy).select("line_id", "words"), WIDE_COUNTERS)
     return lines.where("simhash IS NOT NULL").unionByName(materialize(heavy.join(recounted, "line_id")))
 
 
