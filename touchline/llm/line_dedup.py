@@ -189,7 +189,11 @@ def _outsiders(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` once for every `bucket` that it shares with a possible match, and the bucket's size, `crowd`."""
+    """Each `line` once for every `bucket` that it shares with a possible match, and the bucket's size, `crowd`.
+
+    In a large corpus most lines share some bucket by chance. A bucket of few lines is therefore gathered, and keeps
+    only those whose hash and length are close to another's. The texts of the others are never read again.
+    """
     keys = ", ".join(f"xxhash64({n}, simhash & {mask}L)" for n, mask in enumerate(similarity.key_masks))
     keyed = lines.selectExpr("line_id", "simhash", "length", f"explode(array({keys})) AS bucket")
     shared = (
@@ -198,16 +202,34 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .where(f"crowd > 2 OR crowd = 2 AND bit_count(differing) <= {similarity.max_bits}")
     )
     members = lookup(keyed, side_table(shared.select("bucket", "crowd")), "bucket")
-    return members.selectExpr("bucket", "crowd", "struct(line_id, simhash, length) AS line")
+    is_large = f"crowd > {_FEW_LINES}"
+    has_partner = f"line -> {is_large} OR exists(lines, other -> {_may_match(similarity)})"
+    return (
+        members.groupBy("bucket", "crowd", F.expr(f"IF({is_large}, line_id, 0) AS salt"))
+        .agg(*exprs(lines="collect_list(struct(line_id, simhash, length))"))
+        .withColumn("lines", F.expr(f"filter(lines, {has_partner})"))
+        .selectExpr("bucket", f"IF({is_large}, crowd, size(lines)) AS crowd", "explode(lines) AS line")
+    )
+
+
+def _allowance(similarity: LineSimilarity) -> str:
+    """SQL for the most edits that may separate `line` and `other`."""
+    return f"int(floor((1 - {similarity.min_similarity}BD) * greatest(line.length, other.length)))"
+
+
+def _may_match(similarity: LineSimilarity) -> str:
+    """SQL for whether `line` and `other` are different lines whose hashes and lengths allow a link."""
+    return (
+        f"bit_count(line.simhash ^ other.simhash) <= {similarity.max_bits} AND line.line_id <> other.line_id"
+        f" AND abs(line.length - other.length) <= {_allowance(similarity)}"
+    )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links (`source`, `target`) among candidate pairs (`line`, `other`)."""
-    allowance = f"int(floor((1 - {similarity.min_similarity}BD) * greatest(line.length, other.length)))"
     pairs = (
-        candidates.where(f"bit_count(line.simhash ^ other.simhash) <= {similarity.max_bits}")
-        .where(f"line.line_id <> other.line_id AND abs(line.length - other.length) <= {allowance}")
-        .selectExpr("line.line_id AS source", "other.line_id AS target", f"{allowance} AS allowance")
+        candidates.where(_may_match(similarity))
+        .selectExpr("line.line_id AS source", "other.line_id AS target", f"{_allowance(similarity)} AS allowance")
         .distinct()
     )
     for end in ("source", "target"):
