@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import broadcast_if_few
+from touchline.operators.limits import broadcast_rows
 from touchline.sources.scratch import materialize, measured, scratch_scope
 from touchline.sources.tables import input_path
 
@@ -68,6 +68,11 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
             spark.conf.set(key, value)
 
 
+def broadcast_numbers(spark: SparkSession) -> int:
+    """A table is broadcast only if it has fewer 8-byte numbers than this."""
+    return _NUMBERS_PER_ROW * broadcast_rows(spark)
+
+
 def side_table(rows: DataFrame, numbers: str | None = None, keep: Keep = materialize) -> DataFrame:
     """Write rows that a larger table will be joined with, and mark them for broadcast if they prove small.
 
@@ -76,8 +81,16 @@ def side_table(rows: DataFrame, numbers: str | None = None, keep: Keep = materia
     Args:
         numbers: SQL for the size of a row, in 8-byte numbers. By default every column is one number.
     """
-    table, size = measured(rows, f"coalesce(sum({numbers or len(rows.columns)}), 0) AS numbers", keep=keep)
-    return broadcast_if_few(table, size["numbers"] // _NUMBERS_PER_ROW + 1) if size["numbers"] else table.limit(0)
+    return measured_side_table(rows, numbers, keep)[0]
+
+
+def measured_side_table(rows: DataFrame, numbers: str | None, keep: Keep) -> tuple[DataFrame, dict[str, int]]:
+    """A `side_table`, and how many `rows` and `numbers` it has."""
+    total = f"coalesce(sum({numbers or len(rows.columns)}), 0) AS numbers"
+    table, size = measured(rows, "count(*) AS rows", total, keep=keep)
+    if not size["rows"]:
+        return table.limit(0), size
+    return table.hint("broadcast") if size["numbers"] < broadcast_numbers(rows.sparkSession) else table, size
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import exprs
 from touchline.llm.batches import TEXT_BYTES, signed, slices
 from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
+from touchline.llm.sparse_join import SparseTable
 from touchline.llm.templates import ENGLISH, Canonicaliser, Tokens, Vocabulary, bindings, windows
 from touchline.operators.joins import lookup
 
@@ -55,7 +56,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     get the same result. Other columns pass through, unless they are named like a result. Texts of any length are
     searched whole. Without documents the result is empty, and without items all are clean.
     """
-    rows = lookup(wrapped(docs, ROW_KEY), _leaks(docs, benchmark, evidence), "row_key", "left")
+    rows = _leaks(docs, benchmark, evidence).joined_to(wrapped(docs, ROW_KEY), "left")
     return unwrapped(
         rows,
         contaminated=F.expr("n_items IS NOT NULL"),
@@ -68,11 +69,10 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows that `flag_contamination` finds clean, unchanged."""
-    leaks = _leaks(docs, benchmark, evidence).select("row_key")
-    return unwrapped(lookup(wrapped(docs, ROW_KEY), leaks, "row_key", "anti"))
+    return unwrapped(_leaks(docs, benchmark, evidence).joined_to(wrapped(docs, ROW_KEY), "anti"))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> SparseTable:
     """One row for each contaminated `row_key`."""
     canonicaliser = Canonicaliser(evidence.vocabulary)
     with workspace(docs.sparkSession) as keep:
@@ -97,7 +97,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
         best = "min(struct(-matched AS lack, item.item_id, as_written < matched AS reparameterised))"
         verdicts = leaks.groupBy("row_key").agg(*exprs(n_items="count(*)", best=best))
         columns = ("row_key", "n_items", "best.item_id", "-best.lack AS matched_tokens", "best.reparameterised")
-        return side_table(verdicts.selectExpr(*columns), keep=keep)
+        return SparseTable(verdicts.selectExpr(*columns), "row_key", keep=keep)
 
 
 def _item_windows(benchmark: DataFrame, canonicaliser: Canonicaliser, evidence: Evidence) -> DataFrame:

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import exprs
 from touchline.llm.batches import TEXT_BYTES, lists, per_text
 from touchline.llm.components import connected_groups
-from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
+from touchline.llm.corpus import ROW_KEY, unwrapped, workspace, wrapped
 from touchline.llm.set_differences import derived_overlaps, spanning_links
 from touchline.llm.shingles import shingle_sets
 from touchline.llm.singletons import Columns, sole_occurrences
+from touchline.llm.sparse_join import SparseTable
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize, measured
 
@@ -83,11 +84,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
         crowded = _classified(docs, _Join(words, threshold)).where("component_size > 1")
         fates = crowded.groupBy("row_key").agg(*exprs(stays="max(row_key = first.row_key)", copies="count(*)"))
         fates = materialize(fates.where("NOT stays OR copies > 1"))
-        affected = side_table(fates.select("row_key"), keep=keep)
-        repeated = side_table(fates.where("stays").select("row_key"), keep=keep)
+        affected = SparseTable(fates.select("row_key"), "row_key", keep=keep)
+        repeated = SparseTable(fates.where("stays").select("row_key"), "row_key", keep=keep)
     rows = wrapped(docs, ROW_KEY)
-    once = lookup(rows, repeated, "row_key", "semi").dropDuplicates(["row_key"])
-    return unwrapped(lookup(rows, affected, "row_key", "anti").unionByName(once))
+    once = repeated.joined_to(rows, "semi").dropDuplicates(["row_key"])
+    return unwrapped(affected.joined_to(rows, "anti").unionByName(once))
 
 
 def _classified(docs: DataFrame, join: _Join) -> DataFrame:
@@ -157,8 +158,8 @@ class _Join:
 
         summarised = docs.select(F.expr(ROW_KEY), "doc_id", per_text(summary, "set_id long, size long").alias("set"))
         rows, total = measured(summarised.select("row_key", "doc_id", "set.*"), "coalesce(sum(size), 0) AS shingles")
-        chosen = side_table(self._screened(docs, rows, total["shingles"]))
-        texts = lookup(docs.selectExpr(ROW_KEY, "text"), chosen, "row_key").select("set_id", "text").distinct()
+        chosen = SparseTable(self._screened(docs, rows, total["shingles"]), "row_key")
+        texts = chosen.joined_to(docs.selectExpr(ROW_KEY, "text")).select("set_id", "text").distinct()
         shingles = per_text(lambda texts: lists(*shingle_sets(texts, words)), "array<long>")
         sets = materialize(texts.select("set_id", shingles.alias("shingles")))
         return rows, _Families(sets, materialize(self._members(sets, materialize(self._prefixes(sets)))))

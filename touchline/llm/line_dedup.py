@@ -21,6 +21,7 @@ from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrap
 from touchline.llm.edit_distance import within_edits
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
 from touchline.llm.spans import let
+from touchline.llm.sparse_join import SparseTable
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize, measured
 
@@ -142,8 +143,8 @@ def _distinct_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 def _read_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The `line_id`, normal form and `words` of some distinct lines, from the documents that hold them."""
-    wanted = side_table(lines.groupBy("row_key").agg(*exprs(numbers="collect_list(number)")), "3 + size(numbers)")
-    holders = lookup(docs.selectExpr(ROW_KEY, "text"), wanted, "row_key")
+    wanted = lines.groupBy("row_key").agg(*exprs(numbers="collect_list(number)"))
+    holders = SparseTable(wanted, "row_key", "3 + size(numbers)").joined_to(docs.selectExpr(ROW_KEY, "text"))
     found = holders.selectExpr(f"explode({_lines_at('numbers')}) AS line").distinct()
     return _with_words(found).withColumn("line_id", F.xxhash64("line"))
 
@@ -157,8 +158,8 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
     lines each, which is enough for most of those that belong to the crowd.
     """
     members, size = measured(_bucket_members(lines, similarity), "count(*) AS members")
-    needed = side_table(members.select("line.line_id").distinct())
-    texts = materialize(_read_lines(docs, lines.join(needed, "line_id", "semi")).select("line_id", "line"))
+    needed = SparseTable(members.select("line.line_id").distinct(), "line_id")
+    texts = materialize(_read_lines(docs, needed.joined_to(lines, "semi")).select("line_id", "line"))
     leaders = members.groupBy("bucket").agg(*exprs(other="min(line)"))
     roots = connected_groups(_verified(lookup(members, leaders, "bucket"), texts, similarity))
 
@@ -201,7 +202,7 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .agg(*exprs(crowd="count(*)", differing="bit_xor(simhash)"))
         .where(f"crowd > 2 OR crowd = 2 AND bit_count(differing) <= {similarity.max_bits}")
     )
-    members = lookup(keyed, side_table(shared.select("bucket", "crowd")), "bucket")
+    members = SparseTable(shared.select("bucket", "crowd"), "bucket").joined_to(keyed)
     is_large = f"crowd > {_FEW_LINES}"
     has_partner = f"line -> {is_large} OR exists(lines, other -> {_may_match(similarity)})"
     return (
@@ -258,8 +259,8 @@ def _later_occurrences(occurrences: DataFrame, lines: DataFrame, roots: DataFram
     """For each row that loses lines, their numbers as `removed`."""
     linked = roots.selectExpr("explode(array(node, root)) AS line_id", "root")
     copied = lines.where("copies > 1").selectExpr("line_id", "line_id AS root")
-    groups = side_table(linked.union(copied).groupBy("line_id").agg(*exprs(root="min(root)")))
-    repeats = lookup(occurrences, groups, "line_id").selectExpr(
+    groups = SparseTable(linked.union(copied).groupBy("line_id").agg(*exprs(root="min(root)")), "line_id")
+    repeats = groups.joined_to(occurrences).selectExpr(
         "root", "struct(doc_id IS NULL AS unnamed, doc_id, row_key, number) AS place"
     )
     firsts = repeats.groupBy("root").agg(*exprs(first="min(place)"))

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs
-from touchline.llm.corpus import side_table, unwrapped, workspace, wrapped
+from touchline.llm.corpus import unwrapped, workspace, wrapped
 from touchline.llm.spans import find, gaps, let, replace, running
+from touchline.llm.sparse_join import SparseTable
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 
@@ -115,10 +116,11 @@ def sanitise(
         mentioning = materialize(_mentioning_texts(docs, kinds))
         contexts = materialize(_contexts(mentioning, policy))
         risky = materialize(_disclosing_forms(docs, contexts, policy))
-        terms = side_table(_term_spans(mentioning, contexts, risky, policy), "3 + 8 * size(term_spans)", keep)
+        term_spans = _term_spans(mentioning, contexts, risky, policy)
+        terms = SparseTable(term_spans, "text_key", "3 + 8 * size(term_spans)", keep)
 
     text = F.col("row.text")
-    rows = lookup(wrapped(docs, "xxhash64(text) AS text_key"), terms, "text_key", "left")
+    rows = terms.joined_to(wrapped(docs, "xxhash64(text) AS text_key"), "left")
     entity_spans = F.transform(
         _entities(text, kinds),
         lambda span: F.struct(span.start, span.stop, span.kind, F.format_string("[%s]", F.upper(span.kind))),
