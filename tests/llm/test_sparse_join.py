@@ -9,6 +9,8 @@ from tests.comparison import assert_same_rows, tuples
 from tests.llm.made_up import frame, passed_through, prose, with_clashing_columns
 from touchline.llm import sparse_join
 from touchline.llm.decontamination import flag_contamination
+from touchline.llm.jaccard_join import drop_near_duplicates
+from touchline.llm.sanitisation import sanitise
 from touchline.llm.sparse_join import SparseTable
 from touchline.operators.limits import BROADCAST_SETTING
 
@@ -59,3 +61,21 @@ def test_clean_documents_pass_decontamination_without_a_join(spark, configure, j
     flagged = flag_contamination(docs, frame(spark, [(1, item)], item_id=pa.int64(), text=pa.string()))
     verdicts = sorted((row["doc_id"], row["contaminated"]) for row in passed_through(flagged))
     assert verdicts == [(doc_id, doc_id < 20) for doc_id in range(len(texts))] and joined_rows[0] < 40
+
+
+def test_copies_are_dropped_through_the_filter(spark, configure, joined_rows):
+    configure({BROADCAST_SETTING: "4"})
+    rng = Random(2)
+    texts = [prose(rng, 30) for _ in range(300)]
+    kept = drop_near_duplicates(with_clashing_columns(frame(spark, enumerate(texts + texts[:40]))))
+    assert sorted(row["doc_id"] for row in passed_through(kept)) == list(range(300)) and joined_rows[-1] < 60
+
+
+def test_disclosing_terms_are_hidden_through_the_filter(spark, configure, joined_rows):
+    configure({BROADCAST_SETTING: "4"})
+    rng = Random(3)
+    # The name and the address are made up for this test.
+    texts = [f"{n} Zorblat zq@example.org" for n in range(12)] + [prose(rng, 10, "abcdef") for _ in range(300)]
+    changed = sanitise(frame(spark, enumerate(texts))).where("text <> sanitised_text").select("sanitised_text")
+    assert_same_rows(changed, [(f"{n} [REMOVED] [EMAIL]",) for n in range(12)])
+    assert joined_rows[0] < 30
