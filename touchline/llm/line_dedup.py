@@ -10,6 +10,7 @@ Hashes do most of the travelling. The text of a line is shuffled only if the lin
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 
 _FEW_LINES = 32
 
+_HASHES_PER_TILE = 256
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -43,15 +46,16 @@ class LineSimilarity:
     Attributes:
         min_chars: Both have so many characters. Shorter lines recur by chance and are never removed.
         blocks, sure_bits: Their SimHashes agree in `blocks - sure_bits` of the `blocks` blocks, as any two do that
-            differ in `sure_bits` bits at most. Five blocks give 10 keys of 25 or 26 bits, which suits up to some
-            hundred million distinct lines; six give 20 keys of 32 bits, and eight give 56 keys of 40 bits.
+            differ in `sure_bits` bits at most. By default that is every pair within `max_bits`. Eleven blocks give
+            11 keys, one of which a fifth of all pairs share; twelve give 66 keys, shared by one pair in 25. So the
+            comparisons of hashes grow with the square of the number of distinct lines of like length.
         max_bits: Their SimHashes differ in so many bits at most.
         min_similarity: One minus their edit distance over the greater length is at least this.
     """
 
     min_chars: int = 10
-    blocks: int = 5
-    sure_bits: int = 3
+    blocks: int = 11
+    sure_bits: int = 10
     max_bits: int = 10
     min_similarity: float = 0.85
 
@@ -68,6 +72,10 @@ class LineSimilarity:
         return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
 
 
+# Keys of 25 or 26 bits, which many lines share only if they are variants of one another.
+_CROWD_MASKS = LineSimilarity(blocks=5, sure_bits=3).key_masks
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every document without its repeated lines in `text`, with its former `n_lines` and its `n_removed_lines`.
 
@@ -150,67 +158,86 @@ def _read_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `connected_groups` of similar lines, without comparing all pairs of a bucket.
+    """The `connected_groups` of similar lines, without comparing all pairs of a crowd of variants.
 
-    Every line is first compared with the leader of each of its buckets. That connects a crowd of variants in linear
-    time. The lines outside a bucket's largest group are then compared with all its lines of other groups, so no
-    link that would join two groups is missed. If that is more work than the first step was, they first meet a few
-    lines each, which is enough for most of those that belong to the crowd.
+    Every line is first compared with two of the crowds' leaders, the first and the nearest of those close to it. That
+    connects a crowd with few edit distances. Then all close pairs are compared that are not in one crowd already, so
+    no link that would join two groups is missed.
     """
-    members, size = measured(_bucket_members(lines, similarity), "count(*) AS members")
-    needed = SparseTable(members.select("line.line_id").distinct(), "line_id")
-    texts = materialize(_read_lines(docs, needed.joined_to(lines, "semi")).select("line_id", "line"))
-    leaders = members.groupBy("bucket").agg(*exprs(other="min(line)"))
-    roots = connected_groups(_verified(lookup(members, leaders, "bucket"), texts, similarity))
 
-    def bridged(roots: DataFrame, facing: DataFrame, outsiders: DataFrame) -> DataFrame:
-        candidates = lookup(facing, outsiders, "bucket", provided="root <> other_root")
-        return connected_groups(_verified(candidates, texts, similarity).union(roots))
+    def links(candidates: DataFrame) -> DataFrame:
+        candidates = materialize(candidates)
+        ends = candidates.selectExpr("explode(array(line.line_id, other.line_id)) AS line_id").distinct()
+        needed = SparseTable(ends, "line_id").joined_to(lines, "semi")
+        return _verified(candidates, materialize(_read_lines(docs, needed).select("line_id", "line")), similarity)
 
-    grouped, outsiders, comparisons = _outsiders(members, roots)
-    if comparisons > size["members"]:
-        roots = bridged(roots, grouped.where(f"pmod(line.line_id, crowd) < {_FEW_LINES}"), outsiders)
-        grouped, outsiders, comparisons = _outsiders(members, roots)
-    return bridged(roots, grouped, outsiders) if comparisons else roots
+    # The lengths of similar lines lie in one band or in neighbouring ones.
+    band_width = 1e-6 - math.log(max(similarity.min_similarity, 1e-12))
+    banded = lines.selectExpr("line_id", "simhash", "length", f"floor(ln(length) / {band_width}D) AS band")
+    placed, roots = banded.withColumn("crowd", F.expr("0L")), lines.selectExpr("line_id AS node", "0L AS root").limit(0)
 
+    leaders, size = measured(_crowd_leaders(placed), "count(*) AS leaders")
+    if size["leaders"]:
+        facing = _facing(_tiles(placed, similarity), _tiles(leaders, similarity), "band - 1, band, band + 1")
+        nearest = "min_by(other, struct(bit_count(line.simhash ^ other.simhash), other.line_id))"
+        chosen = _close_pairs(facing, placed, leaders, similarity).groupBy("line")
+        chosen = chosen.agg(*exprs(others=f"array(min(other), {nearest})"))
+        roots = connected_groups(links(chosen.selectExpr("line", "explode(others) AS other")))
+        crowds = roots.selectExpr("explode(array(node, root)) AS line_id", "root AS crowd").distinct()
+        placed = materialize(lookup(banded, crowds, "line_id", "left").fillna(0, ["crowd"]))
 
-def _outsiders(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The members with their `root`, those outside their bucket's largest group, and how many lines these face.
+    tiles = _tiles(placed, similarity)
+    in_order = "array(band, crowd, part) <= array(other_band, other_crowd, other_part)"
+    facing = _facing(tiles, tiles, "band, band + 1").where(f"{in_order} AND (crowd = 0 OR crowd <> other_crowd)")
+    return connected_groups(links(_close_pairs(facing, placed, placed, similarity)).union(roots))
 
-    Buckets of two are left out, since the leader has settled them.
-    """
-    grouped = lookup(members.where("crowd > 2").withColumn("node", F.col("line.line_id")), roots, "node", "left")
-    grouped = materialize(grouped.selectExpr("bucket", "crowd", "line", "coalesce(root, node) AS root"))
-    sizes = grouped.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(*exprs(largest="max(struct(count, root)).root"))
-    outsiders, work = measured(
-        lookup(grouped, largest, "bucket", provided="root <> largest"), "coalesce(sum(crowd), 0) AS comparisons"
-    )
-    return grouped, outsiders.selectExpr("bucket", "line AS other", "root AS other_root"), work["comparisons"]
+
+def _buckets(masks: list[int]) -> str:
+    """SQL for one row per `bucket` of a `simhash`."""
+    keys = ", ".join(f"xxhash64({n}, simhash & {mask}L)" for n, mask in enumerate(masks))
+    return f"explode(array({keys})) AS bucket"
+
+
+def _crowd_leaders(lines: DataFrame) -> DataFrame:
+    """The first line of each bucket in which many lines have nearly the same hash."""
+    keyed = lines.selectExpr("struct(*) AS line", _buckets(_CROWD_MASKS))
+    crowded = keyed.groupBy("bucket").count().where(f"count > {_FEW_LINES}").select("bucket")
+    firsts = SparseTable(crowded, "bucket").joined_to(keyed, "semi").groupBy("bucket").agg(*exprs(line="min(line)"))
+    return firsts.select("line.*").distinct()
+
+
+def _tiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct `hashes` of each `bucket`, `band` and `crowd`, in as many parts as keep the lists short."""
+    key = ["bucket", "band", "crowd"]
+    keyed = lines.select("simhash", "band", "crowd").distinct().selectExpr("*", _buckets(similarity.key_masks))
+    split = keyed.groupBy(*key).agg(*exprs(parts=f"ceil(count(*) / {_HASHES_PER_TILE})")).where("parts > 1")
+    dealt = lookup(keyed, side_table(split), key, "left").withColumn("part", F.expr("pmod(simhash, nvl(parts, 1))"))
+    return materialize(dealt.groupBy(*key, "part").agg(*exprs(hashes="collect_list(simhash)")))
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` once for every `bucket` that it shares with a possible match, and the bucket's size, `crowd`.
+def _facing(tiles: DataFrame, others: DataFrame, bands: str) -> DataFrame:
+    """Each tile beside the other tiles of its bucket in some `bands`. Their columns are named `other_...`."""
+    others = others.toDF(*(name if name == "bucket" else f"other_{name}" for name in others.columns))
+    return lookup(tiles.selectExpr("*", f"explode(array({bands})) AS other_band"), others, ["bucket", "other_band"])
 
-    In a large corpus most lines share some bucket by chance. A bucket of few lines is therefore gathered, and keeps
-    only those whose hash and length are close to another's. The texts of the others are never read again.
+
+def _close_pairs(facing: DataFrame, lines: DataFrame, others: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs (`line`, `other`) of facing tiles whose hashes and lengths allow a link.
+
+    Nearly all pairs share their bucket by chance. They are dropped in the loop that forms them, and never shuffled.
     """
-    keys = ", ".join(f"xxhash64({n}, simhash & {mask}L)" for n, mask in enumerate(similarity.key_masks))
-    keyed = lines.selectExpr("line_id", "simhash", "length", f"explode(array({keys})) AS bucket")
-    shared = (
-        keyed.groupBy("bucket")
-        .agg(*exprs(crowd="count(*)", differing="bit_xor(simhash)"))
-        .where(f"crowd > 2 OR crowd = 2 AND bit_count(differing) <= {similarity.max_bits}")
-    )
-    members = SparseTable(shared.select("bucket", "crowd"), "bucket").joined_to(keyed)
-    is_large = f"crowd > {_FEW_LINES}"
-    has_partner = f"line -> {is_large} OR exists(lines, other -> {_may_match(similarity)})"
-    return (
-        members.groupBy("bucket", "crowd", F.expr(f"IF({is_large}, line_id, 0) AS salt"))
-        .agg(*exprs(lines="collect_list(struct(line_id, simhash, length))"))
-        .withColumn("lines", F.expr(f"filter(lines, {has_partner})"))
-        .selectExpr("bucket", f"IF({is_large}, crowd, size(lines)) AS crowd", "explode(lines) AS line")
+    key = ["simhash", "band", "crowd"]
+    other_key = [f"other_{name}" for name in key]
+    pairs = (
+        facing.withColumn("simhash", F.explode("hashes"))
+        .withColumn("other_simhash", F.explode("other_hashes"))
+        .where(f"bit_count(simhash ^ other_simhash) <= {similarity.max_bits}")
+        .select(*key, *other_key)
+        .distinct()
     )
+    for side, names, end in ((lines, key, "line"), (others, other_key, "other")):
+        pairs = lookup(pairs, side.selectExpr(*key, "struct(line_id, simhash, length)").toDF(*names, end), names)
+    return pairs.select("line", "other").where(_may_match(similarity))
 
 
 def _allowance(similarity: LineSimilarity) -> str:
@@ -228,11 +255,9 @@ def _may_match(similarity: LineSimilarity) -> str:
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links (`source`, `target`) among candidate pairs (`line`, `other`)."""
-    pairs = (
-        candidates.where(_may_match(similarity))
-        .selectExpr("line.line_id AS source", "other.line_id AS target", f"{_allowance(similarity)} AS allowance")
-        .distinct()
-    )
+    ends = "line.line_id, other.line_id"
+    columns = exprs(source=f"greatest({ends})", target=f"least({ends})", allowance=_allowance(similarity))
+    pairs = candidates.select(*columns).distinct()
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
     line, other = F.col("source_line"), F.col("target_line")
