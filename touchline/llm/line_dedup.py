@@ -44,7 +44,7 @@ class LineSimilarity:
     chance. So they must also share a tenth of their word runs, whose length grows with the logarithm of theirs.
 
     Attributes:
-        min_chars: Both have so many characters. Shorter lines recur by chance and are never removed.
+        min_chars: Both have so many characters. Shorter lines count as the same only if equal as written.
         blocks, sure_bits: Their SimHashes agree in `blocks - sure_bits` of the `blocks` blocks, as any two do that
             differ in `sure_bits` bits at most. By default that is every pair within `max_bits`. Eleven blocks give
             11 keys, one of which a fifth of all pairs share; twelve give 66 keys, shared by one pair in 25. So the
@@ -83,13 +83,16 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     that case, numbers and punctuation play no part. The occurrence that stays is the first in the document with
     the smallest `doc_id`, null ids last. What stays is unchanged and keeps its order.
 
+    A line whose normal form has fewer than `min_chars` characters is compared as written instead. If it is that short
+    even as written, like an answer in a dialogue, the first document that has it may repeat it. Blank lines stay.
+
     A null text stays null, and like an empty one has no lines. Rows that are equal in both id and text are one
     document and come out alike. Other columns pass through, unless they are named like a result. Lines of any
     length are compared whole, and an empty table gives an empty one.
     """
     with workspace(docs.sparkSession) as keep:
         occurrences = _occurrences(docs, similarity.min_chars)
-        lines = _distinct_lines(docs, occurrences)
+        lines = _distinct_lines(docs, occurrences.where("NOT verbatim"))
         roots = _similar_groups(docs, lines, similarity)
         removals = side_table(_later_occurrences(occurrences, lines, roots), "3 + size(removed)", keep)
 
@@ -116,14 +119,20 @@ def _with_words(lines: DataFrame) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Where each line stands, and the `line_id`, `length` and `simhash` of its normal form."""
+    """Where each line stands that is not blank, and the `line_id`, `length` and `simhash` of its normal form.
+
+    If that is too short, the line is taken `verbatim` for its id. It is `brief` if it is too short as written too.
+    """
     lines = docs.selectExpr(ROW_KEY, "doc_id", "text").selectExpr(
         "row_key", "doc_id", f"posexplode({_LINES}) AS (number, line)"
     )
-    described = _with_words(lines).selectExpr(
-        "row_key", "doc_id", "number", "xxhash64(line) AS line_id", "length(line) AS length", "words"
+    lines = lines.where(F.col("line").rlike(r"(?U)\S")).withColumn("written", F.col("line"))
+    worded = _with_words(lines).withColumn("length", F.length("line"))
+    described = worded.withColumn("verbatim", F.col("length") < max(min_chars, 1)).select(
+        *exprs("row_key", "doc_id", "number", "length", "verbatim", "words"),
+        *exprs(line_id="xxhash64(IF(verbatim, written, line))", brief=f"verbatim AND length(written) < {min_chars}"),
     )
-    return materialize(simhashes(described, NARROW_COUNTERS)).where(f"length >= {max(min_chars, 1)}")
+    return materialize(simhashes(described, NARROW_COUNTERS))
 
 
 def _distinct_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -283,11 +292,13 @@ def _in_like_order(line: Column, other: Column) -> Column:
 def _later_occurrences(occurrences: DataFrame, lines: DataFrame, roots: DataFrame) -> DataFrame:
     """For each row that loses lines, their numbers as `removed`."""
     linked = roots.selectExpr("explode(array(node, root)) AS line_id", "root")
-    copied = lines.where("copies > 1").selectExpr("line_id", "line_id AS root")
+    verbatim = occurrences.where("verbatim").groupBy("line_id").agg(*exprs(copies="count(*)"))
+    counted = lines.select("line_id", "copies").union(verbatim)
+    copied = counted.where("copies > 1").selectExpr("line_id", "line_id AS root")
     groups = SparseTable(linked.union(copied).groupBy("line_id").agg(*exprs(root="min(root)")), "line_id")
     repeats = groups.joined_to(occurrences).selectExpr(
-        "root", "struct(doc_id IS NULL AS unnamed, doc_id, row_key, number) AS place"
+        "root", "brief", "struct(doc_id IS NULL AS unnamed, doc_id, row_key, number) AS place"
     )
     firsts = repeats.groupBy("root").agg(*exprs(first="min(place)"))
-    later = lookup(repeats, firsts, "root", provided="place <> first")
+    later = lookup(repeats, firsts, "root", provided="IF(brief, place.row_key <> first.row_key, place <> first)")
     return later.groupBy("place.row_key").agg(*exprs(removed="collect_list(place.number)"))
