@@ -63,15 +63,22 @@ def test_terms_are_generalised_as_far_as_they_disclose(spark, no_broadcasts):
     assert result[0]["sanitised_text"] == "Write to [REMOVED] of marl* at [EMAIL] about tea"
     spans = [(span["kind"], span["start"], span["stop"]) for span in result[0]["spans"]]
     assert spans == [("removed", 9, 17), ("generalised", 21, 29), ("email", 33, 46)]
-    assert result[3]["sanitised_text"] == far_away.replace("q@example.org", "[EMAIL]")
+    assert result[3]["sanitised_text"] == far_away.replace("q@example.org", "[EMAIL]").replace("Marlowby", "marl*")
     assert result[4]["sanitised_text"] == "Zyxel is [EMAIL]"
     assert all(result[n]["sanitised_text"] == result[n]["text"] and not result[n]["spans"] for n in range(7, 67))
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    filler = "and so on " * 20
+    letters = [f"Quorvath {filler}q@example.org {n}" for n in range(2)]
+    result = sanitise(frame(spark, enumerate([*letters, *(f"{filler}{n}" for n in range(30))]))).where("doc_id < 2")
+    assert_same_rows(result.select("sanitised_text"), [(f"[REMOVED] {filler}[EMAIL] {n}",) for n in range(2)])
+
+
 def test_any_kind_of_entity_can_be_protected(spark):
     cases = [f"Florpox needs Zantrel, said {name}. ZANTREL!" for name in ("Ann", "Bob", "Cy")]
     others = [f"A plant needs water, said Ann, Bob and Cy on day {n}." for n in range(20)]
-    kinds, policy = [EntityKind("illness", r"(?i)\bflorpox\b")], DisclosurePolicy(context_words=2, stem_lengths=())
+    kinds, policy = [EntityKind("illness", r"(?i)\bflorpox\b")], DisclosurePolicy(stem_lengths=())
     result = sanitise(frame(spark, enumerate(cases + others)), kinds, policy).where("doc_id = 0").first()
     assert result.sanitised_text == "[ILLNESS] needs [REMOVED], said Ann. [REMOVED]!"
 

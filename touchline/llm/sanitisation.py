@@ -1,8 +1,8 @@
 """Removal of personal data, and of the words that would give it away, with DataFrame functions only.
 
 Patterns find the protected entities: e-mail and IP addresses, card and telephone numbers. Hiding them is not enough
-if a name or a place nearby occurs, across the corpus, with hardly anything else. Following Sánchez and Batet (2016),
-a term t discloses an entity c to the degree
+if a name or a place in the same text occurs, across the corpus, with hardly anything else. Following Sánchez and
+Batet (2016), a term t discloses an entity c to the degree
 
     PMI(c; t) / IC(c) = log(P(c, t) / (P(c) P(t))) / -log P(c),
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs
 from touchline.llm.corpus import unwrapped, workspace, wrapped
-from touchline.llm.spans import find, gaps, let, replace, running
+from touchline.llm.spans import find, replace
 from touchline.llm.sparse_join import SparseTable
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
@@ -87,13 +87,12 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: The share of an entity's information that a term may reveal.
-        context_words: A term comes with an entity if it is among so many words on either side of it.
-        min_support: It must do so in this many different texts. With two, either one can unmask the other.
+        min_support: So many different texts must hold both, however far apart. With two, either one can unmask the
+            other. With one, every word that is rare enough would count as disclosing.
         stem_lengths: The generalisations to try, in order: so many first letters, and an asterisk.
     """
 
     max_disclosure: float = 0.8
-    context_words: int = 12
     min_support: int = 2
     stem_lengths: Sequence[int] = (4, 2)
 
@@ -105,7 +104,7 @@ def sanitise(
 
     A span has a `start` and an exclusive `stop` in code points, a `kind` and a `replacement`. Its kind is that of an
     entity, "generalised" or "removed". Spans are sorted by start; those of different kinds of entity may overlap.
-    A disclosing term is hidden throughout the texts in which it stands near its entity, and nowhere else, so a text
+    A disclosing term is hidden throughout the texts that also hold its entity, and nowhere else, so a text
     without an entity never changes.
 
     A null text stays null and has no spans. Repeated rows count in the probabilities, but only once as support.
@@ -161,31 +160,21 @@ def _forms(word: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _mentioning_texts(docs: DataFrame, kinds: Sequence[EntityKind]) -> DataFrame:
-    """The distinct texts with `entities`, their number of `copies`, and the text with spaces in their place."""
+    """The distinct texts with `entities`, their `copies` and `terms`, and the text with the entities `blanked`."""
     # Through a generator the search runs once; a filter on its result would be given a copy of the expression.
     found = F.filter(F.array(_entities(F.col("text"), kinds)), lambda spans: F.size(spans) > 0)
     texts = docs.select("text", F.explode(found).alias("entities")).groupBy("text", "entities").count()
     blanked = replace(F.col("text"), F.col("entities"), lambda _, length: F.repeat(F.lit(" "), length))
-    return texts.select(*exprs("entities", text_key="xxhash64(text)", copies="count"), blanked.alias("blanked"))
+    terms = F.array_distinct(_words(F.col("text"))).alias("terms")
+    return texts.select(*exprs("entities", text_key="xxhash64(text)", copies="count"), terms, blanked.alias("blanked"))
 
 
 def _contexts(mentioning: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per text, `entity` and `term` near it."""
-    reach = F.lit(policy.context_words)
-
-    def around(words_by_gap: Column) -> Column:
-        before = running(F.transform(F.slice(words_by_gap, 1, F.size("entities")), lambda words: F.size(words)))
-        return let(
-            F.flatten(words_by_gap),
-            lambda words: F.transform(
-                before, lambda n: F.slice(words, n - F.least(n, reach) + 1, F.least(n, reach) + reach)
-            ),
-        )
-
-    nearby = let(F.transform(gaps(F.col("blanked"), F.col("entities")), _words), around)
-    mentions = mentioning.select("text_key", "copies", F.inline(F.arrays_zip(F.col("entities.entity"), nearby)))
-    mentions = mentions.toDF("text_key", "copies", "entity", "terms")
-    return mentions.select("text_key", "copies", "entity", F.explode_outer("terms").alias("term")).distinct()
+    """One row per text, `entity` and `term` anywhere in it, for the entities that enough texts hold."""
+    mentions = mentioning.withColumn("entity", F.explode(F.array_distinct("entities.entity")))
+    supported = mentions.groupBy("entity").count().where(f"count >= {policy.min_support}").select("entity")
+    held = lookup(mentions.select("text_key", "entity"), supported, "entity", "semi")
+    return lookup(held, mentioning.select("text_key", "copies", F.explode_outer("terms").alias("term")), "text_key")
 
 
 def _disclosing_forms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -219,7 +208,7 @@ def _disclosing_forms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePo
 
 
 def _term_spans(mentioning: DataFrame, contexts: DataFrame, risky: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The `term_spans` of each text. A term is generalised past its last form that discloses an entity near it."""
+    """The `term_spans` of each text. A term is generalised past its last form that discloses an entity there."""
     disclosing = lookup(contexts, risky.toDF("entity", "term"), ["entity", "term"], "semi")
     levels = disclosing.select("*", F.posexplode(_forms(F.col("term"), policy)).alias("level", "form"))
     safe = materialize(
