@@ -49,6 +49,16 @@ def test_cross_entropies_equal_the_recursion(spark):
         assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(bits))
 
 
+def test_rare_grams_are_kept_while_the_models_fit(spark):
+    training = ["abc cab " * 100_000, "quiz"]
+    labelled = frame(spark, [(0, text, "x") for text in training], **TYPES)
+    (row,) = train_identifier(labelled, order=3).identify(frame(spark, [(0, "quiz")])).collect()
+    assert row.cross_entropy == pytest.approx(plain_cross_entropy(training, "quiz"))
+    with pytest.warns(UserWarning, match="n-grams exceed 10"):
+        (model,) = train_identifier(labelled, order=3, max_grams=10).models
+    assert len(model[0].grams.keys) == len("abc ")
+
+
 def test_held_out_documents_are_identified_and_kept(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(medium_dir, "documents")}
     rows = document_languages(spark, medium_dir).collect()

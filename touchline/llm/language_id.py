@@ -83,14 +83,15 @@ def train_identifier(
     false_rejections: float = 0.001,
     min_share: float = 2e-6,
     max_languages: int = 500,
+    max_grams: int = 4_000_000,
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang` and a letter. Repeated rows count repeatedly.
 
     Args:
         order: The length of the longest character n-grams.
         false_rejections: The largest share of a language's calibration texts that its limit may reject.
-        min_share, max_languages: They bound the size of the models, which every task receives; see
-            `kneser_ney.estimate`.
+        min_share, max_languages, max_grams: They bound the size of the models, which every task receives. Up to
+            `max_grams` n-grams, of 16 to 32 bytes each, none is dropped; see `kneser_ney.estimate`.
 
     Raises:
         ValueError: If there are more than `max_languages` labels.
@@ -103,8 +104,8 @@ def train_identifier(
             raise ValueError(f"The documents have more than {max_languages} languages.")
         if not languages:
             return LanguageIdentifier(order, [], [], [])
-        models = estimate(counts, languages, order, min_share)
-        trial_models = estimate(counts.where("NOT fold"), languages, order, min_share)
+        models = estimate(counts, languages, order, min_share, max_grams)
+        trial_models = estimate(counts.where("NOT fold"), languages, order, min_share, max_grams)
     scored = labelled.where("fold").select("lang", entropy_column(trial_models, order).alias("entropies"))
     calibrated = _calibrated_limits(scored, languages, false_rejections)
     # Guessing among a language's characters costs this much. It is all there is to go by without calibration texts.
