@@ -1,7 +1,7 @@
 """Removal of lines that recur across a corpus, exactly or nearly, with DataFrame functions only.
 
 Lines are normalised and given a 64-bit SimHash. The hash is cut into blocks; two hashes that differ in few bits must
-agree in some whole blocks, so equi-joins on combinations of blocks find them (Manku et al. 2007). Candidates are
+agree in a whole block, so equi-joins on the blocks find them (Manku et al. 2007; see `hamming`). Candidates are
 verified by edit distance, and of each connected group of lines only the first occurrence stays.
 
 Hashes do most of the travelling. The text of a line is shuffled only if the line has a candidate to be verified.
@@ -20,6 +20,7 @@ from touchline.functions.sql import exprs
 from touchline.llm.components import connected_groups
 from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
 from touchline.llm.edit_distance import within_edits
+from touchline.llm.hamming import close_hashes
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
 from touchline.llm.spans import let
 from touchline.llm.sparse_join import SparseTable
@@ -33,8 +34,6 @@ _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 
 _FEW_LINES = 32
 
-_HASHES_PER_TILE = 256
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -46,10 +45,8 @@ class LineSimilarity:
     Attributes:
         min_chars: Both have so many characters. Shorter lines count as the same only if equal as written.
         blocks, sure_bits: Their SimHashes agree in `blocks - sure_bits` of the `blocks` blocks, as any two do that
-            differ in `sure_bits` bits at most. By default that is every pair within `max_bits`. Eleven blocks give
-            11 keys, one of which a fifth of all pairs share; twelve give 66 keys, shared by one pair in 25. So the
-            comparisons of hashes grow with the square of the number of distinct lines of like length.
-        max_bits: Their SimHashes differ in so many bits at most.
+            differ in `sure_bits` bits at most. By default that is every pair within `max_bits`.
+        max_bits: Their SimHashes differ in so many bits at most. The cost of the search rises steeply with it.
         min_similarity: One minus their edit distance over the greater length is at least this.
     """
 
@@ -187,18 +184,14 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
 
     leaders, size = measured(_crowd_leaders(placed), "count(*) AS leaders")
     if size["leaders"]:
-        facing = _facing(_tiles(placed, similarity), _tiles(leaders, similarity), "band - 1, band, band + 1")
         nearest = "min_by(other, struct(bit_count(line.simhash ^ other.simhash), other.line_id))"
-        chosen = _close_pairs(facing, placed, leaders, similarity).groupBy("line")
+        chosen = _close_pairs(placed, similarity, leaders).groupBy("line")
         chosen = chosen.agg(*exprs(others=f"array(min(other), {nearest})"))
         roots = connected_groups(links(chosen.selectExpr("line", "explode(others) AS other")))
         crowds = roots.selectExpr("explode(array(node, root)) AS line_id", "root AS crowd").distinct()
         placed = materialize(lookup(banded, crowds, "line_id", "left").fillna(0, ["crowd"]))
 
-    tiles = _tiles(placed, similarity)
-    in_order = "array(band, crowd, part) <= array(other_band, other_crowd, other_part)"
-    facing = _facing(tiles, tiles, "band, band + 1").where(f"{in_order} AND (crowd = 0 OR crowd <> other_crowd)")
-    return connected_groups(links(_close_pairs(facing, placed, placed, similarity)).union(roots))
+    return connected_groups(links(_close_pairs(placed, similarity)).union(roots))
 
 
 def _buckets(masks: list[int]) -> str:
@@ -215,36 +208,15 @@ def _crowd_leaders(lines: DataFrame) -> DataFrame:
     return firsts.select("line.*").distinct()
 
 
-def _tiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct `hashes` of each `bucket`, `band` and `crowd`, in as many parts as keep the lists short."""
-    key = ["bucket", "band", "crowd"]
-    keyed = lines.select("simhash", "band", "crowd").distinct().selectExpr("*", _buckets(similarity.key_masks))
-    split = keyed.groupBy(*key).agg(*exprs(parts=f"ceil(count(*) / {_HASHES_PER_TILE})")).where("parts > 1")
-    dealt = lookup(keyed, side_table(split), key, "left").withColumn("part", F.expr("pmod(simhash, nvl(parts, 1))"))
-    return materialize(dealt.groupBy(*key, "part").agg(*exprs(hashes="collect_list(simhash)")))
-
-
-def _facing(tiles: DataFrame, others: DataFrame, bands: str) -> DataFrame:
-    """Each tile beside the other tiles of its bucket in some `bands`. Their columns are named `other_...`."""
-    others = others.toDF(*(name if name == "bucket" else f"other_{name}" for name in others.columns))
-    return lookup(tiles.selectExpr("*", f"explode(array({bands})) AS other_band"), others, ["bucket", "other_band"])
-
-
-def _close_pairs(facing: DataFrame, lines: DataFrame, others: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs (`line`, `other`) of facing tiles whose hashes and lengths allow a link.
-
-    Nearly all pairs share their bucket by chance. They are dropped in the loop that forms them, and never shuffled.
-    """
+def _close_pairs(lines: DataFrame, similarity: LineSimilarity, others: DataFrame | None = None) -> DataFrame:
+    """The pairs (`line`, `other`) whose hashes and lengths allow a link. For `others`, see `close_hashes`."""
     key = ["simhash", "band", "crowd"]
     other_key = [f"other_{name}" for name in key]
-    pairs = (
-        facing.withColumn("simhash", F.explode("hashes"))
-        .withColumn("other_simhash", F.explode("other_hashes"))
-        .where(f"bit_count(simhash ^ other_simhash) <= {similarity.max_bits}")
-        .select(*key, *other_key)
-        .distinct()
-    )
-    for side, names, end in ((lines, key, "line"), (others, other_key, "other")):
+    share_key = " OR ".join(f"((simhash ^ other_simhash) & {mask}L) = 0" for mask in similarity.key_masks)
+    pairs = materialize(close_hashes(lines, similarity.max_bits, others))
+    if similarity.sure_bits < similarity.max_bits:
+        pairs = pairs.where(share_key)
+    for side, names, end in ((lines, key, "line"), (lines if others is None else others, other_key, "other")):
         pairs = lookup(pairs, side.selectExpr(*key, "struct(line_id, simhash, length)").toDF(*names, end), names)
     return pairs.select("line", "other").where(_may_match(similarity))
 
