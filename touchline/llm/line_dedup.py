@@ -171,11 +171,13 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
     no link that would join two groups is missed.
     """
 
-    def links(candidates: DataFrame) -> DataFrame:
-        candidates = materialize(candidates)
-        ends = candidates.selectExpr("explode(array(line.line_id, other.line_id)) AS line_id").distinct()
+    def links(pairs: DataFrame) -> DataFrame:
+        ids = "line.line_id, other.line_id"
+        columns = exprs(source=f"greatest({ids})", target=f"least({ids})", allowance=_allowance(similarity))
+        candidates = materialize(pairs.select(*columns).distinct())
+        ends = candidates.selectExpr("explode(array(source, target)) AS line_id").distinct()
         needed = SparseTable(ends, "line_id").joined_to(lines, "semi")
-        return _verified(candidates, materialize(_read_lines(docs, needed).select("line_id", "line")), similarity)
+        return _spanning(candidates, materialize(_read_lines(docs, needed).select("line_id", "line")), similarity)
 
     # The lengths of similar lines lie in one band or in neighbouring ones.
     band_width = 1e-6 - math.log(max(similarity.min_similarity, 1e-12))
@@ -234,11 +236,22 @@ def _may_match(similarity: LineSimilarity) -> str:
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links (`source`, `target`) among candidate pairs (`line`, `other`)."""
-    ends = "line.line_id, other.line_id"
-    columns = exprs(source=f"greatest({ends})", target=f"least({ends})", allowance=_allowance(similarity))
-    pairs = candidates.select(*columns).distinct()
+def _spanning(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Enough of the links among candidate pairs to connect all that they connect.
+
+    Each `source` is tried with its first `target`. Other pairs are verified only if those links leave them apart.
+    """
+    first = candidates.groupBy("source").agg(*exprs(target="min(target)", allowance="min_by(allowance, target)"))
+    roots = connected_groups(_verified(first, texts, similarity))
+    rest = candidates.join(first, ["source", "target"], "anti")
+    for end in ("source", "target"):
+        rest = lookup(rest, roots.toDF(end, f"{end}_root"), end, "left")
+    apart = rest.where("nvl(source_root, source) <> nvl(target_root, target)").select(*candidates.columns)
+    return _verified(materialize(apart), texts, similarity).union(roots)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links among pairs (`source`, `target`), each of which has its `allowance` of edits."""
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
     line, other = F.col("source_line"), F.col("target_line")
