@@ -54,9 +54,26 @@ def test_rare_grams_are_kept_while_the_models_fit(spark):
     labelled = frame(spark, [(0, text, "x") for text in training], **TYPES)
     (row,) = train_identifier(labelled, order=3).identify(frame(spark, [(0, "quiz")])).collect()
     assert row.cross_entropy == pytest.approx(plain_cross_entropy(training, "quiz"))
-    with pytest.warns(UserWarning, match="n-grams exceed 10"):
-        (model,) = train_identifier(labelled, order=3, max_grams=10).models
-    assert len(model[0].grams.keys) == len("abc ")
+    beyond = train_identifier(labelled, order=3, max_grams=10)
+    (row,) = beyond.identify(frame(spark, [(0, "quiz")])).collect()
+    assert row.cross_entropy == pytest.approx(plain_cross_entropy(training, "quiz"))
+    assert beyond.models.shares.where("length(gram) = 1").count() == len("abc quiz")
+
+
+def test_verdicts_do_not_depend_on_whether_the_models_fit(spark):
+    rng = Random(3)
+    alphabets = {"x": "abcé", "y": "cde語𐐨"}
+    training = [(0, prose(rng, 20, letters), lang) for lang, letters in alphabets.items() for _ in range(40)]
+    labelled = frame(spark, [*training, (0, "abc cab " * 100_000, "x"), (0, "quiz", "x")], **TYPES)
+    texts = ["quiz", "Abba, 12 CAB!", prose(rng, 30, alphabets["y"]), prose(rng, 30, "klmno"), None, "", "12"]
+    docs = frame(spark, [*enumerate(texts), (0, "quiz")])
+    held, joined = (
+        train_identifier(labelled, max_grams=most).identify(docs).orderBy("doc_id").collect() for most in (10**6, 10)
+    )
+    for name in ("doc_id", "text", "lang_pred", "rejected"):
+        assert [row[name] for row in joined] == [row[name] for row in held]
+    for name in ("score", "cross_entropy"):
+        assert [row[name] or 0 for row in joined] == pytest.approx([row[name] or 0 for row in held], rel=1e-9)
 
 
 def test_held_out_documents_are_identified_and_kept(spark, medium_dir):

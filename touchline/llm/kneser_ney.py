@@ -1,12 +1,13 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman 1998), counted by Spark and kept in sorted hash arrays.
 
 A text is modelled as its words in lower case, each followed by one space. Digits and punctuation only separate words.
+
+No n-gram is ever dropped. Models too large for every task to hold stay in a table, and texts are joined with that.
 """
 
 from __future__ import annotations
 
 import sys
-import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import exprs
+from touchline.functions.sql import exprs, sums
 from touchline.llm.batches import LETTER, MARK, TEXT_BYTES, characters, mix, per_text, ranges, slices, window_hashes
-from touchline.operators.joins import broadcast_if_few
+from touchline.llm.corpus import workspace
+from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize, measured
 
 # Each distinct n-gram of a slice is looked up once, so slices are larger here than elsewhere.
@@ -147,14 +149,20 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return materialize(partial.groupBy("lang", "fold", "gram").agg(*exprs(seen="sum(seen)")))
 
 
-def estimate(counts: DataFrame, languages: Sequence[str], order: int, min_share: float, max_grams: int) -> list[Model]:
-    """A model for each of the languages of `count_grams`.
+class Estimate(NamedTuple):
+    """The models of some languages, as a table of the discounted probability, or `share`, of each `lang` and `gram`."""
 
-    The highest order rests on the counts, and each lower one on the number of different characters that precede an
-    n-gram. All n-grams enter these sums, and all are stored if the models have `max_grams` at most between them.
+    shares: DataFrame
+    size: int
+    languages: Sequence[str]
+    order: int
+
+
+def estimate(counts: DataFrame, languages: Sequence[str], order: int) -> Estimate:
+    """A model for each of the languages of `count_grams`, with all its n-grams.
 
-    Beyond that, with a warning, only those are stored that make up `min_share` of their language's text, at most
-    1 / `min_share` per order, and the probability of the rest falls to the next lower order.
+    The highest order rests on the counts, and each lower one on the number of different characters that precede an
+    n-gram.
     """
     endings = (
         counts.selectExpr("lang", "seen", f"explode(transform(sequence(1, {order}), n -> right(gram, n))) AS gram")
@@ -168,11 +176,12 @@ def estimate(counts: DataFrame, languages: Sequence[str], order: int, min_share:
     context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
     shares = weighted.withColumn("share", (F.col("weight") - _DISCOUNT) / F.sum("weight").over(context))
     stored, size = measured(shares, "count(*) AS grams")
-    if size["grams"] > max_grams and min_share > 0:
-        warnings.warn(f"{size['grams']} n-grams exceed {max_grams}; dropping shares below {min_share}.", stacklevel=2)
-        totals = broadcast_if_few(counts.groupBy("lang").agg(*exprs(total="sum(seen)")), len(languages))
-        stored = stored.join(totals, "lang").where(f"seen >= {min_share}D * total")
-    table = stored.select("lang", "gram", "share", F.length("gram").alias("length")).toArrow().sort_by("gram")
+    return Estimate(stored.select("lang", "gram", "share"), size["grams"], languages, order)
+
+
+def in_memory(models: Estimate) -> list[Model]:
+    """The models as hash arrays, of 16 to 32 bytes per n-gram."""
+    table = models.shares.withColumn("length", F.length("gram")).toArrow().sort_by("gram")
 
     def level(language: str, length: int) -> Level:
         rows = table.filter(pc.and_(pc.equal(table["lang"], language), pc.equal(table["length"], length)))
@@ -180,4 +189,51 @@ def estimate(counts: DataFrame, languages: Sequence[str], order: int, min_share:
         share = rows["share"].to_numpy()
         return Level(_sums_by_row(grams, share), _sums_by_row(grams[:, :-1], share))
 
-    return [[level(language, length) for length in range(1, order + 1)] for language in languages]
+    return [[level(language, length) for length in range(1, models.order + 1)] for language in models.languages]
+
+
+def with_entropies(rows: DataFrame, models: Estimate) -> DataFrame:
+    """Add the `cross_entropies` of `text` as the array `entropies`, and its number of `places`, by joins alone."""
+    keyed = rows.withColumn("text_key", F.expr(f"unhex(md5({TEXT_BYTES}))"))
+    with workspace(rows.sparkSession) as keep:
+        grams = materialize(_grams_by_text(keyed.select("text_key", "text").distinct(), models.order))
+        numbers = range(len(models.languages))
+        means = ", ".join(f"sum(seen * bits[{number}]) / sum(seen)" for number in numbers)
+        priced = lookup(grams, _bits(materialize(grams.select("gram").distinct()), models), "gram")
+        scores = keep(priced.groupBy("text_key").agg(*exprs(entropies=f"array({means})", places="sum(seen)")))
+    return lookup(keyed, scores, "text_key", "left").selectExpr(
+        *rows.columns, f"nvl(entropies, array_repeat(0D, {len(numbers)})) AS entropies", "nvl(places, 0L) AS places"
+    )
+
+
+def _grams_by_text(texts: DataFrame, order: int) -> DataFrame:
+    """How often each `gram` is `seen` in the `text` of each `text_key`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], SLICE_BYTES):
+                grams = grams_of(batch["text"][rows], order)
+                strings = pa.array(grams.distinct.view(f"<U{order}").ravel(), pa.string())
+                owners = np.repeat(np.arange(len(grams.places)), grams.places)
+                pairs, seen = np.unique(owners * len(strings) + grams.at_place, return_counts=True)
+                owner, gram = np.divmod(pairs, max(len(strings), 1))
+                keys = batch["text_key"][rows].take(owner)
+                yield pa.record_batch({"text_key": keys, "gram": strings.take(gram), "seen": seen})
+
+    columns = texts.selectExpr("text_key", f"{TEXT_BYTES} AS text")
+    return columns.mapInArrow(count, "text_key binary, gram string, seen long")
+
+
+def _bits(grams: DataFrame, models: Estimate) -> DataFrame:
+    """The `bits` that the last character of each `gram` costs, under each of the models."""
+    shares = models.shares.toDF("lang", "ending", "share")
+    contexts = shares.groupBy(*exprs("lang", context="left(ending, length(ending) - 1)")).agg(*sums(taken="share"))
+    rows = grams.select("gram", F.posexplode(F.lit(list(models.languages))).alias("model", "lang"))
+    rows = rows.withColumn("chance", F.lit(_UNIFORM))
+    for length in range(1, models.order + 1):
+        ending = f"right(gram, {length})"
+        rows = rows.selectExpr("*", f"{ending} AS ending", f"left({ending}, {length - 1}) AS context")
+        rows = lookup(lookup(rows, contexts, ["lang", "context"], "left"), shares, ["lang", "ending"], "left")
+        rows = rows.selectExpr("gram", "model", "lang", "chance * (1 - nvl(taken, 0)) + nvl(share, 0) AS chance")
+    bits = f"struct(model, -log2(greatest(chance, {sys.float_info.min}D)) AS bits)"
+    return rows.groupBy("gram").agg(*exprs(bits=f"sort_array(collect_list({bits})).bits"))
