@@ -110,3 +110,10 @@ def test_without_labels_every_text_is_undetermined(spark):
     docs = frame(spark, [(1, "some words", None)], **TYPES)
     (row,) = train_identifier(docs).identify(docs).collect()
     assert (row.lang_pred, row.score, row.cross_entropy, row.rejected) == ("und", 0, None, True)
+
+
+def test_the_same_documents_are_kept_when_the_models_stay_in_a_table(spark):
+    labelled = frame(spark, [(0, "abc cab " * 1_000_000, "x"), (0, "quiz " * 10, "x")], **TYPES)
+    docs = frame(spark, enumerate(["quiz " * 50, "abc cab " * 20, "klm nop", None]))
+    kept = train_identifier(labelled, max_grams=10).drop_rejected(with_clashing_columns(docs, "text_key", "places"))
+    assert sorted(row["doc_id"] for row in passed_through(kept)) == [0, 1]
