@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from touchline.operators.limits import task_count
+from touchline.session import overridden
 from touchline.sources.scratch import measured, step_keeper
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,26 @@ def solve_fixed_point(
         ArithmeticError: If `max_steps` do not get that close, or three times as many steps as make a stall bring
             no progress at all.
     """
+    # Only a plan that is not adaptive tells its checkpoint how it is partitioned. The arrays of earlier results then
+    # stay in place from step to step, and just the new values are shuffled to them.
+    partitions = task_count(start.sparkSession, start.count())
+    in_place = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    with overridden(start.sparkSession, in_place):
+        return _iterate(start, step, key, tolerance, max_steps, stall_tolerance)
+
+
+def _iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    tolerance: float,
+    max_steps: int,
+    stall_tolerance: float,
+) -> DataFrame:
     state = start.selectExpr(*key, "array(value) AS results", "CAST(array() AS ARRAY<DOUBLE>) AS residuals")
     weights = np.ones(1)
     products = np.zeros((0, 0))
