@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import utc_day
 from touchline.functions.names import are_alike, is_abbreviated, name_words, side_markers, spelling_variants
 from touchline.functions.sql import exprs
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shortlist
 from touchline.operators.merge import earliest
 from touchline.operators.sides import sides
 from touchline.schema import League
@@ -153,8 +153,15 @@ def _compare_names(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _of_paired_teams(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose `team_id` is on either side of a pair."""
+    teams = pairs.selectExpr("explode(array(team_id, original_id)) AS team_id").distinct()
+    return lookup(rows, shortlist(teams), "team_id", "semi")
+
+
 def _shared_circles(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The seasons and the opponents that the two teams of each pair have in common, and their weight."""
+    members = materialize(_of_paired_teams(members, pairs))
     own = lookup(members, pairs, "team_id")
     shared = lookup(own, members.withColumnRenamed("team_id", "original_id"), ["original_id", *_CIRCLE], "semi")
     totals = {"shared_seasons": "count_if(is_season)", "shared_opponents": "count_if(NOT is_season)"}
@@ -163,7 +170,8 @@ def _shared_circles(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _clashing(pairs: DataFrame, fixtures: DataFrame) -> DataFrame:
     """The pairs with too many days on which both play, and not in one fixture entered twice."""
-    days = fixtures.groupBy(*exprs("team_id", day=utc_day("utc_date"))).agg(*exprs(opponent="min(opponent_id)"))
+    played = _of_paired_teams(fixtures.selectExpr("team_id", "opponent_id", f"{utc_day('utc_date')} AS day"), pairs)
+    days = materialize(played.groupBy("team_id", "day").agg(*exprs(opponent="min(opponent_id)")))
     theirs = days.toDF("original_id", "day", "theirs")
     clashes = lookup(lookup(days, pairs, "team_id"), theirs, ["original_id", "day"], "semi", "opponent <> theirs")
     return clashes.groupBy(*_PAIR).count().where(f"count > {TOLERATED_CLASHES}")
