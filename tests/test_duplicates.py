@@ -7,6 +7,7 @@ from random import Random
 
 from tests.builders import START, match, read_rows, season, write_folder
 from tests.comparison import assert_same_rows, tuples
+from tests.work_done import stages_run
 from touchline.jobs import archive
 from touchline.models import duplicates
 from touchline.schema import ARCHIVED_TABLES
@@ -193,3 +194,11 @@ def test_the_backfill_query_drops_the_archived_teams_that_detection_names(spark,
     assert dropped and sum(team.merged_ids for team in teams) == len(dropped)
     remaining = stored | archived - dropped
     assert {team.team_id: team.is_new for team in teams} == {key: key not in stored for key in remaining}
+
+
+def test_the_words_of_each_circle_are_shuffled_once(spark, no_broadcasts):
+    words = spark.range(4000).selectExpr("id % 100 AS team_id", "string(id) AS word")
+    members = spark.range(2000).selectExpr("id % 100 AS team_id", "id < 500 AS is_season", "id div 5 AS circle_id")
+    with stages_run(spark) as stages:
+        assert not duplicates._candidates(words, members.selectExpr("*", "1D AS weight"), 0.1).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * 40 * 2000

@@ -117,16 +117,27 @@ def _candidates(words: DataFrame, members: DataFrame, least_overlap: float) -> D
         "sum(mass) OVER (PARTITION BY team_id ORDER BY weight) AS up_to_here",
         "sum(mass) OVER (PARTITION BY team_id) AS total",
     ).where(f"up_to_here / greatest(total, 1) >= {least_overlap - 1e-6}D")
-    probes = lookup(lookup(members, searched, ["team_id", "weight"], "semi"), signed, "team_id")
-    index = lookup(members, signed, "team_id").selectExpr("variant", *_CIRCLE, "team_id AS found")
-    found = lookup(probes, index, ["variant", *_CIRCLE], provided="team_id <> found")
+    searched = searched.selectExpr("team_id", "weight", "true AS searches")
+    marked = materialize(lookup(members, searched, ["team_id", "weight"], "left").drop("weight"))
+    in_reach = lookup(marked, marked.where("searches").select(*_CIRCLE).distinct(), _CIRCLE, "semi")
+
+    # No column is renamed before the join, so that its two sides share one shuffle.
+    index = lookup(in_reach, signed, "team_id")
+    found = (
+        index.alias("own")
+        .join(index.alias("other").hint("merge"), ["variant", *_CIRCLE])
+        .where("own.team_id < other.team_id AND (own.searches OR other.searches)")
+        .selectExpr("own.team_id", "other.team_id AS found")
+    )
     return found.selectExpr("stack(2, team_id, found, found, team_id) AS (team_id, original_id)").distinct()
 
 
 def _compare_names(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs whose original is the senior, with their names and `name_similarity`."""
-    both = lookup(pairs, profiles.toDF("team_id", "own"), "team_id")
-    both = lookup(both, profiles.toDF("original_id", "other"), "original_id").where("other.seniority < own.seniority")
+    """Of pairs in both orders, those whose original is the senior, with their names and `name_similarity`."""
+    both = lookup(pairs.where("original_id < team_id"), profiles.toDF("team_id", "higher"), "team_id")
+    both = lookup(both, profiles.toDF("original_id", "lower"), "original_id")
+    orders = "struct(higher AS own, lower AS other), struct(lower AS own, higher AS other)"
+    both = both.selectExpr(f"inline(array(IF(lower.seniority < higher.seniority, {orders})))")
     total = "aggregate({}, 0D, (total, amount) -> total + amount)".format
     for side, facing in (("own", "other.words"), ("other", "own.words")):
         has_alike = f"exists({facing}, facing -> {are_alike('word', 'facing')})"
@@ -144,7 +155,8 @@ def _compare_names(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         * IF({has_other_labels}, {OTHER_LABELS_FACTOR}D, 1)
         * IF({side_markers("own.words")} = {side_markers("other.words")}, 1, 0)"""
     return both.selectExpr(
-        *_PAIR,
+        "own.seniority.team_id AS team_id",
+        "other.seniority.team_id AS original_id",
         "own.name AS team_name",
         "other.name AS original_name",
         "other.seniority AS original_seniority",
