@@ -15,10 +15,12 @@ from touchline.functions.numbers import percentage, rounded_ratio
 from touchline.functions.results import HAS_SCORE, IS_FINISHED, TOTAL_GOALS
 from touchline.functions.sql import exprs, sums
 from touchline.operators.joins import union_all
+from touchline.operators.limits import task_count
 from touchline.operators.ordering import number_all
 from touchline.operators.sides import sides
 from touchline.plans.marts import with_competition_id
 from touchline.schema import League
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_stored
 
 
@@ -108,33 +110,47 @@ def matchdays_by_goals(league: League) -> DataFrame:
 def totals_at_every_level(league: League) -> DataFrame:
     """Match, outcome, goal and team counts for everything, and per competition, season and matchday."""
     levels = ("competition_id", "season_id", "matchday")
-    # Both sides are needed to count teams; each match is counted on its home side.
     measures = {
-        "match_count": "count_if(at_home)",
-        "home_wins": "count_if(at_home AND win = 1)",
-        "draws": "count_if(at_home AND draw = 1)",
-        "away_wins": "count_if(at_home AND loss = 1)",
-        "total_goals": "sum(IF(at_home, coalesce(goals, 0), 0))",
+        "match_count": "count(*)",
+        "home_wins": "count_if(winner = 'HOME_TEAM')",
+        "draws": "count_if(winner = 'DRAW')",
+        "away_wins": "count_if(winner = 'AWAY_TEAM')",
+        "total_goals": f"sum(coalesce({TOTAL_GOALS}, 0))",
     }
-    played = sides(league.matches.where(IS_FINISHED), "season_id", "matchday", f"{TOTAL_GOALS} AS goals")
-    matchdays = played.groupBy("season_id", "matchday").agg(*exprs(teams="count(DISTINCT team_id)", **measures))
-    # Team counts do not add up, so the levels above a matchday count the seasons' teams instead.
-    entrants = played.select("season_id", "team_id").distinct()
+    played = league.matches.where(IS_FINISHED)
+    tasks = task_count(played.sparkSession, league.matches.count())
+    matchdays = with_competition_id(played.groupBy("season_id", "matchday").agg(*exprs(**measures)), league)
+    level = "decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all')"
+    totals = matchdays.repartition(tasks, "season_id").rollup(*levels).agg(*sums(*measures), *exprs(level=level))
+
+    # Team counts do not add up, so each level counts for itself.
+    entrants = materialize(with_competition_id(_matchdays_by_team(played), league))
+    appearances = (
+        entrants.repartitionByRange(tasks, "season_id", "team_id")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(matchdays, bit) = 1")
+        .withColumn("matchday", F.expr("first_matchday + bit"))
+    )
+    team_counts = [appearances.groupBy(*levels).agg(*exprs(team_count="count(team_id)", level="'matchday'"))]
+    for depth, name in enumerate(("all", "competition", "season")):
+        counted = exprs(team_count="count(DISTINCT team_id)", level=f"'{name}'")
+        team_counts.append(entrants.groupBy(*levels[:depth]).agg(*counted))
     return (
-        with_competition_id(union_all([matchdays, entrants]), league)
-        .rollup(*levels)
-        .agg(
-            *sums(*measures),
-            *exprs(
-                level="decode(grouping_id(), 0, 'matchday', 1, 'season', 3, 'competition', 'all')",
-                team_count="IF(grouping_id() = 0, sum(teams), count(DISTINCT team_id))",
-            ),
-        )
-        .selectExpr("level", *levels, *measures, "team_count")
+        union_all([totals, *team_counts])
+        .repartition(tasks, "level", *levels)
+        .groupBy("level", *levels)
+        .agg(*sums(*measures, "team_count"))
         .where("match_count > 0")
     )
 
 
+def _matchdays_by_team(matches: DataFrame) -> DataFrame:
+    """The `matchdays` on which each team plays in a season, as the bits of one number for 64 from `first_matchday`."""
+    key = exprs("season_id", "team_id", first_matchday="matchday & ~63")
+    bits = exprs(matchdays="bit_or(shiftleft(1L, nvl(matchday, 0) & 63))")
+    return sides(matches, "season_id", "matchday").groupBy(*key).agg(*bits)
+
+
 def scorelines(league: League) -> DataFrame:
     """Each final score's count, share and rank within its competition. Equally frequent scores share a rank."""
     scored = league.matches.where(f"{IS_FINISHED} AND {HAS_SCORE}")
