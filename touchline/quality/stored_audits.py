@@ -8,9 +8,11 @@ from touchline.functions.results import HAS_SCORE, HOME_MARGIN, IS_FINISHED
 from touchline.functions.sql import exprs, names_where, one_of
 from touchline.operators.constraints import SUBJECT, own_id, references, statements, unclean_rows, unique_value
 from touchline.operators.joins import lookup, shortlist, union_all
+from touchline.operators.limits import task_count
 from touchline.operators.sides import sides
 from touchline.quality.data_tests import ACCEPTED_VALUES
 from touchline.schema import KNOWN_STATUSES, MATCHES, TABLES, League, Table
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_feeds, read_stored
 
 _WINNER_BY_SCORE = f"decode(CAST(sign({HOME_MARGIN}) AS INT), 1, 'HOME_TEAM', -1, 'AWAY_TEAM', 0, 'DRAW')"
@@ -97,12 +99,18 @@ def schedule_coverage(league: League) -> DataFrame:
     """Each season's matches against a full home-and-away schedule of its roster.
 
     The expected pairings are only counted, never listed, so a very large roster costs no more than its matches.
+    Matches are joined with the few teams that play off the roster, not with the roster itself.
     """
-    pairings = league.matches.groupBy("season_id", "home_team_id", "away_team_id").count()
+    entry, pairing = ["season_id", "team_id"], ["season_id", "home_team_id", "away_team_id"]
+    playing = materialize(sides(league.matches, "season_id").select(*entry).distinct())
+    # A roster compresses too well for the size of its files to justify a broadcast.
+    outsiders = shortlist(playing.join(league.season_teams.hint("merge"), entry, "anti"))
+    tasks = task_count(playing.sparkSession, league.matches.count())
+    pairings = league.matches.repartition(tasks, *pairing).groupBy(*pairing).count()
     for side in ("home", "away"):
-        roster = league.roster.selectExpr("season_id", f"team_id AS {side}_team_id", f"true AS {side}_entered")
-        pairings = lookup(pairings, roster, ["season_id", f"{side}_team_id"], "left")
-    proper = "home_entered AND away_entered AND home_team_id <> away_team_id"
+        outside = outsiders.selectExpr("season_id", f"team_id AS {side}_team_id", f"true AS {side}_outside")
+        pairings = lookup(pairings, outside, ["season_id", f"{side}_team_id"], "left")
+    proper = "home_outside IS NULL AND away_outside IS NULL AND home_team_id <> away_team_id"
     played = pairings.groupBy("season_id").agg(
         *exprs(
             f"count_if({proper}) AS covered_pairings",
