@@ -117,3 +117,12 @@ def test_the_same_documents_are_kept_when_the_models_stay_in_a_table(spark):
     docs = frame(spark, enumerate(["quiz " * 50, "abc cab " * 20, "klm nop", None]))
     kept = train_identifier(labelled, max_grams=10).drop_rejected(with_clashing_columns(docs, "places"))
     assert sorted(row["doc_id"] for row in passed_through(kept)) == [0, 1]
+
+
+def test_scores_and_ties_are_exactly_the_same_when_the_models_stay_in_a_table(spark):
+    rng = Random(4)
+    shared = [prose(rng, 40, "abcdefg") for _ in range(40)]
+    labelled = frame(spark, [(0, text, lang) for text in shared for lang in ("second", "first")], **TYPES)
+    docs = frame(spark, enumerate(prose(rng, 30, "abcdefgh") for _ in range(200)))
+    held, joined = (set(train_identifier(labelled, max_grams=most).identify(docs).collect()) for most in (10**6, 10))
+    assert (len(joined - held), sum(row.lang_pred != "first" for row in joined), len(joined)) == (0, 0, 200)

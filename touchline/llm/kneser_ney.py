@@ -3,6 +3,8 @@
 A text is modelled as its words in lower case, each followed by one space. Digits and punctuation only separate words.
 
 No n-gram is ever dropped. Models too large for every task to hold stay in a table, and texts are joined with that.
+Both ways give the same numbers to the last bit: they share their arithmetic, and all that they add up in an order
+of their own is whole numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import exprs, sums
+from touchline.functions.sql import exprs
 from touchline.llm.batches import LETTER, MARK, TEXT_BYTES, characters, mix, per_text, ranges, slices, window_hashes
 from touchline.llm.corpus import workspace
 from touchline.operators.joins import lookup
@@ -29,6 +31,9 @@ SLICE_BYTES = 1 << 19
 _DISCOUNT = 0.75
 _UNIFORM = 1 / (sys.maxunicode + 1)
 
+# The cost of a character is a whole number of these parts of a bit.
+_UNITS_PER_BIT = 1 << 28
+
 
 class Grams(NamedTuple):
     """The n-grams of some texts.
@@ -84,9 +89,9 @@ class HashArray(NamedTuple):
         return self.values[slots] * (self.keys[slots] == keys)
 
 
-def _sums_by_row(grams: np.ndarray, values: np.ndarray) -> HashArray:
-    keys, which = np.unique(_row_hashes(grams), return_inverse=True)
-    return HashArray(keys, np.bincount(which, values))
+def _by_row(grams: np.ndarray, values: np.ndarray) -> HashArray:
+    keys, first = np.unique(_row_hashes(grams), return_index=True)
+    return HashArray(keys, values[first])
 
 
 class Level(NamedTuple):
@@ -102,6 +107,10 @@ class Level(NamedTuple):
 Model = Sequence[Level]
 
 
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log2(np.maximum(probabilities, sys.float_info.min)) * _UNITS_PER_BIT).astype(np.int64)
+
+
 def cross_entropies(models: Sequence[Model], grams: Grams) -> np.ndarray:
     """The bits per character of each text (row) under each model (column); 0 for a text without a letter."""
     order = grams.distinct.shape[1]
@@ -117,9 +126,9 @@ def cross_entropies(models: Sequence[Model], grams: Grams) -> np.ndarray:
     lettered = grams.places > 0
     starts = (np.cumsum(grams.places) - grams.places)[lettered]
     entropies = np.zeros((len(lettered), len(models)))
-    for column, bits in enumerate(-np.log2(np.maximum(probabilities, sys.float_info.min))):
-        entropies[lettered, column] = np.add.reduceat(bits[grams.at_place], starts) / grams.places[lettered]
-    return entropies
+    for column, costs in enumerate(_costs(probabilities)):
+        entropies[lettered, column] = np.add.reduceat(costs[grams.at_place], starts) / grams.places[lettered]
+    return entropies / _UNITS_PER_BIT
 
 
 def entropy_column(models: Sequence[Model], order: int) -> Column:
@@ -150,7 +159,10 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 class Estimate(NamedTuple):
-    """The models of some languages, as a table of the discounted probability, or `share`, of each `lang` and `gram`."""
+    """The models of some languages, as a table of the discounted probability, or `share`, of each `lang` and `gram`.
+
+    `taken` is the sum of the shares of all n-grams with the same context.
+    """
 
     shares: DataFrame
     size: int
@@ -174,9 +186,12 @@ def estimate(counts: DataFrame, languages: Sequence[str], order: int) -> Estimat
     weighted = endings.where(f"length(gram) = {order}").withColumn("weight", F.col("seen")).unionByName(lower_orders)
     # A context has at most one row for each character.
     context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
-    shares = weighted.withColumn("share", (F.col("weight") - _DISCOUNT) / F.sum("weight").over(context))
+    total, followers = F.sum("weight").over(context), F.count("*").over(context)
+    shares = weighted.withColumns(
+        {"share": (F.col("weight") - _DISCOUNT) / total, "taken": (total - followers * _DISCOUNT) / total}
+    )
     stored, size = measured(shares, "count(*) AS grams")
-    return Estimate(stored.select("lang", "gram", "share"), size["grams"], languages, order)
+    return Estimate(stored.select("lang", "gram", "share", "taken"), size["grams"], languages, order)
 
 
 def in_memory(models: Estimate) -> list[Model]:
@@ -186,8 +201,7 @@ def in_memory(models: Estimate) -> list[Model]:
     def level(language: str, length: int) -> Level:
         rows = table.filter(pc.and_(pc.equal(table["lang"], language), pc.equal(table["length"], length)))
         grams = np.array(rows["gram"].to_pylist(), f"<U{length}").view(np.uint32).reshape(-1, length)
-        share = rows["share"].to_numpy()
-        return Level(_sums_by_row(grams, share), _sums_by_row(grams[:, :-1], share))
+        return Level(_by_row(grams, rows["share"].to_numpy()), _by_row(grams[:, :-1], rows["taken"].to_numpy()))
 
     return [[level(language, length) for length in range(1, models.order + 1)] for language in models.languages]
 
@@ -198,8 +212,8 @@ def with_entropies(rows: DataFrame, models: Estimate) -> DataFrame:
     with workspace(rows.sparkSession) as keep:
         grams = materialize(_grams_by_text(keyed.select("text_key", "text").distinct(), models.order))
         numbers = range(len(models.languages))
-        means = ", ".join(f"sum(seen * bits[{number}]) / sum(seen)" for number in numbers)
-        priced = lookup(grams, _bits(materialize(grams.select("gram").distinct()), models), "gram")
+        means = ", ".join(f"sum(seen * costs[{number}]) / sum(seen) / {_UNITS_PER_BIT}" for number in numbers)
+        priced = lookup(grams, _priced(materialize(grams.select("gram").distinct()), models), "gram")
         scores = keep(priced.groupBy("text_key").agg(*exprs(entropies=f"array({means})", places="sum(seen)")))
     return lookup(keyed, scores, "text_key", "left").selectExpr(
         *rows.columns, f"nvl(entropies, array_repeat(0D, {len(numbers)})) AS entropies", "nvl(places, 0L) AS places"
@@ -224,10 +238,14 @@ def _grams_by_text(texts: DataFrame, order: int) -> DataFrame:
     return columns.mapInArrow(count, "text_key binary, gram string, seen long")
 
 
-def _bits(grams: DataFrame, models: Estimate) -> DataFrame:
-    """The `bits` that the last character of each `gram` costs, under each of the models."""
-    shares = models.shares.toDF("lang", "ending", "share")
-    contexts = shares.groupBy(*exprs("lang", context="left(ending, length(ending) - 1)")).agg(*sums(taken="share"))
+def _priced(grams: DataFrame, models: Estimate) -> DataFrame:
+    """The `costs` of the last character of each `gram`, under each of the models."""
+
+    def cost(chances: pa.Array) -> pa.Array:
+        return pa.array(_costs(chances.to_numpy()))
+
+    shares = models.shares.selectExpr("lang", "gram AS ending", "share")
+    contexts = models.shares.selectExpr("lang", "left(gram, length(gram) - 1) AS context", "taken").distinct()
     rows = grams.select("gram", F.posexplode(F.lit(list(models.languages))).alias("model", "lang"))
     rows = rows.withColumn("chance", F.lit(_UNIFORM))
     for length in range(1, models.order + 1):
@@ -235,5 +253,6 @@ def _bits(grams: DataFrame, models: Estimate) -> DataFrame:
         rows = rows.selectExpr("*", f"{ending} AS ending", f"left({ending}, {length - 1}) AS context")
         rows = lookup(lookup(rows, contexts, ["lang", "context"], "left"), shares, ["lang", "ending"], "left")
         rows = rows.selectExpr("gram", "model", "lang", "chance * (1 - nvl(taken, 0)) + nvl(share, 0) AS chance")
-    bits = f"struct(model, -log2(greatest(chance, {sys.float_info.min}D)) AS bits)"
-    return rows.groupBy("gram").agg(*exprs(bits=f"sort_array(collect_list({bits})).bits"))
+    # The JVM's logarithm may differ from NumPy's in the last bit.
+    rows = rows.withColumn("cost", F.arrow_udf(cost, "long")("chance"))
+    return rows.groupBy("gram").agg(*exprs(costs="sort_array(collect_list(struct(model, cost))).cost"))

@@ -116,7 +116,7 @@ def train_identifier(
         false_rejections: The largest share of a language's calibration texts that its limit may reject.
         max_languages: The most labels that are accepted.
         max_grams: Models of up to so many n-grams in all, of 16 to 32 bytes each, are sent to every task. Larger
-            ones stay in a table, which is slower and gives the same results but for rounding.
+            ones stay in a table, which is slower and gives exactly the same results.
 
     Raises:
         ValueError: If there are more than `max_languages` labels.
