@@ -6,6 +6,8 @@ from tests import row_by_row
 from tests.builders import competition_document, match_document, read_rows, response, season, unit, write_folder
 from tests.comparison import assert_same_rows, tuples
 from touchline.ingest import loads, records, repair, responses
+from touchline.schema import MATCHES
+from touchline.sources.tables import read_responses
 
 
 def test_verdicts(spark, tmp_path):
@@ -151,3 +153,21 @@ def test_key_profile_counts_what_a_walk_through_the_documents_counts(spark, roug
         for seen, count in occurrences.items()
     ]
     assert_same_rows(records.document_key_profile(spark, rough_dir), expected)
+
+
+def test_listed_matches_are_read_like_single_ones_and_ordinary_ones_without_a_variant(spark, tmp_path):
+    ordinary = [match_document(1), match_document(1, score=None), match_document(1, utcDate="2026-13-45T00:00:00Z")]
+    values = (None, True, 5, -5, 5.0, 1e-7, 2**40, 2**70, "", "5", "Ünknown", "true", [], [{}], {}, {"id": "1"})
+    odd = [match_document(1) | {key: value} for key in match_document(1) for value in values]
+    odd += [match_document(1, score={"winner": value, "fullTime": {"home": 1}}) for value in values]
+    odd += [match_document(1, score={"fullTime": inner}) for value in values for inner in (value, {"away": value})]
+    landed = []
+    for number, record in enumerate([*ordinary, *odd]):
+        both = (response("matches", {"matches": [record, ordinary[0]]}), response("match", record))
+        landed += [row | {"load_seq": number} for row in both]
+    rows = records.typed_records(read_responses(spark, write_folder(tmp_path, responses=landed)))
+    read = rows.selectExpr("list_position", "record IS NULL", "load_seq", *MATCHES.columns, "well_formed", "doubtful")
+    read = tuples(read.where("list_position < 2"))
+    single, listed = ({row[2:] for row in read if row[0] == position} for position in (0, 1))
+    assert listed == single and len(listed) == len(ordinary) + len(odd)
+    assert {row[2] for row in read if row[1]} >= set(range(len(ordinary)))
