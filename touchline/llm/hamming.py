@@ -30,18 +30,16 @@ _HASHES_PER_TASK = 1 << 16
 _GROUP = ["band", "crowd"]
 
 
-def close_hashes(rows: DataFrame, max_bits: int, others: DataFrame | None = None) -> DataFrame:
-    """The distinct pairs of a row and one of `others` within `max_bits`, in one band or in neighbouring ones.
+def close_hashes(rows: DataFrame, max_bits: int) -> DataFrame:
+    """The distinct pairs of rows within `max_bits`, in one band or in neighbouring ones.
 
-    Both have a `simhash`, a `band` and a `crowd`, none of them null; in a pair, the second's are named `other_...`.
-    Without `others`, the rows are paired among themselves, in one order or both, except within a crowd other than 0.
-    A hash is then paired with itself only if several rows have it.
+    Rows have a `simhash`, a `band` and a `crowd`, none of them null; in a pair, the second's are named `other_...`.
+    They are paired in one order or both, except within a crowd other than 0.
+    A hash is paired with itself only if several rows have it.
     """
     ring = _Ring(max_bits)
     tasks = rows.sparkSession.sparkContext.defaultParallelism + rows.count() // _HASHES_PER_TASK
     tiles = _tiles(rows, ring, tasks)
-    if others is not None:
-        return _compared(_facing(_tiles(others, ring, tasks), tiles, (-1, 0, 1), tasks), ring, "false").distinct()
 
     own, other = "array(band, crowd, part)", "array(other_band, other_crowd, other_part)"
     facing = _facing(tiles, tiles, (0, 1), tasks).where(f"{other} <= {own} AND (crowd = 0 OR crowd <> other_crowd)")
@@ -108,6 +106,8 @@ def _in_cells(rows: DataFrame) -> DataFrame:
 
 def _tiles(rows: DataFrame, ring: _Ring, tasks: int) -> DataFrame:
     """The turned hashes of each `block`, `bucket`, `band` and `crowd`, in parts of bounded size."""
+    # Without filters for nulls pushed into them, the two sides of a self-join share their shuffles.
+    rows = rows.selectExpr("simhash", *(f"nvl({name}, 0L) AS {name}" for name in _GROUP))
     split = rows.groupBy(*_GROUP).agg(*exprs(chunks=f"ceil(count(*) / {_HASHES_PER_CHUNK})")).where("chunks > 1")
     chunks = (
         lookup(rows.select("simhash", *_GROUP).distinct(), side_table(split), _GROUP, "left")

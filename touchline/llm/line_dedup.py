@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs
 from touchline.llm.components import connected_groups
-from touchline.llm.corpus import ROW_KEY, side_table, unwrapped, workspace, wrapped
+from touchline.llm.corpus import ROW_KEY, measured_side_table, side_table, unwrapped, workspace, wrapped
 from touchline.llm.edit_distance import within_edits
 from touchline.llm.hamming import close_hashes
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
@@ -29,11 +29,16 @@ from touchline.sources.scratch import materialize, measured
 
 _LINES = r"split(text, '\n')"
 
+_LINE = "struct(line_id, simhash, length) AS line"
+
 # Whatever is neither a letter nor a mark separates words.
 _BETWEEN_WORDS = r"[\P{L}&&\P{M}]+"
 
 _FEW_LINES = 32
 
+# Crowds show among one line in so many. They only save comparisons, so one that is overlooked loses no link.
+_LINES_PER_SCOUT = 8
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -72,6 +77,9 @@ class LineSimilarity:
 # Keys of 25 or 26 bits, which many lines share only if they are variants of one another.
 _CROWD_MASKS = LineSimilarity(blocks=5, sure_bits=3).key_masks
 
+# Keys of 10 or 11 bits, which also the outliers of a crowd share with some of its leaders.
+_FRINGE_MASKS = LineSimilarity(blocks=6, sure_bits=5).key_masks
+
 
 def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every document without its repeated lines in `text`, with its former `n_lines` and its `n_removed_lines`.
@@ -166,9 +174,9 @@ def _read_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `connected_groups` of similar lines, without comparing all pairs of a crowd of variants.
 
-    Every line is first compared with two of the crowds' leaders, the first and the nearest of those close to it. That
-    connects a crowd with few edit distances. Then all close pairs are compared that are not in one crowd already, so
-    no link that would join two groups is missed.
+    Every line first meets the leaders of its own buckets, one for each, and is compared with the first and the nearest
+    of them. That connects a crowd at a fixed cost per line. Then all close pairs are compared that are not in one crowd
+    already, so no link that would join two groups is missed.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -184,10 +192,11 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
     banded = lines.selectExpr("line_id", "simhash", "length", f"floor(ln(length) / {band_width}D) AS band")
     placed, roots = banded.withColumn("crowd", F.expr("0L")), lines.selectExpr("line_id AS node", "0L AS root").limit(0)
 
-    leaders, size = measured(_crowd_leaders(placed), "count(*) AS leaders")
-    if size["leaders"]:
+    leaders, size = measured_side_table(_crowd_leaders(lines), "4", materialize)
+    if size["rows"]:
         nearest = "min_by(other, struct(bit_count(line.simhash ^ other.simhash), other.line_id))"
-        chosen = _close_pairs(placed, similarity, leaders).groupBy("line")
+        keyed = lines.selectExpr("line_id", "simhash", "length", _buckets([*_CROWD_MASKS, *_FRINGE_MASKS]))
+        chosen = keyed.join(leaders, "bucket").selectExpr(_LINE, "other").where(_may_match(similarity)).groupBy("line")
         chosen = chosen.agg(*exprs(others=f"array(min(other), {nearest})"))
         roots = connected_groups(links(chosen.selectExpr("line", "explode(others) AS other")))
         crowds = roots.selectExpr("explode(array(node, root)) AS line_id", "root AS crowd").distinct()
@@ -203,23 +212,28 @@ def _buckets(masks: list[int]) -> str:
 
 
 def _crowd_leaders(lines: DataFrame) -> DataFrame:
-    """The first line of each bucket in which many lines have nearly the same hash."""
-    keyed = lines.selectExpr("struct(*) AS line", _buckets(_CROWD_MASKS))
-    crowded = keyed.groupBy("bucket").count().where(f"count > {_FEW_LINES}").select("bucket")
-    firsts = SparseTable(crowded, "bucket").joined_to(keyed, "semi").groupBy("bucket").agg(*exprs(line="min(line)"))
-    return firsts.select("line.*").distinct()
+    """For each `bucket` that many lines of nearly the same hash reach into, one of these lines, as `other`.
+
+    The first scout of a crowded bucket stands for all buckets of its hash. Of several, that of the fullest one wins.
+    """
+    scouts = lines.where(f"line_id % {_LINES_PER_SCOUT} = 0")
+    counted = scouts.selectExpr("line_id", _buckets(_CROWD_MASKS)).groupBy("bucket")
+    counted = counted.agg(*exprs(line_id="min(line_id)", scouts="count(*)"))
+    crowded = side_table(counted.where(f"scouts * {_LINES_PER_SCOUT} > {_FEW_LINES}").drop("bucket"))
+    offers = scouts.join(crowded, "line_id").selectExpr(_LINE, "scouts", _buckets([*_CROWD_MASKS, *_FRINGE_MASKS]))
+    return offers.groupBy("bucket").agg(*exprs(other="min_by(line, struct(-scouts, line.line_id))"))
 
 
-def _close_pairs(lines: DataFrame, similarity: LineSimilarity, others: DataFrame | None = None) -> DataFrame:
-    """The pairs (`line`, `other`) whose hashes and lengths allow a link. For `others`, see `close_hashes`."""
+def _close_pairs(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs (`line`, `other`) whose hashes and lengths allow a link."""
     key = ["simhash", "band", "crowd"]
     other_key = [f"other_{name}" for name in key]
     share_key = " OR ".join(f"((simhash ^ other_simhash) & {mask}L) = 0" for mask in similarity.key_masks)
-    pairs = materialize(close_hashes(lines, similarity.max_bits, others))
+    pairs = materialize(close_hashes(lines, similarity.max_bits))
     if similarity.sure_bits < similarity.max_bits:
         pairs = pairs.where(share_key)
-    for side, names, end in ((lines, key, "line"), (lines if others is None else others, other_key, "other")):
-        pairs = lookup(pairs, side.selectExpr(*key, "struct(line_id, simhash, length)").toDF(*names, end), names)
+    for names, end in ((key, "line"), (other_key, "other")):
+        pairs = lookup(pairs, lines.selectExpr(*key, "struct(line_id, simhash, length)").toDF(*names, end), names)
     return pairs.select("line", "other").where(_may_match(similarity))
 
 
@@ -262,8 +276,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
 def _in_like_order(line: Column, other: Column) -> Column:
     """Whether two lines share a tenth of their runs of log2(length) - 10 words. Below 2,048 characters all do."""
 
+    def run(words: Column, first: Column, width: Column) -> Column:
+        # Inside a lambda, `slice` would copy all words for every run.
+        return F.transform(F.sequence(first, first + width - 1), lambda n: F.get(words, n))
+
     def runs(text: Column, width: Column) -> Column:
-        hashes = let(F.split(text, " "), lambda at: F.transform(at, lambda _, n: F.xxhash64(F.slice(at, n + 1, width))))
+        hashes = let(F.split(text, " "), lambda at: F.transform(at, lambda _, n: F.xxhash64(run(at, n, width))))
         return F.array_distinct(hashes)
 
     def share_enough(width: Column) -> Column:
