@@ -17,15 +17,51 @@ _STRIDE = 12
 # A difference of more characters is charged as if all of them had to be rewritten.
 _SHORT_DIFFERENCE = 200
 
+# From so many characters on, counting each of them costs far less than the distance.
+_LONG_LINE = 4096
+
 
 def within_edits(line: Column, other: Column, allowance: Column) -> Column:
     """Whether the Levenshtein distance is at most `allowance`. The answer is exact.
 
     Any alignment of the lines bounds their distance from above, and a greedy one settles most near copies in linear
-    time. Only the other pairs pay for the distance itself.
+    time. The counts of their characters bound it from below. Only the other pairs pay for the distance itself.
     """
-    bound = let(F.split(line, " "), lambda ours: let(F.split(other, " "), lambda theirs: _greedy_edits(ours, theirs)))
-    return F.when(bound <= allowance, True).otherwise(F.call_function("levenshtein", line, other, allowance) >= 0)
+    distance = F.call_function("levenshtein", line, other, allowance)
+    too_far = (F.length(line) >= _LONG_LINE) & (_fewest_edits(line, other) > allowance)
+    return F.when(too_far, False).when(words_align(line, other, allowance), True).otherwise(distance >= 0)
+
+
+def words_align(line: Column, other: Column, allowance: Column) -> Column:
+    """True only for lines `within_edits`, and for most of them: their words match place by place, or greedily."""
+
+    def align(ours: Column, theirs: Column) -> Column:
+        in_place = _edits_in_place(ours, theirs) <= allowance
+        return F.when(in_place, True).otherwise(_greedy_edits(ours, theirs) <= allowance)
+
+    return let(F.split(line, " "), lambda ours: let(F.split(other, " "), lambda theirs: align(ours, theirs)))
+
+
+def _fewest_edits(line: Column, other: Column) -> Column:
+    """How many characters of the longer line find no equal in the shorter, in whatever order."""
+
+    def shared(character: Column) -> Column:
+        taken = (F.octet_length(text) - F.octet_length(F.replace(text, character)) for text in (line, other))
+        return (F.least(*taken) / F.octet_length(character)).cast("int")
+
+    longer = F.greatest(F.length(line), F.length(other))
+    characters = F.array_remove(F.array_distinct(F.split(line, "")), "")
+    return F.aggregate(characters, longer, lambda left, character: left - shared(character))
+
+
+def _edits_in_place(ours: Column, theirs: Column) -> Column:
+    """The cost of editing each word into the one in its place. A surplus word takes a space too."""
+
+    def cost(our: Column, their: Column) -> Column:
+        paired = F.when(our == their, 0).when(our != their, _bounded_edits(our, their))
+        return paired.otherwise(F.length(F.coalesce(our, their)) + 1)
+
+    return F.aggregate(F.zip_with(ours, theirs, cost), F.lit(0), lambda edits, more: edits + more)
 
 
 def _greedy_edits(ours: Column, theirs: Column) -> Column:
@@ -67,9 +103,11 @@ def _greedy_edits(ours: Column, theirs: Column) -> Column:
 
 def _rewriting_cost(*differing_words: Column) -> Column:
     """At least the edit distance of two lists of words, each word followed by a space."""
+    texts = F.array(*(F.concat_ws(" ", words, F.lit("")) for words in differing_words))
+    return let(texts, lambda both: _bounded_edits(both[0], both[1]))
 
-    def cost(texts: Column) -> Column:
-        longer = F.greatest(F.length(texts[0]), F.length(texts[1]))
-        return F.when(longer <= _SHORT_DIFFERENCE, F.levenshtein(texts[0], texts[1])).otherwise(longer)
 
-    return let(F.array(*(F.concat_ws(" ", words, F.lit("")) for words in differing_words)), cost)
+def _bounded_edits(text: Column, other: Column) -> Column:
+    """The edit distance of two short texts, and for longer ones the most that it can be."""
+    longer = F.greatest(F.length(text), F.length(other))
+    return F.when(longer <= _SHORT_DIFFERENCE, F.levenshtein(text, other)).otherwise(longer)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import exprs
 from touchline.llm.corpus import side_table
 from touchline.operators.joins import lookup
+from touchline.sources.scratch import measured
 
 _HASHES_PER_CHUNK, _CHUNKS_PER_TILE = 1 << 14, 256
 _MOST_BUCKET_BITS, _MOST_CELL_BITS = 6, 12
@@ -38,12 +39,13 @@ def close_hashes(rows: DataFrame, max_bits: int) -> DataFrame:
     A hash is paired with itself only if several rows have it.
     """
     ring = _Ring(max_bits)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism + rows.count() // _HASHES_PER_TASK
+    rows, size = measured(rows.groupBy("simhash", *_GROUP).count(), "count(*) AS hashes")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism + size["hashes"] // _HASHES_PER_TASK
     tiles = _tiles(rows, ring, tasks)
 
     own, other = "array(band, crowd, part)", "array(other_band, other_crowd, other_part)"
-    facing = _facing(tiles, tiles, (0, 1), tasks).where(f"{other} <= {own} AND (crowd = 0 OR crowd <> other_crowd)")
-    shared = rows.where("crowd = 0").groupBy("simhash", *_GROUP).count().where("count > 1")
+    facing = _facing(tiles, tasks).where(f"{other} <= {own} AND (crowd = 0 OR crowd <> other_crowd)")
+    shared = rows.where("crowd = 0 AND count > 1")
     return _compared(facing, ring, f"{own} = {other}").union(shared.select(*["simhash", *_GROUP] * 2)).distinct()
 
 
@@ -110,7 +112,7 @@ def _tiles(rows: DataFrame, ring: _Ring, tasks: int) -> DataFrame:
     rows = rows.selectExpr("simhash", *(f"nvl({name}, 0L) AS {name}" for name in _GROUP))
     split = rows.groupBy(*_GROUP).agg(*exprs(chunks=f"ceil(count(*) / {_HASHES_PER_CHUNK})")).where("chunks > 1")
     chunks = (
-        lookup(rows.select("simhash", *_GROUP).distinct(), side_table(split), _GROUP, "left")
+        lookup(rows, side_table(split), _GROUP, "left")
         .withColumn("chunk", F.expr("pmod(xxhash64(simhash), nvl(chunks, 1))"))
         .repartition(tasks, *_GROUP, "chunk")
         .groupBy(*_GROUP, "chunk")
@@ -125,16 +127,17 @@ def _tiles(rows: DataFrame, ring: _Ring, tasks: int) -> DataFrame:
     tiles = pieces.repartition(tasks, *key, "bucket").groupBy(*key, "bucket")
     bits = f"least(int(log2(greatest(size / {_HASHES_PER_CELL}, 1))), {_MOST_CELL_BITS})"
     tiles = tiles.agg(*exprs(hashes="flatten(collect_list(hashes))", size="sum(size(hashes))"))
-    return _in_cells(tiles.selectExpr("*", f"{ring.bucket_bits} AS skipped", f"{bits} AS bits"))
+    return _in_cells(tiles.selectExpr("*", f"{ring.bucket_bits} AS skipped", f"{bits} AS bits")).drop("skipped")
 
 
-def _facing(others: DataFrame, tiles: DataFrame, band_steps: tuple[int, ...], tasks: int) -> DataFrame:
-    """Each of `others`, with its columns named `other_...`, beside the tiles of its bucket some bands further."""
-    key = ["block", "bucket", "band"]
-    others = others.toDF(*(name if name in ("block", "bucket") else f"other_{name}" for name in others.columns))
-    others = others.withColumn("band", F.explode(F.array(*(F.col("other_band") + step for step in band_steps))))
+def _facing(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Each tile beside those of its bucket in the same or a neighbouring band, whose columns are named `other_...`."""
+    key = ["block", "bucket", "upper_band"]
+    # Both sides read all columns of this one shuffle, so the tiles are sorted into cells once.
+    tiles = tiles.withColumn("upper_band", F.expr("explode(array(band, band + 1))")).repartition(tasks, *key)
+    others = tiles.toDF(*(name if name in key else f"other_{name}" for name in tiles.columns))
     # Size estimates know nothing of the arrays' lengths, so they must not choose a broadcast.
-    return others.repartition(tasks, *key).join(tiles.repartition(tasks, *key).hint("merge"), key)
+    return others.join(tiles.hint("merge"), key).where("upper_band = greatest(band, other_band)")
 
 
 def _compared(facing: DataFrame, ring: _Ring, is_one_tile: str) -> DataFrame:
@@ -143,7 +146,8 @@ def _compared(facing: DataFrame, ring: _Ring, is_one_tile: str) -> DataFrame:
     searches = (
         facing.selectExpr("*", "size > other_size AS swapped", f"{is_one_tile} AS is_one_tile")
         .selectExpr(
-            *("band", "crowd", "other_band", "other_crowd", "block", "skipped", "swapped", "is_one_tile"),
+            *("band", "crowd", "other_band", "other_crowd", "block", "swapped", "is_one_tile"),
+            f"{ring.bucket_bits} AS skipped",
             "flatten(IF(swapped, other_cells, cells)) AS hashes",
             "IF(swapped, cells, other_cells) AS cells",
             "IF(swapped, bits, other_bits) AS bits",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.functions.sql import exprs
 from touchline.llm.components import connected_groups
 from touchline.llm.corpus import ROW_KEY, measured_side_table, side_table, unwrapped, workspace, wrapped
-from touchline.llm.edit_distance import within_edits
+from touchline.llm.edit_distance import within_edits, words_align
 from touchline.llm.hamming import close_hashes
 from touchline.llm.simhash import NARROW_COUNTERS, WIDE_COUNTERS, simhashes
 from touchline.llm.spans import let
@@ -185,7 +186,7 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, similarity: LineSimilarit
         candidates = materialize(pairs.select(*columns).distinct())
         ends = candidates.selectExpr("explode(array(source, target)) AS line_id").distinct()
         needed = SparseTable(ends, "line_id").joined_to(lines, "semi")
-        return _spanning(candidates, materialize(_read_lines(docs, needed).select("line_id", "line")), similarity)
+        return _spanning(candidates, materialize(_read_lines(docs, needed).select("line_id", "line")))
 
     # The lengths of similar lines lie in one band or in neighbouring ones.
     band_width = 1e-6 - math.log(max(similarity.min_similarity, 1e-12))
@@ -232,6 +233,8 @@ def _close_pairs(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     pairs = materialize(close_hashes(lines, similarity.max_bits))
     if similarity.sure_bits < similarity.max_bits:
         pairs = pairs.where(share_key)
+    paired = pairs.selectExpr("explode(array(simhash, other_simhash)) AS simhash").distinct()
+    lines = SparseTable(paired, "simhash").joined_to(lines, "semi")
     for names, end in ((key, "line"), (other_key, "other")):
         pairs = lookup(pairs, lines.selectExpr(*key, "struct(line_id, simhash, length)").toDF(*names, end), names)
     return pairs.select("line", "other").where(_may_match(similarity))
@@ -250,26 +253,33 @@ def _may_match(similarity: LineSimilarity) -> str:
     )
 
 
-def _spanning(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _spanning(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Enough of the links among candidate pairs to connect all that they connect.
 
     Each `source` is tried with its first `target`. Other pairs are verified only if those links leave them apart.
+    Both times only words are aligned. The edit distance itself, at its quadratic cost, is left for the pairs that
+    are apart even then: two variants that are too far from each other are mostly connected through a third.
     """
+
+    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        for end in ("source", "target"):
+            pairs = lookup(pairs, roots.toDF(end, f"{end}_root"), end, "left")
+        pairs = pairs.where("nvl(source_root, source) <> nvl(target_root, target)")
+        return materialize(pairs.select(*candidates.columns))
+
     first = candidates.groupBy("source").agg(*exprs(target="min(target)", allowance="min_by(allowance, target)"))
-    roots = connected_groups(_verified(first, texts, similarity))
-    rest = candidates.join(first, ["source", "target"], "anti")
-    for end in ("source", "target"):
-        rest = lookup(rest, roots.toDF(end, f"{end}_root"), end, "left")
-    apart = rest.where("nvl(source_root, source) <> nvl(target_root, target)").select(*candidates.columns)
-    return _verified(materialize(apart), texts, similarity).union(roots)
+    roots = connected_groups(_verified(first, texts, words_align))
+    rest = apart(candidates.join(first, ["source", "target"], "anti"), roots)
+    roots = connected_groups(_verified(rest, texts, words_align).union(roots))
+    return _verified(apart(candidates, roots), texts, within_edits).union(roots)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links among pairs (`source`, `target`), each of which has its `allowance` of edits."""
+def _verified(pairs: DataFrame, texts: DataFrame, is_near: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """The links that `is_near` proves among pairs (`source`, `target`), each of which has its `allowance` of edits."""
     for end in ("source", "target"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
     line, other = F.col("source_line"), F.col("target_line")
-    is_link = F.when(_in_like_order(line, other), within_edits(line, other, F.col("allowance"))).otherwise(False)
+    is_link = F.when(_in_like_order(line, other), is_near(line, other, F.col("allowance"))).otherwise(False)
     return pairs.where(is_link).select("source", "target")
 
 
